@@ -1,20 +1,19 @@
 """Query results restated in DuckDB's SQL, as an independent check on the Spark plans.
 
 A query's statement is ``<query>.sql`` beside its code. ``${name}`` in it stands for the shared
-table expressions in ``_<name>.sql``.
+fragment in ``_<name>.sql``.
 """
 
+import re
 from pathlib import Path
-from string import Template
 
 
 def statements() -> dict[str, str]:
     """Each query's name with its complete statement."""
     files = sorted(Path(__file__).parent.rglob("*.sql"))
     texts = {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
-    shared = {name[1:]: text for name, text in texts.items() if name.startswith("_")}
-    return {
-        name: Template(text).safe_substitute(shared)
-        for name, text in texts.items()
-        if not name.startswith("_")
-    }
+
+    def complete(name: str) -> str:
+        return re.sub(r"\$\{(\w+)\}", lambda shared: complete(f"_{shared[1]}"), texts[name])
+
+    return {name: complete(name) for name in texts if not name.startswith("_")}

@@ -40,10 +40,11 @@ def row_sum(amounts: Iterable[Column]) -> Column:
     """Add amounts from left to right, counting missing ones as 0.
 
     The order is fixed because it decides the last bit of the sum, and so which rows tie.
+    Spark treats sums of the same terms as interchangeable, so negated terms are subtracted.
     """
     total = F.lit(0.0)
     for amount in amounts:
-        total += F.when(is_finite(amount), amount).otherwise(0.0)
+        total -= F.when(is_finite(amount), -amount).otherwise(0.0)
     return total
 
 

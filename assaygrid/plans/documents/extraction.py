@@ -44,10 +44,15 @@ def locate_tables(documents: DataFrame, catalog: Catalog = GLYCATION) -> DataFra
             F.max(F.when(qualifying_header, F.array_size("header"))).alias("column_count"),
         )
     )
-    table = F.when(F.isnotnull("column_count"), F.struct("table_index", "body_rows", "column_count"))
+    described = F.struct("table_index", "body_rows", "column_count")
+    qualifying, readable = F.when(F.isnotnull("column_count"), described), F.isnotnull("table_count")
     return (
-        tables.groupBy("file_id", F.isnotnull("table_count").alias("readable"), "table_count")
-        .agg(F.count(table).cast("int").alias("qualifying_tables"), F.min(table).alias("first"))
+        tables.groupBy("file_id", "table_count")
+        .agg(
+            F.when(readable, F.count(qualifying).cast("int")).alias("qualifying_tables"),
+            F.min(qualifying).alias("first"),
+        )
+        .withColumn("readable", readable)
         .select("file_id", "readable", "table_count", "qualifying_tables", "first.*")
     )
 

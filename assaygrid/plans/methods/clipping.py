@@ -28,7 +28,6 @@ class _Kept:
     rows: int = 0
     deviation: float | None = None
     clippings: int = 0
-    recentred: bool = False
     settled: bool = False
 
     def update(self, found: Row, limit: float) -> None:
@@ -40,10 +39,9 @@ class _Kept:
             return
         shift = found.offsets / found.rows
         scatter = found.squares - found.offsets * shift
-        self.mean += shift
-        # Sums about a distant centre cancel out, so they are measured once more about the mean.
-        self.recentred = scatter <= 1e-3 * found.squares and not self.recentred
-        if self.recentred:
+        centre, self.mean = self.mean, min(max(self.mean + shift, found.least), found.greatest)
+        # Sums about a distant centre cancel out, so they are measured again about the new mean.
+        if scatter <= 1e-3 * found.squares and self.mean != centre:
             return
         self.deviation = math.sqrt(max(scatter, 0.0) / (found.rows - 1))
         reach = limit * self.deviation

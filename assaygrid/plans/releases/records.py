@@ -36,15 +36,17 @@ def import_records(
     fields: Sequence[Field] = GLYCATION.item_fields,
     strict: bool = False,
 ) -> JobResult:
-    """Read published files, from a table or from ``read_exports``, into one typed table.
+    """Read published files, from a table or from ``read_exports``, into the table ``records``.
 
     Unreadable files go to ``quarantine``, or fail the job in strict mode.
     """
     parsed = parse_files(files, fields, strict)
-    with Output(files.sparkSession, output_folder).new_version() as version:
+    layout = ["export_id", "record_no", *(field.column for field in fields)]
+    output = Output(files.sparkSession, output_folder)
+    with output.new_version() as version:
+        version.replace("records", parsed.records.select(*layout))
         version.replace("quarantine", parsed.unreadable)
-    records = parsed.records.select("export_id", "record_no", *(field.column for field in fields))
-    return JobResult(records, version.report)
+    return JobResult(output.read("records"), output.report)
 
 
 def json_records_sink(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ _AS_IF_LARGE = {
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder of TEST_DATA_DIR to test on")
+    parser.addoption("--thorough", action="store_true", help="also use awkward and empty tables")
     parser.addoption("--as-if-large", action="store_true", help="never broadcast; split all keys")
 
 
@@ -28,6 +29,7 @@ def spark(tmp_path_factory, pytestconfig):
     options = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Narrower than Spark's cast, which also takes "1d", "1f", "0x1p3" and padded text.
 _DECIMAL = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _NON_FINITE = r"(?i:nan|inf|infinity)"
+_IS_FINITE = "abs(`{}`) < double('infinity')"
 
 
 def is_finite(amount: Column) -> Column:
@@ -36,21 +37,20 @@ def parse_amount_strictly(text: Column, column_name: Column) -> Column:
     return F.when(is_number(text), parse_amount(text)).otherwise(F.raise_error(message))
 
 
-def row_sum(amounts: Iterable[Column]) -> Column:
-    """Add amounts from left to right, counting missing ones as 0.
+def row_sum(columns: Iterable[str]) -> Column:
+    """Add columns from left to right, counting missing amounts as 0.
 
     The order is fixed because it decides the last bit of the sum, and so which rows tie.
     Spark treats sums of the same terms as interchangeable, so negated terms are subtracted.
     """
-    total = F.lit(0.0)
-    for amount in amounts:
-        total -= F.when(is_finite(amount), -amount).otherwise(0.0)
-    return total
+    terms = (f"if({_IS_FINITE.format(column)}, -`{column}`, 0D)" for column in columns)
+    return F.expr(" - ".join(["0D", *terms]))
 
 
-def count_present(amounts: Iterable[Column]) -> Column:
-    """How many of the amounts are finite."""
-    return sum((F.when(is_finite(amount), 1).otherwise(0) for amount in amounts), F.lit(0))
+def count_present(columns: Iterable[str]) -> Column:
+    """How many of the columns are finite."""
+    terms = (f"if({_IS_FINITE.format(column)}, 1, 0)" for column in columns)
+    return F.expr(" + ".join(["0", *terms]))
 
 
 def clamp(amount: Column, low: float | Column, high: float | Column) -> Column:
@@ -71,7 +71,7 @@ def require_between(amount: Column, low: float, high: float, what: str) -> Colum
 
     The check is part of the value, so the optimizer cannot prune it while the value is in use.
     """
-    message = F.format_string(f"%s %s lies outside [{low:g}, {high:g}]", F.lit(what), amount)
+    message = f"{what} lies outside [{low:g}, {high:g}]"
     return F.when(amount.between(low, high), amount).otherwise(F.raise_error(message))
 
 

@@ -8,8 +8,6 @@ are harmless.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.operators.joins import attach
-
 KINDS = ("upsert", "delete")
 
 
@@ -42,8 +40,7 @@ def unknown_changes(changes: DataFrame) -> DataFrame:
 def row_revisions(tracked: DataFrame, changes: DataFrame) -> DataFrame:
     """The tracked rows that ``changes`` alter, as a ``before`` (null if new) and an ``after``.
 
-    Columns that changes do not carry keep their stored values. The table is only scanned for the
-    rows concerned; it is not shuffled unless they are many.
+    Columns that changes do not carry keep their stored values.
     """
     deciding = (
         changes.where(F.col("kind").isin(*KINDS))
@@ -53,13 +50,12 @@ def row_revisions(tracked: DataFrame, changes: DataFrame) -> DataFrame:
     newest = deciding.groupBy("row_id").agg(
         F.max_by(F.struct(*deciding.columns), F.struct("changed_at", "change_id")).alias("change")
     )
-    stored = attach(tracked, deciding.select("row_id").distinct(), ["row_id"], "semi")
     before, change = F.col("before"), F.col("change")
     after = F.struct(
         *((change if c in deciding.columns else before)[c].alias(c) for c in tracked.columns)
     )
     return (
-        newest.join(stored.select("row_id", F.struct("*").alias("before")), "row_id", "left")
+        newest.join(tracked.select("row_id", F.struct("*").alias("before")), "row_id", "left")
         .where(before["change_id"].isNull() | (_stamp(change) > _stamp(before)))
         .select("before", after.alias("after"))
     )

@@ -30,9 +30,9 @@ def null_non_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which every one of ``columns`` is finite."""
-    return rows.where(count_present(map(F.col, columns)) == len(columns))
+    return rows.where(count_present(columns) == len(columns))
 
 
 def with_group_sums(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add one column per group with the sum of its members, missing ones counting as 0."""
-    return rows.withColumns({name: row_sum(map(F.col, group)) for name, group in groups.items()})
+    return rows.withColumns({name: row_sum(group) for name, group in groups.items()})

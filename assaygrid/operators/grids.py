@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaygrid.catalog import CATEGORY_HEADING, NAME_HEADING, Catalog
-from assaygrid.functions.numbers import is_number, parse_amount
+from assaygrid.functions.numbers import is_number
 from assaygrid.functions.text import strip_all
+from assaygrid.operators.columns import null_non_finite
 from assaygrid.operators.joins import attach
 from assaygrid.workspace import checkpoint, checkpoint_measured
 
@@ -103,7 +104,7 @@ def check_grids(headed: DataFrame, key: Sequence[str], catalog: Catalog) -> Chec
     rows = examined.where(is_body()).select(*key, "row_index", *typed)
     if report["grids_rejected"]:
         rows = attach(rows, verdicts.where(~is_sound).select(key[0]), key[:1], "anti")
-    return CheckedGrids(verdicts, rows, report)
+    return CheckedGrids(verdicts, null_non_finite(rows, catalog.columns), report)
 
 
 def _findings(catalog: Catalog) -> dict[str, Column]:
@@ -145,12 +146,16 @@ def _verdicts(examined: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _typed_columns(catalog: Catalog) -> dict[str, Column]:
+    """A row's values. The casts may be lenient, as a malformed cell rejects its whole grid."""
+    required = catalog.required_headings
+
     def cell(heading: str) -> Column:
         return F.get("cells", (F.array_position("header", heading) - 1).cast("int"))
 
+    extras = F.filter(named_cells(), lambda named: ~named["heading"].isin(required))
     return {
         "food": cell(CATEGORY_HEADING),
         "specification": cell(NAME_HEADING),
-        **{m.column: parse_amount(cell(m.heading)) for m in catalog.measures},
-        "extras": F.filter(named_cells(), lambda c: ~c["heading"].isin(catalog.required_headings)),
+        **{m.column: cell(m.heading).try_cast("double") for m in catalog.measures},
+        "extras": F.when(F.array_size("header") > len(required), extras).otherwise(F.array()),
     }

@@ -4,72 +4,56 @@ A lookup is broadcast only after its size has been measured. Beyond the limit bo
 shuffled, and each hot key is salted in proportion to its rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.session import BROADCAST_BYTES, KEY_ROWS, shuffle_partitions
-from assaygrid.workspace import checkpoint, checkpoint_sized
-
-# Bounds the broadcast list of hot keys. Any key left off it is joined unsalted, and holds at
-# most about this fraction's worth of the table.
-_MAX_HOT_KEYS = 100_000
-_SAMPLED_ROWS_PER_SALT = 50
+from assaygrid.operators.skew import find_hot_keys, with_piece_count
+from assaygrid.session import BROADCAST_BYTES
+from assaygrid.workspace import checkpoint_measured, size_in_bytes
 
 
 @dataclass(frozen=True)
 class JoinPlan:
-    """How lookups of a known size meet one table. Loops decide this once and reuse it.
-
-    ``hot_keys`` maps key hashes to numbers of salts; without it the lookup is broadcast.
-    """
+    """How lookups of a known size meet one table. Loops decide this once and reuse it."""
 
     on: Sequence[str]
+    nullable: Collection[str]
+    broadcast: bool
     hot_keys: DataFrame | None
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join lazily; see :func:`attach` for the result."""
         keys = list(self.on)
-        if self.hot_keys is None:
+        if self.broadcast:
             lookup = F.broadcast(lookup)
-        else:
+        elif self.hot_keys is not None:
             # The salt depends on content alone, so a retried task sends rows to the same place.
-            salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
-            every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
-            facts = self._with_salt_count(facts).withColumn("_salt", salt).drop("_salts")
-            lookup = self._with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
+            own_salt = F.pmod(F.xxhash64(*facts.columns), F.col("_pieces"))
+            every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_pieces") - 1))
+            facts, lookup = self._salted(facts, own_salt), self._salted(lookup, every_salt)
             keys.append("_salt")
         aliases = {key: f"_lookup_{key}" for key in keys}
-        equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        equal = [
+            F.equal_null(key, alias) if key in self.nullable else F.col(key) == F.col(alias)
+            for key, alias in aliases.items()
+        ]
         joined = facts.join(lookup.withColumnsRenamed(aliases), equal, how)
         return joined.drop("_salt", *aliases.values())
 
-    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        is_hot = F.xxhash64(*self.on) == F.col("_key_hash")
-        marked = rows.join(F.broadcast(self.hot_keys), is_hot, "left").drop("_key_hash")
-        return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        counted = with_piece_count(rows, self.on, self.hot_keys)
+        return counted.withColumn("_salt", salt).drop("_pieces")
 
 
-def plan_join(facts: DataFrame, on: Sequence[str], lookup_bytes: int) -> JoinPlan:
-    """Choose between a broadcast and a salted shuffle. A sample only sizes the salts."""
-    spark = facts.sparkSession
-    if lookup_bytes <= BROADCAST_BYTES.of(spark):
-        return JoinPlan(on, None)
-    key_rows = KEY_ROWS.of(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / key_rows)
-    salts = F.ceil(F.count("*") / fraction / key_rows)
-    hot_keys = (
-        facts.select(F.xxhash64(*on).alias("_key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg(F.least(salts, F.lit(4 * shuffle_partitions(spark))).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(_MAX_HOT_KEYS)
-    )
-    return JoinPlan(on, checkpoint(hot_keys))
+def plan_join(
+    facts: DataFrame, on: Sequence[str], lookup_bytes: int, nullable: Collection[str] = ()
+) -> JoinPlan:
+    """Choose between a broadcast and a salted shuffle. In ``nullable`` keys, null matches null."""
+    broadcast = lookup_bytes <= BROADCAST_BYTES.of(facts.sparkSession)
+    return JoinPlan(on, nullable, broadcast, None if broadcast else find_hot_keys(facts, on))
 
 
 def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -78,5 +62,7 @@ def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "i
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The result has the columns of ``facts``
     followed by the lookup's other columns. The lookup is computed at once, to measure it.
     """
-    lookup, size = checkpoint_sized(lookup)
-    return plan_join(facts, on, size).join(facts, lookup, how)
+    nulls = {f"null_{key}": F.count_if(F.isnull(key)) for key in on}
+    lookup, figures = checkpoint_measured(lookup, size=size_in_bytes(lookup), **nulls)
+    nullable = [key for key in on if figures[f"null_{key}"]]
+    return plan_join(facts, on, figures["size"], nullable).join(facts, lookup, how)

@@ -1,5 +1,6 @@
 """Groups of names that are joined by chains of very similar vectors. The grouping is exact."""
 
+import math
 from functools import partial
 
 import numpy as np
@@ -35,7 +36,7 @@ def similarity_links(vectors: DataFrame, threshold: float) -> DataFrame:
     vectors, figures = checkpoint_measured(vectors, count=F.count("*"))
     if not figures["count"]:
         return vectors.sparkSession.createDataFrame([], _LINKS)
-    members, cells = build_index(vectors, "name", figures["count"])
+    members, cells = build_index(vectors, "name", math.isqrt(figures["count"]))
     angle = np.arccos(threshold)
     find_core = partial(_first_centre_within, cells.centres, angle / 2 - ANGLE_SLACK)
     centre_cores = find_core(cells.centres)

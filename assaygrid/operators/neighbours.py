@@ -6,6 +6,7 @@ If queries have a ``ceiling`` and candidates a ``level``, only lower levels qual
 Similarities are matrix products inside tasks, and only each query's best ever become rows.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -57,7 +58,9 @@ def exact_neighbours(queries: DataFrame, candidates: DataFrame, k: int) -> DataF
         few = offered.rows.toArrow()
         return _keep_best(_scan(asking.rows, few, lambda held, batch: compare(batch, held)), k)
 
-    members, cells = build_index(offered.rows, "neighbour", offered.count)
+    # A query may have to visit most cells, so they are made as large as blocks allow.
+    cell_count = math.ceil(2 * offered.count / BLOCK_VECTORS.of(queries.sparkSession))
+    members, cells = build_index(offered.rows, "neighbour", cell_count)
     route = _Route.through(members, cells, needed=k)
     nearby = checkpoint(_keep_best(_search(asking.rows, members, cells, route.choose, compare), k))
     bars = nearby.where(F.col("slot") == k).select("query", F.col("similarity").alias("bar"))
@@ -83,7 +86,7 @@ def approximate_neighbours(
     if not asking.count or not offered.count:
         return queries.sparkSession.createDataFrame([], f"{_PAIRS}, slot int")
     compare = partial(_best_pairs, k, True)
-    members, cells = build_index(offered.rows, "neighbour", offered.count)
+    members, cells = build_index(offered.rows, "neighbour", math.isqrt(offered.count))
     route = _Route.through(members, cells, needed=k + 1)
 
     sample = asking.rows.orderBy(F.xxhash64("query", F.lit(1))).limit(_CALIBRATION_QUERIES)
@@ -140,7 +143,9 @@ def _measure(rows: DataFrame) -> _Side:
 def _without_surplus_copies(candidates: DataFrame, keep: int) -> DataFrame:
     """Of many candidates with the very same vector, only the first few can ever be chosen."""
     order = ["level", "neighbour"] if "level" in candidates.columns else ["neighbour"]
-    return first_per_group(candidates, ["vector"], order, keep).drop("slot")
+    digests = {"_digest": F.xxhash64("vector"), "_second_digest": F.xxhash64(F.lit(1), "vector")}
+    copies = candidates.withColumns(digests)
+    return first_per_group(copies, list(digests), order, keep).drop("slot", *digests)
 
 
 def _keep_best(pairs: DataFrame, k: int) -> DataFrame:

@@ -7,10 +7,11 @@ order into ranges instead, work on each range alone, and carry only totals betwe
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaygrid.functions.literals import constant
+from assaygrid.operators.skew import by_group_size
 from assaygrid.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -75,7 +76,7 @@ def running_totals(
     )
     in_range = Window.partitionBy("_range", "_group").orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _whole(in_range)
     totals = {}
     for count in counts:
         carried = F.coalesce(f"{count}_before", F.lit(0))
@@ -91,7 +92,7 @@ def running_totals(
 def _carries(ranged: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Totals of the groups that cross a range boundary: at most two rows per range."""
     across = Window.partitionBy("_group").orderBy("_range")
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _whole(across)
     return (
         ranged.groupBy("_range", "_group")
         .agg(*(F.sum(count).alias(count) for count in counts))
@@ -109,9 +110,19 @@ def _carries(ranged: DataFrame, counts: Sequence[str]) -> DataFrame:
 
 def number_within(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add ``sort_no``, counting from 1 in each group, and the group's size as ``group_rows``."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), by, order, ["_one"])
-    return counted.select(
-        *rows.columns,
-        (F.col("_one_before") + 1).alias("sort_no"),
-        F.col("_one_overall").alias("group_rows"),
-    )
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        ordered = Window.partitionBy(*by).orderBy(*order)
+        sort_no, size = F.row_number().over(ordered), F.count("*").over(_whole(ordered))
+        return groups.withColumns({"sort_no": sort_no.cast("long"), "group_rows": size})
+
+    def in_ranges(groups: DataFrame) -> DataFrame:
+        counted = running_totals(groups.withColumn("_one", F.lit(1)), by, order, ["_one"])
+        sort_no, size = F.col("_one_before") + 1, F.col("_one_overall")
+        return counted.select(*groups.columns, sort_no.alias("sort_no"), size.alias("group_rows"))
+
+    return by_group_size(rows, by, in_one_task, in_ranges)
+
+
+def _whole(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from assaygrid.functions.numbers import sample_deviation
 from assaygrid.operators.joins import attach, plan_join
 from assaygrid.operators.ordering import running_totals
+from assaygrid.operators.skew import by_group_size
 from assaygrid.workspace import checkpoint_sized
 
 
@@ -42,21 +43,19 @@ def with_percentiles(
 
     All columns are counted in one pass. ``rows`` is read again for the join.
     """
-    key = [*by, "_column", "_value"]
+    key = [*by, "_value"]
     stacked = rows.select(*by, F.posexplode(F.array(*prefixes)).alias("_column", "_value"))
-    rank = percentile(F.col("below"), F.col("ties"), F.col("size"))
+    rank = percentile(F.col("below"), F.col("ties"), F.col("size")).alias("_percentile")
     ranks, size = checkpoint_sized(
-        distribution(stacked, "_value", [*by, "_column"]).select(*key, rank.alias("_percentile"))
+        distribution(stacked, "_value", [*by, "_column"]).select("_column", *key, rank)
     )
     ranked = rows
     for position, (column, prefix) in enumerate(prefixes.items()):
-        probe = {"_column": F.lit(position), "_value": F.col(column)}
-        ranked = (
-            plan_join(rows.withColumns(probe), key, size)
-            .join(ranked.withColumns(probe), ranks, "left")
-            .withColumnRenamed("_percentile", f"{prefix}_percentile")
-        )
-    return ranked.drop("_column", "_value")
+        own = ranks.where(F.col("_column") == position)
+        own = own.select(*key, F.col("_percentile").alias(f"{prefix}_percentile"))
+        plan = plan_join(rows.withColumn("_value", F.col(column)), key, size, nullable=by)
+        ranked = plan.join(ranked.withColumn("_value", F.col(column)), own, "left")
+    return ranked.drop("_value")
 
 
 def with_zscores(
@@ -123,8 +122,19 @@ def exact_quantiles(
         weight = F.max(position - F.floor(position))
         return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
 
-    quantiles = (quantile(fraction).alias(name) for name, fraction in fractions.items())
-    return distribution(rows, column, by).groupBy(*by).agg(F.max("size").alias("size"), *quantiles)
+    def from_counts(groups: DataFrame) -> DataFrame:
+        quantiles = (quantile(fraction).alias(name) for name, fraction in fractions.items())
+        counts = distribution(groups, column, by)
+        return counts.groupBy(*by).agg(F.max("size").alias("size"), *quantiles)
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        found = F.percentile(column, [float(fraction) for fraction in fractions.values()])
+        quantiles = (found[position].alias(name) for position, name in enumerate(fractions))
+        # Shuffling bare values is cheaper than shuffling a partial table of counts per group.
+        return groups.repartition(*by).groupBy(*by).agg(F.count("*").alias("size"), *quantiles)
+
+    values = rows.select(*by, column).dropna(subset=[column])
+    return by_group_size(values, by, in_one_task, from_counts)
 
 
 def locate_in_counts(rows: DataFrame, counts: DataFrame, column: str) -> DataFrame:
@@ -141,4 +151,5 @@ def locate_in_counts(rows: DataFrame, counts: DataFrame, column: str) -> DataFra
         .agg(F.sum("ties").alias("ties"), F.max("_asked").alias("_asked"))
     )
     places = running_totals(merged, [], [column], ["ties"]).where("_asked")
-    return attach(rows, places.select(column, F.col("ties_before").alias("below"), "ties"), [column])
+    places = places.select(column, F.col("ties_before").alias("below"), "ties")
+    return attach(rows, places, [column])

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaygrid.functions.literals import constant
-from assaygrid.functions.numbers import finite, is_finite, require_between, unit_scale
+from assaygrid.functions.numbers import finite, require_between, unit_scale
+from assaygrid.operators.columns import null_non_finite
 
 Range = tuple[float | None, float | None]
 
@@ -25,11 +26,12 @@ def scale_to_unit(rows: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:
 
     A constant column becomes 0, and missing values become null.
     """
-    scaled = {}
+    scaled, checked = {}, {}
     for column, (low, high) in ranges.items():
-        checked = require_between(unit_scale(F.col(column), low, high), 0, 1, f"Scaled {column}")
-        scaled[column] = F.when(is_finite(F.col(column)), checked)
-    return rows.withColumns(scaled)
+        amount = F.col(column)
+        scaled[column] = unit_scale(amount, low, high)
+        checked[column] = F.when(amount.isNotNull(), require_between(amount, 0, 1, column))
+    return null_non_finite(rows, list(ranges)).withColumns(scaled).withColumns(checked)
 
 
 def with_sketched_percentile(

@@ -4,7 +4,6 @@ A search names the cells that each query must visit. Queries and members then me
 equi-join on the cell, cut into blocks of bounded size, so a crowded cell is shared by many tasks.
 """
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -50,9 +49,9 @@ class Cells:
         return np.where(self.sizes > 0, angles, np.inf)
 
 
-def build_index(vectors: DataFrame, key: str, count: int) -> tuple[DataFrame, Cells]:
-    """Give each of ``count`` checkpointed unit vectors its ``cell``, and describe the cells."""
-    centres = fit_centres(vectors, key, min(math.isqrt(count), _MAX_CELLS), _FITTING_PASSES)
+def build_index(vectors: DataFrame, key: str, cell_count: int) -> tuple[DataFrame, Cells]:
+    """Give each of some checkpointed unit vectors its ``cell``, and describe the cells."""
+    centres = fit_centres(vectors, key, min(cell_count, _MAX_CELLS), _FITTING_PASSES)
     centres[~centres.any(axis=1), 0] = 1.0
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     place = nearest_centre(F.col("vector"), centres)

@@ -5,7 +5,8 @@ listed AS (
         lower(CASE sort_field WHEN 'Category' THEN category WHEN 'Food' THEN food END) AS text_key,
         if(
             sort_field IN (SELECT heading FROM measure_catalog) OR regexp_full_match(
-                sort_field, 'Total(Percentile|Zscore)?|(Non)?Crosslinking(Subtotal|Percentile|Zscore)'
+                sort_field,
+                'Total(Percentile|Zscore)?|(Non)?Crosslinking(Subtotal|Percentile|Zscore)'
             ),
             try_cast(json_extract(record, '$."' || sort_field || '"')::VARCHAR AS DOUBLE),
             NULL

@@ -1,19 +1,22 @@
 """The whole store in the orders in which readers browse it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaygrid.catalog import GLYCATION, SUMS
+from assaygrid.functions.literals import constant
 from assaygrid.operators.columns import null_non_finite
 from assaygrid.operators.ordering import (
+    Order,
     ascending,
     first_per_group,
     ignoring_case,
     number_rows,
     one_page,
 )
+from assaygrid.operators.search import containing
 from assaygrid.plans.browse.views import ITEM_VIEW
 from assaygrid.plans.core import read_items, with_published_names
 from assaygrid.reporting import JobResult
@@ -27,7 +30,26 @@ _PAGES_PER_VOLUME = 1_000_000
 _BUCKETS_PER_SLOT = 8
 
 
-def store_pages(measurements: DataFrame, output_folder: str, page_size: int = PAGE_SIZE) -> JobResult:
+def browse(
+    rows: DataFrame,
+    order: Order,
+    search: str = "",
+    searched: str = "food",
+    page_no: int = 0,
+    page_size: int = PAGE_SIZE,
+) -> JobResult:
+    """One page of the rows whose ``searched`` column contains the search, and the row counts.
+
+    Scores are shown as stored, so a search never changes them.
+    """
+    matches = containing(rows, searched, search)
+    counts = {"matched_rows": matches.count(), "total_rows": rows.count()}
+    return JobResult(one_page(matches, order, page_no, page_size), counts)
+
+
+def store_pages(
+    measurements: DataFrame, output_folder: str, page_size: int = PAGE_SIZE
+) -> JobResult:
     """Sort the store by name, ignoring case, and write it as numbered ``pages``."""
     if page_size not in ITEM_VIEW.page_sizes:
         raise ValueError(f"The page size must be one of {ITEM_VIEW.page_sizes}")
@@ -62,37 +84,34 @@ def first_pages(items: DataFrame, columns: Sequence[str], count: int = PAGE_SIZE
     reach it are sorted, instead of the whole table once per order.
     """
     rows = null_non_finite(items.select("row_id", "specification", *columns), columns)
-    signs = {"asc": 1.0, "desc": -1.0}
-    keys = {(c, direction): sign * F.col(c) for c in columns for direction, sign in signs.items()}
-    contenders = [
-        F.when(
-            key <= bar,
-            F.struct(
-                F.lit(column).alias("sort_column"),
-                F.lit(direction).alias("sort_dir"),
-                F.col(column).alias("amount"),
-                key.alias("key"),
-            ),
-        )
-        for ((column, direction), key), bar in zip(keys.items(), _bars(rows, keys.values(), count))
-    ]
-    entries = (
-        rows.select("row_id", "specification", F.explode(F.array(*contenders)).alias("entry"))
-        .where(F.isnotnull("entry"))
-        .select("row_id", "specification", "entry.*")
+    amount, position = F.col("amount"), F.col("position")
+    low, high = (constant(bars, "array<double>")[position] for bars in _bars(rows, columns, count))
+    directions = F.array(F.when(amount <= low, "asc"), F.when(amount >= high, "desc"))
+    contenders = (
+        rows.select("*", F.posexplode(F.array(*columns)).alias("position", "amount"))
+        .where((amount <= low) | (amount >= high))
+        .withColumn("sort_column", F.lit(list(columns))[position])
+        .withColumn("sort_dir", F.explode(F.array_compact(directions)))
     )
-    order = ["sort_column", "sort_dir"]
-    pages = first_per_group(entries, order, ["key", "row_id"], count)
-    return pages.select(*order, "slot", "row_id", "specification", "amount")
+    by = ["sort_column", "sort_dir"]
+    key = F.when(F.col("sort_dir") == "asc", amount).otherwise(-amount)
+    pages = first_per_group(contenders, by, [key, "row_id"], count)
+    return pages.select(*by, "slot", "row_id", "specification", "amount")
+
+
+def _bars(rows: DataFrame, columns: Sequence[str], count: int) -> tuple[list[float], list[float]]:
+    """Per column, a low and a high value that ``count`` of a fixed number of buckets reach."""
+    bucket = F.pmod(F.xxhash64("row_id"), F.lit(_BUCKETS_PER_SLOT * count))
+    least, greatest = F.array(*map(F.min, columns)), F.array(*map(F.max, columns))
+    buckets = rows.groupBy(bucket).agg(least.alias("least"), greatest.alias("greatest")).collect()
 
+    def bar(extreme: str, position: int, sign: int) -> float:
+        found = (row[extreme][position] for row in buckets)
+        ranked = sorted(sign * value for value in found if value is not None)
+        return sign * (ranked[count - 1] if len(ranked) >= count else float("inf"))
 
-def _bars(rows: DataFrame, keys: Iterable[Column], count: int) -> list[float]:
-    """Per key, the ``count``-th least of the least values of a fixed number of buckets."""
-    bucket = F.pmod(F.xxhash64("row_id"), F.lit(_BUCKETS_PER_SLOT * count)).alias("bucket")
-    least = (F.min(key).alias(f"least_{number}") for number, key in enumerate(keys))
-    minima = rows.groupBy(bucket).agg(*least).drop("bucket").toArrow()
-    ranked = (sorted(column.drop_null().to_pylist()) for column in minima.columns)
-    return [values[count - 1] if len(values) >= count else float("inf") for values in ranked]
+    positions = range(len(columns))
+    return [bar("least", p, 1) for p in positions], [bar("greatest", p, -1) for p in positions]
 
 
 def _read_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +138,7 @@ def column_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
 def paginate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The page that the item view opens on, found without sorting the store."""
     order = ascending("category", "food", "row_id")
-    return one_page(_read_listing(spark, sf_dir), order, page_no=0, page_size=PAGE_SIZE)
+    return browse(_read_listing(spark, sf_dir), order).rows
 
 
 def paginate_items(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assaygrid.catalog import GLYCATION, SUMMARY_FIELDS, Field
 from assaygrid.functions.text import fold_case
 from assaygrid.operators.joins import attach
-from assaygrid.operators.ordering import number_within
+from assaygrid.operators.ordering import ascending, number_within
 from assaygrid.operators.search import find_matches
 from assaygrid.reporting import JobResult
 from assaygrid.sources.json_records import parse_files
@@ -69,8 +69,8 @@ def serve_pages(requests: DataFrame, files: DataFrame, view: View, output_folder
     listed = attach(_search(parsed.records, asked, view), listings, _SEARCH).select(
         *_LISTING, "depth", "record_no", "record_count", *view.shown, *_sort_keys(view)
     )
-    order = [F.asc_nulls_last("amount"), F.asc_nulls_last("text_up"), F.desc_nulls_last("text_down")]
-    numbered = number_within(listed, _LISTING, [*order, "record_no"])
+    order = [*ascending("amount", "text_up"), F.desc_nulls_last("text_down"), "record_no"]
+    numbered = number_within(checkpoint(listed), _LISTING, order)
     pages = _cut_pages(asked, numbered.where(F.col("sort_no") <= F.col("depth")), view)
     return JobResult(pages, version.report)
 
@@ -116,7 +116,8 @@ def _unanswered(asked: DataFrame, files: DataFrame, unreadable: DataFrame) -> Da
         .join(unreadable.withColumn("readable", F.lit(False)), "export_id", "left")
         .fillna(True)
     )
-    reason = F.when(F.isnull("readable"), "unknown_file").when(~F.col("readable"), "unreadable_file")
+    readable = F.col("readable")
+    reason = F.when(readable.isNull(), "unknown_file").when(~readable, "unreadable_file")
     return (
         attach(asked, states, ["export_id"], "left")
         .select("request_id", "export_id", reason.alias("reason"))

@@ -20,7 +20,8 @@ def with_sums(rows: DataFrame, catalog: Catalog = GLYCATION) -> DataFrame:
 
 def with_method(rows: DataFrame, vocabulary: Sequence[str], qualified: bool = False) -> DataFrame:
     """Add the ``cooking_method`` that ends the item name, or null."""
-    return rows.withColumn("cooking_method", label_of(F.col("specification"), vocabulary, qualified))
+    method = label_of(F.col("specification"), vocabulary, qualified)
+    return rows.withColumn("cooking_method", method)
 
 
 def labelled(rows: DataFrame, vocabulary: Sequence[str], qualified: bool = False) -> DataFrame:

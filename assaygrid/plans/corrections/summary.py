@@ -10,7 +10,7 @@ from assaygrid.operators.changes import live_rows
 from assaygrid.plans.core import in_method_order, with_method, with_sums
 from assaygrid.plans.corrections.table import CorrectedTable
 from assaygrid.reporting import JobResult
-from assaygrid.sources.json_records import json_record
+from assaygrid.sources.json_records import published_columns
 from assaygrid.sources.outputs import Version
 from assaygrid.sources.tables import read_table, read_vocabulary
 from assaygrid.workspace import checkpoint_measured, fresh_folder
@@ -76,7 +76,7 @@ def _with_averages(sums: DataFrame) -> DataFrame:
 def _publish(version: Version, sums: DataFrame) -> None:
     version.replace("sums", sums)
     summary = in_method_order(_with_averages(version.read("sums")))
-    version.publish("summary", summary, json_record(SUMMARY_FIELDS))
+    version.publish("summary", summary, published_columns(SUMMARY_FIELDS))
 
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:

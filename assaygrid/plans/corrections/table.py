@@ -43,7 +43,8 @@ class CorrectedTable:
 
         Changes of unknown kinds go to ``quarantine``.
         """
-        revisions = row_revisions(self.output.read("rows"), changes)
+        concerned = version.look_up("rows", changes.select("row_id").distinct())
+        revisions = row_revisions(concerned, changes)
         revisions, counts = checkpoint_measured(revisions, **revision_counts())
         version.upsert("rows", revisions.select("after.*"), ["row_id"])
         version.upsert("quarantine", unknown_changes(changes), ["change_id"])

@@ -40,7 +40,8 @@ def accept_editions(checked: CheckedGrids, version: Version) -> DataFrame:
         .agg(F.max(stamp).alias("newest"))
     )
     if "editions" in version:
-        stored = version.read("editions").select("study_id", stamp.alias("stored"))
+        stored = version.look_up("editions", editions.select("study_id"))
+        stored = stored.select("study_id", stamp.alias("stored"))
         editions = editions.join(stored, "study_id", "left").where(
             F.isnull("stored") | (F.col("newest") > F.col("stored"))
         )

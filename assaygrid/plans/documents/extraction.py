@@ -45,7 +45,8 @@ def locate_tables(documents: DataFrame, catalog: Catalog = GLYCATION) -> DataFra
         )
     )
     described = F.struct("table_index", "body_rows", "column_count")
-    qualifying, readable = F.when(F.isnotnull("column_count"), described), F.isnotnull("table_count")
+    qualifying = F.when(F.isnotnull("column_count"), described)
+    readable = F.isnotnull("table_count")
     return (
         tables.groupBy("file_id", "table_count")
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaygrid.catalog import GLYCATION, NOTE_HEADING, Catalog
+from assaygrid.catalog import NOTE_HEADING, Catalog
 from assaygrid.operators.grids import SOUND, CheckedGrids
 from assaygrid.plans.core import with_sums
 from assaygrid.plans.documents.intake import DEFAULT_INTAKE, Intake, quarantine, read_study_files
@@ -37,9 +37,10 @@ def ingest_resumably(
     many instalments, to fit it into a time slot.
     """
     output = Output(documents.sparkSession, output_folder)
-    pending = output.without_stored("ledger", documents, ["file_id"])
+    if "ledger" in output:
+        documents = documents.join(output.read("ledger"), "file_id", "anti")
     files_parsed = 0
-    for instalment in instalments(pending, "file_id", instalment_count)[:stop_after]:
+    for instalment in instalments(documents, "file_id", instalment_count)[:stop_after]:
         checked = intake.check(instalment)
         files_parsed += checked.report["grids_read"]
         if checked.report["grids_read"] or "ledger" not in output:

@@ -15,9 +15,9 @@ from assaygrid.catalog import (
     Field,
 )
 from assaygrid.operators.grids import CheckedGrids
-from assaygrid.operators.joins import attach
-from assaygrid.operators.ordering import ascending, ignoring_case, number_within
+from assaygrid.operators.ordering import ignoring_case, number_within
 from assaygrid.operators.ranking import with_scores, with_scores_in_small_groups
+from assaygrid.operators.skew import by_group_size
 from assaygrid.plans.core import (
     count_and_averages,
     labelled,
@@ -28,13 +28,13 @@ from assaygrid.plans.core import (
 )
 from assaygrid.plans.documents.intake import DEFAULT_INTAKE, Intake, quarantine, read_study_files
 from assaygrid.reporting import JobResult
-from assaygrid.session import KEY_ROWS
-from assaygrid.sources.json_records import json_record, json_record_with_extras
+from assaygrid.sources.json_records import extra_columns, published_columns
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_vocabulary
 from assaygrid.workspace import checkpoint, fresh_folder
 
 _FILE = ["file_id"]
+_ITEM_ORDER = ["category", "food", "row_index"]
 _FILE_MARK = Field("file_id", "file_id", "bigint")
 
 
@@ -54,8 +54,8 @@ def publish(
     items = score_items(rows, ["file_id", "row_index"], intake.catalog)
     summary = summarise_methods(labelled(with_sums(rows, intake.catalog), vocabulary))
     with Output(documents.sparkSession, output_folder).new_version() as version:
-        version.publish("items", items, _item_record(intake.catalog))
-        version.publish("summary", summary, json_record(SUMMARY_FIELDS))
+        version.publish("items", items, _item_record(rows, intake.catalog))
+        version.publish("summary", summary, published_columns(SUMMARY_FIELDS))
         version.replace("quarantine", quarantine(checked))
         version.report.update(checked.report)
     return JobResult(items.drop("extras"), version.report)
@@ -72,7 +72,7 @@ def publish_summary(
     items = labelled(with_sums(checked.rows, intake.catalog), vocabulary)
     summary = checkpoint(summarise_methods(items))
     with Output(documents.sparkSession, output_folder).new_version() as version:
-        version.publish("summary", summary, json_record(SUMMARY_FIELDS))
+        version.publish("summary", summary, published_columns(SUMMARY_FIELDS))
         version.replace("quarantine", quarantine(checked))
         version.report.update(checked.report)
     return JobResult(summary, version.report)
@@ -91,7 +91,9 @@ def publish_separately(
     """
     checked = intake.check(documents)
     rows = with_sums(_accepted_rows(checked), intake.catalog)
-    items = checkpoint(_score_per_document(with_published_names(rows), checked))
+    items = checkpoint(
+        by_group_size(with_published_names(rows), _FILE, _score_in_one_shuffle, _score_in_ranges)
+    )
     summaries = (
         labelled(rows, vocabulary)
         .groupBy("file_id", "cooking_method")
@@ -99,8 +101,8 @@ def publish_separately(
         .orderBy("file_id", *ignoring_case("cooking_method"))
     )
     with Output(documents.sparkSession, output_folder).new_version() as version:
-        version.publish("items", items, _item_record(intake.catalog, _FILE_MARK))
-        version.publish("summary", summaries, json_record([_FILE_MARK, *SUMMARY_FIELDS]))
+        version.publish("items", items, _item_record(rows, intake.catalog, _FILE_MARK))
+        version.publish("summary", summaries, published_columns([_FILE_MARK, *SUMMARY_FIELDS]))
         version.replace("quarantine", quarantine(checked))
         version.report.update(checked.report)
     layout = ["file_id", "row_index", "sort_no", "category", "food", *SCORE_FIELDS]
@@ -111,31 +113,25 @@ def _accepted_rows(checked: CheckedGrids) -> DataFrame:
     return checkpoint(checked.rows.drop("study_id", "file_path", "modified_at"))
 
 
-def _item_record(catalog: Catalog, *marks: Field) -> Column:
-    amounts = catalog.item_fields[len(NAME_FIELDS) :]
-    return json_record_with_extras([*marks, *NAME_FIELDS], F.col("extras"), amounts)
+def _item_record(rows: DataFrame, catalog: Catalog, *marks: Field) -> list[Column]:
+    """The fields of an item, with the documents' own extra columns before the derived ones."""
+    names, amounts = [*marks, *NAME_FIELDS], catalog.item_fields[len(NAME_FIELDS) :]
+    extras = extra_columns(rows, [*names, *amounts])
+    return [*published_columns(names), *extras, *published_columns(amounts)]
 
 
-def _score_per_document(items: DataFrame, checked: CheckedGrids) -> DataFrame:
-    """Documents of ordinary length take one shuffle; longer ones are split over many tasks."""
-    order = ascending("category", "food", "row_index")
+def _score_in_one_shuffle(items: DataFrame) -> DataFrame:
+    sort_no = F.row_number().over(Window.partitionBy(*_FILE).orderBy(*_ITEM_ORDER))
+    return (
+        with_scores_in_small_groups(items, SCORE_PREFIXES, _FILE)
+        .withColumn("sort_no", sort_no.cast("long"))
+        .sortWithinPartitions(*_FILE, *_ITEM_ORDER)
+    )
 
-    def in_one_shuffle(rows: DataFrame) -> DataFrame:
-        sort_no = F.row_number().over(Window.partitionBy(*_FILE).orderBy(*order))
-        return (
-            with_scores_in_small_groups(rows, SCORE_PREFIXES, _FILE)
-            .withColumn("sort_no", sort_no.cast("long"))
-            .sortWithinPartitions("file_id", "sort_no")
-        )
 
-    limit = KEY_ROWS.of(items.sparkSession)
-    if checked.report["longest_grid"] <= limit:
-        return in_one_shuffle(items)
-    long_files = checked.verdicts.where(F.col("body_rows") > limit).select(*_FILE)
-    split = with_scores(checkpoint(attach(items, long_files, _FILE, "semi")), SCORE_PREFIXES, _FILE)
-    return in_one_shuffle(attach(items, long_files, _FILE, "anti")).unionByName(
-        number_within(split, _FILE, order).drop("group_rows").orderBy("file_id", "sort_no")
-    )
+def _score_in_ranges(items: DataFrame) -> DataFrame:
+    numbered = checkpoint(number_within(items, _FILE, _ITEM_ORDER).drop("group_rows"))
+    return with_scores(numbered, SCORE_PREFIXES, _FILE).orderBy(*_FILE, "sort_no")
 
 
 def publish_tables(spark: SparkSession, sf_dir: str) -> DataFrame:

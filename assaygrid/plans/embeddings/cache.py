@@ -17,13 +17,14 @@ from assaygrid.operators.embedding import (
     embed,
     usable_entries,
 )
+from assaygrid.operators.joins import plan_join
 from assaygrid.operators.ordering import number_rows
 from assaygrid.plans.embeddings.names import ANCHOR, item_names, read_items_and_cache
 from assaygrid.reporting import JobResult, log_report
 from assaygrid.sources.hosted import HostedEncoder
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import SCHEMAS, read_table, small_table
-from assaygrid.workspace import checkpoint_measured, fresh_folder
+from assaygrid.workspace import checkpoint_measured, checkpoint_sized, fresh_folder
 
 _TEXTS_PER_INSTALMENT = 50_000_000
 
@@ -57,6 +58,13 @@ class EmbeddingCache:
         """Add the stored ``entry_id`` and ``embedding`` to each distinct ``text`` that has one."""
         return texts.join(current_vectors(self.entries(), model), "text")
 
+    def missing(self, texts: DataFrame, model: Model) -> DataFrame:
+        """The distinct texts without a usable entry. For a few texts the cache is only scanned."""
+        texts, size = checkpoint_sized(texts.select("text").dropna().distinct())
+        cached = usable_entries(self.entries(), model).select("text")
+        known = plan_join(cached, ["text"], size).join(cached, texts, "semi")
+        return texts.join(known.distinct(), "text", "anti")
+
     def fill(
         self,
         texts: DataFrame,
@@ -72,9 +80,7 @@ class EmbeddingCache:
         ``tasks`` limits how many encoder calls run at once. With ``skip_failures``, texts that
         the encoder could not serve are listed in ``failures`` and left for the next run.
         """
-        known = usable_entries(self.entries(), model).select("text").distinct()
-        missing = texts.select("text").dropna().distinct().join(known, "text", "anti")
-        missing = number_rows(missing, ["text"], "number")
+        missing = number_rows(self.missing(texts, model), ["text"], "number")
         report = {"missing": missing.count(), "failed": 0}
         tasks = tasks or self.output.spark.sparkContext.defaultParallelism
         last_id = self.output.report["last_id"]
@@ -129,7 +135,12 @@ def fill_from_service(
     """
     names, last_id = item_names(rows).select("text"), cache.output.report["last_id"]
     report = cache.fill(
-        names, model, encoder, skip_failures=True, tasks=connections, instalment_size=instalment_size
+        names,
+        model,
+        encoder,
+        skip_failures=True,
+        tasks=connections,
+        instalment_size=instalment_size,
     )
     stored = names.join(current_vectors(cache.entries(), model), "text", "left")
     return JobResult(stored.select("text", _origin(last_id), "embedding"), report)
@@ -183,7 +194,8 @@ def incremental_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     texts = with_anchor(item_names(items), ANCHOR)
     cache.fill(texts, SMALL_MODEL, digest_encoder)
     vector = components(F.col("embedding"), SMALL_MODEL.dimensions)
-    return cache.vectors(texts, SMALL_MODEL).select("text", _origin(cache.last_starting_id), *vector)
+    stored = cache.vectors(texts, SMALL_MODEL)
+    return stored.select("text", _origin(cache.last_starting_id), *vector)
 
 
 def compact_embedding_cache(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from assaygrid.plans.embeddings.distances import (
 )
 from assaygrid.plans.embeddings.names import ANCHOR, item_names, read_items_and_cache
 from assaygrid.reporting import JobResult, fail_on_any, log_report
-from assaygrid.sources.json_records import json_record
+from assaygrid.sources.json_records import published_columns
 from assaygrid.sources.outputs import Output
 from assaygrid.workspace import checkpoint, checkpoint_measured, fresh_folder
 
@@ -90,7 +90,7 @@ def publish_by_centrality(
     order = [F.desc_nulls_last("food_centrality"), *ascending("category", "food", "row_id")]
     ranked = number_rows(scored, order)
     with Output(items.sparkSession, output_folder).new_version() as version:
-        version.publish("items", ranked, json_record(_RANKING_FIELDS))
+        version.publish("items", ranked, published_columns(_RANKING_FIELDS))
     layout = ["row_id", "sort_no", "category", "food", "total", "food_centrality"]
     return JobResult(ranked.select(*layout), version.report)
 

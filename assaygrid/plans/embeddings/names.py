@@ -27,7 +27,8 @@ def item_names(rows: DataFrame, *figures: Column) -> DataFrame:
 
 def unit_vectors(entries: DataFrame, model: Model) -> DataFrame:
     """Each cached ``text`` with its current ``vector`` at length 1."""
-    return current_vectors(entries, model).select("text", unit_vector(F.col("embedding")).alias("vector"))
+    vector = unit_vector(F.col("embedding")).alias("vector")
+    return current_vectors(entries, model).select("text", vector)
 
 
 def read_items_and_cache(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,9 @@ from assaygrid.workspace import checkpoint
 _MARGIN = 1e-9
 
 
-def nearest_categories(rows: DataFrame, entries: DataFrame, model: Model = LARGE_MODEL) -> DataFrame:
+def nearest_categories(
+    rows: DataFrame, entries: DataFrame, model: Model = LARGE_MODEL
+) -> DataFrame:
     """Each name's closest category by meaning, and how many of its rows are filed elsewhere."""
     vectors = checkpoint(unit_vectors(entries, model))
     filings = checkpoint(rows.groupBy("specification", "food").count())

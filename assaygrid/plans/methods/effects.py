@@ -96,7 +96,9 @@ def _method_pairs(forms: DataFrame) -> DataFrame:
     )
 
 
-def _solve_from_raw(methods: list[str], overlap: np.ndarray, surplus: np.ndarray) -> dict[str, float]:
+def _solve_from_raw(
+    methods: list[str], overlap: np.ndarray, surplus: np.ndarray
+) -> dict[str, float]:
     is_raw = np.array([method == RAW for method in methods], dtype=bool)
     connected = is_raw
     for _ in methods:

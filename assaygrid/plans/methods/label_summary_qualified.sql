@@ -8,6 +8,7 @@ WITH matched AS (
     FROM measurements
 )
 SELECT cooking_method, ${method_order}, count(*) AS item_count,
-    count(*) FILTER (NOT ends_with(specification, ' (' || cooking_method || ')')) AS recovered_count,
+    count(*) FILTER (NOT ends_with(specification, ' (' || cooking_method || ')'))
+        AS recovered_count,
     ${averages}
 FROM matched WHERE cooking_method IS NOT NULL GROUP BY cooking_method

@@ -38,7 +38,7 @@ def count_stages(rows: DataFrame, vocabulary: Sequence[str], measures: Sequence[
     """Per study, how many rows are read, have a name, get a label, and have no value at all."""
     names = rows.groupBy("study_id", "specification").agg(
         F.count("*").alias("rows"),
-        F.count_if(count_present(map(F.col, measures)) == 0).alias("empty_rows"),
+        F.count_if(count_present(measures) == 0).alias("empty_rows"),
     )
     is_named, is_labelled = F.col("specification") != "", F.isnotnull("cooking_method")
 

@@ -13,6 +13,8 @@ LOG_OFFSET = 0.05
 # A category's own figures are blended with this many rows' worth of the overall ones.
 PRIOR_ROWS = 5
 _FOLDS = 5
+# Residuals come in this many steps per unit, so one can be taken out of a sum without a trace.
+_STEPS = 2.0**24
 
 
 def is_held_out(identifier: Column) -> Column:
@@ -26,28 +28,46 @@ def log_amount(measure: str) -> Column:
     return F.when(is_finite(amount), F.log(F.greatest(amount, F.lit(0.0)) + LOG_OFFSET))
 
 
-def with_expected_logs(rows: DataFrame, training: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add the arrays ``expected`` and ``residuals``, with one element per measure.
+def with_residuals(rows: DataFrame, training: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add ``<measure>_expected`` and ``<measure>_residual`` for each measure.
 
-    ``expected`` is the typical log amount in the row's category among the training rows, or null
-    for a measure that they never have. ``residuals`` is the row's own log amount less that.
+    The first is the typical log amount in the row's category among the training rows, or null
+    for a measure that they never have. The second is the row's own log amount less that.
     """
-    logs = [log_amount(measure) for measure in measures]
-    overall = [F.lit(mean).cast("double") for mean in training.agg(*map(F.avg, logs)).first()]
+    logs = training.select("food", *(log_amount(measure).alias(measure) for measure in measures))
+    means = logs.agg(*map(F.avg, measures)).first()
+    overall = {measure: F.lit(mean).cast("double") for measure, mean in zip(measures, means)}
     blended = (
-        (F.coalesce(F.sum(log), F.lit(0.0)) + PRIOR_ROWS * mean) / (F.count(log) + PRIOR_ROWS)
-        for log, mean in zip(logs, overall)
+        ((F.sum(m) + PRIOR_ROWS * overall[m]) / (F.count(m) + PRIOR_ROWS)).alias(f"{m}_expected")
+        for m in measures
     )
-    by_category = training.groupBy("food").agg(F.array(*blended).alias("expected"))
-    residuals = (log - F.col("expected")[position] for position, log in enumerate(logs))
+    residuals = {
+        f"{m}_residual": F.rint((log_amount(m) - expected(m)) * _STEPS) * (1 / _STEPS)
+        for m in measures
+    }
     return (
-        attach(rows, by_category, ["food"], "left")
-        .withColumn("expected", F.coalesce("expected", F.array(*overall)))
-        .withColumn("residuals", F.array(*residuals))
+        attach(rows, logs.groupBy("food").agg(*blended), ["food"], "left")
+        .withColumns({f"{m}_expected": F.coalesce(expected(m), overall[m]) for m in measures})
+        .withColumns(residuals)
+        .withColumn("residual_sum", row_sum(residuals))
+        .withColumn("residual_count", count_present(residuals))
     )
 
 
-def mean_residual(positions: Sequence[int]) -> Column:
-    """How high a row runs on the measures at ``positions``; 0 if it has none of them."""
-    residuals = [F.col("residuals")[position] for position in positions]
-    return row_sum(residuals) / F.greatest(count_present(residuals), F.lit(1))
+def expected(measure: str) -> Column:
+    """A measure's typical log amount in the row's category."""
+    return F.col(f"{measure}_expected")
+
+
+def residual(measure: str) -> Column:
+    """How far a measure lies above what is typical, on the log scale."""
+    return F.col(f"{measure}_residual")
+
+
+def mean_residual(without: str | None = None) -> Column:
+    """How high a row runs on its measures, or on all but one of them; 0 if it has none."""
+    total, count = F.col("residual_sum"), F.col("residual_count")
+    if without:
+        total -= F.coalesce(residual(without), F.lit(0.0))
+        count -= residual(without).isNotNull().cast("int")
+    return total / F.greatest(count, F.lit(1))

@@ -15,9 +15,11 @@ from assaygrid.functions.numbers import clamp
 from assaygrid.operators.columns import null_non_finite
 from assaygrid.plans.models.features import (
     LOG_OFFSET,
+    expected,
     is_held_out,
     mean_residual,
-    with_expected_logs,
+    residual,
+    with_residuals,
 )
 from assaygrid.reporting import JobResult
 from assaygrid.sources.outputs import Output
@@ -66,26 +68,20 @@ def _estimate_of(measure: str) -> Column:
 
 def _with_estimates(rows: DataFrame, trains: Column, measures: Sequence[str]) -> DataFrame:
     """Add an estimate of every measure that makes no use of the measure's own value."""
-    positions = range(len(measures))
-    others = (mean_residual([other for other in positions if other != own]) for own in positions)
-    described = with_expected_logs(rows, rows.where(trains), measures)
-    described = described.withColumn("levels", F.array(*others))
-    levels, residuals, expected = F.col("levels"), F.col("residuals"), F.col("expected")
+    levels = {f"{m}_level": mean_residual(without=m) for m in measures}
+    described = with_residuals(rows, rows.where(trains), measures).withColumns(levels)
 
-    def slope(i: int) -> Column:
+    def slope(measure: str) -> Column:
         # Adding 1 above and below pulls the slope towards 1 where there is little evidence.
-        squares = F.sum(F.when(residuals[i].isNotNull(), levels[i] * levels[i]))
-        return (1 + F.sum(levels[i] * residuals[i])) / (1 + squares)
-
-    slopes = described.where(trains).agg(*map(slope, positions)).first()
-    estimates = (F.exp(expected[i] + (slopes[i] or 0.0) * levels[i]) - LOG_OFFSET for i in positions)
-    return described.select(
-        *rows.columns,
-        *(
-            clamp(estimate, 0.0, sys.float_info.max).alias(f"{measure}_estimate")
-            for measure, estimate in zip(measures, estimates)
-        ),
-    )
+        level = F.when(residual(measure).isNotNull(), F.col(f"{measure}_level"))
+        return (1 + F.sum(level * residual(measure))) / (1 + F.sum(level * level))
+
+    def estimate(measure: str, fitted_slope: float | None) -> Column:
+        log = expected(measure) + (fitted_slope or 0.0) * F.col(f"{measure}_level")
+        return clamp(F.exp(log) - LOG_OFFSET, 0.0, sys.float_info.max).alias(f"{measure}_estimate")
+
+    slopes = described.where(trains).agg(*map(slope, measures)).first()
+    return described.select(*rows.columns, *map(estimate, measures, slopes))
 
 
 def impute_missing_measures(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ is the setting of linear discriminant analysis. That needs only means and a cova
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from assaygrid.catalog import GLYCATION
-from assaygrid.functions.literals import constant
-from assaygrid.functions.vectors import dot
+from assaygrid.operators.arrays import to_matrix
 from assaygrid.operators.joins import attach
 from assaygrid.operators.moments import Moments, moments
 from assaygrid.plans.core import with_method
@@ -21,7 +21,8 @@ from assaygrid.plans.models.features import (
     PRIOR_ROWS,
     is_held_out,
     mean_residual,
-    with_expected_logs,
+    residual,
+    with_residuals,
 )
 from assaygrid.reporting import JobResult, log_report
 from assaygrid.sources.tables import read_table, read_vocabulary
@@ -38,10 +39,10 @@ def propose_methods(
     is_labelled = F.isnotnull("cooking_method")
     rows = rows.withColumn("trains", is_labelled & ~is_held_out(F.col("study_id")))
     # A missing measure is taken to run as high as the row's others.
-    features = F.transform("residuals", lambda residual: F.coalesce(residual, "level"))
+    features = F.array(*(F.coalesce(residual(measure), "level") for measure in measures))
     described = checkpoint(
-        with_expected_logs(rows, rows.where("trains"), measures)
-        .withColumn("level", mean_residual(range(len(measures))))
+        with_residuals(rows, rows.where("trains"), measures)
+        .withColumn("level", mean_residual())
         .select("row_id", "food", "cooking_method", "trains", features.alias("features"))
     )
     predicted = _classify(described.where(~F.col("trains")), described.where("trains")).select(
@@ -71,24 +72,26 @@ def _classify(rows: DataFrame, training: DataFrame) -> DataFrame:
     seen = (log_prior(F.count_if(F.col("cooking_method") == c.cooking_method), c) for c in classes)
     priors = training.groupBy("food").agg(F.array(*seen).alias("priors"))
     unseen = F.array(*(log_prior(F.lit(0), entry) for entry in classes))
-    scores = F.zip_with(
-        constant(_discriminants(classes, overall).tolist(), "array<array<double>>"),
-        F.coalesce("priors", unseen),
-        lambda weights, prior: dot(weights, F.array_append("features", 1.0)) + prior,
-    )
-    methods = constant([entry.cooking_method for entry in classes], "array<string>")
-    best = F.array_max(F.arrays_zip(scores.alias("score"), methods.alias("method")))
-    return attach(rows, priors, ["food"], "left").withColumn("predicted_method", best["method"])
+    methods = pa.array([entry.cooking_method for entry in classes])
+    weights, intercepts = _discriminants(classes, overall)
+
+    @F.arrow_udf("string")
+    def likeliest(features: pa.Array, log_priors: pa.Array) -> pa.Array:
+        scores = to_matrix(features) @ weights + intercepts + to_matrix(log_priors)
+        return methods.take(scores.argmax(axis=1))
+
+    predicted = likeliest("features", F.coalesce("priors", unseen))
+    return attach(rows, priors, ["food"], "left").withColumn("predicted_method", predicted)
 
 
-def _discriminants(classes: Sequence[Row], overall: Moments) -> np.ndarray:
-    """One row per class: its weight for each feature, then its intercept."""
+def _discriminants(classes: Sequence[Row], overall: Moments) -> tuple[np.ndarray, np.ndarray]:
+    """The weights, by feature and class, and each class's intercept."""
     centres = np.array([entry.centre for entry in classes])
     gaps = centres - overall.mean
     between = (gaps.T * [entry.rows for entry in classes]) @ gaps
     spread = (overall.scatter - between) / overall.count + _RIDGE * np.eye(len(overall.mean))
-    weights = np.linalg.solve(spread, centres.T).T
-    return np.column_stack([weights, -(weights * centres).sum(axis=1) / 2])
+    weights = np.linalg.solve(spread, centres.T)
+    return weights, -(weights * centres.T).sum(axis=0) / 2
 
 
 def predict_cooking_method(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ from assaygrid.workspace import checkpoint, checkpoint_measured
 _RIDGE = 0.5
 
 
-def propose_categories(rows: DataFrame, entries: DataFrame, model: Model = LARGE_MODEL) -> JobResult:
+def propose_categories(
+    rows: DataFrame, entries: DataFrame, model: Model = LARGE_MODEL
+) -> JobResult:
     """Predict the category of rows that lack one, and of held-out names; report the accuracy.
 
     Each training name votes for its most frequent category, which outvotes misfiled rows. A name
@@ -92,7 +94,9 @@ def estimate_totals(items: DataFrame, entries: DataFrame, model: Model = LARGE_M
     names = checkpoint(names.join(unit_vectors(entries, model), "text"))
     estimate = _fit_ridge(names.where(~F.col("held_out")), F.col("mean_log_total"))
     predicted = names.where("held_out").select(
-        F.col("text").alias("specification"), "mean_log_total", estimate.alias("predicted_log_total")
+        F.col("text").alias("specification"),
+        "mean_log_total",
+        estimate.alias("predicted_log_total"),
     )
     error = F.col("predicted_log_total") - F.col("mean_log_total")
     predicted, report = checkpoint_measured(

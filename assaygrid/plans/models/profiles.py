@@ -22,7 +22,7 @@ def cluster_profiles(
     total = F.col("total")
     profiles = checkpoint(
         complete_rows(measurements, measures)
-        .withColumn("total", row_sum(map(F.col, measures)))
+        .withColumn("total", row_sum(measures))
         .where((F.array_min(F.array(*measures)) >= 0) & (total > 0))
         .select("row_id", F.array(*(F.col(m) / total for m in measures)).alias("vector"))
     )

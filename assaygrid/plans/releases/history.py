@@ -10,13 +10,16 @@ from assaygrid.functions.labels import label_of
 from assaygrid.operators.joins import attach
 from assaygrid.operators.ordering import ignoring_case, number_rows
 from assaygrid.reporting import JobResult
-from assaygrid.sources.json_records import ParsedFiles, json_record, parse_files
+from assaygrid.sources.json_records import ParsedFiles, parse_files, published_columns
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_table, read_vocabulary
 from assaygrid.workspace import checkpoint, fresh_folder
 
 _RELEASE = ["site_id", "release_no"]
-_FIELDS = {"items": (*NAME_FIELDS, Field("total", SCORE_FIELDS["total"])), "summary": SUMMARY_FIELDS}
+_FIELDS = {
+    "items": (*NAME_FIELDS, Field("total", SCORE_FIELDS["total"])),
+    "summary": SUMMARY_FIELDS,
+}
 # Two means that were each published at two decimals cannot be further apart than this.
 _PUBLISHED_PRECISION = 0.0101
 _ERA_BITS = 16
@@ -41,7 +44,7 @@ def pool_summaries(files: DataFrame, output_folder: str) -> JobResult:
     )
     pooled = number_rows(pooled, ignoring_case("cooking_method"))
     with Output(files.sparkSession, output_folder).new_version() as version:
-        version.publish("summary", pooled, json_record(SUMMARY_FIELDS))
+        version.publish("summary", pooled, published_columns(SUMMARY_FIELDS))
         version.replace("unreadable", parsed.unreadable)
     layout = ["cooking_method", "sort_no", "site_count", "item_count", *averages]
     return JobResult(pooled.select(*layout), version.report)

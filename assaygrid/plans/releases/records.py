@@ -9,7 +9,7 @@ from assaygrid.catalog import GLYCATION, NAME_FIELDS, Catalog, Field
 from assaygrid.operators.ordering import ascending
 from assaygrid.plans.core import with_published_names
 from assaygrid.reporting import JobResult
-from assaygrid.sources.json_records import json_record, parse_files, read_lines
+from assaygrid.sources.json_records import parse_files, published_columns
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_table
 from assaygrid.workspace import fresh_folder
@@ -26,8 +26,9 @@ def export_records(
     ordered = with_published_names(measurements).orderBy(*ascending("category", "food", "row_id"))
     output = Output(measurements.sparkSession, output_folder)
     with output.new_version() as version:
-        version.publish("records", ordered, json_record(fields, precision))
-    return JobResult(read_lines(output.spark, output.paths("records"), fields), output.report)
+        version.publish("records", ordered, published_columns(fields, precision))
+    read_back = output.read("records").toDF(*(field.column for field in fields))
+    return JobResult(read_back, output.report)
 
 
 def import_records(

@@ -25,7 +25,7 @@ def store_baseline(items: DataFrame, baseline_folder: str) -> None:
 
 
 def score_submissions(submissions: DataFrame, baseline_folder: str) -> DataFrame:
-    """Add the percentile each ``total`` would get if it alone joined the baseline, and its z-score."""
+    """Add each ``total``'s z-score, and its percentile if it alone joined the baseline."""
     baseline = Output(submissions.sparkSession, baseline_folder)
     located = locate_in_counts(checkpoint(submissions), baseline.read("counts"), "total")
     size, mean, deviation = (

@@ -70,7 +70,8 @@ def measure_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     measures = GLYCATION.columns
     rows = read_table(spark, sf_dir, "measurements").select("row_id", *measures)
     scored = with_scores(null_non_finite(rows, measures), {m: m for m in measures})
-    return scored.select("row_id", *(f"{m}_{s}" for m in measures for s in ("percentile", "zscore")))
+    layout = (f"{measure}_{score}" for measure in measures for score in ("percentile", "zscore"))
+    return scored.select("row_id", *layout)
 
 
 def scores_within_category(spark: SparkSession, sf_dir: str) -> DataFrame:

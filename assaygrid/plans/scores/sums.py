@@ -1,7 +1,6 @@
 """The store with its row sums, in the shapes that publishing needs. Nothing here shuffles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assaygrid.catalog import GLYCATION, SUMS
 from assaygrid.functions.numbers import count_present
@@ -13,7 +12,7 @@ from assaygrid.sources.tables import read_catalog, read_table
 def measure_group_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each row's sums by the groups of the configured catalog, and how many measures it lacks."""
     catalog = read_catalog(spark, sf_dir)
-    missing = len(catalog.columns) - count_present(map(F.col, catalog.columns))
+    missing = len(catalog.columns) - count_present(catalog.columns)
     items = with_sums(read_table(spark, sf_dir, "measurements"), catalog)
     return items.select("row_id", *SUMS, missing.alias("missing_measures"))
 

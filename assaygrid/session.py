@@ -30,7 +30,7 @@ class Limit:
 # The most data that is sent to every executor.
 BROADCAST_BYTES = Limit("spark.assaygrid.broadcastBytes", 64 * 2**20)
 # The most rows of one key that stay together; a key with more is split.
-KEY_ROWS = Limit("spark.assaygrid.keyRows", 200_000)
+KEY_ROWS = Limit("spark.assaygrid.keyRows", 50_000)
 # The number of vectors on each side of one block comparison.
 BLOCK_VECTORS = Limit("spark.assaygrid.blockVectors", 16_384)
 

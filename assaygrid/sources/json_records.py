@@ -14,7 +14,11 @@ from assaygrid.sources.files import read_files
 from assaygrid.workspace import checkpoint, spread
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MAX_EXTRA_FIELDS = 64
+_OTHER_EXTRAS = "OtherColumns"
 _SEAL = "_seal"
+# Spark would read any value into a text field. As a variant, its true type can be checked.
+_PARSED_AS = {"string": T.VariantType(), "bigint": T.LongType(), "double": T.DoubleType()}
 
 
 @dataclass(frozen=True)
@@ -35,13 +39,6 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], fields: Sequence[Field]) -> DataFrame:
-    """Records from JSON Lines files of any size, which Spark splits. A malformed line fails."""
-    schema = T.StructType([T.StructField(f.name, T.DataType.fromDDL(f.type)) for f in fields])
-    records = spark.read.json(list(paths), schema, mode="FAILFAST")
-    return records.toDF(*(field.column for field in fields))
-
-
 def parse_files(files: DataFrame, fields: Sequence[Field], strict: bool = False) -> ParsedFiles:
     """Parse the ``body`` of each file, once, against the declared fields.
 
@@ -74,8 +71,8 @@ def parse_files(files: DataFrame, fields: Sequence[Field], strict: bool = False)
     return ParsedFiles(readable.select(*carried, "record_count"), unreadable, records)
 
 
-def json_record(fields: Sequence[Field], precision: int = 2) -> Column:
-    """A row as one line of JSON, with every field present and non-ASCII text unescaped.
+def published_columns(fields: Sequence[Field], precision: int = 2) -> list[Column]:
+    """Columns under their published names, ready to be written as records.
 
     Amounts are given to ``precision`` decimals, halves away from zero; non-finite ones as null.
     """
@@ -84,29 +81,34 @@ def json_record(fields: Sequence[Field], precision: int = 2) -> Column:
         column = F.col(field.column)
         return F.round(finite(column), precision) if field.type == "double" else column
 
-    members = F.struct(*(value(field).alias(field.name) for field in fields))
-    return F.to_json(members, {"ignoreNullFields": "false"})
+    return [value(field).alias(field.name) for field in fields]
 
 
-def json_record_with_extras(
-    leading: Sequence[Field], extras: Column, trailing: Sequence[Field]
-) -> Column:
-    """A JSON record with a row's own extra cells between two runs of declared fields.
+def extra_columns(rows: DataFrame, declared: Sequence[Field]) -> list[Column]:
+    """The ``extras`` of ``rows`` as text fields named by their headings, the commonest first.
 
-    ``extras`` is an array of ``heading`` and ``cell_text``. Writing them per row spares a schema
-    with a column for every heading ever used. A declared field replaces an extra of its name.
+    A heading that clashes with another field's name, or that comes after the limit on fields,
+    is kept in one nested object instead.
     """
-    declared = [field.name for field in (*leading, *trailing)]
-    kept = F.map_from_entries(F.filter(extras, lambda cell: ~cell["heading"].isin(declared)))
-    objects = F.array(json_record(leading), F.to_json(kept), json_record(trailing))
-    members = F.transform(objects, lambda text: text.substr(F.lit(2), F.length(text) - 2))
-    return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))
+    counted = rows.select(F.explode("extras.heading").alias("heading")).groupBy("heading").count()
+    found = counted.orderBy(F.desc("count"), "heading").take(_MAX_EXTRA_FIELDS + 1)
+    taken, promoted = {_OTHER_EXTRAS.lower(), *(field.name.lower() for field in declared)}, []
+    for heading, _ in found[:_MAX_EXTRA_FIELDS]:
+        if heading.lower() not in taken:
+            taken.add(heading.lower())
+            promoted.append(heading)
+    extras = F.map_from_entries("extras")
+    columns = [extras[heading].alias(heading) for heading in promoted]
+    if len(promoted) < len(found):
+        others = F.map_filter(extras, lambda heading, _: ~heading.isin(promoted))
+        columns.append(others.alias(_OTHER_EXTRAS))
+    return columns
 
 
 def _records(body: Column, fields: Sequence[Field]) -> Column:
     """The records of a body in either layout, or null if it is unreadable."""
-    record = T.StructType([T.StructField(field.name, T.VariantType()) for field in fields])
-    record.add(_SEAL, T.VariantType())
+    record = T.StructType([T.StructField(f.name, _PARSED_AS[f.type]) for f in fields])
+    record.add(_SEAL, T.LongType())
 
     def line_record(line: Column) -> Column:
         objects = _array_of_objects(F.concat(F.lit("["), line, F.lit("]")), record)
@@ -127,11 +129,11 @@ def _array_of_objects(text: Column, record: T.StructType) -> Column:
     followed by a seal, its own hash, which the parser reaches only if nothing stands between.
     """
     seal = F.xxhash64(text)
-    sealed = F.format_string(f'[%s,[{{"{_SEAL}":%d}}]]', text, seal)
+    sealed = F.concat(F.lit("["), text, F.lit(f',[{{"{_SEAL}":'), seal.cast("string"), F.lit("}]]"))
     parsed = F.from_json(sealed, T.ArrayType(T.ArrayType(record)), _STANDARD_JSON)
 
     def is_whole(arrays: Column) -> Column:
-        found_seal = F.get(F.get(arrays, 1), 0)[_SEAL].try_cast("long")
+        found_seal = F.get(F.get(arrays, 1), 0)[_SEAL]
         return (found_seal == seal) & F.forall(F.get(arrays, 0), F.isnotnull)
 
     return F.get(_only_if(parsed, is_whole), 0)
@@ -143,6 +145,6 @@ def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
 
 
 def _typed(value: Column, ddl_type: str) -> Column:
-    found = F.schema_of_variant(value)
-    fits = ~found.isin("STRING", "BOOLEAN") if ddl_type == "double" else found == ddl_type.upper()
-    return F.when(fits, value.try_cast(ddl_type))
+    if ddl_type != "string":
+        return value
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -46,22 +46,37 @@ class _Tables:
         return [f"{self.path}/{part}" for part in self.tables[name]["parts"]]
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table. Published JSON reads as lines of text."""
+        """The current rows of a table."""
         paths = self.paths(name)
         if "key" not in self.tables[name] or len(paths) == 1:
             return self._load(name, paths)
-        return _newest_per_key([self._load(name, [p]) for p in paths], self.tables[name]["key"])
+        return _newest_per_key(self._layers(name), self.tables[name]["key"])
 
-    def without_stored(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose unique key the table does not hold yet."""
-        return rows.join(self.read(name), list(key), "anti") if name in self else rows
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The current rows for some distinct ``keys`` of a table that has one row per key.
+
+        The table is only scanned; it is not shuffled unless the keys are many.
+        """
+        layers = self._layers(name)
+        row = F.max_by(F.struct(*layers.drop("_layer").columns), "_layer").alias("row")
+        found = attach(layers, keys, keys.columns, "semi")
+        return found.groupBy(*keys.columns).agg(row).select("row.*")
+
+    def _layers(self, name: str) -> DataFrame:
+        """All stored rows with their ``_layer``: 0 for the table itself, then one per upsert."""
+        paths = self.paths(name)
+        layers = [[path] for path in paths] if "key" in self.tables[name] else [paths]
+        loaded = (self._load(name, p).withColumn("_layer", F.lit(n)) for n, p in enumerate(layers))
+        return reduce(DataFrame.union, loaded)
 
     def _load(self, name: str, paths: list[str]) -> DataFrame:
         table = self.tables[name]
         schema = T.StructType.fromJson(json.loads(table["schema"]))
-        rows = self.spark.read.load(paths, table["format"], schema).select(*schema.names)
-        # Spark reads the folder of an empty partition value back as null.
-        return rows.fillna("", table["partition_by"]) if table["partition_by"] else rows
+        rows = self.spark.read.load(paths, table["format"], schema)
+        if not table["partition_by"]:
+            return rows
+        # Spark moves partition columns last, and reads an empty partition value back as null.
+        return rows.select(*schema.names).fillna("", table["partition_by"])
 
 
 class Version(_Tables):
@@ -83,14 +98,15 @@ class Version(_Tables):
         """Replace all stored rows of each key in ``rows``, without rewriting the others."""
         parts = self._parts(name)
         if len(parts) > _MAX_PATCHES:
-            patches = [self._load(name, [path]) for path in self.paths(name)[1:]]
-            rows, parts = _newest_per_key([*patches, checkpoint(rows)], key), parts[:1]
+            newest = checkpoint(rows).withColumn("_layer", F.lit(len(parts)))
+            patches = self._layers(name).where(F.col("_layer") > 0).unionByName(newest)
+            rows, parts = _newest_per_key(patches, key), parts[:1]
         self._write(name, rows, after=parts)
         self.tables[name]["key"] = list(key)
 
-    def publish(self, name: str, rows: DataFrame, record: Column) -> None:
-        """Write one JSON ``record`` per row, in row order, in place of any earlier ones."""
-        self._write(name, rows.select(record.alias("value")), file_format="text")
+    def publish(self, name: str, rows: DataFrame, fields: Sequence[Column]) -> None:
+        """Write JSON Lines in row order, in place of any earlier ones. Null fields are kept."""
+        self._write(name, rows.select(*fields), file_format="json")
 
     def _parts(self, name: str) -> list[str]:
         return self.tables[name]["parts"] if name in self else []
@@ -105,9 +121,8 @@ class Version(_Tables):
     ) -> None:
         part = f"{self._name}/{name}"
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
-            f"{self.path}/{part}", file_format, partitionBy=list(partition_by)
-        )
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
+        writer.save(f"{self.path}/{part}", file_format, ignoreNullFields=False)
         count = self.report["written"][name] = written.get["rows"]
         self.tables[name] = {
             "format": file_format,
@@ -135,12 +150,24 @@ class Output(_Tables):
         self.tables = version.tables
         self.report = log_report(f"{self.path}/{name}", version.report)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier runs that no table uses, for a retention job to expire."""
+        in_use = {part.split("/")[0] for table in self.tables.values() for part in table["parts"]}
+        last = self._last_finished()
+        earlier = (number for number in self._numbers_used() if number < last)
+        return sorted(f"{self.path}/{name}" for name in set(map(_version_name, earlier)) - in_use)
+
     def _last_manifest(self) -> dict:
-        for number in sorted(self._numbers_used(), reverse=True):
-            if self._folder.has(manifest := f"{_version_name(number)}/{_MANIFEST}"):
-                return json.loads(self._folder.read_text(manifest))
+        if number := self._last_finished():
+            return json.loads(self._folder.read_text(f"{_version_name(number)}/{_MANIFEST}"))
         return {"tables": {}, "report": {}}
 
+    def _last_finished(self) -> int:
+        for number in sorted(self._numbers_used(), reverse=True):
+            if self._folder.has(f"{_version_name(number)}/{_MANIFEST}"):
+                return number
+        return 0
+
     def _numbers_used(self) -> list[int]:
         return [int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d{6,}", name)]
 
@@ -149,13 +176,11 @@ def _version_name(number: int) -> str:
     return f"v{number:06d}"
 
 
-def _newest_per_key(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each key's rows from the last layer that has the key. The first layer is the large one."""
-    base, *patches = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
-    patched = reduce(DataFrame.unionByName, patches)
-    newest = patched.groupBy(*key).agg(F.max("_layer").alias("_newest"))
+def _newest_per_key(layers: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's rows from the last layer that has the key. Layer 0 is the large one."""
+    newest = layers.where(F.col("_layer") > 0).groupBy(*key).agg(F.max("_layer").alias("_newest"))
     return (
-        attach(base.unionByName(patched), newest, key, "left")
+        attach(layers, newest, key, "left")
         .where(F.col("_layer") == F.coalesce("_newest", F.lit(0)))
         .drop("_layer", "_newest")
     )

@@ -19,6 +19,9 @@ from assaygrid.sources.files import read_files
 Grid = list[list[str]]
 
 _W = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
+_ROW, _CELL, _CELL_PROPERTIES = f"{_W}tr", f"{_W}tc", f"{_W}tcPr"
+_PARAGRAPH, _TEXT, _BREAK = f"{_W}p", f"{_W}t", f"{_W}br"
+_TEXT_HOLDERS = {f"{_W}r", f"{_W}hyperlink"}
 # The text that each kind of empty run element stands for.
 _RUN_MARKS = {f"{_W}tab": "\t", f"{_W}ptab": "\t", f"{_W}cr": "\n", f"{_W}noBreakHyphen": "-"}
 # Word allows 63 columns. A far wider span is damage, and would exhaust memory if expanded.
@@ -93,13 +96,13 @@ def parse_tables(content: bytes) -> list[Grid] | None:
                 rows = {}
                 events = ElementTree.iterparse(xml)
                 for _, element in events:
-                    if element.tag == f"{_W}tr":
+                    if element.tag == _ROW:
                         rows[element] = _row_cells(element)
                         element.clear()
     except _DAMAGE:
         return None
     tables = events.root.iterfind(f"{_W}body/{_W}tbl")
-    return [_fill_merges([rows[row] for row in table.findall(f"{_W}tr")]) for table in tables]
+    return [_fill_merges([rows[row] for row in table.findall(_ROW)]) for table in tables]
 
 
 def _scan_batches(
@@ -132,41 +135,41 @@ def _document_rows(content: bytes, table_index: int | None) -> list[tuple]:
 
 def _row_cells(row: ElementTree.Element) -> dict[int, str | None]:
     """A row's text by grid column; None where a cell continues the one above."""
-    cells = {}
-    column = int(_properties(row, "trPr").get("gridBefore") or 0)
-    for cell in row.findall(f"{_W}tc"):
-        properties = _properties(cell, "tcPr")
-        span = int(properties.get("gridSpan") or 1)
-        if span > _MAX_SPAN:
-            raise ValueError(f"A cell spans {span} columns")
-        starts_here = properties.get("vMerge", "restart") == "restart"
-        text = "\n".join(map(_paragraph_text, cell.findall(f"{_W}p"))).strip()
-        for _ in range(max(span, 1)):
-            cells[column] = text if starts_here else None
-            column += 1
-    return cells
-
-
-def _properties(element: ElementTree.Element, holder: str) -> dict[str, str | None]:
-    return {
-        setting.tag.removeprefix(_W): setting.get(f"{_W}val")
-        for settings in element.findall(_W + holder)
-        for setting in settings
-    }
+    cells = []
+    for cell in row.findall(_CELL):
+        text = "\n".join(map(_text_in, cell.findall(_PARAGRAPH))).strip()
+        properties = cell.find(_CELL_PROPERTIES)
+        cells += [text] if properties is None else _merged_cell(text, _settings(properties))
+    skipped = _settings(row.find(f"{_W}trPr")).get("gridBefore")
+    return dict(enumerate(cells, int(skipped or 0)))
+
+
+def _merged_cell(text: str, settings: dict[str, str | None]) -> list[str | None]:
+    span = max(int(settings.get("gridSpan") or 1), 1)
+    if span > _MAX_SPAN:
+        raise ValueError(f"A cell spans {span} columns")
+    return [text if settings.get("vMerge", "restart") == "restart" else None] * span
+
+
+def _settings(properties: ElementTree.Element | None) -> dict[str, str | None]:
+    if properties is None:
+        return {}
+    return {setting.tag.removeprefix(_W): setting.get(f"{_W}val") for setting in properties}
 
 
-def _paragraph_text(element: ElementTree.Element) -> str:
-    pieces = []
+def _text_in(element: ElementTree.Element) -> str:
+    text = ""
     for child in element:
-        if child.tag == f"{_W}t":
-            pieces.append(child.text or "")
-        elif child.tag in (f"{_W}r", f"{_W}hyperlink"):
-            pieces.append(_paragraph_text(child))
-        elif child.tag == f"{_W}br":
-            pieces.append("" if child.get(f"{_W}type") in ("page", "column") else "\n")
+        tag = child.tag
+        if tag in _TEXT_HOLDERS:
+            text += _text_in(child)
+        elif tag == _TEXT:
+            text += child.text or ""
+        elif tag == _BREAK:
+            text += "" if child.get(f"{_W}type") in ("page", "column") else "\n"
         else:
-            pieces.append(_RUN_MARKS.get(child.tag, ""))
-    return "".join(pieces)
+            text += _RUN_MARKS.get(tag, "")
+    return text
 
 
 def _fill_merges(rows: list[dict[int, str | None]]) -> Grid:

@@ -12,11 +12,15 @@ from assaygrid.plans.core import read_items, with_sums
 from assaygrid.plans.corrections.table import CorrectedTable
 from assaygrid.plans.items.agreement import MIN_DEVIATION, MIN_PEERS, OUTLIER_ZSCORE
 from assaygrid.sources.outputs import Output
-from assaygrid.sources.tables import read_table
+from assaygrid.sources.tables import read_table, small_table
 from assaygrid.streaming.runner import replay_table, start_job
 from assaygrid.workspace import fresh_folder
 
 _NAME = ["specification"]
+_ALERT = (
+    "change_id bigint, row_id bigint, specification string, total double,"
+    " baseline_rows bigint, zscore double"
+)
 
 
 def apply_arriving_corrections(
@@ -38,18 +42,20 @@ def alert_on_outliers(
     if "baselines" not in output:
         with output.new_version() as version:
             version.replace("baselines", _baselines(items))
+            version.replace("alerts", small_table(output.spark, [], _ALERT))
 
     def store(batch: DataFrame) -> None:
         upserts = distinct_upserts(batch).drop("kind")
-        concerned = attach(output.read("baselines"), batch.select(*_NAME).distinct(), _NAME, "semi")
+        concerned = output.look_up("baselines", batch.select(*_NAME).distinct())
         zscore = (F.col("total") - F.col("mean")) / F.col("deviation")
         alerts = (
             attach(upserts, concerned, _NAME)
             .select(*upserts.columns, "baseline_rows", zscore.alias("zscore"))
             .where(F.abs("zscore") > OUTLIER_ZSCORE)
         )
+        raised = output.look_up("alerts", upserts.select("change_id"))
         with output.new_version() as version:
-            version.append("alerts", output.without_stored("alerts", alerts, ["change_id"]))
+            version.append("alerts", alerts.join(raised, "change_id", "anti"))
 
     totals = with_sums(changes).select("change_id", "kind", "row_id", "specification", "total")
     return start_job(totals, output_folder, store, interval)

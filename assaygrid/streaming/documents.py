@@ -11,7 +11,7 @@ from assaygrid.catalog import SUMMARY_FIELDS, SUMS
 from assaygrid.plans.core import in_method_order, labelled, with_sums
 from assaygrid.plans.documents.editions import accept_editions, replace_studies
 from assaygrid.plans.documents.intake import DEFAULT_INTAKE, Intake
-from assaygrid.sources.json_records import json_record
+from assaygrid.sources.json_records import published_columns
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_vocabulary
 from assaygrid.streaming.runner import replay_table, start_job
@@ -44,7 +44,7 @@ def publish_arriving_documents(
             replace_studies(version, "contributions", contributions, editions)
             version.replace("averages", _add_up(version.read("contributions")))
             summary = in_method_order(version.read("averages"))
-            version.publish("summary", summary, json_record(SUMMARY_FIELDS))
+            version.publish("summary", summary, published_columns(SUMMARY_FIELDS))
 
     return start_job(documents, output_folder, store, interval)
 

@@ -15,27 +15,28 @@ from assaygrid.plans.browse.listings import PAGE_SIZE
 from assaygrid.plans.core import count_and_averages, in_method_order, labelled, with_sums
 from assaygrid.plans.embeddings.cache import EmbeddingCache
 from assaygrid.plans.embeddings.names import item_names
-from assaygrid.sources.json_records import json_record
+from assaygrid.sources.json_records import published_columns
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_table, read_vocabulary
-from assaygrid.streaming.runner import replay_table, start_job
+from assaygrid.streaming.runner import replay_table, start_aggregation, start_job
 from assaygrid.workspace import fresh_folder
 
 
 def maintain_summary(
     rows: DataFrame, vocabulary: Sequence[str], output_folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the ``averages`` table and the published ``summary`` current. State: a row per method."""
+    """Keep the ``averages`` table and the published ``summary`` current."""
     output = Output(rows.sparkSession, output_folder)
 
     def store(averages: DataFrame) -> None:
         with output.new_version() as version:
             version.replace("averages", averages)
             summary = in_method_order(version.read("averages"))
-            version.publish("summary", summary, json_record(SUMMARY_FIELDS))
+            version.publish("summary", summary, published_columns(SUMMARY_FIELDS))
 
     per_method = labelled(with_sums(rows), vocabulary).groupBy("cooking_method")
-    return start_job(per_method.agg(*count_and_averages()), output_folder, store, interval, "complete")
+    running = per_method.agg(*count_and_averages())
+    return start_aggregation(running, output_folder, store, interval, "complete")
 
 
 def maintain_monthly_summary(
@@ -63,7 +64,7 @@ def maintain_monthly_summary(
             F.max("total").alias("max_total"),
         )
     )
-    return start_job(months, output_folder, store, interval, "update")
+    return start_aggregation(months, output_folder, store, interval, "update")
 
 
 def maintain_top_items(

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from assaygrid.sources.tables import SCHEMAS, read_table
 from assaygrid.workspace import fresh_folder, instalments
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = 4
+
 
 def read_inbox(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -41,6 +44,27 @@ def start_job(
     )
 
 
+def start_aggregation(
+    aggregated: DataFrame,
+    output_folder: str,
+    store_batch: Callable[[DataFrame], object],
+    interval: str | None,
+    output_mode: str,
+) -> StreamingQuery:
+    """:func:`start_job` for an aggregate with few groups.
+
+    Every batch saves every partition of the state, so their number is kept low however large the
+    cluster is. Rows are combined before the shuffle, and the scan stays fully parallel.
+    """
+    conf = aggregated.sparkSession.conf
+    usual = conf.get(_PARTITIONS_SETTING)
+    conf.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
+    try:
+        return start_job(aggregated, output_folder, store_batch, interval, output_mode)
+    finally:
+        conf.set(_PARTITIONS_SETTING, usual)
+
+
 def replay_table(
     spark: SparkSession,
     folder: str,

@@ -85,8 +85,8 @@ def _grid_rows(chance: random.Random) -> list[dict]:
         for row_index in range(chance.random() < 0.1, chance.randrange(1, 7)):
             cells = [chance.choice(texts) for _ in header] if row_index else header
             place = {"source_id": source_id, "table_index": source_id % 9 // 8}
-            row = place | {"row_index": row_index, "cells": cells if chance.random() > 0.04 else None}
-            rows += [row] * chance.choice([1, 2])
+            cells = cells if chance.random() > 0.04 else None
+            rows += [place | {"row_index": row_index, "cells": cells}] * chance.choice([1, 2])
     return rows
 
 

@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from assaygrid.operators.search import containing, containing_all_terms, find_matches
-from assaygrid.plans.browse.listings import fetch_page, store_pages
+from assaygrid.plans.browse.listings import browse, fetch_page, store_pages
 from assaygrid.plans.browse.views import SUMMARY_VIEW, serve_pages
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import small_table
@@ -20,6 +21,13 @@ def test_one_search_filters_literally(spark):
     assert containing_all_terms(rows, rows.columns, "boiled cereal").count() == 2
 
 
+def test_a_page_of_matches_comes_with_its_counts(spark):
+    rows = small_table(spark, [row[1:3] for row in STUDY[1:]], "food string, cml double")
+    result = browse(rows, [F.desc("cml"), "food"], search="Boiled", page_no=1, page_size=2)
+    assert tuples(result.rows) == [("Rice (boiled)", 4)]
+    assert result.report == {"matched_rows": 3, "total_rows": 8}
+
+
 def test_many_searches_find_what_trying_every_pair_finds(spark, either_size):
     chance = random.Random(2)
 
@@ -30,7 +38,9 @@ def test_many_searches_find_what_trying_every_pair_finds(spark, either_size):
         source = (chance.choice(rows)[3] or "zz").lower()
         return source[chance.randrange(len(source)) :][: chance.choice([1, 2, 3, 5, 9, 20])]
 
-    rows = [(n, n % 2, chance.choice([None, "ab ab"]), chance.choice([None, text()])) for n in range(90)]
+    rows = [
+        (n, n % 2, chance.choice([None, "ab ab"]), chance.choice([None, text()])) for n in range(90)
+    ]
     searches = [(n, n % 2, [term() for _ in range(n % 3)]) for n in range(120)] + [(120, 0, [""])]
     expected = [
         (row_id, search_id)

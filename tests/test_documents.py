@@ -127,8 +127,9 @@ class TestPublishing:
         second = documents_of(spark, document([["cover"]], reordered))
         publishing.publish(second, str(tmp_path), intake=Intake(table_index=1))
         (record,) = published(Output(spark, tmp_path), "items")
-        expected = [("Category", "Meat"), ("Food", "Egg (raw)"), ("Origin", 'a "b"'), ("Total", 1)]
-        assert list(record.items())[:4] == expected
+        expected = [("Category", "Meat"), ("Food", "Egg (raw)"), ("Origin", 'a "b"')]
+        expected += [("OtherColumns", {"Total": "x"}), ("Total", 1)]
+        assert list(record.items())[:5] == expected
         assert (record["TotalPercentile"], record["TotalZscore"]) == (100, None)
         assert len(published(Output(spark, tmp_path), "summary")) == 1
 
@@ -188,7 +189,8 @@ class TestLoading:
         for files_parsed in (2, 0):
             result = ingestion.ingest_resumably(documents, str(tmp_path))
             assert result.report == {"files_parsed": files_parsed}
-            assert tuples(result.rows, "status", "rows_stored") == [("loaded", 8), ("unreadable", 0)]
+            ledger = tuples(result.rows, "status", "rows_stored")
+            assert ledger == [("loaded", 8), ("unreadable", 0)]
 
     def test_only_a_newer_sound_edition_replaces_a_study(self, spark, tmp_path):
         def deliver(*files):

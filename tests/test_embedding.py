@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from assaygrid.operators.embedding import EncodingFailed, Model, TextRejected, digest_encoder, embed
+from assaygrid.plans.core import with_sums
 from assaygrid.plans.embeddings import centrality
 from assaygrid.plans.embeddings.cache import EmbeddingCache, compact_cache, fill_from_service
-from assaygrid.plans.core import with_sums
 from assaygrid.reporting import DataFault
 from assaygrid.sources.hosted import HostedEncoder
 from assaygrid.sources.outputs import Output
@@ -108,11 +108,14 @@ def test_a_hosted_fill_survives_refusals_and_restarts(spark, tmp_path):
 
 
 def test_centrality_encodes_only_what_is_missing_and_only_once(spark, tmp_path):
-    stored = entries(spark, ("Dish", [1, 0]), ("a", [0, 1]), ("a", [2, 0]), ("a", []), ("b", [4, 3]))
+    stored = entries(
+        spark, ("Dish", [1, 0]), ("a", [0, 1]), ("a", [2, 0]), ("a", []), ("b", [4, 3])
+    )
     cache, rows = EmbeddingCache(spark, str(tmp_path), stored), named(spark, "a", "a", "b", "c")
     for encoder, missing in ((lambda texts: [[3, 4]], 1), (None, 0)):
         result = centrality.score_names(rows, cache, PLANE, encoder, anchor="Dish")
-        assert_same_rows(tuples(result.rows), [("a", 0, 100, 1), ("b", 0.2, 50, 2), ("c", 0.4, 0, 3)])
+        expected = [("a", 0, 100, 1), ("b", 0.2, 50, 2), ("c", 0.4, 0, 3)]
+        assert_same_rows(tuples(result.rows), expected)
         assert (result.report["missing"], result.report["max_centrality"]) == (missing, 100)
         assert cache.entries().count() == 6
 

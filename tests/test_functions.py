@@ -24,14 +24,15 @@ def apply(spark):
 
 def test_stripping_agrees_with_python_on_every_kind_of_space(apply):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-    samples = [f"{pad}a{pad}b{pad}" for pad in [*spaces, "​", "﻿", "᠎", "\0"]]
+    samples = [f"{pad}a{pad}b{pad}" for pad in [*spaces, "\u200b", "\ufeff", "\u180e", "\0"]]
     assert apply(text.strip_text, [*samples, " \n", None]) == [*map(str.strip, samples), "", ""]
 
 
 def test_what_counts_as_a_number(apply):
     amounts = {"5": 5, "5.": 5, "-.5": -0.5, "+1.2E-3": 0.0012}
     missing = ["nan", "-NaN", "+inf", "INFINITY", "1e999"]
-    malformed = ["", ".", "ND", "<0.01", "1,5", "1d", "1f", "0x1p3", "1_000", "１", "1e", "1\n", "ınf"]
+    malformed = ["", ".", "ND", "<0.01", "1,5"]
+    malformed += ["1d", "1f", "0x1p3", "1_000", "１", "1e", "1\n", "ınf"]
     assert apply(numbers.parse_amount, amounts) == list(amounts.values())
     assert set(apply(numbers.parse_amount, missing + malformed)) == {None}
     assert all(apply(numbers.is_number, [*amounts, *missing]))
@@ -63,7 +64,7 @@ def test_the_range_guard_fails_outside_its_range(apply, value):
         return numbers.require_between(amount, 0, 1, "Share")
 
     assert apply(guard, [0.0, 1.0], "double") == [0, 1]
-    with pytest.raises(SparkRuntimeException, match=r"Share .* outside \[0, 1\]"):
+    with pytest.raises(SparkRuntimeException, match=r"Share lies outside \[0, 1\]"):
         apply(guard, [value], "double")
 
 
@@ -74,8 +75,8 @@ def test_scaling_handles_constant_and_extreme_ranges(apply):
 
 
 def test_labels_need_their_exact_ending(apply):
-    near_misses = ["Egg(raw)", "Egg (Raw)", "Egg (raw) ", "Egg (raw, lean)", "Egg (a {method})", None]
-    names = ["Egg (raw)", " (UHT)", "Beef (lean, boiled)", *near_misses]
+    near_misses = ["Egg(raw)", "Egg (Raw)", "Egg (raw) ", "Egg (raw, lean)", "Egg (a {method})"]
+    names = ["Egg (raw)", " (UHT)", "Beef (lean, boiled)", *near_misses, None]
     exact = apply(lambda name: labels.label_of(name, COOKING_METHODS), names)
     wider = apply(lambda name: labels.label_of(name, COOKING_METHODS, qualified=True), names)
     assert exact == ["raw", "UHT", None, *[None] * 6]

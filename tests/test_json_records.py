@@ -15,12 +15,13 @@ BLANK = (None, None, None)
 
 READABLE = {
     '\n [ {"A\\/B": 1.5, "Name": " é\\u00e9", "Count": 2},\n {} ]\n': [(" éé", 2, 1.5), BLANK],
-    '{"Name": "a"}\r\n\r\n \n{"Name": "a b", "Other": [1]}': [
+    '{"Name": "a"}\r\n\r\n \n{"Name": "a\u2028b", "Other": [1]}': [
         ("a", None, None),
-        ("a b", None, None),
+        ("a\u2028b", None, None),
     ],
     '{"A/B": 3}': [(None, None, 3.0)],
-    '[{"Name": 1, "Count": "2", "A/B": "3"}, {"name": "a", "Count": 2.5, "A/B": true}]': [BLANK] * 2,
+    '[{"Name": 1, "Count": "2", "A/B": "3"}, {"Count": 4}]': [BLANK, (None, 4, None)],
+    '{"name": "a", "Count": 2.5, "A/B": true}\n{"A/B": "NaN"}': [BLANK] * 2,
     '[{"Name": {"Name": "a"}, "A/B": [1], "Count": 7}]': [(None, 7, None)],
     '[{"Name": "a", "Name": "b", "A/B": 1e-320}]': [("b", None, 1e-320)],
     "[]": [],
@@ -82,7 +83,7 @@ def test_import_from_a_folder(spark, tmp_path):
 
 
 def test_export_keeps_text_and_order_and_replaces_an_earlier_one(spark, tmp_path, as_if_large):
-    names = [None, "", 'a "b" \\ \n\r ', "Crème 𠮷", "UHT", "raw"]
+    names = [None, "", 'a "b" \\ \n\r\u2028', "Crème 𠮷", "UHT", "raw"]
     amounts = [1.005, -2.675, NAN, INF, None, 15.6]
     rows = [{"food": "x", "specification": n, "cml": a} for n, a in zip(names, amounts)]
     export_records(make_table(spark, "measurements", [{}] * 9), str(tmp_path))

@@ -42,8 +42,8 @@ def test_exact_search_equals_brute_force(spark, either_size, query_count, candid
     for query, vector in queries.items():
         ranked = sorted((-sum(vector * other), name) for name, other in candidates.items())[:4]
         expected += [(query, name, -score, slot) for slot, (score, name) in enumerate(ranked, 1)]
-    found = exact_neighbours(frame(spark, queries, "query"), frame(spark, candidates, "neighbour"), 4)
-    assert_same_rows(found.collect(), expected)
+    sides = frame(spark, queries, "query"), frame(spark, candidates, "neighbour")
+    assert_same_rows(exact_neighbours(*sides, 4).collect(), expected)
 
 
 @pytest.mark.parametrize("count", [1, 4, 150])

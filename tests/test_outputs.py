@@ -30,6 +30,7 @@ def test_an_unfinished_run_is_invisible_and_nothing_is_removed(spark, pairs, tmp
         version.append("table", pairs(("c", 3)))
     assert tuples(Output(spark, tmp_path).read("table")) == [("a", 1), ("c", 3)]
     assert earlier_files < set(tmp_path.rglob("*"))
+    assert Output(spark, tmp_path).superseded() == [f"{tmp_path}/v000002"]
 
 
 def test_upserts_replace_whole_keys_and_are_folded(spark, pairs, tmp_path, monkeypatch):
@@ -41,6 +42,8 @@ def test_upserts_replace_whole_keys_and_are_folded(spark, pairs, tmp_path, monke
             version.upsert("table", pairs(*rows), ["key"])
     assert tuples(output.read("table")) == [("a", 2), ("b", 3), ("c", 0), ("d", 4), ("d", 5)]
     assert len(output.paths("table")) == 2
+    keys = pairs(("b", None), ("c", None), ("x", None)).select("key")
+    assert tuples(output.look_up("table", keys)) == [("b", 3), ("c", 0)]
 
 
 def test_partition_values_come_back_exactly(spark, pairs, tmp_path):

@@ -67,7 +67,7 @@ def test_clipping_stays_exact_after_huge_outliers(spark):
 
 def test_method_effects_equal_plain_least_squares(spark, tables, items):
     rows = items[items.cooking_method.notna() & (items.total > 0)]
-    base = np.array([n[: -len(m) - 3] for n, m in zip(rows.specification, rows.cooking_method)], object)
+    base = rows.specification.str.rpartition(" (")[0]
     design = pd.get_dummies(rows.cooking_method, dtype=float).drop(columns="raw")
     design["y"] = np.log(rows.total)
     design -= design.groupby(base).transform("mean")
@@ -79,8 +79,8 @@ def test_method_effects_equal_plain_least_squares(spark, tables, items):
 
 
 def test_method_effects_follow_chains_to_raw_and_no_further(spark):
-    rows = [("a (raw)", 1), ("a (boiled)", 2), ("b (boiled)", 5), ("b (UHT)", 15), ("c (stewed)", 9)]
-    found = effects.fit_method_effects(items_of(spark, rows), COOKING_METHODS)
+    rows = [("a (raw)", 1), ("a (boiled)", 2), ("b (boiled)", 5), ("b (UHT)", 15)]
+    found = effects.fit_method_effects(items_of(spark, [*rows, ("c (stewed)", 9)]), COOKING_METHODS)
     expected = [("raw", 1), ("boiled", 2), ("UHT", 6), ("stewed", None)]
     assert_same_rows(tuples(found, "cooking_method", "factor_vs_raw"), expected)
 

@@ -114,7 +114,8 @@ def test_corrections(spark, folder, run_with_stops):
 def test_alerts(spark, folder, run_with_stops):
     stored = with_sums(make_table(spark, "measurements", [row(n, "a", n, 1) for n in range(5)]))
     job = partial(corrections.alert_on_outliers, items=stored, output_folder=folder)
-    high, usual, low = (change(n, 1, 1, specification="a", cml=x) for n, x in enumerate([50, 2, -9]))
+    totals = enumerate([50, 2, -9])
+    high, usual, low = (change(n, 1, 1, specification="a", cml=total) for n, total in totals)
     run_with_stops(job, "measurement_changes", [high], [high, usual, low, low])
     assert tuples(Output(spark, folder).read("alerts"), "change_id", "total") == [(0, 50), (2, -9)]
 

@@ -20,7 +20,7 @@ def test_runs_links_tabs_and_breaks_make_up_a_cell():
         "<w:hyperlink><w:r><w:t>ce</w:t><w:tab/><w:t>a</w:t><w:br/></w:r></w:hyperlink>"
         '<w:r><w:t>b</w:t><w:br w:type="page"/><w:noBreakHyphen/></w:r></w:p>'
     )
-    assert only_table(cell(first + paragraph("c　 "))) == [["Rice\ta\nb-\nc"]]
+    assert only_table(cell(first + paragraph("c\u3000 "))) == [["Rice\ta\nb-\nc"]]
 
 
 def test_merged_cells_repeat_their_text():

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +25,25 @@ from assaygrid.sources.json_records import read_exports
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import SCHEMAS
 from assaygrid.sources.word import read_documents
+from assaygrid.streaming.documents import publish_arriving_documents
+from assaygrid.streaming.measurements import (
+    maintain_monthly_summary,
+    maintain_summary,
+    maintain_top_items,
+)
+from assaygrid.streaming.runner import read_inbox
 from assaygrid.workspace import spread
 
 Command = Callable[[SparkSession, argparse.Namespace], dict]
 
+# The streaming jobs that need no input but their stream, with the table that arrives in it.
+_FOLLOWED = {
+    "documents": ("study_files", partial(publish_arriving_documents, vocabulary=COOKING_METHODS)),
+    "summary": ("measurements", partial(maintain_summary, vocabulary=COOKING_METHODS)),
+    "months": ("measurements", partial(maintain_monthly_summary, vocabulary=COOKING_METHODS)),
+    "top-items": ("measurements", maintain_top_items),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -91,6 +107,14 @@ def _embed(spark: SparkSession, options: argparse.Namespace) -> dict:
     ).report
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Keep a summary or the top items current as Parquet files arrive in a folder."""
+    table, job = _FOLLOWED[options.job]
+    stream = read_inbox(spark, options.inbox, table, options.files_per_batch)
+    job(stream, output_folder=options.output, interval=options.interval).awaitTermination()
+    return Output(spark, options.output).report
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Run one of the listed queries over a folder of input tables, and store its result."""
     with Output(spark, options.output).new_version() as version:
@@ -151,6 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--token-variable", help="the executors' variable that holds the token")
     command.add_argument("--connections", type=int, default=8, help="requests at the same time")
 
+    command = add("follow", _follow)
+    command.add_argument("job", choices=_FOLLOWED)
+    command.add_argument("--inbox", required=True, help="the folder in which files arrive")
+    command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    command.add_argument("--files-per-batch", type=int)
+
     command = add("query", _query)
     command.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     command.add_argument("--tables", required=True, help="the folder of input tables")

@@ -9,14 +9,14 @@ _MATRIX_CELLS = 2**22
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors as a matrix with one row each."""
+    """A non-empty column of equally long vectors as a matrix, with null as NaN."""
     return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of vectors."""
+    """The rows of a matrix as a column of vectors, with NaN as null."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
 def row_chunks(rows: int, columns: int) -> list[slice]:

@@ -1,11 +1,18 @@
-"""What the models share: the rule for holding data out, and measures on a log scale."""
+"""What the models share: the rule for holding data out, and measures on a log scale.
+
+Arithmetic across all measures of a row is done on Arrow batches. As column expressions it
+compiles to methods too long for the JVM to optimise.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.functions.numbers import count_present, is_finite, row_sum
+from assaygrid.functions.numbers import is_finite
+from assaygrid.operators.arrays import to_matrix
 from assaygrid.operators.joins import attach
 
 # Added before taking logarithms, so that amounts of 0 stay within reach of the others.
@@ -13,8 +20,6 @@ LOG_OFFSET = 0.05
 # A category's own figures are blended with this many rows' worth of the overall ones.
 PRIOR_ROWS = 5
 _FOLDS = 5
-# Residuals come in this many steps per unit, so one can be taken out of a sum without a trace.
-_STEPS = 2.0**24
 
 
 def is_held_out(identifier: Column) -> Column:
@@ -22,52 +27,36 @@ def is_held_out(identifier: Column) -> Column:
     return identifier % _FOLDS == 0
 
 
-def log_amount(measure: str) -> Column:
-    """A measure on the log scale, negative amounts counting as 0; null if it is missing."""
-    amount = F.col(measure)
-    return F.when(is_finite(amount), F.log(F.greatest(amount, F.lit(0.0)) + LOG_OFFSET))
-
+def with_logs(rows: DataFrame, trains: Column, measures: Sequence[str]) -> DataFrame:
+    """Add the arrays ``logs`` and ``expected``, with one element per measure.
 
-def with_residuals(rows: DataFrame, training: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add ``<measure>_expected`` and ``<measure>_residual`` for each measure.
-
-    The first is the typical log amount in the row's category among the training rows, or null
-    for a measure that they never have. The second is the row's own log amount less that.
+    ``logs`` has the row's own log amounts, null where missing. ``expected`` has those typical of
+    its category among the training rows, null for a measure that they never have.
     """
-    logs = training.select("food", *(log_amount(measure).alias(measure) for measure in measures))
-    means = logs.agg(*map(F.avg, measures)).first()
-    overall = {measure: F.lit(mean).cast("double") for measure, mean in zip(measures, means)}
+    logs = [_log_amount(F.col(measure)) for measure in measures]
+    training = rows.where(trains)
+    overall = [F.lit(mean).cast("double") for mean in training.agg(*map(F.avg, logs)).first()]
     blended = (
-        ((F.sum(m) + PRIOR_ROWS * overall[m]) / (F.count(m) + PRIOR_ROWS)).alias(f"{m}_expected")
-        for m in measures
+        (F.coalesce(F.sum(log), F.lit(0.0)) + PRIOR_ROWS * mean) / (F.count(log) + PRIOR_ROWS)
+        for log, mean in zip(logs, overall)
     )
-    residuals = {
-        f"{m}_residual": F.rint((log_amount(m) - expected(m)) * _STEPS) * (1 / _STEPS)
-        for m in measures
-    }
-    return (
-        attach(rows, logs.groupBy("food").agg(*blended), ["food"], "left")
-        .withColumns({f"{m}_expected": F.coalesce(expected(m), overall[m]) for m in measures})
-        .withColumns(residuals)
-        .withColumn("residual_sum", row_sum(residuals))
-        .withColumn("residual_count", count_present(residuals))
+    by_category = training.groupBy("food").agg(F.array(*blended).alias("expected"))
+    return attach(rows, by_category, ["food"], "left").withColumns(
+        {"logs": F.array(*logs), "expected": F.coalesce("expected", F.array(*overall))}
     )
 
 
-def expected(measure: str) -> Column:
-    """A measure's typical log amount in the row's category."""
-    return F.col(f"{measure}_expected")
+def residuals_of(logs: pa.Array, expected: pa.Array) -> np.ndarray:
+    """How far each measure of each row lies above what is typical; NaN where it is missing."""
+    return to_matrix(logs) - to_matrix(expected)
 
 
-def residual(measure: str) -> Column:
-    """How far a measure lies above what is typical, on the log scale."""
-    return F.col(f"{measure}_residual")
+def levels_of_others(residuals: np.ndarray) -> np.ndarray:
+    """For each row and measure, the mean residual of the row's other measures, or 0 if none."""
+    others = 1 - np.eye(residuals.shape[1])
+    totals = np.einsum("rm,mo->ro", np.nan_to_num(residuals), others)
+    return totals / np.maximum(~np.isnan(residuals) @ others, 1)
 
 
-def mean_residual(without: str | None = None) -> Column:
-    """How high a row runs on its measures, or on all but one of them; 0 if it has none."""
-    total, count = F.col("residual_sum"), F.col("residual_count")
-    if without:
-        total -= F.coalesce(residual(without), F.lit(0.0))
-        count -= residual(without).isNotNull().cast("int")
-    return total / F.greatest(count, F.lit(1))
+def _log_amount(amount: Column) -> Column:
+    return F.when(is_finite(amount), F.log(F.greatest(amount, F.lit(0.0)) + LOG_OFFSET))

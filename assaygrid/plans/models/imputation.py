@@ -4,29 +4,30 @@ A row that runs high on its other measures, for its category, probably runs high
 one. Each measure has one slope for that relation, fitted by least squares on the log scale.
 """
 
-import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaygrid.catalog import GLYCATION
-from assaygrid.functions.numbers import clamp
+from assaygrid.operators.arrays import to_matrix, to_vectors
 from assaygrid.operators.columns import null_non_finite
 from assaygrid.plans.models.features import (
     LOG_OFFSET,
-    expected,
     is_held_out,
-    mean_residual,
-    residual,
-    with_residuals,
+    levels_of_others,
+    residuals_of,
+    with_logs,
 )
 from assaygrid.reporting import JobResult
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_table
-from assaygrid.workspace import checkpoint_measured, fresh_folder
+from assaygrid.workspace import checkpoint, fresh_folder
 
-_VALUE = "struct<measure: string, known_amount: double, predicted_amount: double>"
+# The greatest log amount whose exponential is safely finite.
+_MAX_LOG = 700.0
 
 
 def impute_measures(
@@ -37,51 +38,58 @@ def impute_measures(
     Its ``estimated`` column lists the measures that were filled in. Returns one row per missing
     value and one per present value of the held-out studies.
     """
-    rows = null_non_finite(measurements, measures)
     held_out = is_held_out(F.col("study_id"))
-    errors = {
-        measure: F.avg(F.when(held_out, F.abs(F.col(measure) - _estimate_of(measure))))
-        for measure in measures
-    }
-    estimated, errors = checkpoint_measured(_with_estimates(rows, ~held_out, measures), **errors)
-
-    filled = {measure: F.coalesce(measure, _estimate_of(measure)) for measure in measures}
-    marks = (F.when(F.isnull(m) & _estimate_of(m).isNotNull(), m) for m in measures)
-    completed = estimated.withColumns(filled | {"estimated": F.array_compact(F.array(*marks))})
+    described = with_logs(measurements, ~held_out, measures)
+    slopes = _fit_slopes(described.where(~held_out), len(measures))
+    rows = described.select(*measurements.columns, _estimates(slopes).alias("estimates"))
+    rows = null_non_finite(checkpoint(rows), measures)
+    estimates = {measure: F.col("estimates")[i] for i, measure in enumerate(measures)}
+
+    filled = {m: F.coalesce(m, estimate) for m, estimate in estimates.items()}
+    marks = (F.when(F.isnull(m) & estimate.isNotNull(), m) for m, estimate in estimates.items())
+    errors = (F.avg(F.abs(F.col(m) - estimate)).alias(m) for m, estimate in estimates.items())
+    completed = rows.withColumns(filled | {"estimated": F.array_compact(F.array(*marks))})
     with Output(measurements.sparkSession, output_folder).new_version() as version:
-        version.replace("completed", completed.select(*measurements.columns, "estimated"))
-        version.report["mean_absolute_error"] = errors
+        version.replace("completed", completed.drop("estimates"))
+        version.report["mean_absolute_error"] = rows.where(held_out).agg(*errors).first().asDict()
 
-    values = (F.struct(F.lit(m), F.col(m), _estimate_of(m)).cast(_VALUE) for m in measures)
+    values = F.arrays_zip(
+        F.lit(list(measures)).alias("measure"),
+        F.array(*measures).alias("known_amount"),
+        F.col("estimates").alias("predicted_amount"),
+    )
     row_set = F.when(F.isnull("known_amount"), "missing").when(held_out, "test").alias("row_set")
     listed = (
-        estimated.select("row_id", "study_id", F.inline(F.array(*values)))
+        rows.select("row_id", "study_id", F.inline(values))
         .select("row_id", "measure", row_set, "known_amount", "predicted_amount")
         .where(F.isnotnull("row_set"))
     )
     return JobResult(listed, version.report)
 
 
-def _estimate_of(measure: str) -> Column:
-    return F.col(f"{measure}_estimate")
+def _fit_slopes(training: DataFrame, width: int) -> np.ndarray:
+    @F.arrow_udf("array<double>")
+    def products(logs: pa.Array, expected: pa.Array) -> pa.Array:
+        residuals = residuals_of(logs, expected)
+        levels = np.where(np.isnan(residuals), np.nan, levels_of_others(residuals))
+        return to_vectors(np.hstack([levels * residuals, levels * levels]))
 
+    terms = training.select(products("logs", "expected").alias("terms"))
+    sums = terms.agg(*(F.sum(F.col("terms")[i]) for i in range(2 * width))).first()
+    # Adding 1 above and below pulls a slope towards 1 where there is little evidence.
+    crossed, squared = 1 + np.nan_to_num(np.array(sums, dtype=float)).reshape(2, width)
+    return crossed / squared
 
-def _with_estimates(rows: DataFrame, trains: Column, measures: Sequence[str]) -> DataFrame:
-    """Add an estimate of every measure that makes no use of the measure's own value."""
-    levels = {f"{m}_level": mean_residual(without=m) for m in measures}
-    described = with_residuals(rows, rows.where(trains), measures).withColumns(levels)
 
-    def slope(measure: str) -> Column:
-        # Adding 1 above and below pulls the slope towards 1 where there is little evidence.
-        level = F.when(residual(measure).isNotNull(), F.col(f"{measure}_level"))
-        return (1 + F.sum(level * residual(measure))) / (1 + F.sum(level * level))
+def _estimates(slopes: np.ndarray) -> Column:
+    """An estimate of every measure that makes no use of the measure's own value."""
 
-    def estimate(measure: str, fitted_slope: float | None) -> Column:
-        log = expected(measure) + (fitted_slope or 0.0) * F.col(f"{measure}_level")
-        return clamp(F.exp(log) - LOG_OFFSET, 0.0, sys.float_info.max).alias(f"{measure}_estimate")
+    @F.arrow_udf("array<double>")
+    def estimate(logs: pa.Array, expected: pa.Array) -> pa.Array:
+        fitted = to_matrix(expected) + slopes * levels_of_others(residuals_of(logs, expected))
+        return to_vectors(np.maximum(np.exp(np.minimum(fitted, _MAX_LOG)) - LOG_OFFSET, 0.0))
 
-    slopes = described.where(trains).agg(*map(slope, measures)).first()
-    return described.select(*rows.columns, *map(estimate, measures, slopes))
+    return estimate("logs", "expected")
 
 
 def impute_missing_measures(spark: SparkSession, sf_dir: str) -> DataFrame:

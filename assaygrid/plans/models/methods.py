@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from assaygrid.catalog import GLYCATION
-from assaygrid.operators.arrays import to_matrix
+from assaygrid.operators.arrays import to_matrix, to_vectors
 from assaygrid.operators.joins import attach
 from assaygrid.operators.moments import Moments, moments
 from assaygrid.plans.core import with_method
 from assaygrid.plans.models.features import (
     PRIOR_ROWS,
     is_held_out,
-    mean_residual,
-    residual,
-    with_residuals,
+    levels_of_others,
+    residuals_of,
+    with_logs,
 )
 from assaygrid.reporting import JobResult, log_report
 from assaygrid.sources.tables import read_table, read_vocabulary
@@ -38,12 +38,10 @@ def propose_methods(
     rows = with_method(measurements, vocabulary)
     is_labelled = F.isnotnull("cooking_method")
     rows = rows.withColumn("trains", is_labelled & ~is_held_out(F.col("study_id")))
-    # A missing measure is taken to run as high as the row's others.
-    features = F.array(*(F.coalesce(residual(measure), "level") for measure in measures))
     described = checkpoint(
-        with_residuals(rows, rows.where("trains"), measures)
-        .withColumn("level", mean_residual())
-        .select("row_id", "food", "cooking_method", "trains", features.alias("features"))
+        with_logs(rows, F.col("trains"), measures).select(
+            "row_id", "food", "cooking_method", "trains", _features().alias("features")
+        )
     )
     predicted = _classify(described.where(~F.col("trains")), described.where("trains")).select(
         "row_id",
@@ -58,6 +56,17 @@ def propose_methods(
     return JobResult(predicted, log_report("cooking method model", report))
 
 
+def _features() -> Column:
+    """A row's residuals. A missing measure is taken to run as high as the row's others."""
+
+    @F.arrow_udf("array<double>")
+    def completed(logs: pa.Array, expected: pa.Array) -> pa.Array:
+        residuals = residuals_of(logs, expected)
+        return to_vectors(np.where(np.isnan(residuals), levels_of_others(residuals), residuals))
+
+    return completed("logs", "expected")
+
+
 def _classify(rows: DataFrame, training: DataFrame) -> DataFrame:
     overall = moments(training, F.col("features"))
     if overall is None:

@@ -66,7 +66,9 @@ def assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _warm_start(sample: np.ndarray, clusters: int) -> np.ndarray:
     """K-means++ seeding, then Lloyd steps, on the sample alone."""
     random = np.random.default_rng(0)
-    centres = np.repeat(sample[:1], clusters, axis=0)
+    # Centres for which the sample has no distinct point stay out of everyone's reach.
+    centres = np.full((clusters, sample.shape[1]), 4 * np.abs(sample).max() + 1)
+    centres[0] = sample[0]
     gaps = np.square(sample - sample[0]).sum(axis=1)
     for index in range(1, clusters):
         if gaps.any():

@@ -18,7 +18,7 @@ from assaygrid.operators.vector_index import (
     per_cell,
     visit_cells,
 )
-from assaygrid.workspace import checkpoint, checkpoint_measured, size_in_bytes
+from assaygrid.workspace import checkpoint, checkpoint_measured, size_in_bytes, stage
 
 _LINKS = "name string, other string"
 _LINK_SCHEMA = pa.schema({"name": pa.string(), "other": pa.string()})
@@ -81,7 +81,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     with the logarithm of the longest chain, until every group is a star around its least name.
     """
     name, other, least = F.col("name"), F.col("other"), F.col("group")
-    edges = _downward(links, name, other)
+    edges = stage(_downward(links, name, other))
     while True:
         both_ways = edges.union(edges.select(other, name))
         hubs = both_ways.groupBy("name").agg(
@@ -96,17 +96,16 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return hubs.drop("degree")
         upward = both_ways.where(other > name)
         moved = plan_join(upward, ["name"], figures["size"]).join(upward, hubs)
-        edges = _downward(moved, other, least)
+        edges = checkpoint(_downward(moved, other, least))
         lowest = edges.groupBy("name").agg(F.min(other).alias("group"))
-        edges = _downward(
-            attach(edges, lowest, ["name"]), F.when(other == least, name).otherwise(other), least
-        )
+        moving_end = F.when(other == least, name).otherwise(other)
+        edges = stage(_downward(attach(edges, lowest, ["name"]), moving_end, least))
 
 
 def _downward(links: DataFrame, one: Column, another: Column) -> DataFrame:
     """Distinct edges from the greater name to the lesser."""
     ends = [F.greatest(one, another).alias("name"), F.least(one, another).alias("other")]
-    return checkpoint(links.where(one != another).select(*ends).distinct())
+    return links.where(one != another).select(*ends).distinct()
 
 
 def _first_centre_within(centres: np.ndarray, angle: float, vectors: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assaygrid.functions.numbers import clamp
 from assaygrid.operators.arrays import row_chunks
-from assaygrid.session import shuffle_partitions
+from assaygrid.operators.skew import before_fan_out
 from assaygrid.workspace import checkpoint
 
 _DRAWS = "label string, resample bigint, amount double, weight double"
@@ -43,14 +43,10 @@ def bootstrap_means(
         )
     )
     tail = (1 - confidence) / 2
+    own_seed = F.xxhash64(cluster, F.lit(seed)).alias("seed")
+    seeded = clusters.select(F.col(label).alias("label"), own_seed, "amount", "size")
     intervals = (
-        clusters.select(
-            F.col(label).alias("label"),
-            F.xxhash64(cluster, F.lit(seed)).alias("seed"),
-            "amount",
-            "size",
-        )
-        .repartition(shuffle_partitions(rows.sparkSession), "seed")
+        before_fan_out(seeded, "seed")
         .mapInArrow(partial(_resample, resamples), _DRAWS)
         .groupBy("label", "resample")
         .agg(F.try_divide(F.sum("amount"), F.sum("weight")).alias("mean"))

@@ -18,7 +18,7 @@ from assaygrid.functions.text import (
     search_terms,
 )
 from assaygrid.operators.joins import attach
-from assaygrid.session import shuffle_partitions
+from assaygrid.operators.skew import before_fan_out
 from assaygrid.workspace import checkpoint
 
 # A term is cut into grams of the greatest width that fits it.
@@ -56,9 +56,10 @@ def find_matches(
 
     # A gram counts in the first column that holds it. This also undoes any hash collision.
     holders = F.transform("_texts", lambda text: text.contains(F.col("_gram")))
-    candidates = attach(
-        cells.drop("_text"), in_use.select("_text_hash", "_gram").distinct(), ["_text_hash"]
-    ).where(F.array_position(holders, True) == F.col("_position") + 1)
+    is_first_holder = F.array_position(holders, True) == F.col("_position") + 1
+    cells = before_fan_out(cells.drop("_text"), *rows.columns)
+    in_use = in_use.select("_text_hash", "_gram").distinct()
+    candidates = attach(cells, in_use, ["_text_hash"]).where(is_first_holder)
     return (
         attach(candidates, filed, [*within, "_gram"])
         .where(contains_all_terms(F.col("_texts"), F.col("terms")))
@@ -83,12 +84,9 @@ def _search_grams(terms: Column) -> Column:
 def _postings(cells: DataFrame, wanted: DataFrame) -> DataFrame:
     """Which wanted grams each distinct text contains, and how many cells hold that text."""
     every_gram = F.concat(F.lit([""]), *(grams(F.col("_text"), w) for w in _GRAM_WIDTHS))
-    texts = (
-        cells.groupBy("_text_hash", "_text")
-        .agg(F.count("*").alias("_cells"))
-        # Texts grow many times over here, so their partitions must not be sized by their bytes.
-        .repartition(shuffle_partitions(cells.sparkSession), "_text_hash")
-        .select("_text_hash", "_cells", F.explode(F.array_distinct(every_gram)).alias("_gram"))
+    texts = cells.groupBy("_text_hash", "_text").agg(F.count("*").alias("_cells"))
+    texts = before_fan_out(texts, "_text_hash").select(
+        "_text_hash", "_cells", F.explode(F.array_distinct(every_gram)).alias("_gram")
     )
     return checkpoint(attach(texts, wanted.select("_gram").distinct(), ["_gram"], "semi"))
 

@@ -57,3 +57,11 @@ def by_group_size(
     marked, is_hot = with_piece_count(rows, by, hot_keys), F.col("_pieces") > 1
     small, large = marked.where(~is_hot).drop("_pieces"), marked.where(is_hot).drop("_pieces")
     return ordinary(small).unionByName(hot(large))
+
+
+def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to all tasks, because each is about to cause far more work than its size.
+
+    Left alone, Spark would pack them into few tasks by their bytes, or keep one file's together.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)

@@ -16,7 +16,7 @@ from assaygrid.operators.joins import attach
 from assaygrid.operators.ordering import ascending, number_within
 from assaygrid.operators.search import find_matches
 from assaygrid.reporting import JobResult
-from assaygrid.sources.json_records import parse_files
+from assaygrid.sources.json_records import parse_files, read_published_files
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_table
 from assaygrid.workspace import checkpoint, fresh_folder
@@ -59,8 +59,8 @@ def serve_pages(requests: DataFrame, files: DataFrame, view: View, output_folder
 
     Requests for an unknown or unreadable file are written to ``unanswered``.
     """
-    parsed = parse_files(_files_of(view, files), view.fields)
     asked = checkpoint(_with_defaults(requests, view))
+    parsed = parse_files(_requested_files(files, asked, view), view.fields)
     with Output(requests.sparkSession, output_folder).new_version() as version:
         version.replace("unanswered", _unanswered(asked, files, parsed.unreadable))
 
@@ -77,7 +77,8 @@ def serve_pages(requests: DataFrame, files: DataFrame, view: View, output_folder
 
 def count_matches(requests: DataFrame, files: DataFrame, view: View = ITEM_VIEW) -> DataFrame:
     """The matched and total records of every request for a readable file, without sorting."""
-    parsed = parse_files(_files_of(view, files), [f for f in view.fields if f.type == "string"])
+    texts = [field for field in view.fields if field.type == "string"]
+    parsed = parse_files(_requested_files(files, requests, view), texts)
     asked = checkpoint(attach(_with_defaults(requests, view), parsed.readable, ["export_id"]))
     matched = _search(parsed.records, asked, view).groupBy(*_SEARCH).count()
     return attach(asked, matched, _SEARCH, "left").select(
@@ -87,8 +88,10 @@ def count_matches(requests: DataFrame, files: DataFrame, view: View = ITEM_VIEW)
     )
 
 
-def _files_of(view: View, files: DataFrame) -> DataFrame:
-    return files.where(F.col("kind") == view.kind).select("export_id", "body")
+def _requested_files(files: DataFrame, requests: DataFrame, view: View) -> DataFrame:
+    """The view's files that someone asked for; the others need not be parsed."""
+    of_kind = files.where(F.col("kind") == view.kind).select("export_id", "body")
+    return attach(of_kind, requests.select("export_id").distinct(), ["export_id"], "semi")
 
 
 def _with_defaults(requests: DataFrame, view: View) -> DataFrame:
@@ -170,7 +173,7 @@ def _cut_pages(asked: DataFrame, numbered: DataFrame, view: View) -> DataFrame:
 
 
 def _read_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "view_requests"), read_table(spark, folder, "published_files")
+    return read_table(spark, folder, "view_requests"), read_published_files(spark, folder)
 
 
 def item_view_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

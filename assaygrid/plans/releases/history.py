@@ -10,9 +10,14 @@ from assaygrid.functions.labels import label_of
 from assaygrid.operators.joins import attach
 from assaygrid.operators.ordering import ignoring_case, number_rows
 from assaygrid.reporting import JobResult
-from assaygrid.sources.json_records import ParsedFiles, parse_files, published_columns
+from assaygrid.sources.json_records import (
+    ParsedFiles,
+    parse_files,
+    published_columns,
+    read_published_files,
+)
 from assaygrid.sources.outputs import Output
-from assaygrid.sources.tables import read_table, read_vocabulary
+from assaygrid.sources.tables import read_vocabulary
 from assaygrid.workspace import checkpoint, fresh_folder
 
 _RELEASE = ["site_id", "release_no"]
@@ -176,16 +181,16 @@ def _consecutive_releases(releases: DataFrame) -> DataFrame:
 
 def pool_published_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One table of averages per cooking method from the latest summaries of all sites."""
-    files = read_table(spark, sf_dir, "published_files")
+    files = read_published_files(spark, sf_dir)
     return pool_summaries(files, fresh_folder(spark, "pooled")).rows
 
 
 def audit_published_releases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each release's two files agree, which catches summaries left stale."""
-    files, vocabulary = read_table(spark, sf_dir, "published_files"), read_vocabulary(spark, sf_dir)
+    files, vocabulary = read_published_files(spark, sf_dir), read_vocabulary(spark, sf_dir)
     return audit_releases(files, vocabulary, fresh_folder(spark, "audit")).rows
 
 
 def release_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The items that each published release added, removed or changed."""
-    return diff_releases(read_table(spark, sf_dir, "published_files"))
+    return diff_releases(read_published_files(spark, sf_dir))

@@ -9,7 +9,7 @@ from assaygrid.catalog import GLYCATION, NAME_FIELDS, Catalog, Field
 from assaygrid.operators.ordering import ascending
 from assaygrid.plans.core import with_published_names
 from assaygrid.reporting import JobResult
-from assaygrid.sources.json_records import parse_files, published_columns
+from assaygrid.sources.json_records import parse_files, published_columns, read_published_files
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_table
 from assaygrid.workspace import fresh_folder
@@ -58,5 +58,5 @@ def json_records_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_records_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of every readable published item file."""
-    files = read_table(spark, sf_dir, "published_files").where(F.col("kind") == "items")
+    files = read_published_files(spark, sf_dir).where(F.col("kind") == "items")
     return import_records(files.select("export_id", "body"), fresh_folder(spark, "import")).rows

@@ -1,6 +1,6 @@
 """The published record format: flat JSON objects, in one array or one to a line."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +11,13 @@ from assaygrid.catalog import Field
 from assaygrid.functions.numbers import finite
 from assaygrid.reporting import fail_on_any
 from assaygrid.sources.files import read_files
+from assaygrid.sources.tables import read_table
 from assaygrid.workspace import checkpoint, spread
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MAX_EXTRA_FIELDS = 64
 _OTHER_EXTRAS = "OtherColumns"
-_SEAL = "_seal"
+_NOT_BLANK = r"(?U)\S"
 # Spark would read any value into a text field. As a variant, its true type can be checked.
 _PARSED_AS = {"string": T.VariantType(), "bigint": T.LongType(), "double": T.DoubleType()}
 
@@ -30,6 +31,11 @@ class ParsedFiles:
     records: DataFrame
 
 
+def read_published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``published_files`` table, spread out for parsing."""
+    return spread(read_table(spark, folder, "published_files"), "export_id")
+
+
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.json`` files under a folder. A file that is not UTF-8 has a null ``body``."""
     return read_files(spark, folder, "*.json").select(
@@ -48,8 +54,7 @@ def parse_files(files: DataFrame, fields: Sequence[Field], strict: bool = False)
     """
     carried = files.drop("body").columns
     parsed = checkpoint(
-        spread(files, "export_id")
-        .select(*carried, _records(F.col("body"), fields).alias("_records"))
+        files.select(*carried, _records(F.col("body"), fields).alias("_records"))
         .select(
             *carried,
             F.array_size("_records").cast("long").alias("record_count"),
@@ -107,41 +112,38 @@ def extra_columns(rows: DataFrame, declared: Sequence[Field]) -> list[Column]:
 
 def _records(body: Column, fields: Sequence[Field]) -> Column:
     """The records of a body in either layout, or null if it is unreadable."""
-    record = T.StructType([T.StructField(f.name, _PARSED_AS[f.type]) for f in fields])
-    record.add(_SEAL, T.LongType())
-
-    def line_record(line: Column) -> Column:
-        objects = _array_of_objects(F.concat(F.lit("["), line, F.lit("]")), record)
-        return F.get(_only_if(objects, lambda found: F.array_size(found) == 1), 0)
-
-    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"(?U)\S"))
-    one_per_line = _only_if(
-        F.transform(lines, line_record),
-        lambda found: (F.array_size(found) > 0) & F.forall(found, F.isnotnull),
+    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(_NOT_BLANK))
+    one_per_line = body.rlike(_NOT_BLANK) & F.forall(
+        lines, lambda line: _count_objects(_in_brackets(line)).eqNullSafe(1)
+    )
+    as_array = F.when(body.rlike(r"\A\s*+\["), F.when(_count_objects(body) >= 0, body)).when(
+        one_per_line, _in_brackets(F.array_join(lines, ","))
     )
-    return F.when(body.rlike(r"\A\s*+\["), _array_of_objects(body, record)).otherwise(one_per_line)
+    record = T.StructType([T.StructField(f.name, _PARSED_AS[f.type]) for f in fields])
+    return F.from_json(as_array, T.ArrayType(record), _STANDARD_JSON)
 
 
-def _array_of_objects(text: Column, record: T.StructType) -> Column:
-    """The objects of a text that is exactly one JSON array of objects, else null.
+def _count_objects(text: Column) -> Column:
+    """The length of a text that is exactly one JSON array of objects, else null.
 
-    Spark stops reading after the first JSON value and ignores the rest. The text is therefore
-    followed by a seal, its own hash, which the parser reaches only if nothing stands between.
+    Spark forgives syntax errors in the fields that it reads, so this pass reads none of them.
+    It also ignores whatever follows the first value. The text is therefore followed by a seal,
+    its own hash, which the parser finds in second place only if nothing stands between.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(f',[{{"{_SEAL}":'), seal.cast("string"), F.lit("}]]"))
-    parsed = F.from_json(sealed, T.ArrayType(T.ArrayType(record)), _STANDARD_JSON)
+    sealed = _in_brackets(F.concat(text, F.lit(',[{"_seal":'), seal.cast("string"), F.lit("}]")))
+    parsed = F.from_json(sealed, "array<array<struct<_seal: bigint>>>", _STANDARD_JSON)
 
-    def is_whole(arrays: Column) -> Column:
-        found_seal = F.get(F.get(arrays, 1), 0)[_SEAL]
-        return (found_seal == seal) & F.forall(F.get(arrays, 0), F.isnotnull)
+    def count_if_whole(arrays: Column) -> Column:
+        objects, found_seal = F.get(arrays, 0), F.get(F.get(arrays, 1), 0)["_seal"]
+        return F.when((found_seal == seal) & F.forall(objects, F.isnotnull), F.array_size(objects))
 
-    return F.get(_only_if(parsed, is_whole), 0)
+    # As the argument of a lambda, the parsed value is computed once however often it is used.
+    return F.transform(F.array(parsed), count_if_whole)[0]
 
 
-def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
-    """The value if it passes the test, else null, evaluating a costly value only once."""
-    return F.get(F.filter(F.array(value), test), 0)
+def _in_brackets(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def _typed(value: Column, ddl_type: str) -> Column:

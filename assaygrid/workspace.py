@@ -57,6 +57,17 @@ def checkpoint_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures["size"]
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Cut lineage by writing a table, for loops that join a result with one derived from it.
+
+    A checkpoint inherits its plan's size estimate. Such a loop would square that estimate at
+    every step, until the planner spent all its time multiplying it. A table has its true size.
+    """
+    folder = fresh_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate that adds up the uncompressed size of ``rows``."""
     size = F.lit(_SLOT_BYTES * (len(rows.columns) + 1)).cast("long")

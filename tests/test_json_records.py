@@ -1,5 +1,8 @@
 """Reading and writing published records. The broken bodies here are made up."""
 
+import json
+import random
+
 import pytest
 
 from assaygrid.catalog import Field
@@ -46,6 +49,8 @@ UNREADABLE = [
     '[{"Name": "a"}, {"Name"',
     "[{'Name': 'a'}]",
     '[{"A/B": NaN}]',
+    '[{"Name": [-"]}]',
+    '{"A/B": "x\\x}',
     "{} {}",
     "{},{}",
     "{}\n[]",
@@ -69,6 +74,28 @@ def test_a_file_is_read_whole_or_not_at_all(spark):
     ]
 
 
+def test_randomly_damaged_bodies_are_judged_as_a_standard_parser_judges_them(spark):
+    chance = random.Random(3)
+    first, second = '{"Name":"a\\"b","Count":12,"x":[{"y":-1.5e3}]}', '{"A/B":"\\n","Name":[null]}'
+
+    def damaged(body):
+        at, mark = chance.randrange(len(body)), chance.choice(["", *'[]{}",:\\ x0-.\n\t'])
+        return body[:at] + mark + body[at + chance.randrange(3) :]
+
+    def record_count(body):
+        try:
+            lines = map(json.loads, filter(str.strip, body.split("\n")))
+            records = json.loads(body) if body.lstrip().startswith("[") else list(lines)
+        except ValueError:
+            return None
+        return len(records) if all(isinstance(record, dict) for record in records) else None
+
+    bodies = list(enumerate(map(damaged, [f"[{first},{second}]", f"{first}\n{second}"] * 2000)))
+    parsed = parse_files(small_table(spark, bodies, "export_id bigint, body string"), FIELDS)
+    counts = ((export_id, record_count(body)) for export_id, body in bodies)
+    assert tuples(parsed.readable) == [entry for entry in counts if entry[1] is not None]
+
+
 def test_import_from_a_folder(spark, tmp_path):
     inbox, folder = tmp_path / "in", str(tmp_path / "out")
     inbox.mkdir()

@@ -95,7 +95,7 @@ def test_links_are_few_but_connect_every_similar_pair(spark, as_if_large, noise)
 
 
 def test_a_long_chain_is_one_group(spark):
-    chain = [f"n{number:02d}" for number in np.random.default_rng(5).permutation(40)]
+    chain = [f"n{number:05d}" for number in np.random.default_rng(5).permutation(20_000)]
     links = [*zip(chain, chain[1:]), ("x", "y"), ("y", "x"), ("z", "z")]
     groups = connected_groups(small_table(spark, links, "name string, other string"))
-    assert tuples(groups) == [(name, "n00") for name in sorted(chain)] + [("x", "x"), ("y", "x")]
+    assert tuples(groups) == [(name, "n00000") for name in sorted(chain)] + [("x", "x"), ("y", "x")]

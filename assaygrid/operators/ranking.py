@@ -5,6 +5,9 @@ shuffle, so ties make the work smaller instead of skewing it.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +16,8 @@ from assaygrid.functions.numbers import sample_deviation
 from assaygrid.operators.joins import attach, plan_join
 from assaygrid.operators.ordering import running_totals
 from assaygrid.operators.skew import by_group_size
-from assaygrid.workspace import checkpoint_sized
+from assaygrid.session import BROADCAST_BYTES
+from assaygrid.workspace import checkpoint, checkpoint_measured, size_in_bytes
 
 
 def percentile(below: Column, ties: Column, size: Column) -> Column:
@@ -41,21 +45,56 @@ def with_percentiles(
 ) -> DataFrame:
     """Add ``<prefix>_percentile`` for each column in ``prefixes``. Null stays null.
 
-    All columns are counted in one pass. ``rows`` is read again for the join.
+    All columns are counted in one pass, and ``rows`` is read again to look the ranks up. If they
+    are too many to broadcast, those of the commonest values still are, and only rows that hold a
+    rarer value are shuffled. Measurements have few decimals, so such rows are the minority.
     """
-    key = [*by, "_value"]
     stacked = rows.select(*by, F.posexplode(F.array(*prefixes)).alias("_column", "_value"))
     rank = percentile(F.col("below"), F.col("ties"), F.col("size")).alias("_percentile")
-    ranks, size = checkpoint_sized(
-        distribution(stacked, "_value", [*by, "_column"]).select("_column", *key, rank)
-    )
-    ranked = rows
-    for position, (column, prefix) in enumerate(prefixes.items()):
-        own = ranks.where(F.col("_column") == position)
-        own = own.select(*key, F.col("_percentile").alias(f"{prefix}_percentile"))
-        plan = plan_join(rows.withColumn("_value", F.col(column)), key, size, nullable=by)
-        ranked = plan.join(ranked.withColumn("_value", F.col(column)), own, "left")
-    return ranked.drop("_value")
+    counts = distribution(stacked, "_value", [*by, "_column"])
+    ranks = _Ranks.measure(counts.select(*by, "_column", "_value", "ties", rank))
+    limit = BROADCAST_BYTES.of(rows.sparkSession)
+    common = ranks.commonest(limit) if ranks.size > limit else None
+    if common is None or common.coverage < ranks.coverage / 2:
+        return ranks.add_to(rows, prefixes, by)
+
+    partly = common.add_to(rows, prefixes, by)
+    found = (F.isnull(c) | F.isnotnull(f"{prefix}_percentile") for c, prefix in prefixes.items())
+    is_ranked = reduce(and_, found)
+    rest = checkpoint(partly.where(~is_ranked).select(*rows.columns))
+    return partly.where(is_ranked).union(ranks.add_to(rest, prefixes, by))
+
+
+@dataclass(frozen=True)
+class _Ranks:
+    """Percentiles by column and value: ``size`` bytes that rank ``coverage`` cells of a table."""
+
+    table: DataFrame
+    entries: int
+    size: int
+    coverage: int
+
+    @classmethod
+    def measure(cls, table: DataFrame) -> "_Ranks":
+        coverage = F.coalesce(F.sum("ties"), F.lit(0))
+        table, figures = checkpoint_measured(
+            table, entries=F.count("*"), size=size_in_bytes(table), coverage=coverage
+        )
+        return cls(table, **figures)
+
+    def commonest(self, size: int) -> "_Ranks":
+        """The entries that fit ``size``: no more than n values can each hold 1/n of the cells."""
+        room = self.entries * size / self.size
+        return self.measure(self.table.where(F.col("ties") * room >= self.coverage))
+
+    def add_to(self, rows: DataFrame, prefixes: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+        key, ranked = [*by, "_value"], rows
+        for position, (column, prefix) in enumerate(prefixes.items()):
+            own = self.table.where(F.col("_column") == position)
+            own = own.select(*key, F.col("_percentile").alias(f"{prefix}_percentile"))
+            plan = plan_join(rows.withColumn("_value", F.col(column)), key, self.size, nullable=by)
+            ranked = plan.join(ranked.withColumn("_value", F.col(column)), own, "left")
+        return ranked.drop("_value")
 
 
 def with_zscores(

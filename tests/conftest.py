@@ -1,12 +1,14 @@
 """A shared Spark session, the sample tables, and a switch that makes small data act large."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from assaygrid.session import BLOCK_VECTORS, BROADCAST_BYTES, KEY_ROWS, build_session
-from tests.support import open_database, settings
+from tests.support import open_database, physical_plan, settings
 
 _AS_IF_LARGE = {
     BROADCAST_BYTES.setting: "0",
@@ -55,6 +57,18 @@ def database(tables):
     return open_database(tables)
 
 
+@pytest.fixture(autouse=True)
+def scalable_steps(monkeypatch):
+    """Fail any test in which an intermediate result needs a cross join or row-wise Python."""
+    checkpoint = DataFrame.checkpoint
+
+    def checked(rows):
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checked)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths meant for large data: salted joins, split groups and many small blocks."""

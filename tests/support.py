@@ -1,9 +1,10 @@
 """Building small inputs and comparing results. All rows that tests build are made up."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -60,6 +61,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def published_lines(output: Output, name: str) -> list[str]:
     """The lines of a published table, in the order of its files."""
     files = [file for path in output.paths(name) for file in sorted(Path(path).glob("part-*"))]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from assaygrid.operators import ordering, ranking
 from assaygrid.operators.joins import attach
 from assaygrid.operators.scaling import scale_to_unit, value_ranges, with_sketched_percentile
+from assaygrid.session import BROADCAST_BYTES
 from assaygrid.sources.tables import small_table
-from tests.support import INF, assert_same_rows, settings, tuples
+from tests.support import INF, assert_same_rows, physical_plan, settings, tuples
 
 _RANDOM = random.Random(1)
 ROWS = [
@@ -72,6 +73,16 @@ def test_scores_equal_those_of_one_machine(rows, by, either_size):
     assert_same_rows(tuples(scored, "id", "x_percentile", "x_zscore"), expected_scores(by))
 
 
+@pytest.mark.parametrize("by", [[], ["key"]])
+def test_percentiles_are_the_same_when_only_common_values_are_broadcast(spark, rows, by):
+    rows, prefixes = rows.withColumn("y", (F.col("id") % 2).cast("double")), {"x": "x", "y": "y"}
+    with settings(spark, {BROADCAST_BYTES.setting: "4000"}):
+        ranked = ranking.with_percentiles(rows, prefixes, by)
+    assert "Union" in physical_plan(ranked)
+    assert_same_rows(tuples(ranked, "id", "x_percentile"), expected_scores(by)[:, :2])
+    assert tuples(ranked) == tuples(ranking.with_percentiles(rows, prefixes, by))
+
+
 def test_scores_in_small_groups_are_the_same(rows):
     scored = ranking.with_scores_in_small_groups(rows, {"x": "x"}, ["key"])
     assert_same_rows(tuples(scored, "id", "x_percentile", "x_zscore"), expected_scores(["key"]))

@@ -1,8 +1,10 @@
-"""Moving vectors between Arrow batches and NumPy inside a task."""
+"""Moving bounded amounts of vectors between Spark, Arrow and NumPy."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The most similarities that a task holds at once: 32 MB of them.
 _MATRIX_CELLS = 2**22
@@ -23,3 +25,11 @@ def row_chunks(rows: int, columns: int) -> list[slice]:
     """Runs of rows that keep a matrix with that many columns small."""
     step = max(1, _MATRIX_CELLS // max(columns, 1))
     return [slice(start, min(start + step, rows)) for start in range(0, rows, step)]
+
+
+def draw_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> pa.Table:
+    """Collect up to ``size`` rows, chosen by a hash of their unique key so that reruns agree."""
+    draw = F.xxhash64(key, F.lit(seed))
+    # Thinning first spares every task from sending ``size`` rows of its own.
+    thinned = rows.where(draw % max(rows.count() // (2 * size), 1) == 0)
+    return thinned.orderBy(draw).limit(size).toArrow()

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.operators.arrays import row_chunks, to_matrix
+from assaygrid.operators.arrays import draw_sample, row_chunks, to_matrix
 
 _MIN_SAMPLE = 2048
 _SAMPLE_PER_CLUSTER = 4
@@ -28,8 +28,7 @@ def fit_centres(
     Unless ``max_passes`` runs out, every centre is nearest to some point (given enough distinct
     points), and at most ``moving_share`` of the points lie nearer another cluster's mean.
     """
-    sample_size = max(_MIN_SAMPLE, _SAMPLE_PER_CLUSTER * clusters)
-    sample = points.orderBy(F.xxhash64(key)).limit(sample_size).select("vector").toArrow()
+    sample = draw_sample(points, key, max(_MIN_SAMPLE, _SAMPLE_PER_CLUSTER * clusters))
     if not len(sample):
         return None
     centres, previous = _warm_start(to_matrix(sample["vector"]), clusters), None

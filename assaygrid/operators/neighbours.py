@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.operators.arrays import row_chunks, to_matrix
+from assaygrid.operators.arrays import draw_sample, row_chunks, to_matrix
 from assaygrid.operators.ordering import first_per_group
 from assaygrid.operators.vector_index import (
     Cells,
@@ -89,8 +89,7 @@ def approximate_neighbours(
     members, cells = build_index(offered.rows, "neighbour", math.isqrt(offered.count))
     route = _Route.through(members, cells, needed=k + 1)
 
-    sample = asking.rows.orderBy(F.xxhash64("query", F.lit(1))).limit(_CALIBRATION_QUERIES)
-    sample = sample.toArrow()
+    sample = draw_sample(asking.rows, "query", _CALIBRATION_QUERIES, seed=1)
     truth = _keep_best(_scan(members, sample, compare), k)
     found_in = members.join(F.broadcast(truth), "neighbour").select("query", "cell").collect()
     turns = dict(zip(sample["query"].to_pylist(), route.order(sample).argsort(axis=1) + 1))

@@ -13,6 +13,9 @@ from assaygrid.operators.columns import null_non_finite
 
 Range = tuple[float | None, float | None]
 
+# However many tasks there are, their sketches are merged down to this many on Spark.
+_MERGE_TASKS = 256
+
 
 def value_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
     """The least and greatest finite value of each column, from one pass."""
@@ -43,14 +46,10 @@ def with_sketched_percentile(
     plus half the share equal to it, so it never falls as the value rises.
     """
     steps = int(np.ceil(200 / tolerance))
-    fractions = constant(((np.arange(steps) + 0.5) / steps).tolist(), "array<double>")
-    size, marks = rows.agg(
-        F.count(column), F.percentile_approx(column, fractions, 10 * steps)
-    ).first()
+    size, marks = _even_quantiles(rows, column, steps)
     if size == 0:
         return rows.withColumn(name, F.lit(None).cast("double"))
     # Each mark gets a bucket of its own, which ends at the next representable number.
-    marks = np.array(marks) + 0.0
     splits = np.unique([-np.inf, *marks, *np.nextafter(marks, np.inf), 0.0, np.inf]) + 0.0
     below, through = np.searchsorted(marks, splits, "left"), np.searchsorted(marks, splits, "right")
     estimates = np.minimum(50 * (below + through) / steps + 50 / size, 100.0)
@@ -60,3 +59,20 @@ def with_sketched_percentile(
     placed = buckets.transform(rows.withColumn("_value", F.col(column) + 0.0))
     estimate = constant(estimates.tolist(), "array<double>")[F.col(name).cast("int")]
     return placed.withColumn(name, estimate).drop("_value")
+
+
+def _even_quantiles(rows: DataFrame, column: str, steps: int) -> tuple[int, np.ndarray]:
+    """The number of values, and the middle value of each of ``steps`` equal shares of them."""
+    fractions = (np.arange(steps) + 0.5) / steps
+    sketch = F.percentile_approx(column, constant(fractions.tolist(), "array<double>"), 5 * steps)
+    parts = (
+        rows.where(F.isnotnull(column))
+        .groupBy((F.spark_partition_id() % _MERGE_TASKS).alias("part"))
+        .agg(F.count("*").alias("size"), sketch.alias("marks"))
+        .collect()
+    )
+    if not parts:
+        return 0, np.empty(0)
+    sizes, marks = [part.size for part in parts], np.ravel([part.marks for part in parts])
+    weights = np.repeat(sizes, steps)
+    return sum(sizes), np.quantile(marks, fractions, method="inverted_cdf", weights=weights)

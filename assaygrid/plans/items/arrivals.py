@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from assaygrid.sources.tables import read_table
 
-# Sketches of 2^15 registers have a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# Sketches of 2^14 registers have a standard error of about 0.8%.
+_SKETCH_BITS = 14
 
 
 def count_names_by_month(measurements: DataFrame) -> DataFrame:

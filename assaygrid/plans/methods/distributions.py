@@ -15,7 +15,7 @@ from assaygrid.sources.tables import read_vocabulary, small_table
 _QUANTILES = {"min_total": 0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "max_total": 1}
 _SKETCHED_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A sketched quantile's rank is off by at most one part in this many.
-_SKETCH_ACCURACY = 1000
+_SKETCH_ACCURACY = 500
 _COMPARISON = "method_a string, method_b string, rows_a bigint, rows_b bigint, chance_higher double"
 
 

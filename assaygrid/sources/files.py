@@ -6,13 +6,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_ASCII = ("ANSI_X3.4-1968", "US-ASCII")
+
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The matching files under a folder: ``path``, ``modificationTime`` and ``content``.
 
     Spark's scan passes over files of zero bytes. They are added back from the listing that it
-    has already made, so that they are reported like any other broken delivery.
+    has already made, so that they are reported like any other broken delivery. Names that begin
+    with a dot or an underscore are hidden, as everywhere in Spark.
     """
+    Folder(spark, folder).require_unicode_names()
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
     listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
@@ -27,10 +31,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._name_encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def require_unicode_names(self) -> None:
+        """Fail if listing would silently skip files, as Java does locally in an ASCII locale."""
+        if self._system.getScheme() == "file" and self._name_encoding in _ASCII:
+            raise RuntimeError("Set LANG=C.UTF-8, or files with non-ASCII names would be missed")
+
     def names(self) -> list[str]:
         """The names of what the folder holds; none if it does not exist."""
         if not self._system.exists(self._root):

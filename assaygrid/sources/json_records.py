@@ -55,16 +55,13 @@ def parse_files(files: DataFrame, fields: Sequence[Field], strict: bool = False)
     carried = files.drop("body").columns
     parsed = checkpoint(
         files.select(*carried, _records(F.col("body"), fields).alias("_records"))
-        .select(
-            *carried,
-            F.array_size("_records").cast("long").alias("record_count"),
-            F.posexplode_outer("_records").alias("record_no", "_record"),
-        )
+        .withColumn("record_count", F.array_size("_records").cast("long"))
+        .select(*carried, "record_count", F.posexplode_outer("_records").alias("record_no", "_row"))
         .select(
             *carried,
             "record_count",
             F.col("record_no").cast("long"),
-            *(_typed(F.col("_record")[f.name], f.type).alias(f.column) for f in fields),
+            *(_typed(F.col("_row")[f.name], f.type).alias(f.column) for f in fields),
         )
     )
     unreadable = parsed.where(F.isnull("record_count")).select(*carried)

@@ -99,7 +99,6 @@ def check_grids(headed: DataFrame, key: Sequence[str], catalog: Catalog) -> Chec
         grids_rejected=F.count_if(~is_sound),
         rows_read=F.coalesce(F.sum("body_rows"), F.lit(0)),
         rows_accepted=F.coalesce(F.sum(F.when(is_sound, F.col("body_rows"))), F.lit(0)),
-        longest_grid=F.coalesce(F.max("body_rows"), F.lit(0)),
     )
     rows = examined.where(is_body()).select(*key, "row_index", *typed)
     if report["grids_rejected"]:

@@ -29,9 +29,9 @@ from assaygrid.plans.core import (
 from assaygrid.plans.documents.intake import DEFAULT_INTAKE, Intake, quarantine, read_study_files
 from assaygrid.reporting import JobResult
 from assaygrid.sources.json_records import extra_columns, published_columns
-from assaygrid.sources.outputs import Output
+from assaygrid.sources.outputs import Output, Version
 from assaygrid.sources.tables import read_vocabulary
-from assaygrid.workspace import checkpoint, fresh_folder
+from assaygrid.workspace import checkpoint, checkpoint_measured, fresh_folder
 
 _FILE = ["file_id"]
 _ITEM_ORDER = ["category", "food", "row_index"]
@@ -52,10 +52,9 @@ def publish(
     checked = intake.check(documents)
     rows = _accepted_rows(checked)
     items = score_items(rows, ["file_id", "row_index"], intake.catalog)
-    summary = summarise_methods(labelled(with_sums(rows, intake.catalog), vocabulary))
     with Output(documents.sparkSession, output_folder).new_version() as version:
         version.publish("items", items, _item_record(rows, intake.catalog))
-        version.publish("summary", summary, published_columns(SUMMARY_FIELDS))
+        _publish_summary(version, with_sums(rows, intake.catalog), vocabulary)
         version.replace("quarantine", quarantine(checked))
         version.report.update(checked.report)
     return JobResult(items.drop("extras"), version.report)
@@ -69,10 +68,8 @@ def publish_summary(
 ) -> JobResult:
     """Publish only the ``summary``, which needs neither ranks nor a sort of the items."""
     checked = intake.check(documents)
-    items = labelled(with_sums(checked.rows, intake.catalog), vocabulary)
-    summary = checkpoint(summarise_methods(items))
     with Output(documents.sparkSession, output_folder).new_version() as version:
-        version.publish("summary", summary, published_columns(SUMMARY_FIELDS))
+        summary = _publish_summary(version, with_sums(checked.rows, intake.catalog), vocabulary)
         version.replace("quarantine", quarantine(checked))
         version.report.update(checked.report)
     return JobResult(summary, version.report)
@@ -109,6 +106,16 @@ def publish_separately(
     return JobResult(items.select(*layout), version.report)
 
 
+def _publish_summary(version: Version, items: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    summary, figures = checkpoint_measured(
+        summarise_methods(labelled(items, vocabulary)),
+        rows_labelled=F.coalesce(F.sum("item_count"), F.lit(0)),
+    )
+    version.publish("summary", summary, published_columns(SUMMARY_FIELDS))
+    version.report.update(figures)
+    return summary
+
+
 def _accepted_rows(checked: CheckedGrids) -> DataFrame:
     return checkpoint(checked.rows.drop("study_id", "file_path", "modified_at"))
 

@@ -81,12 +81,13 @@ def size_in_bytes(rows: DataFrame) -> Column:
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a scan or checkpoint that is followed by costly per-row work.
+    """Give every core a share of a scan that is followed by costly per-row work.
 
-    Input that already has enough partitions, as any large table does, is not shuffled.
+    Spark cuts a small table into one split per core, but few row groups leave most splits empty.
+    A table with more splits than cores, as any large one has, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def instalments(rows: DataFrame, key: str, count: int) -> list[DataFrame]:

@@ -120,7 +120,7 @@ class TestPublishing:
         ]
         assert tuples(output.read("quarantine")) == [(2, "in/2.docx", "unreadable")]
         assert result.report == output.report
-        assert result.report["rows_read"] == 8
+        assert (result.report["rows_read"], result.report["rows_labelled"]) == (8, 5)
         assert result.report["written"] == {"items": 8, "summary": 4, "quarantine": 1}
 
         reordered = [["Origin", *HEADER[::-1], "Total"], ['a "b"', *item("Egg (raw)")[::-1], "x"]]

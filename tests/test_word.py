@@ -86,3 +86,12 @@ def test_a_folder_yields_every_document_once_even_an_empty_one(spark, tmp_path):
         (f"file:{study}/full [1].docx", b"x"),
     ]
     assert found.select("study_id").distinct().count() == 1
+
+
+def test_a_local_folder_is_not_read_in_an_ascii_locale(spark, tmp_path):
+    usual = spark._jvm.System.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="LANG=C.UTF-8"):
+            read_documents(spark, str(tmp_path))
+    finally:
+        spark._jvm.System.setProperty("sun.jnu.encoding", usual)

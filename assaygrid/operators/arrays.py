@@ -27,6 +27,16 @@ def row_chunks(rows: int, columns: int) -> list[slice]:
     return [slice(start, min(start + step, rows)) for start in range(0, rows, step)]
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find over whole arrays: hook roots to lesser roots, then flatten the trees."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def draw_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> pa.Table:
     """Collect up to ``size`` rows, chosen by a hash of their unique key so that reruns agree."""
     draw = F.xxhash64(key, F.lit(seed))

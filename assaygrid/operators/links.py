@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaygrid.functions.literals import constant
-from assaygrid.operators.arrays import row_chunks, to_matrix
+from assaygrid.operators.arrays import row_chunks, to_matrix, unite
 from assaygrid.operators.joins import attach, plan_join
 from assaygrid.operators.vector_index import (
     ANGLE_SLACK,
@@ -18,7 +18,7 @@ from assaygrid.operators.vector_index import (
     per_cell,
     visit_cells,
 )
-from assaygrid.workspace import checkpoint, checkpoint_measured, size_in_bytes, stage
+from assaygrid.workspace import Relay, checkpoint, checkpoint_measured, size_in_bytes
 
 _LINKS = "name string, other string"
 _LINK_SCHEMA = pa.schema({"name": pa.string(), "other": pa.string()})
@@ -81,7 +81,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     with the logarithm of the longest chain, until every group is a star around its least name.
     """
     name, other, least = F.col("name"), F.col("other"), F.col("group")
-    edges = stage(_downward(links, name, other))
+    relay = Relay()
+    edges = relay.pass_on(_downward(links, name, other))
     while True:
         both_ways = edges.union(edges.select(other, name))
         hubs = both_ways.groupBy("name").agg(
@@ -93,13 +94,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
             unsettled=F.count_if((least < name) & (F.col("degree") > 1)),
         )
         if not figures["unsettled"]:
+            relay.release()
             return hubs.drop("degree")
         upward = both_ways.where(other > name)
         moved = plan_join(upward, ["name"], figures["size"]).join(upward, hubs)
         edges = checkpoint(_downward(moved, other, least))
         lowest = edges.groupBy("name").agg(F.min(other).alias("group"))
         moving_end = F.when(other == least, name).otherwise(other)
-        edges = stage(_downward(attach(edges, lowest, ["name"]), moving_end, least))
+        edges = relay.pass_on(_downward(attach(edges, lowest, ["name"]), moving_end, least))
 
 
 def _downward(links: DataFrame, one: Column, another: Column) -> DataFrame:
@@ -125,16 +127,6 @@ def _spanning_links(threshold: float, queries: pa.Table, members: pa.Table) -> p
     roots = np.arange(len(names))
     for chunk in row_chunks(len(asking), len(offered)):
         rows, columns = np.nonzero(asking[chunk] @ offered.T >= threshold)
-        roots = _unite(roots, rows + chunk.start, columns + len(asking))
+        roots = unite(roots, rows + chunk.start, columns + len(asking))
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return pa.table([names.take(linked), names.take(roots[linked])], schema=_LINK_SCHEMA)
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Union-find over whole arrays: hook roots to lesser roots, then flatten the trees."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

@@ -41,6 +41,16 @@ class Folder:
         if self._system.getScheme() == "file" and self._name_encoding in _ASCII:
             raise RuntimeError("Set LANG=C.UTF-8, or files with non-ASCII names would be missed")
 
+    def require_empty(self) -> "Folder":
+        """Fail if writing here would mix new files with old ones."""
+        if self.names():
+            raise FileExistsError(f"{self.path} is not empty")
+        return self
+
+    def qualified(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._system.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The names of what the folder holds; none if it does not exist."""
         if not self._system.exists(self._root):

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
@@ -57,15 +59,51 @@ def checkpoint_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures["size"]
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing a table, for loops that join a result with one derived from it.
+class Relay:
+    """Hands a table from one step to the next through Parquet files, keeping only the latest.
 
-    A checkpoint inherits its plan's size estimate. Such a loop would square that estimate at
-    every step, until the planner spent all its time multiplying it. A table has its true size.
+    Unlike a checkpoint, such a table can be read column by column and has its true size. (A loop
+    that joined checkpoints would square their inherited size estimate at every step.) Files that
+    were not released earlier are removed when the application ends.
     """
-    folder = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self):
+        self._written = None
+
+    def pass_on(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. The table passed on before is released."""
+        spark = rows.sparkSession
+        folder = fresh_folder(spark, "stage")
+        rows.write.parquet(folder, compression="zstd")
+        self.release()
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        system.deleteOnExit(path)
+        self._written = system, path
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    def release(self) -> None:
+        """Remove the files of the latest table, which must not be read again."""
+        if self._written:
+            system, path = self._written
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+            self._written = None
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Cut lineage by writing a table that lasts until the application ends."""
+    return Relay().pass_on(rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cut lineage by writing a table that lasts until the block ends."""
+    relay = Relay()
+    try:
+        yield relay.pass_on(rows)
+    finally:
+        relay.release()
 
 
 def size_in_bytes(rows: DataFrame) -> Column:

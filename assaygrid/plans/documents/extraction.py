@@ -8,7 +8,7 @@ from assaygrid.operators.grids import absent_headings, is_body
 from assaygrid.plans.documents.intake import REJECTION, read_study_files
 from assaygrid.reporting import JobResult, fail_on_any
 from assaygrid.sources.outputs import Output
-from assaygrid.sources.word import scan_tables
+from assaygrid.sources.word import scan_cells, scan_tables
 from assaygrid.workspace import checkpoint, fresh_folder
 
 
@@ -19,9 +19,8 @@ def extract_cells(
 
     Unreadable files go to the ``quarantine`` table, or fail the job in strict mode.
     """
-    scanned = checkpoint(
-        scan_tables(documents.select("file_id", "file_path", "content"), table_index).drop("header")
-    )
+    files = documents.select("file_id", "file_path", "content")
+    scanned = checkpoint(scan_cells(files, table_index))
     unreadable = scanned.where(F.col("absence") == "unreadable").select(
         "file_id", "file_path", F.col("absence").alias("fault")
     )
@@ -29,19 +28,22 @@ def extract_cells(
         fail_on_any(unreadable, REJECTION)
     with Output(documents.sparkSession, output_folder).new_version() as version:
         version.replace("quarantine", unreadable)
-    cell = F.posexplode("cells").alias("column_index", "cell_text")
-    return JobResult(scanned.select("file_id", "table_index", "row_index", cell), version.report)
+    column_index = (F.col("first_column") + F.col("place")).alias("column_index")
+    cells = scanned.select("*", F.posexplode("cells").alias("place", "cell_text"))
+    layout = ["file_id", "table_index", "row_index", column_index, "cell_text"]
+    return JobResult(cells.select(*layout), version.report)
 
 
 def locate_tables(documents: DataFrame, catalog: Catalog = GLYCATION) -> DataFrame:
     """Per file, how many tables have all required headings, and the place and size of the first."""
     qualifying_header = ~is_body() & (absent_headings(catalog) == 0)
+    width = F.least("column_count", F.lit(2**31 - 1)).cast("int")
     tables = (
         scan_tables(documents.select("file_id", "content"))
         .groupBy("file_id", "table_count", "table_index")
         .agg(
             F.count_if(is_body()).alias("body_rows"),
-            F.max(F.when(qualifying_header, F.array_size("header"))).alias("column_count"),
+            F.max(F.when(qualifying_header, width)).alias("column_count"),
         )
     )
     described = F.struct("table_index", "body_rows", "column_count")

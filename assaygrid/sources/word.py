@@ -2,21 +2,26 @@
 
 import io
 import lzma
+import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain, repeat
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from assaygrid.sources.files import read_files
 
-Grid = list[list[str]]
+# A cell's first grid column, how many columns it spans, and its text.
+Cell = tuple[int, int, str | None]
+Table = list[list[Cell]]
 
 _W = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 _ROW, _CELL, _CELL_PROPERTIES = f"{_W}tr", f"{_W}tc", f"{_W}tcPr"
@@ -24,8 +29,6 @@ _PARAGRAPH, _TEXT, _BREAK = f"{_W}p", f"{_W}t", f"{_W}br"
 _TEXT_HOLDERS = {f"{_W}r", f"{_W}hyperlink"}
 # The text that each kind of empty run element stands for.
 _RUN_MARKS = {f"{_W}tab": "\t", f"{_W}ptab": "\t", f"{_W}cr": "\n", f"{_W}noBreakHyphen": "-"}
-# Word allows 63 columns. A far wider span is damage, and would exhaust memory if expanded.
-_MAX_SPAN = 16_384
 # What damaged archives, compressed streams and XML raise.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -39,18 +42,8 @@ _DAMAGE = (
     ValueError,
 )
 
-_ROW_COLUMNS = (
-    "table_count int, table_index int, row_index bigint, header array<string>, cells array<string>"
-)
-_ROW_TYPE = pa.struct(
-    {
-        "table_count": pa.int32(),
-        "table_index": pa.int32(),
-        "row_index": pa.int64(),
-        "header": pa.list_(pa.string()),
-        "cells": pa.list_(pa.string()),
-    }
-)
+_PLACE_COLUMNS = "table_count int, table_index int, row_index bigint"
+_PIECE_CELLS = 256
 _BATCH_ROWS = 4096
 
 
@@ -73,22 +66,25 @@ def scan_tables(documents: DataFrame, table_index: int | None = None) -> DataFra
 
     A document that yields no row keeps one with a null ``row_index``, and its ``absence`` says
     why: ``unreadable``, ``no_table`` or, for a table without rows, ``no_header``.
+
+    ``column_count`` is the header's true width. In ``header`` and ``cells``, a cell that spans
+    hundreds of columns more than the header has cells is not repeated to its full width: its
+    grid has a repeated heading or a ragged row either way.
     """
-    if table_index is not None and table_index < 0:
-        raise ValueError("Tables are numbered from 0")
-    carried = documents.drop("content").schema.fields
-    schema = T.StructType(carried + T.StructType.fromDDL(_ROW_COLUMNS).fields)
-    absence = (
-        F.when(F.isnull("table_count"), "unreadable")
-        .when(F.col("table_count") <= (table_index or 0), "no_table")
-        .when(F.isnull("row_index"), "no_header")
-    )
-    rows = documents.mapInArrow(partial(_scan_batches, table_index), schema)
-    return rows.withColumn("absence", absence)
+    columns = "header array<string>, cells array<string>, column_count bigint"
+    return _scan(documents, table_index, _headed_rows, columns)
+
+
+def scan_cells(documents: DataFrame, table_index: int | None = None) -> DataFrame:
+    """Like :func:`scan_tables`, but with every cell of a row of any width, and without headers.
+
+    A row comes in pieces of bounded size, each with its ``first_column`` and its ``cells``.
+    """
+    return _scan(documents, table_index, _row_pieces, "first_column int, cells array<string>")
 
 
-def parse_tables(content: bytes) -> list[Grid] | None:
-    """The stripped cell text of each table in a document's body, or None if it is unreadable."""
+def parse_tables(content: bytes) -> list[Table] | None:
+    """The cells of each table in a document's body, or None if its zip or XML is damaged."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             with archive.open("word/document.xml") as xml:
@@ -105,50 +101,89 @@ def parse_tables(content: bytes) -> list[Grid] | None:
     return [_fill_merges([rows[row] for row in table.findall(_ROW)]) for table in tables]
 
 
-def _scan_batches(
-    table_index: int | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        carried = batch.drop_columns(["content"])
-        found = (
-            (position, row)
-            for position, content in enumerate(batch["content"])
-            for row in _document_rows(content.as_py() or b"", table_index)
-        )
-        for chunk in batched(found, _BATCH_ROWS):
-            positions, rows = zip(*chunk)
-            columns = carried.take(list(positions)).columns + pa.array(rows, _ROW_TYPE).flatten()
-            yield pa.record_batch(columns, names=carried.schema.names + _ROW_TYPE.names)
+def row_texts(row: list[Cell]) -> Iterator[str]:
+    """A row's text in each column, produced lazily."""
+    return chain.from_iterable(repeat(text, span) for _, span, text in row)
+
 
+def _scan(
+    documents: DataFrame, table_index: int | None, lay_out: Callable, columns: str
+) -> DataFrame:
+    if table_index is not None and table_index < 0:
+        raise ValueError("Tables are numbered from 0")
+    added = T.StructType.fromDDL(f"{_PLACE_COLUMNS}, {columns}")
+    row_type = to_arrow_type(added)
+    rows_of = partial(_document_rows, table_index, lay_out, len(added))
+
+    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            carried = batch.drop_columns(["content"])
+            found = (
+                (position, row)
+                for position, content in enumerate(batch["content"])
+                for row in rows_of(content.as_py() or b"")
+            )
+            for chunk in batched(found, _BATCH_ROWS):
+                positions, rows = zip(*chunk)
+                arrays = carried.take(list(positions)).columns + pa.array(rows, row_type).flatten()
+                yield pa.record_batch(arrays, names=carried.schema.names + row_type.names)
 
-def _document_rows(content: bytes, table_index: int | None) -> list[tuple]:
+    absence = (
+        F.when(F.isnull("table_count"), "unreadable")
+        .when(F.col("table_count") <= (table_index or 0), "no_table")
+        .when(F.isnull("row_index"), "no_header")
+    )
+    schema = T.StructType([*documents.drop("content").schema, *added])
+    return documents.mapInArrow(scan_batches, schema).withColumn("absence", absence)
+
+
+def _document_rows(
+    table_index: int | None, lay_out: Callable, width: int, content: bytes
+) -> Iterator[tuple]:
     tables = parse_tables(content)
     table_count = None if tables is None else len(tables)
-    rows = [
-        (table_count, index, row_index, grid[0], cells)
-        for index, grid in enumerate(tables or [])
-        if table_index in (None, index)
-        for row_index, cells in enumerate(grid)
-    ]
-    return rows or [(table_count, None, None, None, None)]
-
-
-def _row_cells(row: ElementTree.Element) -> dict[int, str | None]:
-    """A row's text by grid column; None where a cell continues the one above."""
-    cells = []
+    rows = (
+        (table_count, index, *row)
+        for index, table in enumerate(tables or [])
+        if table and table_index in (None, index)
+        for row in lay_out(table)
+    )
+    yield next(rows, (table_count, *[None] * (width - 1)))
+    yield from rows
+
+
+def _headed_rows(table: Table) -> Iterator[tuple]:
+    widest = len(table[0]) + _PIECE_CELLS
+
+    def texts(row: list[Cell]) -> list[str]:
+        return [text for _, span, text in row for _ in range(min(span, widest))]
+
+    header, column_count = texts(table[0]), sum(span for _, span, _ in table[0])
+    return ((index, header, texts(row), column_count) for index, row in enumerate(table))
+
+
+def _row_pieces(table: Table) -> Iterator[tuple]:
+    for row_index, row in enumerate(table):
+        for number, piece in enumerate(batched(row_texts(row), _PIECE_CELLS)):
+            yield row_index, number * _PIECE_CELLS, piece
+
+
+def _row_cells(row: ElementTree.Element) -> list[Cell]:
+    """A row's cells. The text is None where a cell continues the one above."""
+    cells, column = [], _count(_settings(row.find(f"{_W}trPr")).get("gridBefore"))
     for cell in row.findall(_CELL):
-        text = "\n".join(map(_text_in, cell.findall(_PARAGRAPH))).strip()
-        properties = cell.find(_CELL_PROPERTIES)
-        cells += [text] if properties is None else _merged_cell(text, _settings(properties))
-    skipped = _settings(row.find(f"{_W}trPr")).get("gridBefore")
-    return dict(enumerate(cells, int(skipped or 0)))
+        settings = _settings(cell.find(_CELL_PROPERTIES))
+        span, text = _count(settings.get("gridSpan")) or 1, None
+        if settings.get("vMerge", "restart") == "restart":
+            text = "\n".join(map(_text_in, cell.findall(_PARAGRAPH))).strip()
+        cells.append((column, span, text))
+        column += span
+    return cells
 
 
-def _merged_cell(text: str, settings: dict[str, str | None]) -> list[str | None]:
-    span = max(int(settings.get("gridSpan") or 1), 1)
-    if span > _MAX_SPAN:
-        raise ValueError(f"A cell spans {span} columns")
-    return [text if settings.get("vMerge", "restart") == "restart" else None] * span
+def _count(value: str | None) -> int:
+    """The number of columns that a setting spells; 0 if it is absent or no such number."""
+    return int(value) if value and re.fullmatch(r"[0-9]{1,9}", value) else 0
 
 
 def _settings(properties: ElementTree.Element | None) -> dict[str, str | None]:
@@ -172,9 +207,22 @@ def _text_in(element: ElementTree.Element) -> str:
     return text
 
 
-def _fill_merges(rows: list[dict[int, str | None]]) -> Grid:
-    grid, above = [], {}
+def _fill_merges(rows: Table) -> Table:
+    table, above = [], []
     for row in rows:
-        above = {at: above.get(at, "") if text is None else text for at, text in row.items()}
-        grid.append(list(above.values()))
-    return grid
+        filled = []
+        for cell in row:
+            filled += [cell] if cell[2] is not None else _continued(above, *cell[:2])
+        table.append(above := filled)
+    return table
+
+
+def _continued(above: list[Cell], start: int, span: int) -> Iterator[Cell]:
+    """What the row above holds in some columns; empty text where it has no cell."""
+    end, position = start + span, bisect_right(above, start, key=lambda cell: cell[0] + cell[1])
+    while start < end:
+        column, width, text = above[position] if position < len(above) else (end, 0, "")
+        covered = column <= start
+        stop = min(column + width if covered else column, end)
+        yield start, stop - start, text if covered else ""
+        start, position = stop, position + covered

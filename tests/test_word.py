@@ -4,14 +4,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assaygrid.sources.word import parse_tables, read_documents, scan_tables
+from assaygrid.sources.word import parse_tables, read_documents, row_texts, scan_tables
 from tests.support import make_table, tuples
 from tests.word_files import STUDY, archive, cell, document, document_of, paragraph, table, table_of
 
 
 def only_table(*rows: str) -> list[list[str]]:
     (grid,) = parse_tables(document_of(table_of(*rows)))
-    return grid
+    return [list(row_texts(row)) for row in grid]
 
 
 def test_runs_links_tabs_and_breaks_make_up_a_cell():
@@ -33,6 +33,18 @@ def test_merged_cells_repeat_their_text():
     assert grid == [["a", "a", "b"], ["a", "a", "c"], ["c"]]
 
 
+def test_a_continued_cell_repeats_each_column_above_it():
+    above = '<w:trPr><w:gridBefore w:val="1"/></w:trPr>' + cell(paragraph("a"))
+    above += cell(paragraph("b"), '<w:gridSpan w:val="2"/>')
+    below = cell("", '<w:gridSpan w:val="5"/><w:vMerge/>')
+    assert only_table(above, below)[1] == ["", "a", "b", "b", ""]
+
+
+@pytest.mark.parametrize("span", ["2.0", "-3", "0", "", "x", "9" * 5000], ids=len)
+def test_a_span_that_is_no_column_count_reads_as_one(span):
+    assert only_table(cell(paragraph("a"), f'<w:gridSpan w:val="{span}"/>')) == [["a"]]
+
+
 def test_nested_tables_add_no_text_and_get_no_index():
     assert only_table(cell(paragraph("outer") + table([["inner"]]))) == [["outer"]]
 
@@ -46,9 +58,8 @@ def test_nested_tables_add_no_text_and_get_no_index():
         document(STUDY)[:-30],
         archive("other.xml", "<a/>"),
         archive("word/document.xml", "<a><b></a>"),
-        document_of(table_of(cell("", '<w:gridSpan w:val="2000000000"/>'))),
     ],
-    ids=["empty", "text", "cut off", "no document", "bad xml", "endless span"],
+    ids=["empty", "text", "cut off", "no document", "bad xml"],
 )
 def test_damaged_files_are_unreadable(content):
     assert parse_tables(content) is None
@@ -80,6 +91,8 @@ def test_a_folder_yields_every_document_once_even_an_empty_one(spark, tmp_path):
     (study / "full [1].docx").write_bytes(b"x")
     (study / "empty.docx").write_bytes(b"")
     (study / "notes.txt").write_bytes(b"y")
+    (study / "empty.txt").write_bytes(b"")
+    (study / "_hidden.docx").write_bytes(b"")
     found = read_documents(spark, str(tmp_path))
     assert tuples(found, "file_path", "content") == [
         (f"file:{study}/empty.docx", b""),

@@ -1,12 +1,16 @@
 """Ridge regression on two crossed factors that both grow with the data."""
 
+import math
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaygrid.operators.joins import plan_join
 from assaygrid.workspace import checkpoint, checkpoint_measured, checkpoint_sized, size_in_bytes
 
-_MAX_STEPS = 2000
+# Residuals do not fall at every step, so a run counts as stuck only after this many without a fall.
+_PATIENCE = 200
 
 
 def crossed_effects(
@@ -57,12 +61,16 @@ def crossed_effects(
             "image", (F.col("row_count") + 1) * F.col("direction") - F.col("image")
         )
 
-    for _ in range(_MAX_STEPS):
+    best, best_step = math.inf, 0
+    for step in count():
         state, sums = checkpoint_measured(with_image(state), **_step_figures())
         if (sums["largest_residual"] or 0.0) <= tolerance:
             return state.select(factor, "row_count", "effect")
+        if sums["residual_residual"] < best:
+            best, best_step = sums["residual_residual"], step
+        elif step - best_step > max(_PATIENCE, best_step):
+            raise RuntimeError(f"The residuals have not fallen since step {best_step}")
         state = _take_step(state, sums)
-    raise RuntimeError(f"The effects did not settle within {_MAX_STEPS} steps")
 
 
 def _step_figures() -> dict[str, Column]:

@@ -6,13 +6,15 @@ version, it refills empty clusters and stops on the share of rows that still cha
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.operators.arrays import draw_sample, row_chunks, to_matrix
+from assaygrid.operators.arrays import draw_sample, row_chunks, to_matrix, to_vectors
+from assaygrid.operators.ordering import first_per_group
 
 _MIN_SAMPLE = 2048
 _SAMPLE_PER_CLUSTER = 4
@@ -21,18 +23,23 @@ _TOTALS = "cluster bigint, position bigint, amount double"
 
 
 def fit_centres(
-    points: DataFrame, key: str, clusters: int, max_passes: int = 50, moving_share: float = 0.02
+    points: DataFrame,
+    key: str,
+    clusters: int,
+    max_passes: int | None = None,
+    moving_share: float = 0.02,
 ) -> np.ndarray | None:
     """Centres for the ``vector`` column of ``points``, or None if there are no points.
 
-    Unless ``max_passes`` runs out, every centre is nearest to some point (given enough distinct
-    points), and at most ``moving_share`` of the points lie nearer another cluster's mean.
+    Passes go on until every centre is nearest to some point (given enough distinct points), and at
+    most ``moving_share`` of the points lie nearer another cluster's mean. A caller for whom rough
+    centres will do can set ``max_passes``.
     """
     sample = draw_sample(points, key, max(_MIN_SAMPLE, _SAMPLE_PER_CLUSTER * clusters))
     if not len(sample):
         return None
     centres, previous = _warm_start(to_matrix(sample["vector"]), clusters), None
-    for _ in range(max_passes):
+    for _ in islice(count(), max_passes):
         means, sizes, moved = _lloyd_pass(points, centres, previous)
         if previous is not None and moved <= moving_share * sizes.sum():
             return previous
@@ -42,6 +49,21 @@ def fit_centres(
     return centres
 
 
+def split_centres(points: DataFrame, key: str, centres: np.ndarray, parts: int) -> np.ndarray:
+    """Up to ``parts`` finer centres in place of each, fitted in tasks on samples of its points."""
+
+    def split(sample: pa.Table) -> pa.Table:
+        matrix = to_matrix(sample.sort_by("slot")["vector"])
+        finer = _warm_start(matrix, parts)
+        used = finer[np.unique(assign(matrix, finer))]
+        return pa.table({"cluster": sample["cluster"][: len(used)], "centre": to_vectors(used)})
+
+    placed = points.withColumn("cluster", nearest_centre(F.col("vector"), centres)["index"])
+    samples = first_per_group(placed, ["cluster"], [F.xxhash64(key)], _SAMPLE_PER_CLUSTER * parts)
+    finer = samples.groupBy("cluster").applyInArrow(split, "cluster int, centre array<double>")
+    return to_matrix(finer.toArrow().sort_by("cluster")["centre"]).copy()
+
+
 def nearest_centre(vector: Column, centres: np.ndarray) -> Column:
     """A struct with the ``index`` of the nearest centre and the ``distance`` to it."""
 

@@ -4,6 +4,7 @@ A search names the cells that each query must visit. Queries and members then me
 equi-join on the cell, cut into blocks of bounded size, so a crowded cell is shared by many tasks.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -15,12 +16,14 @@ from pyspark.sql import types as T
 
 from assaygrid.functions.literals import constant
 from assaygrid.operators.arrays import row_chunks
-from assaygrid.operators.kmeans import fit_centres, nearest_centre
+from assaygrid.operators.kmeans import fit_centres, nearest_centre, split_centres
 from assaygrid.session import BLOCK_VECTORS
 from assaygrid.workspace import checkpoint
 
-# Bounds the table of centres, which every task receives.
-_MAX_CELLS = 4096
+# More cells than this are made in two levels: coarse ones first, each then split in its own task.
+_CELLS_AT_ONCE = 1024
+# Every task receives all centres. At 64 dimensions this allows 524,288, enough for 2.7e11 vectors.
+_CENTRE_BYTES = 2**28
 _FITTING_PASSES = 2
 # Angles near 0 are only this accurate, so bounds are loosened by as much.
 ANGLE_SLACK = 1e-6
@@ -51,7 +54,10 @@ class Cells:
 
 def build_index(vectors: DataFrame, key: str, cell_count: int) -> tuple[DataFrame, Cells]:
     """Give each of some checkpointed unit vectors its ``cell``, and describe the cells."""
-    centres = fit_centres(vectors, key, min(cell_count, _MAX_CELLS), _FITTING_PASSES)
+    centres = fit_centres(vectors, key, min(cell_count, _CELLS_AT_ONCE), _FITTING_PASSES)
+    parts = min(math.ceil(cell_count / len(centres)), _CENTRE_BYTES // centres.nbytes)
+    if parts > 1:
+        centres = split_centres(vectors, key, centres, parts)
     centres[~centres.any(axis=1), 0] = 1.0
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     place = nearest_centre(F.col("vector"), centres)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from assaygrid.operators import vector_index
 from assaygrid.operators.embedding import LARGE_MODEL
 from assaygrid.operators.links import connected_groups, similarity_links
 from assaygrid.operators.neighbours import approximate_neighbours, exact_neighbours
@@ -46,6 +47,15 @@ def test_exact_search_equals_brute_force(spark, either_size, query_count, candid
     assert_same_rows(exact_neighbours(*sides, 4).collect(), expected)
 
 
+def test_many_cells_are_made_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "_CELLS_AT_ONCE", 5)
+    vectors = clustered_vectors(600, 6)
+    members, cells = vector_index.build_index(frame(spark, vectors, "name"), "name", 40)
+    assert 30 <= len(cells.centres) <= 40 and cells.sizes.sum() == 600
+    nearest = [(name, (cells.centres @ vector).argmax()) for name, vector in vectors.items()]
+    assert tuples(members, "name", "cell") == nearest
+
+
 @pytest.mark.parametrize("count", [1, 4, 150])
 def test_approximate_search_always_fills_its_slots(spark, as_if_large, count):
     vectors = clustered_vectors(count, 3)

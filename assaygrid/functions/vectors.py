@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from assaygrid.functions.numbers import clamp, is_finite
 
+# Components up to this size, and down to its inverse, can be squared and added without loss.
+_MODERATE = 1e100
+
 
 def dot(left: Column, right: Column) -> Column:
     """The dot product."""
@@ -13,21 +16,21 @@ def dot(left: Column, right: Column) -> Column:
 
 def vector_length(vector: Column) -> Column:
     """The Euclidean length."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+    return _scale(vector) * _plain_length(_moderate(vector))
 
 
 def unit_vector(vector: Column) -> Column:
     """The vector scaled to length 1; a zero vector stays as it is."""
-    lengths = F.array_repeat(vector_length(vector), F.array_size(vector))
-    return F.zip_with(vector, lengths, lambda x, length: F.coalesce(F.try_divide(x, length), x))
+    return _divided(_moderate(vector), _plain_length(_moderate(vector)))
 
 
 def cosine_similarity(left: Column, right: Column) -> Column:
     """The cosine of the angle; null for a zero vector, an error for unequal dimensions."""
+    one, other = _moderate(left), _moderate(right)
     return F.when(
         F.array_size(left) != F.array_size(right),
         F.raise_error("Vectors of different dimensions cannot be compared"),
-    ).otherwise(F.try_divide(dot(left, right), vector_length(left) * vector_length(right)))
+    ).otherwise(F.try_divide(dot(one, other), _plain_length(one) * _plain_length(other)))
 
 
 def cosine_distance(left: Column, right: Column) -> Column:
@@ -54,3 +57,23 @@ def vector_fault(vector: Column, dimensions: Column) -> Column:
 def components(vector: Column, dimensions: int) -> list[Column]:
     """The vector as scalar columns ``e0``, ``e1`` and so on."""
     return [vector[i].alias(f"e{i}") for i in range(dimensions)]
+
+
+def _scale(vector: Column) -> Column:
+    """The size of the largest component if that is extreme, else 1."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return F.when(largest.between(1 / _MODERATE, _MODERATE), 1.0).otherwise(largest)
+
+
+def _moderate(vector: Column) -> Column:
+    """A vector of the same direction whose squares neither overflow nor vanish."""
+    return F.when(_scale(vector) == 1, vector).otherwise(_divided(vector, _scale(vector)))
+
+
+def _divided(vector: Column, divisor: Column) -> Column:
+    divisors = F.array_repeat(divisor, F.array_size(vector))
+    return F.zip_with(vector, divisors, lambda x, by: F.coalesce(F.try_divide(x, by), x))
+
+
+def _plain_length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))

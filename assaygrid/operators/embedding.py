@@ -58,8 +58,9 @@ def embed(
     """Add the ``embedding`` of each ``text``. Write the result before reading it twice.
 
     The job fails unless the encoder returns one finite, non-zero vector of the model's size per
-    text. With ``skip_failures``, texts for which it raises :class:`EncodingFailed` get a null
-    embedding and an ``error``; a rejected batch is halved until the offending texts are found.
+    text. With ``skip_failures``, texts for which it does not, or raises :class:`EncodingFailed`,
+    get a null embedding and an ``error``. A batch with a rejected text or a bad vector is halved
+    until the offending texts are found.
     """
     added = T.StructType.fromDDL("embedding array<double>, error string")
     encode = partial(_encode, model, encoder, skip_failures)
@@ -111,10 +112,12 @@ def _encode(
 
 def _checked(vectors: Sequence[Sequence[float]], expected: int, model: Model) -> pa.Array:
     if len(vectors) != expected:
-        raise ValueError(f"The encoder returned {len(vectors)} vectors for {expected} texts")
-    if any(len(vector) != model.dimensions for vector in vectors):
-        raise ValueError(f"The encoder returned a vector without {model.dimensions} components")
-    matrix = np.asarray(vectors, dtype=float)
+        raise EncodingFailed(f"The encoder returned {len(vectors)} vectors for {expected} texts")
+    try:
+        matrix = np.asarray(vectors, dtype=float).reshape(expected, model.dimensions)
+    except (TypeError, ValueError) as error:
+        problem = f"The encoder returned a vector that is not {model.dimensions} numbers"
+        raise TextRejected(problem) from error
     if not np.isfinite(matrix).all() or not matrix.any(axis=1).all():
-        raise ValueError("The encoder returned a vector that is zero or not finite")
+        raise TextRejected("The encoder returned a vector that is zero or not finite")
     return to_vectors(matrix)

@@ -14,9 +14,9 @@ from urllib.error import HTTPError
 from assaygrid.operators.embedding import EncodingFailed, TextRejected
 
 # Answers that blame the texts, and client errors that are worth another try.
-_REJECTIONS = {HTTPStatus.BAD_REQUEST, HTTPStatus(413), HTTPStatus(422)}
+REJECTIONS = {HTTPStatus.BAD_REQUEST, HTTPStatus(413), HTTPStatus(422)}
 _PASSING = {HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS}
-_LONGEST_PAUSE = 60.0
+_LONGEST_BACK_OFF = 60.0
 
 
 def send_over_http(request: urllib.request.Request, timeout: float) -> bytes:
@@ -30,9 +30,10 @@ class HostedEncoder:
     """Posts ``{"model", "input"}`` and reads ``{"data": [{"index", "embedding"}]}``.
 
     The bearer token is read on the executors, from the environment variable that
-    ``token_variable`` names, so that it is part of no query plan. Throttling, server errors and
-    broken connections are retried with growing pauses. Other errors, such as a wrong token,
-    fail the job, since no later request would fare better.
+    ``token_variable`` names, so that it is part of no query plan. Throttling, server errors,
+    broken connections and malformed answers are retried with growing pauses, or after as long as
+    the service asks. Other errors, such as a wrong token, fail the job, since no later request
+    would fare better.
     """
 
     url: str
@@ -46,21 +47,18 @@ class HostedEncoder:
     def __call__(self, texts: list[str]) -> list[list[float]]:
         problem, pause = None, 0.0
         for attempt in range(self.attempts):
-            time.sleep(min(pause, _LONGEST_PAUSE))
-            pause = self.first_pause * 2**attempt * random.uniform(0.5, 1.5)
+            time.sleep(pause)
+            pause = min(self.first_pause * 2**attempt * random.uniform(0.5, 1.5), _LONGEST_BACK_OFF)
             try:
-                answer = json.loads(self.send(self._request(texts), self.timeout))
+                return _vectors_in(self.send(self._request(texts), self.timeout), len(texts))
             except HTTPError as error:
-                if error.code in _REJECTIONS:
+                if error.code in REJECTIONS:
                     raise TextRejected(f"Rejected with status {error.code}") from error
                 if error.code < HTTPStatus.INTERNAL_SERVER_ERROR and error.code not in _PASSING:
                     raise
                 problem, pause = error, max(pause, _requested_pause(error))
-            except (OSError, HTTPException, json.JSONDecodeError) as error:
+            except (OSError, HTTPException, EncodingFailed) as error:
                 problem = error
-            else:
-                in_order = sorted(answer["data"], key=lambda item: item["index"])
-                return [item["embedding"] for item in in_order]
         raise EncodingFailed(f"No answer after {self.attempts} attempts: {problem}")
 
     def _request(self, texts: list[str]) -> urllib.request.Request:
@@ -72,6 +70,18 @@ class HostedEncoder:
         return request
 
 
+def _vectors_in(answer: bytes, count: int) -> list[list[float]]:
+    """The vectors of an answer in the order of their texts, if it has one for each."""
+    try:
+        items = sorted(json.loads(answer, parse_int=float)["data"], key=lambda item: item["index"])
+        vectors = [list(item["embedding"]) for item in items]
+    except (ValueError, LookupError, TypeError) as error:
+        raise EncodingFailed(f"The answer is malformed: {error!r}") from error
+    if [item["index"] for item in items] != list(range(count)):
+        raise EncodingFailed(f"The answer does not have one vector for each of {count} texts")
+    return vectors
+
+
 def _requested_pause(error: HTTPError) -> float:
     seconds = (error.headers or {}).get("Retry-After", "")
     return float(seconds) if seconds.isdecimal() else 0.0

@@ -62,6 +62,7 @@ SUMMARY_FIELDS = (
     Field("avg_crosslinking_subtotal", "AvgCrosslinkingSubtotal"),
     Field("avg_noncrosslinking_subtotal", "AvgNonCrosslinkingSubtotal"),
 )
+CENTRALITY_FIELD = Field("food_centrality", "FoodCentrality")
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ENDING = r"\(([^()]*+)\) *+\z"
+# Up to this many endings are tried in turn. More are looked up by their length.
+_ENDINGS_IN_TURN = 64
 
 
 def label_of(name: Column, vocabulary: Sequence[str], qualified: bool = False) -> Column:
@@ -14,15 +16,31 @@ def label_of(name: Column, vocabulary: Sequence[str], qualified: bool = False) -
     Case matters. With ``qualified``, other words may stand before the entry inside the
     parentheses, as in ``Beef (lean, boiled)``. A name without a label gives null.
     """
-    choices = []
+    forms = (" ({})", " {})") if qualified else (" ({})",)
+    labels = {}
     for entry in vocabulary:
-        matches = name.endswith(f" ({entry})")
-        if qualified:
-            matches |= name.endswith(f" {entry})")
-        choices.append(F.when(matches, entry))
+        for ending in (form.format(entry) for form in forms):
+            # An ending never wins if it ends in that of an earlier entry.
+            if not any(ending[start:] in labels for start in range(len(ending))):
+                labels[ending] = entry
+    if len(labels) <= _ENDINGS_IN_TURN:
+        choices = [F.when(name.endswith(ending), entry) for ending, entry in labels.items()]
+    else:
+        choices = _longest_first(name, labels)
     return F.coalesce(*choices, F.lit(None).cast("string"))
 
 
+def _longest_first(name: Column, labels: dict[str, str]) -> list[Column]:
+    """One set lookup per length. Of two endings that both fit, the longer is the earlier."""
+    shapes = {}
+    for ending, entry in labels.items():
+        shapes.setdefault((len(ending), len(entry)), []).append(ending)
+    return [
+        F.when(F.substring(name, -size, size).isin(endings), F.substring(name, -inner - 1, inner))
+        for (size, inner), endings in sorted(shapes.items(), reverse=True)
+    ]
+
+
 def label_ending(label: Column) -> Column:
     """The exact ending that carries a label."""
     return F.concat(F.lit(" ("), label, F.lit(")"))

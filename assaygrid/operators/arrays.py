@@ -37,9 +37,11 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def draw_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> pa.Table:
+def draw_sample(
+    rows: DataFrame, key: str, size: int, seed: int = 0, row_count: int | None = None
+) -> pa.Table:
     """Collect up to ``size`` rows, chosen by a hash of their unique key so that reruns agree."""
     draw = F.xxhash64(key, F.lit(seed))
     # Thinning first spares every task from sending ``size`` rows of its own.
-    thinned = rows.where(draw % max(rows.count() // (2 * size), 1) == 0)
+    thinned = rows.where(draw % max((row_count or rows.count()) // (2 * size), 1) == 0)
     return thinned.orderBy(draw).limit(size).toArrow()

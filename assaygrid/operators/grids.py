@@ -15,10 +15,12 @@ from assaygrid.catalog import CATEGORY_HEADING, NAME_HEADING, Catalog
 from assaygrid.functions.numbers import is_number
 from assaygrid.functions.text import strip_all
 from assaygrid.operators.columns import null_non_finite
-from assaygrid.operators.joins import attach
-from assaygrid.workspace import checkpoint, checkpoint_measured
+from assaygrid.operators.joins import attach, plan_join
+from assaygrid.workspace import Relay, checkpoint_measured
 
 SOUND = "sound"
+# The size of a row that holds one numeric id.
+_ID_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -83,13 +85,16 @@ def judge_grids(headed: DataFrame, key: Sequence[str], catalog: Catalog) -> Data
     return _verdicts(headed.withColumns(_findings(catalog)), key)
 
 
-def check_grids(headed: DataFrame, key: Sequence[str], catalog: Catalog) -> CheckedGrids:
+def check_grids(
+    headed: DataFrame, key: Sequence[str], catalog: Catalog, relay: Relay | None = None
+) -> CheckedGrids:
     """Judge every grid and type the rows of the sound ones, evaluating ``headed`` once.
 
-    The first of the ``key`` columns identifies a grid; the others are carried along.
+    The first of the ``key`` columns identifies a grid; the others are carried along. The typed rows
+    are stored once, as Parquet. A loop passes its ``relay``, so that only the latest are kept.
     """
     findings, typed = _findings(catalog), _typed_columns(catalog)
-    examined = checkpoint(
+    examined = (relay or Relay()).pass_on(
         headed.withColumns(findings | typed).select(*key, "row_index", "absence", *findings, *typed)
     )
     is_sound = F.col("status") == SOUND
@@ -102,7 +107,8 @@ def check_grids(headed: DataFrame, key: Sequence[str], catalog: Catalog) -> Chec
     )
     rows = examined.where(is_body()).select(*key, "row_index", *typed)
     if report["grids_rejected"]:
-        rows = attach(rows, verdicts.where(~is_sound).select(key[0]), key[:1], "anti")
+        plan = plan_join(rows, key[:1], _ID_BYTES * report["grids_rejected"])
+        rows = plan.join(rows, verdicts.where(~is_sound).select(key[0]), "anti")
     return CheckedGrids(verdicts, null_non_finite(rows, catalog.columns), report)
 
 

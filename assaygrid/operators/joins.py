@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaygrid.operators.skew import find_hot_keys, with_piece_count
-from assaygrid.session import BROADCAST_BYTES
+from assaygrid.session import BROADCAST_BYTES, LISTED_KEYS
 from assaygrid.workspace import checkpoint_measured, size_in_bytes
 
 
@@ -60,9 +60,26 @@ def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "i
     """Join ``facts`` to ``lookup`` on equally named columns, null matching null.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The result has the columns of ``facts``
-    followed by the lookup's other columns. The lookup is computed at once, to measure it.
+    followed by the lookup's other columns. The lookup is computed at once, to measure it. Hot keys
+    are salted by the rows' content, so ``facts`` should keep a column that tells equal rows apart.
     """
     nulls = {f"null_{key}": F.count_if(F.isnull(key)) for key in on}
     lookup, figures = checkpoint_measured(lookup, size=size_in_bytes(lookup), **nulls)
     nullable = [key for key in on if figures[f"null_{key}"]]
     return plan_join(facts, on, figures["size"], nullable).join(facts, lookup, how)
+
+
+def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stored table whose key is among the distinct values in ``keys``' one column.
+
+    The keys reach the scan as a filter: as a list if they are few, else as a range. Parquet files
+    in key order are then read only where they may hold one. A null key matches nothing.
+    """
+    (key,) = keys.columns
+    keys, found = checkpoint_measured(
+        keys.dropna(), size=size_in_bytes(keys), count=F.count("*"), low=F.min(key), high=F.max(key)
+    )
+    if found["count"] <= LISTED_KEYS and found["size"] <= BROADCAST_BYTES.of(keys.sparkSession):
+        return stored.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    in_range = stored.where(F.col(key).between(found["low"], found["high"]))
+    return plan_join(in_range, [key], found["size"]).join(in_range, keys, "semi")

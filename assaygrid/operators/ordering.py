@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaygrid.functions.literals import constant
-from assaygrid.operators.skew import by_group_size
+from assaygrid.operators.arrays import draw_sample
+from assaygrid.operators.skew import Transform, by_group_size
+from assaygrid.session import KEY_ROWS, shuffle_partitions
 from assaygrid.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
+_SAMPLED_PER_RANGE = 40
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -61,6 +64,53 @@ def number_rows(rows: DataFrame, order: Order, name: str = "sort_no") -> DataFra
     return placed.withColumn(name, starts[range_no] + F.col(name) % 2**_PLACE_BITS)
 
 
+class KeyRanges:
+    """Ranges of an ascending order, found from its columns alone, for numbering wide rows.
+
+    :func:`number_rows` evaluates whole rows to sample them, and stores them to count them. Here
+    only the keys are sampled and counted, so the rows are read once and shuffled once. The columns
+    are text or whole numbers, and together unique. Nulls come last.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        spark = rows.sparkSession
+        parts = [part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), name)]
+        key = F.struct(*parts)
+        keys, size = rows.select(key.alias("key")), rows.count()
+        useful = max(size // KEY_ROWS.of(spark), spark.sparkContext.defaultParallelism)
+        wanted = _SAMPLED_PER_RANGE * min(useful, shuffle_partitions(spark))
+        sample = draw_sample(keys, "key", wanted, row_count=size)["key"].combine_chunks().sort()
+        bounds = sample.to_pylist()[_SAMPLED_PER_RANGE::_SAMPLED_PER_RANGE]
+        self._order, self._count = ascending(*columns), len(bounds) + 1
+        self._range = _bounds_reached(key, bounds, keys.schema["key"].dataType.simpleString())
+        sizes = dict(rows.groupBy(self._range).count().collect())
+        starts = accumulate((sizes.get(number, 0) for number in range(len(bounds))), initial=0)
+        self._starts = constant(list(starts), "array<bigint>")
+
+    def number(self, rows: DataFrame, widen: Transform = lambda rows: rows) -> DataFrame:
+        """Sort rows that have the very keys that were counted, and add ``sort_no`` from 1.
+
+        ``widen`` adds columns after the shuffle, and may not shuffle itself. The result is
+        physically in order, so files written from it are too.
+        """
+        ranged = rows.withColumn("_range", self._range).repartitionById(self._count, "_range")
+        place = F.row_number().over(Window.partitionBy("_range").orderBy(*self._order))
+        numbered = widen(ranged.withColumn("sort_no", self._starts[F.col("_range")] + place))
+        # This sort is free after the window's, but the window is dropped if no one reads it.
+        return numbered.sortWithinPartitions("_range", *self._order).drop("_range")
+
+
+def _bounds_reached(key: Column, bounds: list[dict], key_type: str) -> Column:
+    """How many of the sorted bounds are at most the key, by binary search."""
+    table = constant(bounds, f"array<{key_type}>")
+    steps = constant([2**bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.when(F.get(table, reached + step - 1) <= key, reached + step).otherwise(reached)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]
 ) -> DataFrame:

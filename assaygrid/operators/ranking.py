@@ -49,20 +49,57 @@ def with_percentiles(
     are too many to broadcast, those of the commonest values still are, and only rows that hold a
     rarer value are shuffled. Measurements have few decimals, so such rows are the minority.
     """
-    stacked = rows.select(*by, F.posexplode(F.array(*prefixes)).alias("_column", "_value"))
-    rank = percentile(F.col("below"), F.col("ties"), F.col("size")).alias("_percentile")
-    counts = distribution(stacked, "_value", [*by, "_column"])
-    ranks = _Ranks.measure(counts.select(*by, "_column", "_value", "ties", rank))
-    limit = BROADCAST_BYTES.of(rows.sparkSession)
-    common = ranks.commonest(limit) if ranks.size > limit else None
-    if common is None or common.coverage < ranks.coverage / 2:
-        return ranks.add_to(rows, prefixes, by)
-
-    partly = common.add_to(rows, prefixes, by)
-    found = (F.isnull(c) | F.isnotnull(f"{prefix}_percentile") for c, prefix in prefixes.items())
-    is_ranked = reduce(and_, found)
-    rest = checkpoint(partly.where(~is_ranked).select(*rows.columns))
-    return partly.where(is_ranked).union(ranks.add_to(rest, prefixes, by))
+    return Standings(rows, prefixes, by).add_percentiles(rows)
+
+
+class Standings:
+    """The distribution of each column in ``prefixes``, counted in one pass over ``rows``."""
+
+    def __init__(self, rows: DataFrame, prefixes: Mapping[str, str], by: Sequence[str] = ()):
+        self._prefixes, self._by = prefixes, by
+        self._limit = BROADCAST_BYTES.of(rows.sparkSession)
+        stacked = rows.select(*by, F.posexplode(F.array(*prefixes)).alias("_column", "_value"))
+        rank = percentile(F.col("below"), F.col("ties"), F.col("size")).alias("_percentile")
+        counts = distribution(stacked, "_value", [*by, "_column"])
+        self._ranks = _Ranks.measure(counts.select(*by, "_column", "_value", "ties", rank))
+
+    @property
+    def are_broadcast(self) -> bool:
+        """Whether rows get their percentiles without a shuffle, and so keep their order."""
+        return self._ranks.size <= self._limit
+
+    def add_percentiles(self, rows: DataFrame) -> DataFrame:
+        """See :func:`with_percentiles`."""
+        ranks, prefixes, by = self._ranks, self._prefixes, self._by
+        common = None if self.are_broadcast else ranks.commonest(self._limit)
+        if common is None or common.coverage < ranks.coverage / 2:
+            return ranks.add_to(rows, prefixes, by)
+
+        partly = common.add_to(rows, prefixes, by)
+        found = (F.isnull(c) | F.isnotnull(f"{name}_percentile") for c, name in prefixes.items())
+        is_ranked = reduce(and_, found)
+        rest = checkpoint(partly.where(~is_ranked).select(*rows.columns))
+        return partly.where(is_ranked).union(ranks.add_to(rest, prefixes, by))
+
+    def add_scores(self, rows: DataFrame) -> DataFrame:
+        """Add percentiles and z-scores. Overall means and deviations come from the counts."""
+        if self._by:
+            return self.add_percentiles(with_zscores(rows, self._prefixes, self._by))
+        scores, spreads = {}, self._spreads()
+        for position, (column, prefix) in enumerate(self._prefixes.items()):
+            mean, deviation = (F.lit(x).cast("double") for x in spreads.get(position, [None] * 2))
+            scores[f"{prefix}_zscore"] = F.try_divide(F.col(column) - mean, deviation)
+        return self.add_percentiles(rows.withColumns(scores))
+
+    def _spreads(self) -> dict[int, tuple[float, float]]:
+        """The mean and sample deviation of each column that has two different values."""
+        columns, value, ties = self._ranks.table.groupBy("_column"), F.col("_value"), F.col("ties")
+        varying_mean = F.when(F.count("*") > 1, F.sum(ties * value) / F.sum(ties))
+        means = dict(columns.agg(varying_mean).collect())
+        known = F.array(*(F.lit(means.get(at)).cast("double") for at in range(len(self._prefixes))))
+        squares = F.sum(ties * (value - known[F.col("_column")]) ** 2)
+        deviations = columns.agg(F.sqrt(F.try_divide(squares, F.sum(ties) - 1))).collect()
+        return {position: (means[position], deviation) for position, deviation in deviations}
 
 
 @dataclass(frozen=True)
@@ -126,7 +163,7 @@ def with_zscores(
 
 def with_scores(rows: DataFrame, prefixes: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Add both the percentile and the z-score of each column in ``prefixes``."""
-    return with_percentiles(with_zscores(rows, prefixes, by), prefixes, by)
+    return Standings(rows, prefixes, by).add_scores(rows)
 
 
 def with_scores_in_small_groups(

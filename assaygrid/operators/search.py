@@ -1,8 +1,8 @@
 """Literal, case-insensitive search: one search as a filter, or any number of them as a join.
 
-Trying every search on every row would be a cross join. Instead each search is filed under its
-rarest *gram*, a short run of characters that every match must contain, and meets only the rows
-that contain that gram.
+Trying every search on every row would be a cross join. Instead each distinct term is filed under
+its rarest *gram*, a short run of its characters, and is tried on just the distinct texts that hold
+that gram. Each search is then filed under its rarest term, and checked by term ids alone.
 """
 
 from collections.abc import Sequence
@@ -17,9 +17,10 @@ from assaygrid.functions.text import (
     grams,
     search_terms,
 )
-from assaygrid.operators.joins import attach
+from assaygrid.operators.joins import attach, plan_join
 from assaygrid.operators.skew import before_fan_out
-from assaygrid.workspace import checkpoint
+from assaygrid.session import DIRECT_SEARCHES
+from assaygrid.workspace import checkpoint, checkpoint_sized
 
 # A term is cut into grams of the greatest width that fits it.
 _GRAM_WIDTHS = (12, 7, 4, 2, 1)
@@ -40,62 +41,85 @@ def find_matches(
 ) -> DataFrame:
     """One row for each pair of a row and a search whose terms all occur in its ``columns``.
 
-    ``searches`` has distinct rows with an array of lower-cased ``terms``. A search sees only the
-    rows that equal it in the ``within`` columns. The result has the columns of both sides.
-    ``rows`` is read twice.
+    ``searches`` has distinct rows with an array of lower-cased ``terms``. The result has the
+    columns of both sides. ``rows`` may be read several times.
+
+    A search sees only the rows that equal it in the ``within`` columns, and costs other rows
+    nothing. A group with few searches tries them directly, which is cheaper than an index.
     """
-    cells = (
-        rows.withColumn("_texts", _searchable(columns))
-        .select("*", F.posexplode("_texts").alias("_position", "_text"))
-        .withColumn("_text_hash", F.xxhash64("_text"))
-    )
-    wanted = checkpoint(searches.withColumn("_gram", F.explode(_search_grams(F.col("terms")))))
-    postings = _postings(cells, wanted)
-    filed = _file_under_rarest_gram(wanted, postings)
-    in_use = attach(postings, filed.select("_gram").distinct(), ["_gram"], "semi")
-
-    # A gram counts in the first column that holds it. This also undoes any hash collision.
-    holders = F.transform("_texts", lambda text: text.contains(F.col("_gram")))
-    is_first_holder = F.array_position(holders, True) == F.col("_position") + 1
-    cells = before_fan_out(cells.drop("_text"), *rows.columns)
-    in_use = in_use.select("_text_hash", "_gram").distinct()
-    candidates = attach(cells, in_use, ["_text_hash"]).where(is_first_holder)
-    return (
-        attach(candidates, filed, [*within, "_gram"])
-        .where(contains_all_terms(F.col("_texts"), F.col("terms")))
-        .drop("_texts", "_position", "_text_hash", "_gram")
-    )
+    if not within:
+        return _by_index(rows, columns, searches, within)
+    is_busy = F.col("count") > DIRECT_SEARCHES.of(rows.sparkSession)
+    busy, size = checkpoint_sized(searches.groupBy(*within).count().where(is_busy).drop("count"))
+    is_match = contains_all_terms(F.col("_texts"), F.col("terms"))
+    direct = attach(searches, busy, within, "anti") if size else searches
+    tried = attach(rows.withColumn("_texts", _searchable(columns)), direct, within)
+    matches = tried.where(is_match).drop("_texts")
+    if not size:
+        return matches
+    rows, searches = (attach(side, busy, within, "semi") for side in (rows, searches))
+    return matches.unionByName(_by_index(rows, columns, searches, within))
 
 
 def _searchable(columns: Sequence[str]) -> Column:
     return F.array(*(fold_case(F.col(column).cast("string")) for column in columns))
 
 
-def _search_grams(terms: Column) -> Column:
-    """Grams that any match contains. The empty gram stands in for a search without terms."""
-
-    def widest(term: Column) -> Column:
-        fitting = (F.when(F.length(term) >= w, grams(term, w)) for w in _GRAM_WIDTHS)
-        return F.coalesce(*fitting, F.array())
-
-    return F.array_union(F.flatten(F.transform(terms, widest)), F.lit([""]))
-
+def _by_index(
+    rows: DataFrame, columns: Sequence[str], searches: DataFrame, within: Sequence[str]
+) -> DataFrame:
+    # The empty term, which every text holds, stands in for a search without terms.
+    each_term = F.explode(F.array_union("terms", F.lit([""])))
+    wanted = checkpoint(searches.withColumn("_term", each_term))
+    cells = rows.select(*within, F.explode(_searchable(columns)).alias("_text"))
+    texts = cells.groupBy(*within, "_text").agg(F.count("*").alias("_cells"))
+    hits = _occurrences(texts, wanted.select(*within, "_term").distinct(), within)
+    filed = _file_under_rarest(wanted, hits, [*within, "_term"]).withColumns(
+        {"_term": F.xxhash64("_term"), "_needed": F.transform("terms", lambda t: F.xxhash64(t))}
+    )
 
-def _postings(cells: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Which wanted grams each distinct text contains, and how many cells hold that text."""
-    every_gram = F.concat(F.lit([""]), *(grams(F.col("_text"), w) for w in _GRAM_WIDTHS))
-    texts = cells.groupBy("_text_hash", "_text").agg(F.count("*").alias("_cells"))
-    texts = before_fan_out(texts, "_text_hash").select(
-        "_text_hash", "_cells", F.explode(F.array_distinct(every_gram)).alias("_gram")
+    key = [*within, "_text"]
+    held, size = checkpoint_sized(
+        hits.groupBy(*key).agg(F.collect_list(F.xxhash64("_term")).alias("_found"))
     )
-    return checkpoint(attach(texts, wanted.select("_gram").distinct(), ["_gram"], "semi"))
+    marked = rows.withColumn("_held", F.array())
+    for column in columns:
+        text = _searchable([column])[0]
+        plan = plan_join(rows.withColumn("_text", text), key, size, nullable=within)
+        marked = plan.join(marked.withColumn("_text", text), held)
+        marked = marked.withColumn("_held", F.array_union("_held", "_found")).drop("_found")
+    marked = before_fan_out(marked.drop("_text"), *rows.columns)
+    candidates = attach(marked.withColumn("_term", F.explode("_held")), filed, [*within, "_term"])
+    has_all = F.forall("_needed", lambda term: F.array_contains("_held", term))
+    return candidates.where(has_all).drop("_term", "_held", "_needed")
+
+
+def _occurrences(texts: DataFrame, terms: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each distinct ``_text`` with each distinct ``_term`` that it contains."""
+    key, term, text = [*within, "_gram"], F.col("_term"), F.col("_text")
+    fitting = (F.when(F.length(term) >= width, grams(term, width)) for width in _GRAM_WIDTHS)
+    wanted = terms.withColumn("_gram", F.explode(F.coalesce(*fitting, F.lit([""]))))
+    every_gram = F.concat(F.lit([""]), *(grams(text, width) for width in _GRAM_WIDTHS))
+    # Postings name their text by a hash. The final test on the text undoes any collision.
+    texts = checkpoint(before_fan_out(texts.withColumn("_hash", F.xxhash64(text)), "_hash"))
+    postings = texts.withColumn("_gram", F.explode(F.array_distinct(every_gram))).drop("_text")
+    postings = checkpoint(attach(postings, wanted.select(*key).distinct(), key, "semi"))
+    tried = (
+        attach(postings, _file_under_rarest(wanted, postings, key), key)
+        .groupBy(*within, "_hash")
+        .agg(F.collect_set("_term").alias("_tried"))
+    )
+    found = F.explode(F.filter("_tried", lambda candidate: text.contains(candidate)))
+    paired = attach(texts, tried, [*within, "_hash"])
+    return paired.select(*within, "_text", "_cells", found.alias("_term"))
 
 
-def _file_under_rarest_gram(wanted: DataFrame, postings: DataFrame) -> DataFrame:
-    frequencies = postings.groupBy("_gram").agg(F.sum("_cells").alias("_cells"))
-    rarity = F.struct(F.coalesce("_cells", F.lit(0)), "_gram")
-    return checkpoint(
-        attach(wanted, frequencies, ["_gram"], "left")
-        .groupBy(*wanted.drop("_gram").columns)
-        .agg(F.min_by("_gram", rarity).alias("_gram"))
+def _file_under_rarest(wanted: DataFrame, found: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of the rows that differ only in the last ``key`` column, the one found in fewest cells."""
+    frequencies = found.groupBy(*key).agg(F.sum("_cells").alias("_cells"))
+    rarity = F.struct(F.coalesce("_cells", F.lit(0)), key[-1])
+    return (
+        attach(wanted, frequencies, key, "left")
+        .groupBy(*wanted.drop(key[-1]).columns)
+        .agg(F.min_by(key[-1], rarity).alias(key[-1]))
     )

@@ -138,7 +138,7 @@ def column_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
 def paginate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The page that the item view opens on, found without sorting the store."""
     order = ascending("category", "food", "row_id")
-    return browse(_read_listing(spark, sf_dir), order).rows
+    return one_page(_read_listing(spark, sf_dir), order, 0, PAGE_SIZE)
 
 
 def paginate_items(spark: SparkSession, sf_dir: str) -> DataFrame:

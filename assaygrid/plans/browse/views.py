@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from assaygrid.catalog import GLYCATION, SUMMARY_FIELDS, Field
 from assaygrid.functions.text import fold_case
-from assaygrid.operators.joins import attach
-from assaygrid.operators.ordering import ascending, number_within
+from assaygrid.operators.joins import attach, plan_join
+from assaygrid.operators.ordering import ascending, first_per_group, number_within
 from assaygrid.operators.search import find_matches
 from assaygrid.reporting import JobResult
 from assaygrid.sources.json_records import parse_files, read_published_files
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_table
-from assaygrid.workspace import checkpoint, fresh_folder
+from assaygrid.workspace import checkpoint, checkpoint_measured, fresh_folder, size_in_bytes
 
-_SEARCH = ["export_id", "search"]
+_FILE = ["export_id"]
+_SEARCH = [*_FILE, "search"]
 _LISTING = [*_SEARCH, "sort_field", "descending"]
+# The most rows per group that Spark will pick out before a shuffle.
+_TRIMMED_DEPTH = 1000
 
 
 @dataclass(frozen=True)
@@ -64,22 +67,24 @@ def serve_pages(requests: DataFrame, files: DataFrame, view: View, output_folder
     with Output(requests.sparkSession, output_folder).new_version() as version:
         version.replace("unanswered", _unanswered(asked, files, parsed.unreadable))
 
-    asked = checkpoint(attach(asked, parsed.readable, ["export_id"], "semi"))
-    listings = asked.groupBy(*_LISTING).agg(F.max("page_end").alias("depth"))
-    listed = attach(_search(parsed.records, asked, view), listings, _SEARCH).select(
-        *_LISTING, "depth", "record_no", "record_count", *view.shown, *_sort_keys(view)
-    )
-    order = [*ascending("amount", "text_up"), F.desc_nulls_last("text_down"), "record_no"]
-    numbered = number_within(checkpoint(listed), _LISTING, order)
-    pages = _cut_pages(asked, numbered.where(F.col("sort_no") <= F.col("depth")), view)
-    return JobResult(pages, version.report)
+    asked = plan_join(asked, _FILE, parsed.size).join(asked, parsed.readable)
+    asked = asked.where(F.col("skipped") < F.col("record_count"))
+    matches = _search(parsed.records.drop("record_count"), asked, view)
+    places = _cut_pages(asked, _first_records(matches, asked, view), view)
+    counts = matches.groupBy(*_SEARCH).agg(F.count("*").alias("matched_rows"))
+    counted, key = attach(places, counts, _SEARCH), [*_FILE, "record_no"]
+    shown = parsed.records.select(*key, *view.shown)
+    pages = plan_join(counted, key, parsed.size).join(counted, shown)
+    sizes = "matched_rows", F.col("record_count").alias("total_rows")
+    layout = ["request_id", "slot", "record_no", *view.shown, *sizes]
+    return JobResult(pages.select(*layout), version.report)
 
 
 def count_matches(requests: DataFrame, files: DataFrame, view: View = ITEM_VIEW) -> DataFrame:
     """The matched and total records of every request for a readable file, without sorting."""
     texts = [field for field in view.fields if field.type == "string"]
     parsed = parse_files(_requested_files(files, requests, view), texts)
-    asked = checkpoint(attach(_with_defaults(requests, view), parsed.readable, ["export_id"]))
+    asked = checkpoint(attach(_with_defaults(requests, view), parsed.readable, _FILE))
     matched = _search(parsed.records, asked, view).groupBy(*_SEARCH).count()
     return attach(asked, matched, _SEARCH, "left").select(
         "request_id",
@@ -91,7 +96,7 @@ def count_matches(requests: DataFrame, files: DataFrame, view: View = ITEM_VIEW)
 def _requested_files(files: DataFrame, requests: DataFrame, view: View) -> DataFrame:
     """The view's files that someone asked for; the others need not be parsed."""
     of_kind = files.where(F.col("kind") == view.kind).select("export_id", "body")
-    return attach(of_kind, requests.select("export_id").distinct(), ["export_id"], "semi")
+    return attach(of_kind, requests.select("export_id").distinct(), _FILE, "semi")
 
 
 def _with_defaults(requests: DataFrame, view: View) -> DataFrame:
@@ -122,7 +127,7 @@ def _unanswered(asked: DataFrame, files: DataFrame, unreadable: DataFrame) -> Da
     readable = F.col("readable")
     reason = F.when(readable.isNull(), "unknown_file").when(~readable, "unreadable_file")
     return (
-        attach(asked, states, ["export_id"], "left")
+        attach(asked, states, _FILE, "left")
         .select("request_id", "export_id", reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
@@ -133,7 +138,37 @@ def _search(records: DataFrame, asked: DataFrame, view: View) -> DataFrame:
     if not view.searched:
         return records.withColumn("search", F.lit(""))
     searches = asked.select(*_SEARCH).distinct().withColumn("terms", F.array("search"))
-    return find_matches(records, [view.searched], searches, within=["export_id"]).drop("terms")
+    return find_matches(records, [view.searched], searches, within=_FILE).drop("terms")
+
+
+def _first_records(matches: DataFrame, asked: DataFrame, view: View) -> DataFrame:
+    """Each listing's ``record_no`` by ``sort_no``, as far as any request reads it.
+
+    Only sort keys are ranked. Listings that are read near their start, as nearly all are, are
+    trimmed in every task before the shuffle; the others are sorted whole.
+    """
+    depth = F.col("depth")
+    listings = asked.groupBy(*_LISTING).agg(F.max("page_end").alias("depth"))
+    is_deep = depth > _TRIMMED_DEPTH
+    listings, found = checkpoint_measured(
+        listings,
+        size=size_in_bytes(listings),
+        deep=F.count_if(is_deep),
+        depth=F.max(F.when(~is_deep, depth)),
+    )
+    plan = plan_join(matches, _SEARCH, found["size"])
+
+    def keys(chosen: Column) -> DataFrame:
+        listed = plan.join(matches, listings.where(chosen))
+        return listed.select(*_LISTING, "depth", "record_no", *_sort_keys(view))
+
+    order = [*ascending("amount", "text_up"), F.desc_nulls_last("text_down"), "record_no"]
+    numbered = first_per_group(keys(~is_deep), _LISTING, order, found["depth"] or 1)
+    numbered = numbered.withColumnRenamed("slot", "sort_no")
+    if found["deep"]:
+        whole = number_within(checkpoint(keys(is_deep)), _LISTING, order)
+        numbered = numbered.unionByName(whole.drop("group_rows"))
+    return numbered.where(F.col("sort_no") <= depth).select(*_LISTING, "sort_no", "record_no")
 
 
 def _sort_keys(view: View) -> list[Column]:
@@ -158,18 +193,10 @@ def _cut_pages(asked: DataFrame, numbered: DataFrame, view: View) -> DataFrame:
         return F.floor((position - 1) / block_size)
 
     blocks = F.sequence(block_of(F.col("skipped") + 1), block_of(F.col("page_end")))
-    records = numbered.select(
-        *_LISTING,
-        block_of(F.col("sort_no")).alias("block"),
-        "sort_no",
-        "record_no",
-        *view.shown,
-        F.col("group_rows").alias("matched_rows"),
-        F.col("record_count").alias("total_rows"),
-    )
+    records = numbered.withColumn("block", block_of(F.col("sort_no")))
     slot = (F.col("sort_no") - F.col("skipped")).cast("int").alias("slot")
     pages = attach(asked.withColumn("block", F.explode(blocks)), records, [*_LISTING, "block"])
-    return pages.select("request_id", slot, "record_no", *view.shown, "matched_rows", "total_rows")
+    return pages.select("request_id", slot, *_SEARCH, "record_no", "record_count")
 
 
 def _read_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from assaygrid.catalog import GLYCATION, SCORE_PREFIXES, SUMS, Catalog
 from assaygrid.functions.labels import label_of
 from assaygrid.operators.columns import null_non_finite, rename_together, with_group_sums
-from assaygrid.operators.ordering import ascending, number_rows
-from assaygrid.operators.ranking import with_scores
+from assaygrid.operators.ordering import KeyRanges
+from assaygrid.operators.ranking import Standings
 from assaygrid.sources.tables import read_table, read_vocabulary
 
 
@@ -34,15 +34,62 @@ def with_published_names(rows: DataFrame) -> DataFrame:
     return rename_together(rows, {"food": "category", "specification": "food"})
 
 
+def as_items(rows: DataFrame, catalog: Catalog = GLYCATION) -> DataFrame:
+    """Rows as readers see them: with their sums, their published names and null for missing."""
+    return with_published_names(null_non_finite(with_sums(rows, catalog), catalog.columns))
+
+
 def score_items(rows: DataFrame, key: Sequence[str], catalog: Catalog = GLYCATION) -> DataFrame:
-    """The item table: every sum with its overall percentile and z-score, in publication order."""
-    items = with_published_names(null_non_finite(with_sums(rows, catalog), catalog.columns))
-    scored = with_scores(items, SCORE_PREFIXES)
-    numbered = number_rows(scored, ascending("category", "food", *key))
+    """The item table: every sum with its overall percentile and z-score, in publication order.
+
+    The measures are read twice, to count the sums and to sort. Where the ranks can be broadcast,
+    scores are added after the sort and so are not shuffled.
+    """
+    items = as_items(rows, catalog)
+    standings = Standings(items, SCORE_PREFIXES)
+    ranges = KeyRanges(items, ["category", "food", *key])
+    if standings.are_broadcast:
+        numbered = ranges.number(items, widen=standings.add_scores)
+    else:
+        numbered = ranges.number(standings.add_scores(items))
     layout = [*key, "sort_no", *(field.column for field in catalog.item_fields)]
     return numbered.select(*layout, *numbered.drop(*layout).columns)
 
 
+def changed_items(
+    rows: DataFrame, item: Sequence[str], is_after: Column, compared: Sequence[str] = ()
+) -> DataFrame:
+    """The items that were added, removed or changed, with their rows and mean total on each side.
+
+    Each row counts on the "before" or the "after" side of its item. An item has changed if the two
+    counts differ for any ``total`` and ``compared`` values, so rows are never paired.
+    """
+    before, after, total = F.col("before"), F.col("after"), F.col("total")
+    kind = (
+        F.when(F.sum(before) == 0, "added")
+        .when(F.sum(after) == 0, "removed")
+        .when(F.bool_or(before != after), "changed")
+    )
+
+    def mean(count: Column) -> Column:
+        counted = F.when((count > 0) & total.isNotNull(), count)
+        return F.sum(counted * total) / F.sum(counted)
+
+    return (
+        rows.groupBy(*item, "total", *compared)
+        .agg(F.count_if(~is_after).alias("before"), F.count_if(is_after).alias("after"))
+        .groupBy(*item)
+        .agg(
+            kind.alias("change_kind"),
+            F.sum(before).alias("rows_before"),
+            F.sum(after).alias("rows_after"),
+            mean(before).alias("avg_total_before"),
+            mean(after).alias("avg_total_after"),
+        )
+        .where(F.isnotnull("change_kind"))
+    )
+
+
 def count_and_averages() -> list[Column]:
     """Aggregates: the ``item_count`` and the plain mean of each sum."""
     return [F.count("*").alias("item_count"), *(F.avg(s).alias(f"avg_{s}") for s in SUMS)]

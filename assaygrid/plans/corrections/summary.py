@@ -5,19 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaygrid.catalog import SUMMARY_FIELDS, SUMS
+from assaygrid.catalog import SUMS
 from assaygrid.operators.changes import live_rows
-from assaygrid.plans.core import in_method_order, with_method, with_sums
+from assaygrid.plans.core import with_method, with_sums
 from assaygrid.plans.corrections.table import CorrectedTable
+from assaygrid.plans.methods.running import update_summary
 from assaygrid.reporting import JobResult
-from assaygrid.sources.json_records import published_columns
-from assaygrid.sources.outputs import Version
 from assaygrid.sources.tables import read_table, read_vocabulary
-from assaygrid.workspace import checkpoint_measured, fresh_folder
-
-# Subtracting rows costs accuracy. Once this many times a sum has passed through it, as when a
-# gross error is retracted, the sums are made afresh from the stored rows.
-_MAX_TURNOVER = 1e5
+from assaygrid.workspace import fresh_folder
 
 
 class CorrectedSummary:
@@ -31,56 +26,30 @@ class CorrectedSummary:
         contributions = self._prepare(measurements).select("row_id", "cooking_method", *SUMS)
         self._table = CorrectedTable(contributions, output_folder)
         self.output = self._table.output
-        if "sums" not in self.output:
+        if "tally" not in self.output:
             with self.output.new_version() as version:
-                _publish(version, _add_up(_signed(self._table.rows(), 1)))
+                rows = _counted(self._table.rows())
+                update_summary(version, added=rows, removed=rows.limit(0))
 
     def apply(self, changes: DataFrame) -> JobResult:
         """Merge corrections and publish the new ``summary``; return it before and after."""
-        before = self.output.read("sums")
+        before = self.output.read("averages")
         with self.output.new_version() as version:
             revisions = self._table.merge_within(version, self._prepare(changes))
-            removed = _signed(live_rows(revisions.select("before.*")), -1)
-            added = _signed(live_rows(revisions.select("after.*")), 1)
-            after, figures = checkpoint_measured(
-                _add_up(before.unionByName(removed).unionByName(added)),
-                worn=F.count_if(F.col("turnover") > _MAX_TURNOVER * F.abs("total")),
-            )
-            if figures["worn"]:
-                after = _add_up(_signed(live_rows(version.read("rows")), 1))
-            _publish(version, after)
-        return JobResult(_side_by_side(before, self.output.read("sums")), version.report)
+            added = _counted(live_rows(revisions.select("after.*")))
+            update_summary(version, added, _counted(live_rows(revisions.select("before.*"))))
+        return JobResult(_side_by_side(before, self.output.read("averages")), version.report)
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         return with_method(with_sums(rows), self._vocabulary)
 
 
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.where(F.isnotnull("cooking_method")).select(
-        "cooking_method",
-        F.lit(sign).alias("item_count"),
-        *((sign * F.col(name)).alias(name) for name in SUMS),
-        F.abs("total").alias("turnover"),
-    )
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("item_count", *SUMS, "turnover"))
-    return parts.groupBy("cooking_method").agg(*sums).where(F.col("item_count") > 0)
-
-
-def _with_averages(sums: DataFrame) -> DataFrame:
-    return sums.withColumns({f"avg_{name}": F.col(name) / F.col("item_count") for name in SUMS})
-
-
-def _publish(version: Version, sums: DataFrame) -> None:
-    version.replace("sums", sums)
-    summary = in_method_order(_with_averages(version.read("sums")))
-    version.publish("summary", summary, published_columns(SUMMARY_FIELDS))
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("item_count", F.lit(1))
 
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
-    before, after = _with_averages(before).alias("before"), _with_averages(after).alias("after")
+    before, after = before.alias("before"), after.alias("after")
     sides = ("before", "after")
     return before.join(after, "cooking_method", "full").select(
         "cooking_method",

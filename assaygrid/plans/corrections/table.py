@@ -26,7 +26,7 @@ class CorrectedTable:
         self.output = Output(starting_rows.sparkSession, output_folder)
         if "rows" not in self.output:
             with self.output.new_version() as version:
-                version.replace("rows", start_tracking(starting_rows))
+                version.upsert("rows", start_tracking(starting_rows), ["row_id"])
 
     def rows(self) -> DataFrame:
         """The surviving rows, each with the ``change_id`` that last set it."""
@@ -52,9 +52,9 @@ class CorrectedTable:
         return revisions
 
     def compact(self) -> None:
-        """Rewrite the table without patches, so that it reads as plain Parquet again."""
+        """Rewrite the table without patches and in order of ids, as plain Parquet."""
         with self.output.new_version() as version:
-            version.replace("rows", self.output.read("rows"))
+            version.replace("rows", self.output.read("rows").orderBy("row_id"))
 
 
 def merge_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:

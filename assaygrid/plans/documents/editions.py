@@ -52,14 +52,17 @@ def accept_editions(checked: CheckedGrids, version: Version) -> DataFrame:
     return editions.select("study_id", "file_id")
 
 
-def replace_studies(version: Version, table: str, rows: DataFrame, editions: DataFrame) -> None:
-    """Put the ``rows`` of the new ``editions`` in place of their studies' stored rows.
+def replace_studies(
+    version: Version, table: str, rows: DataFrame, editions: DataFrame
+) -> DataFrame:
+    """Put the ``rows`` of the new ``editions`` in place of their studies' rows, and return them.
 
     Each edition also writes one row that is null but for its ids, so that an edition without
     rows still displaces the one before.
     """
     current = attach(rows, editions.select("file_id"), ["file_id"], "semi")
     version.upsert(table, current.unionByName(editions, allowMissingColumns=True), _STUDY)
+    return current
 
 
 def upsert_study_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,15 +1,23 @@
 """Loading documents into a typed table, all at once or in instalments that survive a stop."""
 
+import math
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaygrid.catalog import NOTE_HEADING, Catalog
 from assaygrid.operators.grids import SOUND, CheckedGrids
+from assaygrid.operators.ordering import number_rows
 from assaygrid.plans.core import with_sums
 from assaygrid.plans.documents.intake import DEFAULT_INTAKE, Intake, quarantine, read_study_files
 from assaygrid.reporting import JobResult
 from assaygrid.sources.outputs import Output
-from assaygrid.workspace import fresh_folder, instalments
+from assaygrid.workspace import Relay, fresh_folder
+
+# An instalment's ids are broadcast, so there are as many instalments as keep them under 16 MB.
+_MAX_INSTALMENT_FILES = 2**20
 
 
 def ingest(documents: DataFrame, output_folder: str, intake: Intake = DEFAULT_INTAKE) -> JobResult:
@@ -37,11 +45,12 @@ def ingest_resumably(
     many instalments, to fit it into a time slot.
     """
     output = Output(documents.sparkSession, output_folder)
+    pending = documents.select("file_id")
     if "ledger" in output:
-        documents = documents.join(output.read("ledger"), "file_id", "anti")
-    files_parsed = 0
-    for instalment in instalments(documents, "file_id", instalment_count)[:stop_after]:
-        checked = intake.check(instalment)
+        pending = pending.join(output.read("ledger"), "file_id", "anti")
+    files_parsed, relay = 0, Relay()
+    for instalment in islice(_instalments(documents, pending, instalment_count), stop_after):
+        checked = intake.check(instalment, relay)
         files_parsed += checked.report["grids_read"]
         if checked.report["grids_read"] or "ledger" not in output:
             ledger = checked.verdicts.select("file_id", "file_path", "status")
@@ -49,9 +58,24 @@ def ingest_resumably(
                 version.append("rows", _stored_rows(checked, intake.catalog))
                 version.append("ledger", ledger.replace(SOUND, "loaded", "status"))
                 version.report.update(checked.report)
+    relay.release()
     return JobResult(_reconciled_ledger(output, intake.catalog), {"files_parsed": files_parsed})
 
 
+def _instalments(documents: DataFrame, pending: DataFrame, count: int) -> Iterator[DataFrame]:
+    """The ``pending`` documents, by ranges of ids. Only ids are shuffled, never any content.
+
+    Each range reaches the scan as a filter, so a table in order of ids is read once in all.
+    """
+    numbered = number_rows(pending, ["file_id"])
+    total = max(numbered.count(), 1)
+    size = min(math.ceil(total / count), _MAX_INSTALMENT_FILES)
+    for done in range(0, total, size):
+        ids = numbered.where(F.col("sort_no").between(done + 1, done + size)).select("file_id")
+        in_range = F.col("file_id").between(*ids.agg(F.min("file_id"), F.max("file_id")).first())
+        yield documents.where(in_range).join(F.broadcast(ids), "file_id", "semi")
+
+
 def _stored_rows(checked: CheckedGrids, catalog: Catalog) -> DataFrame:
     extras = F.map_from_entries("extras")
     return checked.rows.select(

@@ -9,7 +9,7 @@ from assaygrid.operators.grids import CheckedGrids, check_grids
 from assaygrid.reporting import fail_on_any
 from assaygrid.sources.tables import read_table
 from assaygrid.sources.word import scan_tables
-from assaygrid.workspace import spread
+from assaygrid.workspace import Relay, spread
 
 FILE_COLUMNS = ("file_id", "study_id", "file_path", "modified_at")
 REJECTION = "Document {file_path} was rejected: {fault}"
@@ -23,10 +23,10 @@ class Intake:
     catalog: Catalog = GLYCATION
     strict: bool = False
 
-    def check(self, documents: DataFrame) -> CheckedGrids:
+    def check(self, documents: DataFrame, relay: Relay | None = None) -> CheckedGrids:
         """Judge the measurement table of every document, and type the rows of the sound ones."""
         headed = scan_tables(documents.select(*FILE_COLUMNS, "content"), self.table_index)
-        checked = check_grids(headed, FILE_COLUMNS, self.catalog)
+        checked = check_grids(headed, FILE_COLUMNS, self.catalog, relay)
         if self.strict:
             fail_on_any(quarantine(checked), REJECTION)
         return checked

@@ -1,11 +1,13 @@
 """The main job: from Word studies to the published item table and cooking-method summary."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaygrid.catalog import (
+    CENTRALITY_FIELD,
     COOKING_METHODS,
     NAME_FIELDS,
     SCORE_FIELDS,
@@ -14,11 +16,15 @@ from assaygrid.catalog import (
     Catalog,
     Field,
 )
+from assaygrid.functions.numbers import require_between
+from assaygrid.operators.embedding import SMALL_MODEL, Encoder, Model, digest_encoder
 from assaygrid.operators.grids import CheckedGrids
-from assaygrid.operators.ordering import ignoring_case, number_within
+from assaygrid.operators.joins import attach
+from assaygrid.operators.ordering import ignoring_case, number_rows, number_within
 from assaygrid.operators.ranking import with_scores, with_scores_in_small_groups
 from assaygrid.operators.skew import by_group_size
 from assaygrid.plans.core import (
+    as_items,
     count_and_averages,
     labelled,
     score_items,
@@ -27,13 +33,16 @@ from assaygrid.plans.core import (
     with_sums,
 )
 from assaygrid.plans.documents.intake import DEFAULT_INTAKE, Intake, quarantine, read_study_files
+from assaygrid.plans.embeddings.cache import EmbeddingCache
+from assaygrid.plans.embeddings.centrality import scale_names
+from assaygrid.plans.embeddings.names import ANCHOR
 from assaygrid.reporting import JobResult
-from assaygrid.sources.json_records import extra_columns, published_columns
+from assaygrid.sources.json_records import published_columns, record_line
 from assaygrid.sources.outputs import Output, Version
-from assaygrid.sources.tables import read_vocabulary
+from assaygrid.sources.tables import read_table, read_vocabulary
 from assaygrid.workspace import checkpoint, checkpoint_measured, fresh_folder
 
-_FILE = ["file_id"]
+_FILE, _ROW = ["file_id"], ["file_id", "row_index"]
 _ITEM_ORDER = ["category", "food", "row_index"]
 _FILE_MARK = Field("file_id", "file_id", "bigint")
 
@@ -46,18 +55,42 @@ def publish(
 ) -> JobResult:
     """Pool all sound documents and publish ``items`` and ``summary`` as JSON.
 
-    Both come from the same unrounded sums and replace those of an earlier run at the same moment.
+    Both come from the same unrounded sums, and replace those of an earlier run at the fixed paths
+    ``items`` and ``summary`` in the output folder. Items carry their document's extra columns.
     Rejected files go to ``quarantine``. Returns the unrounded item table.
     """
     checked = intake.check(documents)
-    rows = _accepted_rows(checked)
-    items = score_items(rows, ["file_id", "row_index"], intake.catalog)
-    with Output(documents.sparkSession, output_folder).new_version() as version:
-        version.publish("items", items, _item_record(rows, intake.catalog))
-        _publish_summary(version, with_sums(rows, intake.catalog), vocabulary)
-        version.replace("quarantine", quarantine(checked))
-        version.report.update(checked.report)
-    return JobResult(items.drop("extras"), version.report)
+    items = score_items(_accepted_rows(checked), _ROW, intake.catalog)
+    return _release(checked, items, output_folder, vocabulary, intake.catalog)
+
+
+def publish_with_centrality(
+    documents: DataFrame,
+    output_folder: str,
+    cache: EmbeddingCache,
+    model: Model,
+    encoder: Encoder,
+    anchor: str = ANCHOR,
+    vocabulary: Sequence[str] = COOKING_METHODS,
+    intake: Intake = DEFAULT_INTAKE,
+) -> JobResult:
+    """:func:`publish` with each item's scaled ``FoodCentrality``, the most central first.
+
+    Names that the cache lacks are encoded and added to it. The job fails if any item's centrality
+    is missing or outside 0 to 100.
+    """
+    checked = intake.check(documents)
+    rows, column = _accepted_rows(checked), CENTRALITY_FIELD.column
+    scores = scale_names(rows, cache, model, encoder, anchor)
+    by_name = scores.rows.select(F.col("text").alias("food"), F.col("centrality").alias(column))
+    scored = with_scores(as_items(rows, intake.catalog), SCORE_PREFIXES)
+    guarded = require_between(F.col(column), 0, 100, "Centrality")
+    items = number_rows(
+        attach(scored, by_name, ["food"], "left").withColumn(column, guarded),
+        [F.desc(column), "category", "food", *_ROW],
+    )
+    checked = replace(checked, report=checked.report | scores.report)
+    return _release(checked, items, output_folder, vocabulary, intake.catalog, CENTRALITY_FIELD)
 
 
 def publish_summary(
@@ -98,7 +131,8 @@ def publish_separately(
         .orderBy("file_id", *ignoring_case("cooking_method"))
     )
     with Output(documents.sparkSession, output_folder).new_version() as version:
-        version.publish("items", items, _item_record(rows, intake.catalog, _FILE_MARK))
+        line = record_line([_FILE_MARK, *NAME_FIELDS], _amount_fields(intake.catalog))
+        version.publish("items", items, [line.alias("value")], "text")
         version.publish("summary", summaries, published_columns([_FILE_MARK, *SUMMARY_FIELDS]))
         version.replace("quarantine", quarantine(checked))
         version.report.update(checked.report)
@@ -106,6 +140,24 @@ def publish_separately(
     return JobResult(items.select(*layout), version.report)
 
 
+def _release(
+    checked: CheckedGrids,
+    items: DataFrame,
+    output_folder: str,
+    vocabulary: Sequence[str],
+    catalog: Catalog,
+    *more_scores: Field,
+) -> JobResult:
+    amounts = _amount_fields(catalog, *more_scores)
+    with Output(items.sparkSession, output_folder).new_version() as version:
+        version.publish("items", items, [record_line(NAME_FIELDS, amounts).alias("value")], "text")
+        _publish_summary(version, with_sums(checked.rows, catalog), vocabulary)
+        version.replace("quarantine", quarantine(checked))
+        version.report.update(checked.report)
+    layout = [*_ROW, "sort_no", *(field.column for field in (*NAME_FIELDS, *amounts))]
+    return JobResult(items.select(*layout), version.report)
+
+
 def _publish_summary(version: Version, items: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     summary, figures = checkpoint_measured(
         summarise_methods(labelled(items, vocabulary)),
@@ -117,14 +169,12 @@ def _publish_summary(version: Version, items: DataFrame, vocabulary: Sequence[st
 
 
 def _accepted_rows(checked: CheckedGrids) -> DataFrame:
-    return checkpoint(checked.rows.drop("study_id", "file_path", "modified_at"))
+    return checked.rows.drop("study_id", "file_path", "modified_at")
 
 
-def _item_record(rows: DataFrame, catalog: Catalog, *marks: Field) -> list[Column]:
-    """The fields of an item, with the documents' own extra columns before the derived ones."""
-    names, amounts = [*marks, *NAME_FIELDS], catalog.item_fields[len(NAME_FIELDS) :]
-    extras = extra_columns(rows, [*names, *amounts])
-    return [*published_columns(names), *extras, *published_columns(amounts)]
+def _amount_fields(catalog: Catalog, *more_scores: Field) -> list[Field]:
+    scores = (Field(column, name) for column, name in SCORE_FIELDS.items())
+    return [*scores, *more_scores, *catalog.measure_fields]
 
 
 def _score_in_one_shuffle(items: DataFrame) -> DataFrame:
@@ -147,6 +197,16 @@ def publish_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish(documents, fresh_folder(spark, "release"), vocabulary).rows
 
 
+def publish_tables_with_centrality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The item table of all delivered studies with each name's centrality, the highest first."""
+    documents, vocabulary = read_study_files(spark, sf_dir), read_vocabulary(spark, sf_dir)
+    entries, folder = read_table(spark, sf_dir, "embedding_cache"), fresh_folder(spark, "release")
+    cache = EmbeddingCache(spark, fresh_folder(spark, "cache"), entries)
+    return publish_with_centrality(
+        documents, folder, cache, SMALL_MODEL, digest_encoder, vocabulary=vocabulary
+    ).rows
+
+
 def publish_method_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published average sums per cooking method of all delivered studies."""
     documents, vocabulary = read_study_files(spark, sf_dir), read_vocabulary(spark, sf_dir)

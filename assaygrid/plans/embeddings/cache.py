@@ -15,24 +15,26 @@ from assaygrid.operators.embedding import (
     current_vectors,
     digest_encoder,
     embed,
-    usable_entries,
 )
-from assaygrid.operators.joins import plan_join
+from assaygrid.operators.joins import with_keys
 from assaygrid.operators.ordering import number_rows
 from assaygrid.plans.embeddings.names import ANCHOR, item_names, read_items_and_cache
 from assaygrid.reporting import JobResult, log_report
 from assaygrid.sources.hosted import HostedEncoder
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import SCHEMAS, read_table, small_table
-from assaygrid.workspace import checkpoint_measured, checkpoint_sized, fresh_folder
+from assaygrid.workspace import checkpoint, checkpoint_measured, fresh_folder
 
 _TEXTS_PER_INSTALMENT = 50_000_000
+_ENTRY_ORDER = ["model", "text"]
 
 
 class EmbeddingCache:
     """Cache ``entries`` in an output folder.
 
-    A new folder starts as a copy of ``starting_entries``, which are ignored after that.
+    A new folder starts as a copy of ``starting_entries``, which are ignored after that. Files are
+    in order of model and text, and note the size of each sound vector, so finding out which texts
+    are cached reads no vector and skips most of the texts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, starting_entries: DataFrame | None = None):
@@ -42,12 +44,12 @@ class EmbeddingCache:
                 starting_entries = small_table(spark, [], SCHEMAS["embedding_cache"])
             last_id = starting_entries.agg(F.max("entry_id")).first()[0] or 0
             with self.output.new_version() as version:
-                version.replace("entries", starting_entries)
+                version.append("entries", _with_sound_size(starting_entries), _ENTRY_ORDER)
                 version.report.update(last_starting_id=last_id, last_id=last_id)
 
     def entries(self) -> DataFrame:
         """All stored entries."""
-        return self.output.read("entries")
+        return self.output.read("entries").drop("sound_size")
 
     @property
     def last_starting_id(self) -> int:
@@ -59,10 +61,10 @@ class EmbeddingCache:
         return texts.join(current_vectors(self.entries(), model), "text")
 
     def missing(self, texts: DataFrame, model: Model) -> DataFrame:
-        """The distinct texts without a usable entry. For a few texts the cache is only scanned."""
-        texts, size = checkpoint_sized(texts.select("text").dropna().distinct())
-        cached = usable_entries(self.entries(), model).select("text")
-        known = plan_join(cached, ["text"], size).join(cached, texts, "semi")
+        """The distinct texts without a usable entry."""
+        texts = checkpoint(texts.select("text").dropna().distinct())
+        is_usable = (F.col("model") == model.name) & (F.col("sound_size") == model.dimensions)
+        known = with_keys(self.output.read("entries").where(is_usable).select("text"), texts)
         return texts.join(known.distinct(), "text", "anti")
 
     def fill(
@@ -102,7 +104,7 @@ class EmbeddingCache:
                 version.report.update(figures)
                 version.append("failures", embedded.select("model", "text", "error").dropna())
                 embedded = embedded.where(F.isnull("error")).drop("error")
-            version.append("entries", embedded)
+            version.append("entries", _with_sound_size(embedded), _ENTRY_ORDER)
         return version.report["failed"]
 
 
@@ -143,7 +145,7 @@ def fill_from_service(
         instalment_size=instalment_size,
     )
     stored = names.join(current_vectors(cache.entries(), model), "text", "left")
-    return JobResult(stored.select("text", _origin(last_id), "embedding"), report)
+    return JobResult(stored.select("text", origin_of_entry(last_id), "embedding"), report)
 
 
 def compact_cache(
@@ -173,12 +175,18 @@ def compact_cache(
     return JobResult(output.read("compacted"), output.report)
 
 
-def _origin(last_old_id: int) -> Column:
+def origin_of_entry(last_old_id: int) -> Column:
+    """Whether a text's entry was in the ``cache``, is ``new``, or ``failed`` to be made."""
     entry_id = F.col("entry_id")
     known = F.when(entry_id <= last_old_id, "cache").when(entry_id > last_old_id, "new")
     return known.otherwise("failed").alias("origin")
 
 
+def _with_sound_size(entries: DataFrame) -> DataFrame:
+    is_sound = vector_fault(F.col("embedding"), F.lit(None)).isNull()
+    return entries.withColumn("sound_size", F.when(is_sound, F.size("embedding")))
+
+
 def embed_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A fresh vector for every distinct item name, as when a new model is adopted."""
     measurements = read_table(spark, sf_dir, "measurements")
@@ -195,7 +203,7 @@ def incremental_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     cache.fill(texts, SMALL_MODEL, digest_encoder)
     vector = components(F.col("embedding"), SMALL_MODEL.dimensions)
     stored = cache.vectors(texts, SMALL_MODEL)
-    return stored.select("text", _origin(cache.last_starting_id), *vector)
+    return stored.select("text", origin_of_entry(cache.last_starting_id), *vector)
 
 
 def compact_embedding_cache(spark: SparkSession, sf_dir: str) -> DataFrame:

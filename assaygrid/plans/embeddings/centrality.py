@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaygrid.catalog import NAME_FIELDS, SCORE_FIELDS, Field
+from assaygrid.catalog import CENTRALITY_FIELD, NAME_FIELDS, SCORE_FIELDS, Field
 from assaygrid.functions.vectors import centrality, cosine_similarity
 from assaygrid.operators.embedding import (
     LARGE_MODEL,
@@ -20,10 +20,11 @@ from assaygrid.operators.embedding import (
 from assaygrid.operators.ordering import ascending, number_rows
 from assaygrid.operators.ranking import with_percentiles
 from assaygrid.plans.core import with_published_names
-from assaygrid.plans.embeddings.cache import EmbeddingCache, with_anchor
+from assaygrid.plans.embeddings.cache import EmbeddingCache, origin_of_entry, with_anchor
 from assaygrid.plans.embeddings.distances import (
     anchor_distances,
     beside_anchor,
+    centrality_range,
     distance_range,
     scale_centrality,
     with_centrality,
@@ -38,19 +39,26 @@ _RANKING_FIELDS = (
     Field("row_id", "row_id", "bigint"),
     *NAME_FIELDS,
     Field("total", SCORE_FIELDS["total"]),
-    Field("food_centrality", "FoodCentrality"),
+    CENTRALITY_FIELD,
 )
 
 
-def score_names(
+def scale_names(
     rows: DataFrame, cache: EmbeddingCache, model: Model, encoder: Encoder, anchor: str = ANCHOR
 ) -> JobResult:
-    """Rank every item name by scaled centrality, first encoding those that the cache lacks."""
+    """Every item name's scaled centrality, first encoding the names that the cache lacks."""
     names = checkpoint(rows.select("specification").distinct())
     encoding = cache.fill(with_anchor(item_names(names), anchor), model, encoder)
     scores = scale_centrality(anchor_distances(names, cache.entries(), model, anchor))
-    ranked = number_rows(scores.rows.drop("scaled"), [F.desc("centrality"), "text"])
-    return JobResult(ranked, encoding | scores.report)
+    return JobResult(scores.rows.drop("scaled"), encoding | scores.report)
+
+
+def score_names(
+    rows: DataFrame, cache: EmbeddingCache, model: Model, encoder: Encoder, anchor: str = ANCHOR
+) -> JobResult:
+    """:func:`scale_names`, numbered from the most central name down."""
+    scores = scale_names(rows, cache, model, encoder, anchor)
+    return JobResult(number_rows(scores.rows, [F.desc("centrality"), "text"]), scores.report)
 
 
 def score_names_unscaled(
@@ -64,17 +72,35 @@ def score_names_unscaled(
 
     A name that points away from the anchor has none. It is flagged, or fails a strict job.
     """
-    distances, report = checkpoint_measured(
-        anchor_distances(rows, entries, model, anchor), **distance_range()
-    )
+    return _guarded(anchor_distances(rows, entries, model, anchor), strict)
+
+
+def score_all_names_unscaled(
+    rows: DataFrame,
+    cache: EmbeddingCache,
+    model: Model,
+    encoder: Encoder,
+    anchor: str = ANCHOR,
+    strict: bool = False,
+) -> JobResult:
+    """:func:`score_names_unscaled` for every name, first encoding those that the cache lacks."""
+    names = checkpoint(rows.select("specification").distinct())
+    encoding = cache.fill(with_anchor(item_names(names), anchor), model, encoder)
+    origin = origin_of_entry(cache.last_starting_id)
+    scores = _guarded(anchor_distances(names, cache.entries(), model, anchor, [origin]), strict)
+    return JobResult(scores.rows, encoding | scores.report)
+
+
+def _guarded(distances: DataFrame, strict: bool) -> JobResult:
     distance = F.col("distance")
-    in_range = distance <= 1
-    if strict:
-        fail_on_any(distances.where(~in_range), "{text!r} lies at distance {distance}, beyond 1")
-    scored = distances.where(distance.isNotNull()).withColumns(
-        {"in_range": in_range, "centrality": F.when(in_range, centrality(distance))}
+    scores = {"in_range": distance <= 1, "centrality": F.when(distance <= 1, centrality(distance))}
+    scored, report = checkpoint_measured(
+        distances.withColumns(scores), **distance_range(), **centrality_range()
     )
-    return JobResult(scored, log_report("unscaled centrality", report))
+    if strict:
+        faulty = scored.where(~F.col("in_range").eqNullSafe(True))
+        fail_on_any(faulty, "{text!r} lies at distance {distance}, not within [0, 1]")
+    return JobResult(scored.where(distance.isNotNull()), log_report("unscaled centrality", report))
 
 
 def publish_by_centrality(
@@ -144,6 +170,13 @@ def text_centrality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_names(items, cache, SMALL_MODEL, digest_encoder).rows
 
 
+def text_centrality_unscaled(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw closeness of every item name to the anchor, encoding the names that need it."""
+    items, entries = read_items_and_cache(spark, sf_dir)
+    cache = EmbeddingCache(spark, fresh_folder(spark, "cache"), entries)
+    return score_all_names_unscaled(items, cache, SMALL_MODEL, digest_encoder).rows
+
+
 def centrality_unscaled(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw closeness of each cached item name to the anchor."""
     return score_names_unscaled(*read_items_and_cache(spark, sf_dir)).rows

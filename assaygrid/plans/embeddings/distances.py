@@ -1,5 +1,7 @@
 """Distances from item names to one anchor text, and their conversion into centrality scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,6 @@ from assaygrid.functions.literals import constant
 from assaygrid.functions.numbers import require_between
 from assaygrid.operators.embedding import LARGE_MODEL, Model, current_vectors, vector_of
 from assaygrid.operators.joins import attach
-from assaygrid.operators.scaling import scale_to_unit
 from assaygrid.plans.embeddings.names import ANCHOR, item_names, read_items_and_cache
 from assaygrid.reporting import JobResult, log_report
 from assaygrid.workspace import checkpoint_measured
@@ -17,21 +18,27 @@ from assaygrid.workspace import checkpoint_measured
 def beside_anchor(
     rows: DataFrame, entries: DataFrame, model: Model = LARGE_MODEL, anchor: str = ANCHOR
 ) -> DataFrame:
-    """Each item name that has a vector, with its ``embedding`` and that of the ``anchor``.
+    """Each item name that has a vector, with its entry and the vector of the ``anchor``.
 
     The anchor's one vector enters the plan as a constant, which is null if it has none.
     """
     names = item_names(rows).select("text").join(current_vectors(entries, model), "text")
     anchor_vector = constant(vector_of(entries, model, anchor), "array<double>")
-    return names.select("text", "embedding", anchor_vector.alias("anchor"))
+    return names.select("text", "entry_id", "embedding", anchor_vector.alias("anchor"))
 
 
 def anchor_distances(
-    rows: DataFrame, entries: DataFrame, model: Model = LARGE_MODEL, anchor: str = ANCHOR
+    rows: DataFrame,
+    entries: DataFrame,
+    model: Model = LARGE_MODEL,
+    anchor: str = ANCHOR,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
-    """Each cached item name's cosine ``distance`` to the anchor; null if that has no vector."""
+    """Each cached item name's cosine ``distance`` to the anchor; null only if that has none."""
     distance = vectors.cosine_distance(F.col("embedding"), F.col("anchor"))
-    return beside_anchor(rows, entries, model, anchor).select("text", distance.alias("distance"))
+    checked = F.when(F.isnotnull("anchor"), require_between(distance, 0, 2, "A distance"))
+    pairs = beside_anchor(rows, entries, model, anchor)
+    return pairs.select("text", *carried, checked.alias("distance"))
 
 
 def distance_range() -> dict[str, Column]:
@@ -39,19 +46,27 @@ def distance_range() -> dict[str, Column]:
     return {"min_distance": F.min("distance"), "max_distance": F.max("distance")}
 
 
+def centrality_range() -> dict[str, Column]:
+    """Aggregates: the least and the greatest centrality."""
+    return {"min_centrality": F.min("centrality"), "max_centrality": F.max("centrality")}
+
+
 def scale_centrality(distances: DataFrame) -> JobResult:
     """Stretch distances over 0 to 1 as ``scaled``, and score them from 100 down to 0.
 
-    Fails if a scaled distance or a score lies outside its range, and reports the ranges.
+    Nothing is clamped: the job fails if a distance is missing while others are not, or if a scaled
+    distance or a score lies outside its range. Without any distance, as when the anchor has no
+    vector, there are no rows. The ranges are reported.
     """
     distances, report = checkpoint_measured(distances, **distance_range())
     low, high = report["min_distance"], report["max_distance"]
-    unscaled = distances.where(F.isnotnull("distance")).withColumn("scaled", F.col("distance"))
+    if low is None:
+        distances, low, high = distances.where(F.isnotnull("distance")), 0.0, 0.0
+    stretched = (F.col("distance") - low) / (high - low or 1.0)
+    scaled = require_between(stretched, 0, 1, "A scaled distance")
     score = require_between(vectors.centrality(F.col("scaled")), 0, 100, "Centrality")
     scored, score_range = checkpoint_measured(
-        scale_to_unit(unscaled, {"scaled": (low, high)}).withColumn("centrality", score),
-        min_centrality=F.min("centrality"),
-        max_centrality=F.max("centrality"),
+        distances.withColumn("scaled", scaled).withColumn("centrality", score), **centrality_range()
     )
     return JobResult(scored, log_report("centrality", report | score_range))
 

@@ -9,7 +9,7 @@ from assaygrid.plans.core import score_items
 from assaygrid.reporting import JobResult, fail_on_any
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_table
-from assaygrid.workspace import checkpoint, fresh_folder
+from assaygrid.workspace import fresh_folder
 
 _SOURCE = ["source_id"]
 
@@ -38,7 +38,7 @@ def score_sources(
     with Output(grid_rows.sparkSession, output_folder).new_version() as version:
         version.replace("quarantine", checked.rejected)
         version.report.update(checked.report)
-    rows = checkpoint(checked.rows.drop("extras"))
+    rows = checked.rows.drop("extras")
     return JobResult(score_items(rows, ["source_id", "row_index"], catalog), version.report)
 
 

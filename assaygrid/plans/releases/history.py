@@ -9,6 +9,7 @@ from assaygrid.catalog import NAME_FIELDS, SCORE_FIELDS, SUMMARY_FIELDS, SUMS, F
 from assaygrid.functions.labels import label_of
 from assaygrid.operators.joins import attach
 from assaygrid.operators.ordering import ignoring_case, number_rows
+from assaygrid.plans.core import changed_items
 from assaygrid.reporting import JobResult
 from assaygrid.sources.json_records import (
     ParsedFiles,
@@ -95,11 +96,7 @@ def audit_releases(files: DataFrame, vocabulary: Sequence[str], output_folder: s
 
 
 def diff_releases(files: DataFrame) -> DataFrame:
-    """The items that each readable release adds, removes or changes against the one before.
-
-    Every record counts on the "after" side of its own release and on the "before" side of the
-    next. An item has changed if the two counts differ for any total, so records are never paired.
-    """
+    """The items that each readable release adds, removes or changes against the one before."""
     parsed = _parse(files, "items")
     pair = F.struct("release_no", "previous_release_no")
     roles = _consecutive_releases(parsed.readable).select(
@@ -109,35 +106,9 @@ def diff_releases(files: DataFrame) -> DataFrame:
     )
     item = ["site_id", "pair", "category", "food"]
     is_after = F.col("release_no") == F.col("pair.release_no")
-    before, after, total = F.col("before"), F.col("after"), F.col("total")
-    kind = (
-        F.when(F.sum(before) == 0, "added")
-        .when(F.sum(after) == 0, "removed")
-        .when(F.bool_or(before != after), "changed")
-    )
-
-    def mean(rows: Column) -> Column:
-        counted = F.when((rows > 0) & total.isNotNull(), rows)
-        return F.sum(counted * total) / F.sum(counted)
-
-    figures = {
-        "change_kind": kind,
-        "rows_before": F.sum(before),
-        "rows_after": F.sum(after),
-        "avg_total_before": mean(before),
-        "avg_total_after": mean(after),
-    }
-    return (
-        attach(parsed.records, roles, _RELEASE)
-        .groupBy(*item, "total")
-        .agg(F.count_if(~is_after).alias("before"), F.count_if(is_after).alias("after"))
-        .groupBy(*item)
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .where(F.isnotnull("change_kind"))
-        .select(
-            "site_id", "pair.release_no", "category", "food", "pair.previous_release_no", *figures
-        )
-    )
+    changes = changed_items(attach(parsed.records, roles, _RELEASE), item, is_after)
+    layout = ["site_id", "pair.release_no", "category", "food", "pair.previous_release_no"]
+    return changes.select(*layout, *changes.drop(*item).columns)
 
 
 def _parse(files: DataFrame, kind: str) -> ParsedFiles:

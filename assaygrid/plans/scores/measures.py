@@ -44,8 +44,11 @@ def rescale_measures(rows: DataFrame, measures: Sequence[str]) -> JobResult:
 
 
 def correlate_measures(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Pearson's and Spearman's correlation of every two measures, over the complete rows."""
-    complete = complete_rows(rows.select(*measures), measures)
+    """Pearson's and Spearman's correlation of every two measures, over the complete rows.
+
+    ``rows`` should have an id besides the measures, by which many equal rows can be split.
+    """
+    complete = complete_rows(rows, measures)
     ranked = with_percentiles(complete, {measure: measure for measure in measures})
     # Percentiles are ranks on another scale, so they correlate as ranks do.
     found = moments(ranked, F.array(*measures, *(f"{m}_percentile" for m in measures)))
@@ -92,7 +95,8 @@ def minmax_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def measure_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which compounds can stand in for which."""
-    return correlate_measures(read_table(spark, sf_dir, "measurements"), GLYCATION.columns)
+    rows = read_table(spark, sf_dir, "measurements").select("row_id", *GLYCATION.columns)
+    return correlate_measures(rows, GLYCATION.columns)
 
 
 def measure_principal_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,11 +17,11 @@ from assaygrid.workspace import fresh_folder
 def score_store(
     measurements: DataFrame, output_folder: str, catalog: Catalog = GLYCATION
 ) -> JobResult:
-    """Write the item table of the whole store as ``scored``, replacing an earlier one."""
+    """Write the item table of the whole store to ``scored``, replacing an earlier one."""
     rows = measurements.select("row_id", "food", "specification", *catalog.columns)
     output = Output(measurements.sparkSession, output_folder)
     with output.new_version() as version:
-        version.replace("scored", score_items(rows, ["row_id"], catalog))
+        version.publish("scored", score_items(rows, ["row_id"], catalog), ["*"], "parquet")
     return JobResult(output.read("scored"), output.report)
 
 

@@ -5,7 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Up to this many keys are looked up one by one in the page statistics of Parquet files.
+LISTED_KEYS = 500
+
 _DEFAULTS = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(LISTED_KEYS),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +37,8 @@ BROADCAST_BYTES = Limit("spark.assaygrid.broadcastBytes", 64 * 2**20)
 KEY_ROWS = Limit("spark.assaygrid.keyRows", 50_000)
 # The number of vectors on each side of one block comparison.
 BLOCK_VECTORS = Limit("spark.assaygrid.blockVectors", 16_384)
+# The most searches that are each tried on every row of their own group, without an index.
+DIRECT_SEARCHES = Limit("spark.assaygrid.directSearches", 256)
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

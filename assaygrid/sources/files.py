@@ -1,29 +1,59 @@
 """Whole files on any Hadoop file system."""
 
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from functools import partial
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaygrid.operators.skew import before_fan_out
+from assaygrid.sources.tables import small_table
+from assaygrid.sources.task_files import list_folder
+from assaygrid.workspace import checkpoint_measured
+
 _ASCII = ("ANSI_X3.4-1968", "US-ASCII")
+_LISTED = "path string, is_folder boolean"
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The matching files under a folder: ``path``, ``modificationTime`` and ``content``.
+def read_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
+    """The files under a folder that match a pattern: ``path``, ``modificationTime``, ``content``.
 
-    Spark's scan passes over files of zero bytes. They are added back from the listing that it
-    has already made, so that they are reported like any other broken delivery. Names that begin
-    with a dot or an underscore are hidden, as everywhere in Spark.
+    Spark's scan passes over files of zero bytes. Tasks find them, one level of subfolders at a
+    time, so that they are reported like any other broken delivery. Names that begin with a dot or
+    an underscore are hidden, as everywhere in Spark.
     """
-    Folder(spark, folder).require_unicode_names()
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(files.select("path"), "path", "anti").withColumns(
-        {"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")}
-    )
-    return files.drop("length").unionByName(empty)
+    root = Folder(spark, folder)
+    root.require_unicode_names()
+    glob = "{" + ",".join(patterns) + "}"
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
+    files, listed = files.drop("length"), small_table(spark, [(root.qualified(), True)], _LISTED)
+    while True:
+        folders = before_fan_out(listed.where("is_folder"), "path")
+        listed, found = checkpoint_measured(
+            folders.mapInArrow(partial(_folders_and_empty_files, patterns), _LISTED),
+            folders=F.count_if("is_folder"),
+        )
+        empty = listed.where("not is_folder")
+        files = files.union(empty.select("path", F.timestamp_seconds(F.lit(0)), F.lit(b"")))
+        if not found["folders"]:
+            return files
+
+
+def _folders_and_empty_files(
+    patterns: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        found = []
+        for entry in list_folder(folder):
+            name, is_folder = entry.base_name, entry.type == FileType.Directory
+            is_empty = entry.size == 0 and any(fnmatchcase(name, wanted) for wanted in patterns)
+            if (is_folder or is_empty) and not name.startswith((".", "_")):
+                found.append({"path": f"{folder}/{name}", "is_folder": is_folder})
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
 
 
 class Folder:
@@ -31,6 +61,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._name_encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
@@ -55,7 +86,11 @@ class Folder:
         """The names of what the folder holds; none if it does not exist."""
         if not self._system.exists(self._root):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._root)]
+        # Joining the paths in the JVM saves a round trip per name. No path holds a null character.
+        statuses = self._system.listStatus(self._root)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -71,11 +106,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._hadoop_path(self._root, f"{name}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.draft"
+        stream = self._system.create(self._hadoop_path(self._root, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._hadoop_path(self._root, name)):
-            raise OSError(f"Could not create {self.path}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder, never over an existing one."""
+        source, target = (self._hadoop_path(self._root, each) for each in (name, new_name))
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}")

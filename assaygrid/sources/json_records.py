@@ -12,11 +12,10 @@ from assaygrid.functions.numbers import finite
 from assaygrid.reporting import fail_on_any
 from assaygrid.sources.files import read_files
 from assaygrid.sources.tables import read_table
-from assaygrid.workspace import checkpoint, spread
+from assaygrid.workspace import checkpoint_sized, spread
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MAX_EXTRA_FIELDS = 64
-_OTHER_EXTRAS = "OtherColumns"
+_CLASH_PREFIX = "source:"
 _NOT_BLANK = r"(?U)\S"
 # Spark would read any value into a text field. As a variant, its true type can be checked.
 _PARSED_AS = {"string": T.VariantType(), "bigint": T.LongType(), "double": T.DoubleType()}
@@ -24,11 +23,15 @@ _PARSED_AS = {"string": T.VariantType(), "bigint": T.LongType(), "double": T.Dou
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """Published files after parsing. Every table keeps the files' own columns but the body."""
+    """Published files after parsing. Every table keeps the files' own columns but the body.
+
+    None of the tables has more than ``size`` bytes.
+    """
 
     readable: DataFrame
     unreadable: DataFrame
     records: DataFrame
+    size: int
 
 
 def read_published_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +40,8 @@ def read_published_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.json`` files under a folder. A file that is not UTF-8 has a null ``body``."""
-    return read_files(spark, folder, "*.json").select(
+    """The ``.json`` files, and Spark's text parts, under a folder. Bad UTF-8 has no ``body``."""
+    return read_files(spark, folder, "*.json", "part-*.txt").select(
         F.xxhash64("path").alias("export_id"),
         F.col("path").alias("file_path"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
@@ -53,7 +56,7 @@ def parse_files(files: DataFrame, fields: Sequence[Field], strict: bool = False)
     fields are null, and unknown fields are ignored.
     """
     carried = files.drop("body").columns
-    parsed = checkpoint(
+    parsed, size = checkpoint_sized(
         files.select(*carried, _records(F.col("body"), fields).alias("_records"))
         .withColumn("record_count", F.array_size("_records").cast("long"))
         .select(*carried, "record_count", F.posexplode_outer("_records").alias("record_no", "_row"))
@@ -70,7 +73,7 @@ def parse_files(files: DataFrame, fields: Sequence[Field], strict: bool = False)
         fail_on_any(unreadable, f"Published file {name} is unreadable")
     readable = parsed.where((F.col("record_count") == 0) | (F.col("record_no") == 0))
     records = parsed.where(F.isnotnull("record_no"))
-    return ParsedFiles(readable.select(*carried, "record_count"), unreadable, records)
+    return ParsedFiles(readable.select(*carried, "record_count"), unreadable, records, size)
 
 
 def published_columns(fields: Sequence[Field], precision: int = 2) -> list[Column]:
@@ -86,33 +89,36 @@ def published_columns(fields: Sequence[Field], precision: int = 2) -> list[Colum
     return [value(field).alias(field.name) for field in fields]
 
 
-def extra_columns(rows: DataFrame, declared: Sequence[Field]) -> list[Column]:
-    """The ``extras`` of ``rows`` as text fields named by their headings, the commonest first.
+def record_line(leading: Sequence[Field], trailing: Sequence[Field]) -> Column:
+    """A row as JSON text, with its own ``extras`` as text fields between the declared ones.
 
-    A heading that clashes with another field's name, or that comes after the limit on fields,
-    is kept in one nested object instead.
+    An extra heading that equals a declared name gets the prefix ``source:``. So does one that
+    looks like the result of that, which keeps all names of a record distinct.
     """
-    counted = rows.select(F.explode("extras.heading").alias("heading")).groupBy("heading").count()
-    found = counted.orderBy(F.desc("count"), "heading").take(_MAX_EXTRA_FIELDS + 1)
-    taken, promoted = {_OTHER_EXTRAS.lower(), *(field.name.lower() for field in declared)}, []
-    for heading, _ in found[:_MAX_EXTRA_FIELDS]:
-        if heading.lower() not in taken:
-            taken.add(heading.lower())
-            promoted.append(heading)
-    extras = F.map_from_entries("extras")
-    columns = [extras[heading].alias(heading) for heading in promoted]
-    if len(promoted) < len(found):
-        others = F.map_filter(extras, lambda heading, _: ~heading.isin(promoted))
-        columns.append(others.alias(_OTHER_EXTRAS))
-    return columns
+    declared = [field.name for field in (*leading, *trailing)]
+
+    def name(heading: Column, _: Column) -> Column:
+        clashes = F.regexp_replace(heading, f"^(?:{_CLASH_PREFIX})++", "").isin(declared)
+        return F.when(clashes, F.concat(F.lit(_CLASH_PREFIX), heading)).otherwise(heading)
+
+    def members(record: Column) -> Column:
+        return F.btrim(F.to_json(record, {"ignoreNullFields": "false"}), F.lit("{}"))
+
+    extras = members(F.transform_keys(F.map_from_entries("extras"), name))
+    first, last = (members(F.struct(*published_columns(part))) for part in (leading, trailing))
+    joined = F.concat_ws(",", first, F.when(F.size("extras") > 0, extras), last)
+    return F.concat(F.lit("{"), joined, F.lit("}"))
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one well-formed JSON object."""
+    return _count_objects(_in_brackets(text)).eqNullSafe(1)
 
 
 def _records(body: Column, fields: Sequence[Field]) -> Column:
     """The records of a body in either layout, or null if it is unreadable."""
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(_NOT_BLANK))
-    one_per_line = body.rlike(_NOT_BLANK) & F.forall(
-        lines, lambda line: _count_objects(_in_brackets(line)).eqNullSafe(1)
-    )
+    one_per_line = body.rlike(_NOT_BLANK) & F.forall(lines, is_one_object)
     as_array = F.when(body.rlike(r"\A\s*+\["), F.when(_count_objects(body) >= 0, body)).when(
         one_per_line, _in_brackets(F.array_join(lines, ","))
     )

@@ -1,9 +1,13 @@
 """A job's output folder, in which all tables of a run appear together or not at all.
 
-Each run writes ordinary Parquet or JSON Lines into a new subfolder (``v000001``, ``v000002``,
-...) and ends by creating ``_manifest.json`` there. The newest manifest lists the folders that
-make up each table, and holds the run's report. A run that stops early leaves no manifest, so
-readers go on seeing the one before. Nothing is overwritten or deleted. One job writes at a time.
+Each run writes ordinary Parquet or JSON Lines into a new subfolder of ``_versions`` and ends by
+creating ``_manifest.json`` there. The newest manifest lists the folders that make up each table,
+and holds the run's report. A run that stops early leaves no manifest, so readers go on seeing the
+one before. One job writes at a time.
+
+A *published* table is then moved to a fixed path, ``<folder>/<name>``, for readers that know
+nothing of manifests. The release it replaces goes back to its own version's subfolder. Nothing is
+ever overwritten or deleted.
 """
 
 import json
@@ -13,26 +17,27 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assaygrid.operators.joins import attach
+from assaygrid.operators.joins import attach, with_keys
 from assaygrid.reporting import log_report
 from assaygrid.sources.files import Folder
 from assaygrid.workspace import checkpoint
 
-_MANIFEST = "_manifest.json"
-# Beyond this many upserts, a table's patches are folded into one.
+_VERSIONS, _MANIFEST = "_versions", "_manifest.json"
+# Beyond this many additions to a table, the newest and smallest are folded into one.
 _MAX_PATCHES = 8
 
 
 class _Tables:
     """Read access to the tables that one manifest lists."""
 
-    def __init__(self, spark: SparkSession, path: str, tables: dict, report: dict[str, Any]):
+    def __init__(self, spark: SparkSession, folder: Folder, tables: dict, report: dict[str, Any]):
         self.spark = spark
-        self.path = path
+        self.folder = folder
+        self.path = folder.path
         self.tables = tables
         self.report = report
 
@@ -43,7 +48,9 @@ class _Tables:
         """The folders that hold a table's current files, oldest first."""
         if name not in self:
             raise LookupError(f"No finished run has written {name} to {self.path}")
-        return [f"{self.path}/{part}" for part in self.tables[name]["parts"]]
+        parts = self.tables[name]["parts"]
+        is_in_place = "replaces" in self.tables[name] and not self.folder.has(parts[0])
+        return [f"{self.path}/{part}" for part in ([name] if is_in_place else parts)]
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -53,14 +60,13 @@ class _Tables:
         return _newest_per_key(self._layers(name), self.tables[name]["key"])
 
     def look_up(self, name: str, keys: DataFrame) -> DataFrame:
-        """The current rows for some distinct ``keys`` of a table that has one row per key.
+        """The current rows for some distinct ``keys`` of a table that has few rows per key.
 
-        The table is only scanned; it is not shuffled unless the keys are many.
+        Upserted tables are stored in key order, so the scan skips most of them for a few keys.
         """
-        layers = self._layers(name)
-        row = F.max_by(F.struct(*layers.drop("_layer").columns), "_layer").alias("row")
-        found = attach(layers, keys, keys.columns, "semi")
-        return found.groupBy(*keys.columns).agg(row).select("row.*")
+        newest = F.max("_layer").over(Window.partitionBy(*keys.columns))
+        found = with_keys(self._layers(name), keys).withColumn("_newest", newest)
+        return found.where("_layer = _newest").drop("_layer", "_newest")
 
     def _layers(self, name: str) -> DataFrame:
         """All stored rows with their ``_layer``: 0 for the table itself, then one per upsert."""
@@ -83,52 +89,74 @@ class Version(_Tables):
     """The writes of one run. Its ``report`` counts the rows written to each table."""
 
     def __init__(self, earlier: _Tables, name: str):
-        super().__init__(earlier.spark, earlier.path, dict(earlier.tables), {"written": {}})
+        super().__init__(earlier.spark, earlier.folder, dict(earlier.tables), {"written": {}})
         self._name = name
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a Parquet table in place of any earlier one. Partition values may not be null."""
         self._write(name, rows, partition_by=partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a Parquet table."""
-        self._write(name, rows, after=self._parts(name))
+    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add rows to a Parquet table. An ``order`` within files serves later lookups."""
+        kept = self._parts_to_keep(name)
+        folded = self.tables[name]["sizes"][kept:] if kept else []
+        if folded:
+            rows = self._load(name, self.paths(name)[kept:]).unionByName(rows)
+        self._write(name, rows.sortWithinPartitions(*order) if order else rows, kept)
+        self.report["written"][name] -= sum(folded)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace all stored rows of each key in ``rows``, without rewriting the others."""
-        parts = self._parts(name)
-        if len(parts) > _MAX_PATCHES:
-            newest = checkpoint(rows).withColumn("_layer", F.lit(len(parts)))
-            patches = self._layers(name).where(F.col("_layer") > 0).unionByName(newest)
-            rows, parts = _newest_per_key(patches, key), parts[:1]
-        self._write(name, rows, after=parts)
+        kept = self._parts_to_keep(name)
+        if kept and kept < (layers := len(self.paths(name))):
+            newest = checkpoint(rows).withColumn("_layer", F.lit(layers))
+            patches = self._layers(name).where(F.col("_layer") >= kept).unionByName(newest)
+            rows = _newest_per_key(patches, key)
+        self._write(name, rows.sortWithinPartitions(*key), kept)
         self.tables[name]["key"] = list(key)
 
-    def publish(self, name: str, rows: DataFrame, fields: Sequence[Column]) -> None:
-        """Write JSON Lines in row order, in place of any earlier ones. Null fields are kept."""
-        self._write(name, rows.select(*fields), file_format="json")
+    def publish(
+        self, name: str, rows: DataFrame, fields: Sequence[Column | str], file_format: str = "json"
+    ) -> None:
+        """Write files in row order, to take the place of earlier ones at ``<folder>/<name>``.
 
-    def _parts(self, name: str) -> list[str]:
-        return self.tables[name]["parts"] if name in self else []
+        JSON is written one record to a line, with its null fields.
+        """
+        earlier = self.tables[name]["parts"][0] if "replaces" in self.tables.get(name, {}) else None
+        if not earlier and self.folder.has(name):
+            raise FileExistsError(f"{self.path}/{name} exists, and no earlier run published it")
+        self._write(name, rows.select(*fields), file_format=file_format)
+        self.tables[name]["replaces"] = earlier
+
+    def _parts_to_keep(self, name: str) -> int:
+        """Only parts that later ones outweigh are folded, so a row is rarely written again."""
+        sizes = self.tables[name]["sizes"] if name in self else []
+        outweighed = (at for at in range(1, len(sizes)) if sizes[at] <= sum(sizes[at + 1 :]))
+        return next(outweighed, len(sizes)) if len(sizes) > _MAX_PATCHES else len(sizes)
 
     def _write(
         self,
         name: str,
         rows: DataFrame,
-        after: Sequence[str] = (),
+        kept_parts: int = 0,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> None:
-        part = f"{self._name}/{name}"
+        part = f"{_VERSIONS}/{self._name}/{name}"
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
         writer.save(f"{self.path}/{part}", file_format, ignoreNullFields=False)
         count = self.report["written"][name] = written.get["rows"]
+        earlier = self.tables.get(name, {"parts": [], "sizes": []})
+        parts, sizes = earlier["parts"][:kept_parts], earlier["sizes"][:kept_parts]
+        if count or not parts:
+            parts, sizes = [*parts, part], [*sizes, count]
         self.tables[name] = {
             "format": file_format,
             "schema": rows.schema.json(),
             "partition_by": list(partition_by),
-            "parts": [*after, part] if count or not after else list(after),
+            "parts": parts,
+            "sizes": sizes,
         }
 
 
@@ -136,40 +164,57 @@ class Output(_Tables):
     """The tables in an output folder, and the ``report``, as of its last finished run."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
-        super().__init__(spark, self._folder.path, **self._last_manifest())
+        super().__init__(spark, Folder(spark, path), {}, {})
+        self._versions = Folder(spark, f"{self.path}/{_VERSIONS}")
+        self._last_finished = 0
+        self._last_used = self._catch_up()
 
     @contextmanager
     def new_version(self) -> Iterator[Version]:
-        """Collect a run's writes, and make them visible if the block ends without an error."""
-        name = _version_name(max(self._numbers_used(), default=0) + 1)
-        version = Version(Output(self.spark, self.path), name)
+        """Collect a run's writes, and make them visible if the block ends without an error.
+
+        Earlier versions are listed only if another run has begun since this object last looked.
+        """
+        if self._versions.has(_version_name(self._last_used + 1)):
+            self._last_used = self._catch_up()
+        self._put_in_place()
+        name = _version_name(self._last_used + 1)
+        version = Version(self, name)
         yield version
         content = json.dumps({"report": version.report, "tables": version.tables}, indent=2)
-        self._folder.create_text(f"{name}/{_MANIFEST}", content)
+        self._versions.create_text(f"{name}/{_MANIFEST}", content)
+        self._last_finished = self._last_used = self._last_used + 1
         self.tables = version.tables
-        self.report = log_report(f"{self.path}/{name}", version.report)
+        self.report = log_report(f"{self._versions.path}/{name}", version.report)
+        self._put_in_place()
 
     def superseded(self) -> list[str]:
         """The folders of earlier runs that no table uses, for a retention job to expire."""
-        in_use = {part.split("/")[0] for table in self.tables.values() for part in table["parts"]}
-        last = self._last_finished()
-        earlier = (number for number in self._numbers_used() if number < last)
-        return sorted(f"{self.path}/{name}" for name in set(map(_version_name, earlier)) - in_use)
-
-    def _last_manifest(self) -> dict:
-        if number := self._last_finished():
-            return json.loads(self._folder.read_text(f"{_version_name(number)}/{_MANIFEST}"))
-        return {"tables": {}, "report": {}}
-
-    def _last_finished(self) -> int:
-        for number in sorted(self._numbers_used(), reverse=True):
-            if self._folder.has(f"{_version_name(number)}/{_MANIFEST}"):
-                return number
-        return 0
+        in_use = {part.split("/")[1] for table in self.tables.values() for part in table["parts"]}
+        earlier = {_version_name(n) for n in self._numbers_used() if n < self._last_finished}
+        return sorted(f"{self._versions.path}/{name}" for name in earlier - in_use)
+
+    def _catch_up(self) -> int:
+        """Load the newest manifest, and return the number of the newest run, finished or not."""
+        numbers = sorted(self._numbers_used(), reverse=True)
+        for number in numbers:
+            if self._versions.has(manifest := f"{_version_name(number)}/{_MANIFEST}"):
+                content = json.loads(self._versions.read_text(manifest))
+                self.tables, self.report = content["tables"], content["report"]
+                self._last_finished = number
+                break
+        return max(numbers, default=0)
+
+    def _put_in_place(self) -> None:
+        """Move published tables to their fixed paths. After a stop, the next run completes this."""
+        for name, table in self.tables.items():
+            if "replaces" in table and self.folder.has(table["parts"][0]):
+                if table["replaces"] and self.folder.has(name):
+                    self.folder.move(name, table["replaces"])
+                self.folder.move(table["parts"][0], name)
 
     def _numbers_used(self) -> list[int]:
-        return [int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d{6,}", name)]
+        return [int(name[1:]) for name in self._versions.names() if re.fullmatch(r"v\d{6,}", name)]
 
 
 def _version_name(number: int) -> str:

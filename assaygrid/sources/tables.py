@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from assaygrid.catalog import GLYCATION, Catalog, Measure
 
 _MEASURES = ", ".join(f"{column} double" for column in GLYCATION.columns)
+_FILES = (
+    "file_id bigint, study_id bigint, file_path string, modified_at timestamp_ntz, content binary"
+)
 
 SCHEMAS = {
-    "study_files": (
-        "file_id bigint, study_id bigint, file_path string, modified_at timestamp_ntz,"
-        " content binary"
-    ),
+    "study_files": _FILES,
+    "forwarded_files": _FILES,
     "grid_rows": "source_id bigint, table_index int, row_index bigint, cells array<string>",
     "measurements": (
         "row_id bigint, study_id bigint, reported_at timestamp_ntz, received_at timestamp_ntz,"
@@ -27,6 +28,9 @@ SCHEMAS = {
         f" food string, specification string, {_MEASURES}"
     ),
     "embedding_cache": "entry_id bigint, model string, text string, embedding array<double>",
+    "embedding_replies": (
+        "reply_id bigint, model string, text string, status int, retry_after_ms int, body string"
+    ),
     "published_files": (
         "export_id bigint, site_id bigint, release_no int, kind string,"
         " published_at timestamp_ntz, body string"
@@ -42,9 +46,6 @@ SCHEMAS = {
     "cooking_methods": "cooking_method string, match_order bigint",
 }
 
-# The vocabulary is configuration: each entry becomes part of a query plan.
-MAX_VOCABULARY = 500
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table against its declared schema."""
@@ -52,12 +53,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_vocabulary(spark: SparkSession, folder: str) -> list[str]:
-    """The cooking methods in match order."""
-    entries = read_table(spark, folder, "cooking_methods").orderBy("match_order", "cooking_method")
-    vocabulary = [entry.cooking_method for entry in entries.take(MAX_VOCABULARY + 1)]
-    if len(vocabulary) > MAX_VOCABULARY:
-        raise ValueError(f"A vocabulary may have at most {MAX_VOCABULARY} entries")
-    return vocabulary
+    """The cooking methods in match order. They are configuration, and become part of plans."""
+    entries = read_table(spark, folder, "cooking_methods").select("match_order", "cooking_method")
+    return [entry.cooking_method for entry in sorted(entries.collect())]
 
 
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:

@@ -41,7 +41,7 @@ def alert_on_outliers(
     output = Output(changes.sparkSession, output_folder)
     if "baselines" not in output:
         with output.new_version() as version:
-            version.replace("baselines", _baselines(items))
+            version.upsert("baselines", _baselines(items), _NAME)
             version.replace("alerts", small_table(output.spark, [], _ALERT))
 
     def store(batch: DataFrame) -> None:
@@ -55,7 +55,7 @@ def alert_on_outliers(
         )
         raised = output.look_up("alerts", upserts.select("change_id"))
         with output.new_version() as version:
-            version.append("alerts", alerts.join(raised, "change_id", "anti"))
+            version.append("alerts", alerts.join(raised, "change_id", "anti"), ["change_id"])
 
     totals = with_sums(changes).select("change_id", "kind", "row_id", "specification", "total")
     return start_job(totals, output_folder, store, interval)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaygrid.catalog import SUMMARY_FIELDS, SUMS
-from assaygrid.plans.core import in_method_order, labelled, with_sums
+from assaygrid.catalog import SUMS
+from assaygrid.plans.core import labelled, with_sums
 from assaygrid.plans.documents.editions import accept_editions, replace_studies
 from assaygrid.plans.documents.intake import DEFAULT_INTAKE, Intake
-from assaygrid.sources.json_records import published_columns
+from assaygrid.plans.methods.running import update_summary
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import read_vocabulary
 from assaygrid.streaming.runner import replay_table, start_job
-from assaygrid.workspace import fresh_folder, spread
+from assaygrid.workspace import Relay, fresh_folder, spread
 
 
 def publish_arriving_documents(
@@ -28,39 +28,30 @@ def publish_arriving_documents(
     """Keep the published ``summary`` current as studies and their revised editions arrive.
 
     Only each study's counts and sums per method are stored, as ``contributions``. A new edition
-    replaces them, and the summary is added up from them, so no document is read twice.
+    replaces them and moves the summary by the difference, so other studies are never read.
     """
     output = Output(documents.sparkSession, output_folder)
 
     def store(batch: DataFrame) -> None:
-        checked = intake.check(spread(batch, "file_id"))
+        relay = Relay()
+        checked = intake.check(spread(batch, "file_id"), relay)
         contributions = (
             labelled(with_sums(checked.rows, intake.catalog), vocabulary)
             .groupBy("study_id", "file_id", "cooking_method")
-            .agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in SUMS))
+            .agg(F.count("*").alias("item_count"), *(F.sum(name).alias(name) for name in SUMS))
+            .withColumn("study_count", F.lit(1))
         )
         with output.new_version() as version:
-            editions = accept_editions(checked, version)
-            replace_studies(version, "contributions", contributions, editions)
-            version.replace("averages", _add_up(version.read("contributions")))
-            summary = in_method_order(version.read("averages"))
-            version.publish("summary", summary, published_columns(SUMMARY_FIELDS))
+            editions, removed = accept_editions(checked, version), contributions.limit(0)
+            if "contributions" in version:
+                removed = version.look_up("contributions", editions.select("study_id"))
+            added = replace_studies(version, "contributions", contributions, editions)
+            update_summary(version, added, removed, ["study_count", "item_count"])
+        relay.release()
 
     return start_job(documents, output_folder, store, interval)
 
 
-def _add_up(contributions: DataFrame) -> DataFrame:
-    return (
-        contributions.where(F.isnotnull("cooking_method"))
-        .groupBy("cooking_method")
-        .agg(
-            F.count("*").alias("study_count"),
-            F.sum("rows").alias("item_count"),
-            *((F.sum(name) / F.sum("rows")).alias(f"avg_{name}") for name in SUMS),
-        )
-    )
-
-
 def stream_publish_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summary of every study's current edition once all documents have streamed in."""
     vocabulary, folder = read_vocabulary(spark, sf_dir), fresh_folder(spark, "live-release")

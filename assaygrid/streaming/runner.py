@@ -1,12 +1,14 @@
 """Starting streaming jobs, and feeding them from a folder of arriving files."""
 
+import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from assaygrid.sources.tables import SCHEMAS, read_table
-from assaygrid.workspace import fresh_folder, instalments
+from assaygrid.workspace import Scratch, instalments
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_PARTITIONS = 4
@@ -54,15 +56,21 @@ def start_aggregation(
     """:func:`start_job` for an aggregate with few groups.
 
     Every batch saves every partition of the state, so their number is kept low however large the
-    cluster is. Rows are combined before the shuffle, and the scan stays fully parallel.
+    cluster is. Rows are combined before the shuffle, and the scan stays fully parallel. The stream
+    runs in a session of its own, so that other jobs never see that setting.
     """
-    conf = aggregated.sparkSession.conf
-    usual = conf.get(_PARTITIONS_SETTING)
-    conf.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
+    shared = aggregated.sparkSession
+    own, view = shared.newSession(), f"stream_{uuid.uuid4().hex}"
+    changed = dict(shared.conf.getAll.items() - own.conf.getAll.items())
+    for setting, value in (changed | {_PARTITIONS_SETTING: _STATE_PARTITIONS}).items():
+        if own.conf.isModifiable(setting) or setting.startswith("spark.assaygrid."):
+            own.conf.set(setting, value)
+    aggregated.createGlobalTempView(view)
     try:
-        return start_job(aggregated, output_folder, store_batch, interval, output_mode)
+        stream = own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return start_job(stream, output_folder, store_batch, interval, output_mode)
     finally:
-        conf.set(_PARTITIONS_SETTING, usual)
+        shared.catalog.dropGlobalTempView(view)
 
 
 def replay_table(
@@ -77,7 +85,8 @@ def replay_table(
     The table reaches a new inbox in several deliveries, in no order of time. The job is started
     for each of them, and so resumes from its checkpoint every time.
     """
-    rows, inbox = read_table(spark, folder, table), fresh_folder(spark, "inbox")
-    for delivery in instalments(rows, rows.columns[0], deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        job(read_inbox(spark, inbox, table)).awaitTermination()
+    rows = read_table(spark, folder, table)
+    with closing(Scratch(spark, "inbox")) as inbox:
+        for delivery in instalments(rows, rows.columns[0], deliveries):
+            delivery.write.mode("append").parquet(inbox.path)
+            job(read_inbox(spark, inbox.path, table)).awaitTermination()

@@ -59,36 +59,45 @@ def checkpoint_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures["size"]
 
 
+class Scratch:
+    """A new folder of this run's own, which is removed on closing or when the application ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = fresh_folder(spark, purpose)
+        self._root = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system.mkdirs(self._root)
+        self._system.deleteOnExit(self._root)
+
+    def close(self) -> None:
+        """Remove the folder."""
+        self._system.delete(self._root, True)
+        self._system.cancelDeleteOnExit(self._root)
+
+
 class Relay:
     """Hands a table from one step to the next through Parquet files, keeping only the latest.
 
     Unlike a checkpoint, such a table can be read column by column and has its true size. (A loop
-    that joined checkpoints would square their inherited size estimate at every step.) Files that
-    were not released earlier are removed when the application ends.
+    that joined checkpoints would square their inherited size estimate at every step.)
     """
 
     def __init__(self):
-        self._written = None
+        self._latest = None
 
     def pass_on(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. The table passed on before is released."""
-        spark = rows.sparkSession
-        folder = fresh_folder(spark, "stage")
-        rows.write.parquet(folder, compression="zstd")
+        folder = Scratch(rows.sparkSession, "stage")
+        rows.write.parquet(folder.path, "append", compression="zstd")
         self.release()
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        system.deleteOnExit(path)
-        self._written = system, path
-        return spark.read.schema(rows.schema).parquet(folder)
+        self._latest = folder
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
     def release(self) -> None:
         """Remove the files of the latest table, which must not be read again."""
-        if self._written:
-            system, path = self._written
-            system.delete(path, True)
-            system.cancelDeleteOnExit(path)
-            self._written = None
+        if self._latest:
+            self._latest.close()
+            self._latest = None
 
 
 def stage(rows: DataFrame) -> DataFrame:

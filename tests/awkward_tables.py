@@ -23,8 +23,13 @@ _CELLS = ["1", " 2.50 ", "-0", ".5", "5.", "1e999", "NaN", "-inf", "+1E-3"]
 def awkward_rows() -> dict[str, list[dict]]:
     """Partial rows for each input table."""
     chance = random.Random(7)
+    documents = b"", document(), document(STUDY), document(STUDY[:3])
     return configuration() | {
-        "study_files": [{"content": content} for content in (b"", document(), document(STUDY))],
+        "study_files": [{"content": content} for content in documents],
+        "forwarded_files": [{"file_id": n, "content": document(STUDY)} for n in (1, 8, 9)],
+        "embedding_replies": [
+            {"model": "", "text": text, "status": 200, "body": text} for text in _SEARCHES
+        ],
         "grid_rows": _grid_rows(chance),
         "measurements": [_measurement(chance) | {"row_id": n} for n in range(-300, 600)],
         "measurement_changes": [_change(chance, n) for n in range(-20, 300)] * 2,

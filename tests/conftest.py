@@ -7,13 +7,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from assaygrid.session import BLOCK_VECTORS, BROADCAST_BYTES, KEY_ROWS, build_session
+from assaygrid.session import (
+    BLOCK_VECTORS,
+    BROADCAST_BYTES,
+    DIRECT_SEARCHES,
+    KEY_ROWS,
+    build_session,
+)
 from tests.support import open_database, physical_plan, settings
 
 _AS_IF_LARGE = {
     BROADCAST_BYTES.setting: "0",
     KEY_ROWS.setting: "20",
     BLOCK_VECTORS.setting: "16",
+    DIRECT_SEARCHES.setting: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -69,6 +76,24 @@ def scalable_steps(monkeypatch):
     monkeypatch.setattr(DataFrame, "checkpoint", checked)
 
 
+@pytest.fixture
+def plans_run(monkeypatch) -> list[str]:
+    """The physical plan of every table that a test stores, writes or collects."""
+    plans = []
+
+    def noting(action):
+        def run(rows, *arguments):
+            plans.append(physical_plan(rows))
+            return action(rows, *arguments)
+
+        return run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, noting(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrame, "write", property(noting(DataFrame.write.fget)))
+    return plans
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths meant for large data: salted joins, split groups and many small blocks."""

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,14 @@ def make_table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataF
     return small_table(spark, [tuple(map(row.get, columns)) for row in filled], SCHEMAS[name])
 
 
+def write_tables(spark: SparkSession, folder: Path, rows: Mapping[str, list]) -> str:
+    """A folder of all input tables, empty where ``rows`` has none for them."""
+    for name in SCHEMAS:
+        table = make_table(spark, name, rows.get(name, [])).toArrow()
+        parquet.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def open_database(folder: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in SCHEMAS:

@@ -1,13 +1,16 @@
 """Searching and paging."""
 
+import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from assaygrid.operators import search as search_module
+from assaygrid.operators.joins import attach
 from assaygrid.operators.search import containing, containing_all_terms, find_matches
 from assaygrid.plans.browse.listings import browse, fetch_page, store_pages
-from assaygrid.plans.browse.views import SUMMARY_VIEW, serve_pages
+from assaygrid.plans.browse.views import ITEM_VIEW, SUMMARY_VIEW, count_matches, serve_pages
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import small_table
 from tests.support import make_table, tuples
@@ -76,3 +79,47 @@ def test_requests_that_cannot_be_answered_are_reported(spark, tmp_path):
     assert tuples(result.rows, "request_id", "slot", "item_count") == [(1, 1, 1)]
     unanswered = tuples(Output(spark, tmp_path).read("unanswered"), "request_id", "reason")
     assert unanswered == [(2, "unreadable_file"), (5, "unknown_file"), (6, "unknown_file")]
+
+
+def test_searches_of_other_files_add_no_rows_to_a_file(spark, either_size, monkeypatch):
+    def rows_made_for_first_file(other_searches):
+        counts = []
+
+        def counted(*arguments):
+            joined = attach(*arguments)
+            counts.append(joined.where("file = 1").count())
+            return joined
+
+        monkeypatch.setattr(search_module, "attach", counted)
+        asked = [(1, [term]) for term in "abcd"] + [(2, [term]) for term in other_searches]
+        searches = small_table(spark, asked, "file int, terms array<string>")
+        rows = small_table(spark, [(1, "rice bread"), (2, "rice bread")], "file int, name string")
+        find_matches(rows, ["name"], searches, ["file"])
+        return counts
+
+    assert rows_made_for_first_file(["ri", "ice", "br", "read"]) == rows_made_for_first_file([])
+
+
+def test_item_pages_and_counts_by_hand(spark, tmp_path, either_size):
+    few = [("Rice", 2), ("fried RICE", None), (None, 9), ("rice", 5), ("Egg", 5)]
+    many = [(f"item {number}", number) for number in range(1100)]
+    bodies = (json.dumps([{"Food": n, "Total": x} for n, x in records]) for records in (few, many))
+    files = make_table(spark, "published_files", [{"kind": "items", "body": b} for b in bodies])
+    asked = [
+        {"export_id": 1, "search_text": "riCe", "sort_field": "Total"},
+        {"export_id": 1, "sort_field": "Food", "sort_dir": "desc", "page_no": -4},
+        {"export_id": 1, "search_text": "%"},
+        {"export_id": 1, "search_text": "g", "page_no": 1},
+        {"export_id": 2, "sort_field": "Total", "page_no": 43, "page_size": 25},
+        {"export_id": 2, "search_text": "m 10", "sort_field": "total", "page_no": 2},
+    ]
+    requests = make_table(spark, "view_requests", asked)
+    shown = {1: [3, 0, 1], 2: [0, 3, 1, 4, 2], 5: range(24, -1, -1), 6: range(1089, 1100)}
+    counts = {1: (3, 5), 2: (5, 5), 3: (0, 5), 4: (1, 5), 5: (1100, 1100), 6: (111, 1100)}
+    pages = serve_pages(requests, files, ITEM_VIEW, str(tmp_path)).rows
+    assert tuples(pages.drop("category", "total_percentile")) == [
+        (request, slot, number, *(few if request < 5 else many)[number], *counts[request])
+        for request, numbers in shown.items()
+        for slot, number in enumerate(numbers, 1)
+    ]
+    assert tuples(count_matches(requests, files)) == [(key, *pair) for key, pair in counts.items()]

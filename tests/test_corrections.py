@@ -1,8 +1,10 @@
 """Merging corrections into stored rows and summaries."""
 
+from assaygrid.operators.tallies import settle, tally, totals
 from assaygrid.plans.corrections.summary import CorrectedSummary
 from assaygrid.plans.corrections.table import CorrectedTable
-from tests.support import assert_same_rows, day, make_table, published, tuples
+from assaygrid.sources.tables import small_table
+from tests.support import INF, assert_same_rows, day, make_table, published, tuples
 
 
 def change(change_id, row_id, on_day, kind="upsert", **values):
@@ -61,3 +63,14 @@ def test_the_summary_follows_renames_and_recovers_from_a_gross_error(spark, tmp_
     assert_same_rows(summary.apply(corrections).rows.collect(), unchanged)
     records = [tuple(record.values()) for record in published(summary.output, "summary")]
     assert records == [("boiled", 2, 2.5, 0.5, 2), ("raw", 1, 0.1, 0, 0.1)]
+
+
+def test_a_tally_forgets_retracted_amounts_of_any_size_exactly(spark):
+    def entries(amounts, sign=1):
+        rows = small_table(spark, [("a", amount) for amount in amounts], "key string, x double")
+        return tally(rows, "key", ["x"], sign)
+
+    stay, go = [0.1, -7.25, 3e-9, 0.0], [1e18, 1.7e308, -INF, 5e-324, 0.3, 1 / 3]
+    settled = settle(settle(entries(stay + go)).union(entries(go, -1)))
+    assert tuples(settled) == tuples(settle(entries(stay)))
+    assert_same_rows(tuples(totals(settled, "key", ["x"])), [("a", sum(stay))], tolerance=1e-15)

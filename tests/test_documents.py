@@ -1,11 +1,17 @@
 """The document jobs: against a plain reading of the sample files, and on hand-made studies."""
 
+import re
+from collections import Counter
+from itertools import pairwise
+
 import pandas as pd
 import pytest
 
 from assaygrid.catalog import GLYCATION, Catalog, Measure
-from assaygrid.plans.documents import editions, extraction, ingestion, publishing
+from assaygrid.operators.embedding import Model
+from assaygrid.plans.documents import comparison, editions, extraction, ingestion, publishing
 from assaygrid.plans.documents.intake import Intake
+from assaygrid.plans.embeddings.cache import EmbeddingCache
 from assaygrid.reporting import DataFault
 from assaygrid.sources.outputs import Output, Version
 from assaygrid.streaming.documents import stream_publish_documents
@@ -24,13 +30,22 @@ def documents_of(spark, *contents: bytes):
     return make_table(spark, "study_files", files)
 
 
-@pytest.fixture(scope="module")
-def files(tables):
-    found = pd.read_parquet(f"{tables}/study_files.parquet")
+def read_and_judge(path: str) -> pd.DataFrame:
+    found = pd.read_parquet(path)
     found["grids"] = found.content.map(word_files.read_plainly)
     return found.assign(fault=found.grids.map(word_files.fault_of))
 
 
+def contents(rows: pd.DataFrame) -> Counter:
+    compared = rows[["food", "specification", *GLYCATION.columns]].astype(object)
+    return Counter(map(tuple, compared.where(compared.notna(), None).to_numpy()))
+
+
+@pytest.fixture(scope="module")
+def files(tables):
+    return read_and_judge(f"{tables}/study_files.parquet")
+
+
 @pytest.fixture(scope="module")
 def rows(files):
     return word_files.sound_rows(files)
@@ -90,6 +105,35 @@ class TestSampleFiles:
     def test_current_editions(self, spark, tables, current_rows):
         assert_matches(editions.upsert_study_revisions(spark, tables), current_rows)
 
+    def test_copies(self, spark, tables, files):
+        forwarded = read_and_judge(f"{tables}/forwarded_files.parquet")
+        pooled = pd.concat([files, forwarded]).drop_duplicates("file_id")
+        by_content, expected = {}, []
+        for file_id, own in word_files.sound_rows(pooled).groupby("file_id"):
+            by_content.setdefault((len(own), frozenset(contents(own).items())), []).append(file_id)
+        for (size, _), ids in by_content.items():
+            group = pooled[pooled.file_id.isin(ids)].sort_values(["modified_at", "file_id"])
+            first, figures = group.file_id.iloc[0], (len(ids), group.study_id.nunique(), size)
+            for file in group.itertuples() if len(ids) > 1 else []:
+                own = file.file_id, file.study_id, file.file_path
+                expected.append((*own, first, file.file_id != first, *figures))
+        assert expected
+        assert_same_rows(comparison.duplicate_studies(spark, tables).collect(), expected)
+
+    def test_changes_between_editions(self, spark, tables, files, rows):
+        sound, expected = files[files.fault.isna()].sort_values(["modified_at", "file_id"]), []
+        for study_id, own in sound.groupby("study_id"):
+            for ids in pairwise(own.file_id):
+                for name, both in rows[rows.file_id.isin(ids)].groupby(["food", "specification"]):
+                    old, new = (both[both.file_id == file_id] for file_id in ids)
+                    kind = "added" if old.empty else "removed" if new.empty else "changed"
+                    means = [None if side.empty else side.total.mean() for side in (old, new)]
+                    if contents(old) != contents(new):
+                        figures = kind, len(old), len(new), *means
+                        expected.append((study_id, *ids[::-1], *name, *figures))
+        assert expected
+        assert_same_rows(comparison.edition_diff(spark, tables).collect(), expected)
+
     def test_streamed_summary(self, spark, tables, current_rows):
         assert_matches(stream_publish_documents(spark, tables), word_files.summarised(current_rows))
 
@@ -128,11 +172,40 @@ class TestPublishing:
         publishing.publish(second, str(tmp_path), intake=Intake(table_index=1))
         (record,) = published(Output(spark, tmp_path), "items")
         expected = [("Category", "Meat"), ("Food", "Egg (raw)"), ("Origin", 'a "b"')]
-        expected += [("OtherColumns", {"Total": "x"}), ("Total", 1)]
+        expected += [("source:Total", "x"), ("Total", 1)]
         assert list(record.items())[:5] == expected
         assert (record["TotalPercentile"], record["TotalZscore"]) == (100, None)
         assert len(published(Output(spark, tmp_path), "summary")) == 1
 
+    def test_every_extra_column_is_a_text_field_of_its_own_study(self, spark, tmp_path):
+        many = [f"x{n}" for n in range(70)] + ["Note", "note", "", "total", "Total", "source:Total"]
+        wide = document([[*HEADER, *many], [*item("a"), *(f"{{{name}}}" for name in many)]])
+        documents = documents_of(spark, wide, document([HEADER, item("b")]))
+        publishing.publish(documents, str(tmp_path))
+        first, second = published(Output(spark, tmp_path), "items")
+        names = [*many[:-2], "source:Total", "source:source:Total"]
+        assert list(first.items())[2:-18] == [(a, f"{{{b}}}") for a, b in zip(names, many)]
+        assert first["Total"] == 1 and len(second) == 20
+
+    def test_a_release_with_centrality(self, spark, tmp_path):
+        vectors = {"Food": [1, 0], "near (raw)": [4, 3], "same": [2, 0]}
+        entries = ({"model": "plane", "text": t, "embedding": v} for t, v in vectors.items())
+        stored = make_table(spark, "embedding_cache", entries)
+        cache, site = EmbeddingCache(spark, f"{tmp_path}/cache", stored), f"{tmp_path}/site"
+        body = [[*item(name, 2), "x"] for name in ("far", "same", "near (raw)", "far")]
+        documents = documents_of(spark, document([[*HEADER, "FoodCentrality"], *body]), b"")
+        for encoder, missing in ((lambda texts: [[3, 4]], 1), (None, 0)):
+            arguments = documents, site, cache, Model("plane", 2), encoder
+            result = publishing.publish_with_centrality(*arguments)
+            assert (result.report["missing"], result.report["grids_rejected"]) == (missing, 1)
+        assert tuples(result.rows, "sort_no", "row_index") == [(1, 2), (2, 3), (3, 1), (4, 4)]
+        records = published(Output(spark, site), "items")
+        assert [record["FoodCentrality"] for record in records] == [100, 50, 0, 0]
+        fields = list(records[0])
+        assert fields[2] == "source:FoodCentrality" and fields[-10:-8] == ["FoodCentrality", "CML"]
+        assert spark.read.json(f"{site}/items").count() == 4
+        assert tuples(spark.read.json(f"{site}/summary"), "CookingMethod", "Count") == [("raw", 1)]
+
     def test_strict_mode_names_the_file_and_writes_nothing(self, spark, tmp_path):
         documents = documents_of(spark, document(STUDY), document([HEADER, item("Egg", "ND")]))
         with pytest.raises(DataFault, match="in/2.docx.*bad_number"):
@@ -192,6 +265,34 @@ class TestLoading:
             ledger = tuples(result.rows, "status", "rows_stored")
             assert ledger == [("loaded", 8), ("unreadable", 0)]
 
+    def test_a_restart_shuffles_no_content(self, spark, tmp_path, as_if_large, plans_run):
+        documents_of(spark, *[document(STUDY)] * 4).write.parquet(f"{tmp_path}/files")
+        documents, folder = spark.read.parquet(f"{tmp_path}/files"), f"{tmp_path}/output"
+        ingestion.ingest_resumably(documents, folder, instalment_count=2, stop_after=1)
+        assert ingestion.ingest_resumably(documents, folder).report == {"files_parsed": 2}
+        shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans_run))
+        assert shuffled and not any("content" in columns for columns in shuffled)
+        assert any("GreaterThanOrEqual(file_id,3)" in plan for plan in plans_run)
+
+    def test_very_wide_cells_fault_only_their_own_table(self, spark, tmp_path):
+        def wide(span):
+            return word_files.cell("", f'<w:gridSpan w:val="{span}"/>')
+
+        endless = word_files.table_of(wide(999_999_999))
+        headings = "".join(word_files.cell(word_files.paragraph(text)) for text in HEADER)
+        bodies = [
+            word_files.table(STUDY) + endless,
+            word_files.table_of(headings, wide(999_999_999)),
+            word_files.table_of(wide(20_000) + headings),
+        ]
+        documents = documents_of(spark, *map(word_files.document_of, bodies))
+        verdicts = tuples(Intake().check(documents).verdicts, "file_id", "status")
+        assert verdicts == [(1, "sound"), (2, "ragged_row"), (3, "duplicate_header")]
+        located = tuples(extraction.locate_tables(documents), "file_id", "column_count")
+        assert located == [(1, 11), (2, 11), (3, 20_011)]
+        cells = extraction.extract_cells(documents.where("file_id = 3"), str(tmp_path)).rows
+        assert tuples(cells, "column_index", "cell_text") == list(enumerate([""] * 20_000 + HEADER))
+
     def test_only_a_newer_sound_edition_replaces_a_study(self, spark, tmp_path):
         def deliver(*files):
             columns = ("file_id", "study_id", "modified_at", "content")
@@ -212,3 +313,33 @@ class TestLoading:
         assert result.report["written"] == {"quarantine": 1}
         with pytest.raises(DataFault, match="in/2.docx"):
             extraction.extract_cells(documents, str(tmp_path), strict=True)
+
+
+class TestComparing:
+    def test_copies_hold_the_same_rows_equally_often(self, spark):
+        body = [item("a", "1.50"), item("b", "-0"), item("c", "nan")]
+        respelled = [item("c", "-inf"), item("b", 0), item(" a ", 1.5)]
+        grids = [
+            [HEADER, *body],
+            [[*row[::-1], "more"] for row in (HEADER, *respelled)],
+            [HEADER, *body, body[0]],
+            [HEADER, *body, body[1]],
+            [HEADER, *body[:2], item("c", 0)],
+            [HEADER],
+            [HEADER],
+        ]
+        found = comparison.find_copies(documents_of(spark, *map(document, grids)))
+        expected = [(1, 1, "in/1.docx", 1, False, 2, 1, 3), (2, 1, "in/2.docx", 1, True, 2, 1, 3)]
+        assert tuples(found) == expected
+
+    def test_editions_are_compared_past_faulty_ones(self, spark, either_size):
+        first = [HEADER, item("kept", "-0"), item("zero", "nan"), item("twice", 2)]
+        second = [HEADER, item("twice", 2), item("twice", 4), item("zero", 0), item("kept", 0)]
+        documents = documents_of(spark, document(first), b"", document(second), document([HEADER]))
+        assert tuples(comparison.diff_editions(documents).drop("study_id", "category")) == [
+            (3, 1, "twice", "changed", 1, 2, 2, 3),
+            (3, 1, "zero", "changed", 1, 1, 0, 0),
+            (4, 3, "kept", "removed", 1, 0, 0, None),
+            (4, 3, "twice", "removed", 2, 0, 3, None),
+            (4, 3, "zero", "removed", 1, 0, 0, None),
+        ]

@@ -4,12 +4,14 @@ import json
 from urllib.error import HTTPError, URLError
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from assaygrid.operators.embedding import EncodingFailed, Model, TextRejected, digest_encoder, embed
 from assaygrid.plans.core import with_sums
-from assaygrid.plans.embeddings import centrality
+from assaygrid.plans.embeddings import centrality, similarity
 from assaygrid.plans.embeddings.cache import EmbeddingCache, compact_cache, fill_from_service
+from assaygrid.plans.embeddings.distances import scale_centrality
+from assaygrid.plans.embeddings.replies import settle_replies
 from assaygrid.reporting import DataFault
 from assaygrid.sources.hosted import HostedEncoder
 from assaygrid.sources.outputs import Output
@@ -57,7 +59,7 @@ def test_a_wrong_answer_from_the_encoder_fails_the_job(spark, answer):
 
 def test_passing_errors_are_retried_with_the_requested_pause(monkeypatch):
     pauses, requests = [], []
-    errors = [HTTPError(URL, 429, "", {"Retry-After": "7"}, None), URLError("reset")]
+    errors = [HTTPError(URL, 429, "", {"Retry-After": "700"}, None), URLError("reset")]
     monkeypatch.setattr("time.sleep", pauses.append)
     monkeypatch.setenv("MADE_UP_TOKEN", "not-a-secret")
 
@@ -68,7 +70,7 @@ def test_passing_errors_are_retried_with_the_requested_pause(monkeypatch):
         return b'{"data": [{"index": 0, "embedding": [1, 2]}]}'
 
     assert HostedEncoder(URL, "m", "MADE_UP_TOKEN", send=send)(["é"]) == [[1, 2]]
-    assert len(requests) == 3 and pauses[1] == 7
+    assert len(requests) == 3 and pauses[1] == 700
     assert json.loads(requests[0].data) == {"model": "m", "input": ["é"]}
     assert requests[0].get_header("Authorization") == "Bearer not-a-secret"
 
@@ -84,6 +86,48 @@ def test_lasting_errors_are_told_apart(status, error):
         HostedEncoder(URL, "m", first_pause=0, send=send)(["a"])
 
 
+@pytest.mark.parametrize(
+    "answer",
+    [
+        b'{"error": "busy"}',
+        b'{"data": null}',
+        b'{"data": []}',
+        b'{"data": [{"index": 1, "embedding": [1, 2]}]}',
+        b'{"data": [{"index": 0}]}',
+        b"<html>\xff",
+    ],
+)
+def test_a_malformed_answer_is_retried_and_then_fails_only_its_texts(answer):
+    answers = [b'{"data": [{"index": 0, "embedding": [1, 2]}]}', answer]
+    assert HostedEncoder(URL, "m", first_pause=0, send=lambda *_: answers.pop())(["a"]) == [[1, 2]]
+    with pytest.raises(EncodingFailed):
+        HostedEncoder(URL, "m", first_pause=0, send=lambda *_: answer)(["a"])
+
+
+def test_a_bad_vector_fails_only_its_own_text(spark):
+    answers = {"short": [1], "good": [1, 2], "zero": [0, 0], "gap": [1, None], "fine": [3, 4]}
+    texts = small_table(spark, list(zip(answers)), "text string").coalesce(1)
+    embedded = embed(texts, PLANE, lambda asked: [answers[t] for t in asked], skip_failures=True)
+    assert tuples(embedded.where("error is null"), "text") == [("fine",), ("good",)]
+    assert embedded.where("embedding is null").count() == 3
+
+
+def test_recorded_replies_are_settled_per_text(spark):
+    def body(vector):
+        return json.dumps({"data": [{"index": 0, "embedding": vector}]})
+
+    broken = [body([1]), body([0, 0]), body([1, None]), body(["1", "2"]), body([1, 2]) + "x", "{"]
+    replies = [("a", 429, ""), ("a", 200, body([3, 4.5])), ("a", 200, body([9, 9]))]
+    replies += [("b", 500, body([1, 2])), ("b", None, None), *(("b", 200, text) for text in broken)]
+    replies += [("c", 413, ""), ("c", 503, ""), (None, 200, body([1, 2]))]
+    rows = ({"model": PLANE.name, "text": t, "status": s, "body": b} for t, s, b in replies)
+    assert tuples(settle_replies(make_table(spark, "embedding_replies", rows), [PLANE])) == [
+        ("plane", "a", "embedded", 3, 0, 2, [3, 4.5]),
+        ("plane", "b", "pending", 8, 6, None, None),
+        ("plane", "c", "refused", 2, 0, None, None),
+    ]
+
+
 def test_a_hosted_fill_survives_refusals_and_restarts(spark, tmp_path):
     log, folder = tmp_path / "served", str(tmp_path / "cache")
     rows = named(spark, "a", "bb", "bb", "ccc", "dddd", "eeeee", None)
@@ -125,11 +169,42 @@ def test_a_name_that_points_away_is_flagged_or_fails(spark):
     rows = named(spark, "near", "away", "unknown")
     result = centrality.score_names_unscaled(rows, stored, PLANE)
     assert_same_rows(tuples(result.rows), [("away", 2, False, None), ("near", 0.2, True, 80)])
-    assert result.report == pytest.approx({"min_distance": 0.2, "max_distance": 2})
+    ranges = {"min_distance": 0.2, "max_distance": 2, "min_centrality": 80, "max_centrality": 80}
+    assert result.report == pytest.approx(ranges)
     with pytest.raises(DataFault, match="'away'"):
         centrality.score_names_unscaled(rows, stored, PLANE, strict=True)
 
 
+def test_unscaled_scores_encode_what_is_missing_and_are_guarded(spark, tmp_path):
+    cache = EmbeddingCache(spark, str(tmp_path), entries(spark, ("Food", [1, 0]), ("a", [4, 3])))
+    arguments = named(spark, "a", "", "", None), cache, PLANE
+    result = centrality.score_all_names_unscaled(*arguments, lambda texts: [[-3, 4]])
+    expected = [("a", "cache", 0.2, True, 80), ("", "new", 1.6, False, None)]
+    assert_same_rows(tuples(result.rows), expected)
+    assert (result.report["missing"], result.report["max_centrality"]) == (1, 80)
+    with pytest.raises(DataFault, match="distance 1.6"):
+        centrality.score_all_names_unscaled(*arguments, None, strict=True)
+
+
+def test_the_length_of_a_vector_never_matters(spark):
+    lengths = {"tiny": 1e-170, "plain": 1, "huge": 1e170, "least": 5e-324}
+    scaled = [(name, [4 * length, 3 * length]) for name, length in lengths.items()]
+    stored = entries(spark, ("Food", [1e200, 0]), *scaled)
+    filed = ({"food": "Food", "specification": name} for name in lengths)
+    rows = make_table(spark, "measurements", filed)
+    scores = centrality.score_names_unscaled(rows, stored, PLANE).rows
+    assert_same_rows(tuples(scores, "centrality"), [(80,)] * 4)
+    nearest = similarity.nearest_categories(rows, stored, PLANE)
+    assert_same_rows(tuples(nearest, "similarity"), [(0.8,)] * 4)
+
+
+@pytest.mark.parametrize("missing", [None, NAN])
+def test_scaling_fails_on_a_missing_distance(spark, missing):
+    distances = small_table(spark, [(0.1,), (0.3,), (missing,)], "distance double")
+    with pytest.raises(SparkRuntimeException, match="A scaled distance lies outside"):
+        scale_centrality(distances)
+
+
 def test_items_are_published_most_central_first(spark, tmp_path):
     stored = entries(spark, ("Food", [1, 0]), ("a", [0, 1]), ("b", [1, 1]), ("c", [1, 0]))
     centrality.publish_by_centrality(named(spark, None, *"abc"), stored, str(tmp_path), PLANE)

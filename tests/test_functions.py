@@ -87,6 +87,18 @@ def test_the_first_matching_entry_wins(apply):
     assert apply(lambda name: labels.label_of(name, ["a) (b", "b"]), ["x (a) (b)"]) == ["a) (b"]
 
 
+@pytest.mark.parametrize("qualified", [False, True])
+def test_a_large_vocabulary_keeps_its_match_order(apply, qualified):
+    vocabulary = ["a) (b", "b", "c", "x c", "y d", "d", "", "𠮷", *(f"m{n}" for n in range(2000))]
+    names = ["(a) (b)", "x (a) (b)", "z (x c)", "z (y d)", "z ()", "z (𠮷)", "z (q m1999)", "b)", ""]
+    forms = (" ({})", " {})")[: 1 + qualified]
+    expected = [
+        next((e for e in vocabulary if name.endswith(tuple(f.format(e) for f in forms))), None)
+        for name in names
+    ]
+    assert apply(lambda name: labels.label_of(name, vocabulary, qualified), names) == expected
+
+
 def test_parenthesised_endings(apply):
     names = ["a (b)  ", "a()", "a (b (c))", "a (b)\n", "a （b）"]
     assert apply(labels.parenthesised_ending, names) == ["b", "", None, None, None]

@@ -6,10 +6,11 @@ from unittest.mock import Mock
 import pytest
 
 from assaygrid.sources import outputs
+from assaygrid.sources.files import Folder
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import small_table
-from assaygrid.workspace import checkpoint, checkpoint_sized, instalments, shared_folder
-from tests.support import tuples
+from assaygrid.workspace import Relay, checkpoint, checkpoint_sized, instalments, shared_folder
+from tests.support import physical_plan, tuples
 
 
 @pytest.fixture
@@ -30,7 +31,7 @@ def test_an_unfinished_run_is_invisible_and_nothing_is_removed(spark, pairs, tmp
         version.append("table", pairs(("c", 3)))
     assert tuples(Output(spark, tmp_path).read("table")) == [("a", 1), ("c", 3)]
     assert earlier_files < set(tmp_path.rglob("*"))
-    assert Output(spark, tmp_path).superseded() == [f"{tmp_path}/v000002"]
+    assert Output(spark, tmp_path).superseded() == [f"{tmp_path}/_versions/v000002"]
 
 
 def test_upserts_replace_whole_keys_and_are_folded(spark, pairs, tmp_path, monkeypatch):
@@ -46,6 +47,77 @@ def test_upserts_replace_whole_keys_and_are_folded(spark, pairs, tmp_path, monke
     assert tuples(output.look_up("table", keys)) == [("b", 3), ("c", 0)]
 
 
+def test_appended_parts_are_folded_but_large_ones_are_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "_MAX_PATCHES", 3)
+    output, bounds = Output(spark, tmp_path), [0, 50, *range(100, 110)]
+    for start, end in zip(bounds, bounds[1:]):
+        with output.new_version() as version:
+            version.append("table", spark.range(start, end))
+        assert version.report["written"] == {"table": end - start}
+    assert tuples(output.read("table")) == tuples(spark.range(109))
+    assert len(output.paths("table")) <= 5 and "v000002" in output.paths("table")[1]
+
+
+@pytest.mark.parametrize(("count", "pushed"), [(3, "In(id, "), (900, "LessThanOrEqual(id,1899)")])
+def test_lookups_reach_the_scan_as_filters(spark, tmp_path, count, pushed):
+    with Output(spark, tmp_path).new_version() as version:
+        version.upsert("table", spark.range(5000), ["id"])
+    keys = spark.range(1000, 1000 + count)
+    found = Output(spark, tmp_path).look_up("table", keys)
+    assert pushed in physical_plan(found) and tuples(found) == tuples(keys)
+
+
+def test_a_commit_never_lists_earlier_versions(spark, tmp_path, monkeypatch):
+    for number in range(1, 5001):
+        (tmp_path / "_versions" / f"v{number:06d}").mkdir(parents=True)
+    output = Output(spark, tmp_path)
+    monkeypatch.setattr(Folder, "names", None)
+    for _ in range(2):
+        with output.new_version():
+            pass
+    assert (tmp_path / "_versions" / "v005002" / "_manifest.json").exists()
+
+
+@pytest.mark.parametrize("moves_before_stop", [1, 2])
+def test_a_published_table_keeps_its_path(spark, pairs, tmp_path, monkeypatch, moves_before_stop):
+    def publish(*rows):
+        with Output(spark, tmp_path).new_version() as version:
+            version.publish("table", pairs(*rows), ["key"])
+
+    def stop_midway(*arguments):
+        if next(moves) == moves_before_stop:
+            raise InterruptedError
+        move(*arguments)
+
+    publish(("a", 1), ("b", 1))
+    move, moves = Folder.move, iter(range(9))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", stop_midway)
+        publish(("c", 2))
+    assert tuples(Output(spark, tmp_path).read("table")) == [("c",)]
+    publish(("d", 3))
+    assert tuples(spark.read.json(f"{tmp_path}/table")) == [("d",)]
+    assert tuples(spark.read.json(str(tmp_path), recursiveFileLookup=True)) == [("d",)]
+    earlier = [spark.read.json(f"{path}/table") for path in Output(spark, tmp_path).superseded()]
+    assert [release.count() for release in earlier] == [2, 1]
+
+
+def test_publishing_leaves_a_folder_of_the_caller_alone(spark, pairs, tmp_path):
+    (tmp_path / "table").mkdir()
+    with pytest.raises(FileExistsError), Output(spark, tmp_path).new_version() as version:
+        version.publish("table", pairs(("a", 1)), ["key"])
+
+
+def test_a_relay_keeps_only_its_latest_table(spark):
+    relay, shared = Relay(), Path(shared_folder(spark))
+    before, rows = set(shared.iterdir()), spark.range(1)
+    for _ in range(3):
+        rows = relay.pass_on(rows.union(rows))
+    assert rows.count() == 8 and len(set(shared.iterdir()) - before) == 1
+    relay.release()
+    assert set(shared.iterdir()) == before
+
+
 def test_partition_values_come_back_exactly(spark, pairs, tmp_path):
     rows = sorted((key, 1) for key in ["", "007", "a/b=c %20", "A", "a", " é"])
     with Output(spark, tmp_path).new_version() as version:

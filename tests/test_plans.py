@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from assaygrid.catalog import GLYCATION
+from assaygrid.plans.scores.standing import score_store
 from assaygrid.queries import all_queries
-from tests.support import physical_plan
+from tests.support import make_table, physical_plan, tuples
 
 QUERIES = all_queries()
 
@@ -27,3 +29,39 @@ def test_rows_are_not_shuffled(spark, tables, name):
 def test_top_items_are_trimmed_before_the_shuffle(spark, tables):
     plan = physical_plan(QUERIES["top_items_per_column"](spark, tables))
     assert re.search(r"row_number\(\), 50, Partial", plan)
+
+
+def test_a_page_takes_one_scan(spark, tables, plans_run, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", None)
+    QUERIES["paginate"](spark, tables).collect()
+    assert "".join(plans_run).count("ReadSchema") == 1
+
+
+def test_scoring_reads_the_measures_twice_and_shuffles_no_score(spark, tables, plans_run):
+    QUERIES["score_measurements"](spark, tables)
+    plans = "".join(plans_run)
+    assert len(re.findall(r"ReadSchema: .*cml", plans)) == 2
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*cml.*", plans)
+    assert "percentile" not in shuffled
+
+
+def test_scoring_again_replaces_the_table_in_place(spark, tmp_path, either_size):
+    for amounts in ([1, 2, 3], [7, 5]):
+        score_store(make_table(spark, "measurements", [{"cml": x} for x in amounts]), str(tmp_path))
+    scored = spark.read.parquet(f"{tmp_path}/scored")
+    assert tuples(scored, "sort_no", "total", "total_percentile") == [(1, 7, 100), (2, 5, 50)]
+
+
+def test_equal_rows_are_salted_by_their_ids(spark, tmp_path, as_if_large, plans_run):
+    rows = make_table(spark, "measurements", [dict.fromkeys(GLYCATION.columns, 1)] * 100)
+    rows.write.parquet(f"{tmp_path}/measurements.parquet")
+    QUERIES["measure_correlations"](spark, str(tmp_path))
+    salts = re.findall(r"pmod\(xxhash64\((\w+).* AS _salt", "".join(plans_run))
+    assert set(salts) == {"row_id"}
+
+
+def test_first_pages_are_trimmed_to_their_keys_before_the_shuffle(spark, tables, plans_run):
+    QUERIES["item_view_pages"](spark, tables)
+    (plan,) = (plan for plan in plans_run if re.search(r"row_number\(\), \d+, Partial", plan))
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan)
+    assert not re.search("category|total", shuffled)

@@ -94,6 +94,14 @@ def test_rows_are_numbered_and_laid_out_in_order(rows, either_size):
     assert [(row.sort_no, row.id) for row in numbered.collect()] == expected
 
 
+def test_ranges_from_keys_alone_give_the_same_numbers(rows):
+    numbered = ordering.KeyRanges(rows, ["key", "id"]).number(rows)
+    found = numbered.withColumn("task", F.spark_partition_id()).collect()
+    expected = list(enumerate(FRAME.sort_values(["key", "id"]).id, 1))
+    assert [(row.sort_no, row.id) for row in found] == expected
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
 def test_numbering_restarts_in_each_group(rows, as_if_large):
     groups = FRAME.groupby("key", dropna=False).id
     expected = zip(FRAME.id, groups.cumcount(ascending=False) + 1, groups.transform("size"))

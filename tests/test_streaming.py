@@ -14,7 +14,7 @@ from assaygrid.sources.outputs import Output
 from assaygrid.streaming import corrections, measurements
 from assaygrid.streaming.documents import publish_arriving_documents
 from assaygrid.streaming.runner import read_inbox
-from tests.support import day, make_table, published, tuples
+from tests.support import day, make_table, published, settings, tuples
 from tests.test_corrections import change
 from tests.word_files import HEADER, document, item
 
@@ -72,6 +72,16 @@ def test_summary(spark, folder, run_with_stops):
     assert records == [("raw", 3, 4, 0, 4), ("UHT", 1, 5, 0, 5)]
 
 
+def test_an_aggregation_leaves_the_shared_session_alone(spark, folder, tmp_path, monkeypatch):
+    make_table(spark, "measurements", EARLY).write.parquet(f"{tmp_path}/inbox")
+    stream = read_inbox(spark, f"{tmp_path}/inbox", "measurements")
+    with settings(spark, {"spark.sql.shuffle.partitions": "9"}), monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", None)
+        job = measurements.maintain_summary(stream, METHODS, folder)
+        job.awaitTermination()
+    assert job.lastProgress.stateOperators[0].numShufflePartitions == 4
+
+
 def test_monthly_summary(spark, folder, run_with_stops):
     job = partial(measurements.maintain_monthly_summary, vocabulary=METHODS, output_folder=folder)
     run_with_stops(job, "measurements", EARLY, LATE)

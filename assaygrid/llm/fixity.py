@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaygrid.llm.task_files import open_file
 from assaygrid.llm.warc import SUFFIX, Span, scan_spans
 from assaygrid.operators.joins import plan_join
 from assaygrid.operators.skew import before_fan_out
 from assaygrid.sources.files import Folder
+from assaygrid.sources.task_files import open_file
 from assaygrid.workspace import checkpoint_sized
 
 _ROOT_LEVEL, _FILE_LEVEL, _RECORD_LEVEL = 0, 3, 6

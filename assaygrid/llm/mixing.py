@@ -72,9 +72,21 @@ def draw_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     Null is a source like any other. Documents without tokens or without an id are never drawn,
     rows that share an id count once, and an empty table gives no rows.
     """
+    return _draw(one_row_per_id(docs, "doc_id"), mixture)
+
+
+def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """The rows of ``docs`` with all their columns, each as often as :func:`draw_mixture` says."""
+    docs = one_row_per_id(docs, "doc_id")
+    draws = _draw(docs, mixture).groupBy("doc_id").agg(F.count("*").cast("int").alias("n"))
+    drawn = attach(packed(docs, doc_id=F.col("doc_id")), draws, ["doc_id"])
+    return drawn.select(F.inline(F.array_repeat("row", "n")))
+
+
+def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
     words = F.regexp_count("text", F.lit(WORD_PATTERN))
     n_tokens = (F.col(mixture.tokens) if mixture.tokens else words).cast("long")
-    counted = one_row_per_id(docs, "doc_id").select("doc_id", "source", n_tokens.alias("n_tokens"))
+    counted = docs.select("doc_id", "source", n_tokens.alias("n_tokens"))
     sized = checkpoint(counted).where(F.col("doc_id").isNotNull() & (F.col("n_tokens") > 0))
     sources = checkpoint(_weigh_sources(sized, mixture))
 
@@ -102,14 +114,6 @@ def draw_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     )
 
 
-def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as :func:`draw_mixture` says."""
-    docs = one_row_per_id(docs, "doc_id")
-    draws = draw_mixture(docs, mixture).groupBy("doc_id").agg(F.count("*").cast("int").alias("n"))
-    drawn = attach(packed(docs, doc_id=F.col("doc_id")), draws, ["doc_id"])
-    return drawn.select(F.inline(F.array_repeat("row", "n")))
-
-
 def _weigh_sources(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """Each source's ``available`` tokens, ``weight`` and token ``budget``, and the exponent."""
     sources = sized.groupBy("source").agg(F.sum("n_tokens").alias("available"))

@@ -21,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.llm.task_files import create_file
 from assaygrid.llm.workers import valid_text
 from assaygrid.sources.files import Folder
+from assaygrid.sources.task_files import create_file
 
 SUFFIX = ".warc.gz"
 

@@ -44,7 +44,8 @@ def test_held_out_documents_are_right_and_teach_nothing(spark, tables, documents
 
 
 def test_close_languages_and_odd_rows(spark, either_size):
-    taught = [*spoken(0, 120), *spoken(0, 5), (500, None, "xx"), (501, "12", "xx"), (502, "a", None)]
+    taught = spoken(0, 120) + spoken(0, 5)
+    taught += [(500, None, "xx"), (501, "12", "xx"), (502, "a", None), (None, "a", "xx")]
     model = train_language_model(with_clashing_columns(make_docs(spark, taught)), sample_size=15)
     assert model.families == {"el": ["el"], "germanic": ["da", "no", "sv"], "romance": ["es", "pt"]}
     assert len(model.weights) == 3 + 3 + 1

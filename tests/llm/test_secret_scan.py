@@ -41,8 +41,8 @@ def test_the_sample_corpus_is_scanned_without_python(spark, tables, documents):
 
 def test_odd_rows(spark, either_size):
     draw = random.Random(0)
-    parts = ["token", "API_KEY", "to\u212aen", "=", ": ", '"', "abc", "\U0001f600", "\n", ACCESS, HEX]
-    parts += [ACCESS[:19], HEX[:23], " "]
+    parts = ["token", "API_KEY", "to\u212aen", "=", ": ", '"', "abc", "\U0001f600", "\n"]
+    parts += [ACCESS, HEX, ACCESS[:19], HEX[:23], " "]
     mixed = ["".join(draw.choices(parts, k=25)) for _ in range(200)]
     texts = [*ODD_TEXTS, *mixed, "token=token: abcdefg", f"é {HEX} " * 20_000]
     rows = [*enumerate(texts), (None, HEX), (None, ACCESS), (20, texts[20]), (21, HEX)]

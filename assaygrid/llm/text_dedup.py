@@ -7,7 +7,7 @@ other confirmed links. Yet pairs are never listed:
 2. Each document is compared with one *leader*, the most central document of its buckets. That
    settles most of a crowd of near copies at linear cost.
 3. Buckets that still hold several groups are compared in bounded tiles, leaving out the
-   comparisons within their largest group.
+   comparisons within their largest group, and texts that share only a common passage.
 """
 
 from dataclasses import dataclass
@@ -22,7 +22,7 @@ from assaygrid.llm.linking import deal_into_tiles, mark_copies, with_components
 from assaygrid.llm.shingles import CirculantMinHash, link_similar_sets, shingle_sets
 from assaygrid.llm.workers import PerWorker, map_groups, map_text
 from assaygrid.operators.joins import attach
-from assaygrid.workspace import checkpoint, stage
+from assaygrid.workspace import checkpoint, checkpoint_sized, stage
 
 
 @dataclass(frozen=True)
@@ -81,8 +81,8 @@ def _group(texts: DataFrame, rule: TextSimilarity) -> DataFrame:
     followers = checkpoint(confirm(_leader_entries(leaders)).toDF("id", "label"))
     labelled = attach(members.drop("centrality"), followers, ["id"], "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "id"))
-    links = followers.union(confirm(checkpoint(_unsettled_entries(labelled))))
-    return with_components(sketches.drop("buckets"), links)
+    unsettled = _without_loners(checkpoint(_unsettled_entries(labelled)), sets, rule)
+    return with_components(sketches.drop("buckets"), followers.union(confirm(unsettled)))
 
 
 def _sketches(texts: DataFrame, rule: TextSimilarity) -> DataFrame:
@@ -149,3 +149,29 @@ def _unsettled_entries(members: DataFrame) -> DataFrame:
     )
     roles = {"seeks": F.col("label") != F.col("commonest"), "offers": F.lit(True)}
     return attach(members, unsettled, ["bucket"]).withColumns(roles).drop("commonest")
+
+
+def _without_loners(entries: DataFrame, sets: DataFrame, rule: TextSimilarity) -> DataFrame:
+    """Thin out crowded buckets, such as a passage gathers that very many texts share.
+
+    A text cannot be similar to any other in its bucket if too many of its shingles occur in no
+    other text of any crowded bucket. Counting shingles shows that at linear cost.
+    """
+    seeking = entries.where("seeks").groupBy("bucket").agg(F.sum("n_shingles").alias("weight"))
+    crowded = seeking.where(F.col("weight") > rule.tile_shingles).select("bucket")
+    crowded, size = checkpoint_sized(crowded)
+    if not size:
+        return entries
+    crowd = attach(entries, crowded, ["bucket"], "semi")
+    loners = (
+        sets.join(crowd, "id", "semi")
+        .select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size"))
+        .where(F.col("holders") == 1)
+        .groupBy("id", F.col("size").cast("long").alias("size"))
+        .count()
+        .where(100 * (F.col("size") - F.col("count")) < rule.percent * F.col("size"))
+    )
+    others = attach(entries, crowded, ["bucket"], "anti")
+    return checkpoint(others.unionByName(crowd.join(loners, "id", "anti")))

@@ -7,6 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from assaygrid.llm import text_dedup
+from assaygrid.llm.linking import deal_into_tiles
 from assaygrid.llm.queries import similar_text_groups
 from assaygrid.llm.shingles import CirculantMinHash
 from assaygrid.llm.sql import SIMILAR_TEXT_GROUPS
@@ -65,6 +67,19 @@ def test_crowds_chains_and_shared_passages(spark, either_size):
     assert_same_rows(tuples(result), brute_force(texts, 5))
 
 
+def test_texts_that_share_only_a_passage_never_reach_a_crowded_tile(spark, monkeypatch):
+    def counted(*arguments):
+        tiles = deal_into_tiles(*arguments)
+        most_tiles.append(max((row.tile for row in tiles.collect()), default=0) + 1)
+        return tiles
+
+    most_tiles = []
+    monkeypatch.setattr(text_dedup, "deal_into_tiles", counted)
+    docs = make_docs(spark, ((n, f"{prose(0, 100)} {prose(n, 30)}") for n in range(1, 600)))
+    groups = group_similar_texts(docs, TextSimilarity(tile_shingles=2000))
+    assert groups.where("kept").count() == 599 and most_tiles[-1] == 1
+
+
 def test_the_limit_itself_links(spark):
     texts = [prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83)]
     result = tuples(group_similar_texts(make_docs(spark, enumerate(texts))))

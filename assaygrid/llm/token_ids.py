@@ -1,5 +1,7 @@
 """Token ids from a file of the tokenizers library, packed as little-endian numbers."""
 
+import os
+from collections.abc import Sequence
 from itertools import batched
 from pathlib import Path
 
@@ -15,7 +17,9 @@ from assaygrid.llm.workers import PerWorker, map_text
 
 _CACHE_BYTES = 24 * 2**20
 _CHUNK_BYTES = 2**22
-_TEXTS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
+# A word that texts hardly ever hold, and that so can mark the ends of words in one call.
+_MARK = "\x01"
 
 # Shows whether a tokenizer cuts at white space and then forgets it.
 _PROBE = " It's  a probe,\tof\r\nthe 12 spaces\x0b.\x0c! "
@@ -38,26 +42,39 @@ class TokenEncoder:
 
 class _Encoder:
     def __init__(self, definition: str, end_id: int, id_type: str):
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id, self._id_type = end_id, np.dtype(id_type)
-        whole = self._ids(pa.array([_PROBE])).flatten()
-        apart = self._ids(pa.array(_PROBE.split())).flatten()
-        self._cache = WordCache(self._ids, _CACHE_BYTES) if whole == apart else None
+        self._end_id, self._id_type, self._mark = end_id, np.dtype(id_type), self._ids(_MARK)
+        apart = [token for word in _PROBE.split() for token in self._ids(word)]
+        by_word = self._ids(_PROBE) == apart and len(self._mark) == 1
+        self._cache = WordCache(self._encode_words, _CACHE_BYTES) if by_word else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._cache:
             ids, offsets = self._cache.encode(*split_words(texts))
         else:
-            ids, offsets = ragged.from_lists(self._ids(texts))
+            ids, offsets = ragged.from_lists(self._one_by_one(texts.to_pylist()))
         ended = ragged.append_to_rows(ids.astype(self._id_type), offsets, self._end_id)
         return ragged.to_binary(*ended)
 
-    def _ids(self, texts: pa.Array) -> pa.Array:
-        encodings = (
-            encoding.ids
-            for batch in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        )
-        return pa.array(encodings, pa.list_(pa.int32()))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs as much as a word does, so many words share one, with marks between."""
+        parts = [self._one_by_one([])]
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            ids = np.array(self._ids(f" {_MARK} ".join(some)), np.int32)
+            marks = np.flatnonzero(ids == self._mark[0])
+            if len(marks) == len(some) - 1:
+                ends = np.append(marks, len(ids)) - np.arange(len(some))
+                parts.append(ragged.to_lists(np.delete(ids, marks), np.append(0, ends)))
+            else:
+                parts.append(self._one_by_one(some))
+        return pa.concat_arrays(parts)
+
+    def _one_by_one(self, texts: Sequence[str]) -> pa.Array:
+        return pa.array(map(self._ids, texts), pa.list_(pa.int32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

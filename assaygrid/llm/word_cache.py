@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from assaygrid.llm.ragged import Ragged, from_lists
 
@@ -16,19 +17,22 @@ class WordCache:
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        self._uses = np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> Ragged:
         """The ids of each text, given the words of all texts and the offsets of each text's."""
-        known = len(self._words)
-        # Known words come first, so they keep their places and new words follow them.
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        places = coded.indices[known:]
-        all_ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-        uses = np.bincount(places.to_numpy(), minlength=len(all_ids))
-        uses[:known] += self._uses
-        self._remember(coded.dictionary, all_ids, uses)
-        ids, word_offsets = from_lists(all_ids.take(places))
+        coded = words.cast(pa.string()).dictionary_encode()
+        # Passing the cache by the batch's words needs a far smaller hash table than the reverse.
+        met = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new_words = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        all_ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        uses = np.append(self._uses, np.zeros(len(new_words), np.int32))
+        uses[places] += 1
+        self._remember(pa.concat_arrays([self._words, new_words]), all_ids, uses)
+        ids, word_offsets = from_lists(all_ids.take(places).take(coded.indices))
         return ids, word_offsets[offsets]
 
     def _remember(self, words: pa.Array, ids: pa.Array, uses: np.ndarray) -> None:

@@ -71,6 +71,7 @@ def test_the_sample_corpus(spark, tables, documents):
 @pytest.mark.parametrize(("name", "end_id"), [(WORD_TOKENIZER, 1), ("byte_bpe_50k.json", 70_000)])
 def test_odd_rows_over_many_shards(spark, tmp_path, as_if_large, name, end_id):
     texts = [*ODD_TEXTS, *(prose(size, size) for size in range(60)), prose(0, 20_000)]
+    texts.append("control \x01 characters\x01")
     rows = [(None, "no id"), (-50, texts[0]), *((7 * n - 50, text) for n, text in enumerate(texts))]
     docs, folder = with_clashing_columns(make_docs(spark, rows[::-1])), tmp_path / "odd name"
     encoder = TokenEncoder(spark, tokenizer_file(name), end_id)

@@ -130,25 +130,21 @@ def _leader_entries(leaders: DataFrame) -> DataFrame:
 
 
 def _unsettled_entries(members: DataFrame) -> DataFrame:
-    """The buckets with several labels. Those outside the commonest label seek among all."""
-    groups = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("membership")
-    )
+    """The members of buckets with several labels. Those outside the commonest seek among all.
+
+    Buckets with the same commonest label hold much the same texts, and become one.
+    """
     unsettled = (
-        groups.groupBy("bucket")
-        .agg(
-            F.count("*").alias("labels"),
-            F.max(F.struct("size", "label")).label.alias("commonest"),
-            F.bit_xor("membership").alias("membership"),
-        )
+        members.groupBy("bucket", "label")
+        .count()
+        .groupBy("bucket")
+        .agg(F.count("*").alias("labels"), F.max(F.struct("count", "label")).alias("commonest"))
         .where(F.col("labels") > 1)
-        # The same few texts often share many buckets, of which one is enough.
-        .groupBy("membership", "commonest")
-        .agg(F.min("bucket").alias("bucket"))
-        .drop("membership")
+        .select("bucket", F.col("commonest.label").alias("commonest"))
     )
-    roles = {"seeks": F.col("label") != F.col("commonest"), "offers": F.lit(True)}
-    return attach(members, unsettled, ["bucket"]).withColumns(roles).drop("commonest")
+    merged = attach(members, unsettled, ["bucket"]).withColumn("bucket", F.col("commonest"))
+    roles = {"seeks": F.col("label") != F.col("bucket"), "offers": F.lit(True)}
+    return merged.drop("commonest").distinct().withColumns(roles)
 
 
 def _without_loners(entries: DataFrame, sets: DataFrame, rule: TextSimilarity) -> DataFrame:

@@ -2,8 +2,11 @@
 
 In each of several tables, a vector is projected at random and decoded to E8 lattice points. It is
 compared with the vectors of its own cell and of the nearest neighbouring cells. Only cell keys
-are shuffled for all vectors; a vector itself travels just to cells where it has company. Equal
-vectors are compared once, crowded cells are cut into tiles, and pairs never become rows.
+are shuffled for all vectors; a vector itself travels just to cells where it has company.
+
+Pairs never become rows. Equal vectors are compared once. In a crowd of near copies, those within
+half the threshold angle of its centre form a *core*: any two of them are close enough, so they are
+counted without being compared. The rest of a crowded cell is cut into bounded tiles.
 """
 
 import math
@@ -16,16 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaygrid.functions.vectors import cosine_similarity, unit_vector
 from assaygrid.llm import lattice
 from assaygrid.llm.corpus import one_row_per_id
 from assaygrid.llm.linking import deal_into_tiles, mark_copies, with_components
 from assaygrid.llm.workers import map_groups
 from assaygrid.operators.arrays import row_chunks, to_matrix, to_vectors, unite
 from assaygrid.operators.joins import attach
-from assaygrid.workspace import checkpoint, stage
+from assaygrid.workspace import checkpoint, checkpoint_sized, stage
 
 # How far apart a pair at the threshold lands, per coordinate, where a cell has volume 1.
 _SPREAD_AT_THRESHOLD = 0.11
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -71,17 +76,8 @@ def group_similar_vectors(
             "id", "space", "copies", "embedding", cells("embedding").alias("cells")
         )
     )
-    tiles = deal_into_tiles(checkpoint(_meetings(indexed, rule)), F.lit(1), rule.tile_vectors)
-    found = checkpoint(
-        map_groups(
-            tiles.join(indexed, "id"),
-            ["bucket", "tile", "table", "space"],
-            partial(_compare_tile, rule),
-            "id bigint, other bigint, n_links bigint",
-        )
-        .groupBy("id", "other")
-        .agg(F.sum("n_links").alias("n_links"))
-    )
+    found = _links(indexed, rule).groupBy("id", "other").agg(F.sum("n_links").alias("n_links"))
+    found = checkpoint(found)
     counts = found.groupBy(F.col("id").alias("original")).agg(F.sum("n_links").alias("n_links"))
     counted = attach(marked.select("id", "original", "copies"), counts, ["original"], "left")
     return with_components(counted, found.select("id", "other")).select(
@@ -130,6 +126,26 @@ def _cells(rule: VectorSimilarity, vectors: pa.Array) -> pa.Array:
     return to_vectors(keys.reshape(len(vectors), -1))
 
 
+def _links(indexed: DataFrame, rule: VectorSimilarity) -> DataFrame:
+    """Parts of each ``id``'s ``n_links``, each with an ``other`` id that it is connected to."""
+
+    def compare(entries: DataFrame) -> DataFrame:
+        tiles = deal_into_tiles(entries, F.lit(1), rule.tile_vectors).join(indexed, "id")
+        key, kernel = ["bucket", "tile", "table", "space"], partial(_compare_tile, rule)
+        return map_groups(tiles, key, kernel, "id bigint, other bigint, n_links bigint")
+
+    meetings = checkpoint(_meetings(indexed, rule))
+    homes = meetings.where("offers").select("bucket", "id")
+    sizes = homes.groupBy("bucket").count()
+    crowded, size = checkpoint_sized(sizes.where(F.col("count") > rule.tile_vectors))
+    if not size:
+        return compare(meetings.withColumn("core", F.col("id")))
+    largest = F.max(F.struct("count", "bucket")).bucket.alias("crowd")
+    crowds = attach(homes, crowded, ["bucket"]).groupBy("id").agg(largest)
+    cores = checkpoint(_cores(crowds.join(indexed.drop("cells"), "id"), rule))
+    return compare(checkpoint(_without_core_pairs(meetings, cores.drop("n_links")))).union(cores)
+
+
 def _meetings(indexed: DataFrame, rule: VectorSimilarity) -> DataFrame:
     """The visits to cells that are home to one vector and reached by another."""
     table = F.floor(F.col("pos") / (1 + rule.probes))
@@ -144,16 +160,54 @@ def _meetings(indexed: DataFrame, rule: VectorSimilarity) -> DataFrame:
     return attach(visits, busy.where("busy").select("bucket"), ["bucket"], "semi")
 
 
+def _cores(members: DataFrame, rule: VectorSimilarity) -> DataFrame:
+    """Each ``id`` near its crowd's mean, the least id of that ``core``, and its links within it."""
+    key, vector = ["crowd", "space"], unit_vector(F.col("embedding").cast("array<double>"))
+    members = checkpoint(members.select(*key, "id", "copies", vector.alias("vector")))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "mean")))
+    centres = (
+        members.select(*key, F.posexplode("vector"))
+        .groupBy(*key, "pos")
+        .agg(F.avg("col").alias("mean"))
+        .groupBy(*key)
+        .agg(in_order.mean.alias("centre"))
+    )
+    least = math.cos(math.acos(rule.threshold) / 2) + _ROUNDING
+    is_near = cosine_similarity(F.col("vector"), F.col("centre")) >= least
+    near = checkpoint(attach(members, centres, key).where(is_near).select(*key, "id", "copies"))
+    cores = near.groupBy(*key).agg(F.min("id").alias("core"), F.sum("copies").alias("size"))
+    n_links = (F.col("size") - F.col("copies")).alias("n_links")
+    return attach(near, cores, key).select("id", "core", n_links)
+
+
+def _without_core_pairs(meetings: DataFrame, cores: DataFrame) -> DataFrame:
+    """Split each bucket in two, so that the members of its largest core never meet each other.
+
+    In one, the other visitors seek among all. In the other, the core seeks among the rest.
+    """
+    entries = attach(meetings, cores, ["id"], "left")
+    sizes = entries.where(F.isnotnull("core")).groupBy("bucket", "core").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "core")).core.alias("largest"))
+    entries = attach(entries, largest, ["bucket"], "left")
+    entries = entries.withColumn("core", F.coalesce("core", "id"))
+    inner = F.col("core").eqNullSafe(F.col("largest"))
+    second = {"bucket": F.bitwise_not("bucket"), "seeks": inner, "offers": F.col("offers") & ~inner}
+    outward = entries.where(F.isnotnull("largest")).withColumns(second)
+    both = entries.withColumn("seeks", ~inner).unionByName(outward)
+    return both.where("seeks or offers").drop("largest")
+
+
 def _compare_tile(rule: VectorSimilarity, tile: pa.Table) -> pa.Table:
     """For each vector with a link that is this tile's to count: their number, and a connection.
 
     A close pair meets in many tiles. It belongs to the first table in which one of the two probes
     the other's cell, and there to the lesser id's probe if both do.
     """
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    ids, copies, cores = (tile[name].to_numpy() for name in ("id", "copies", "core"))
     seekers, offers = (np.flatnonzero(tile[role].to_numpy()) for role in ("seeks", "offers"))
     units = _unit_rows(tile["embedding"])
-    left, right = np.nonzero(units[seekers] @ units[offers].T >= rule.threshold)
+    close = units[seekers] @ units[offers].T >= rule.threshold
+    left, right = np.nonzero(close & (cores[seekers, None] != cores[offers]))
     left, right = seekers[left], offers[right]
     cells = to_matrix(tile["cells"]).T.reshape(rule.tables, 1 + rule.probes, len(ids))
 

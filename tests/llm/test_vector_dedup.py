@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from assaygrid.llm import lattice
+from assaygrid.llm import lattice, vector_dedup
 from assaygrid.llm.linking import deal_into_tiles
 from assaygrid.llm.queries import similar_vector_groups
 from assaygrid.llm.sql import SIMILAR_VECTOR_GROUPS
@@ -89,6 +89,21 @@ def test_crowds_chains_and_pairs_at_the_threshold(spark, either_size):
     assert_same_rows(tuples(result), expected)
 
 
+def test_a_tight_crowd_costs_linear_work(spark, monkeypatch):
+    def counted(*arguments):
+        tiles = deal_into_tiles(*arguments)
+        sides = tiles.groupBy("bucket", "tile").agg(F.count_if("seeks") * F.count_if("offers"))
+        comparisons.extend(row[2] for row in sides.collect())
+        return tiles
+
+    comparisons, random = [], np.random.default_rng(0)
+    monkeypatch.setattr(vector_dedup, "deal_into_tiles", counted)
+    crowd = at_cosine(random, np.tile(unit(random.normal(size=16)), (3000, 1)), 0.9999)
+    table = small_table(spark, [(n, vector, 0) for n, vector in enumerate(crowd.tolist())], SCHEMA)
+    assert tuples(group_similar_vectors(table)) == [(n, 2999, 0, n == 0) for n in range(3000)]
+    assert sum(comparisons) <= len(crowd)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF], [-INF, 1.0]] * 2
     rows = [(1, [1.0, 2.0], 0), (2, [1e-200, 2e-200], 0), (3, [1e200, 2e200], 0)]

@@ -4,6 +4,8 @@ Each stage takes the documents that the stage before it kept. All but the last r
 of the documents table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from assaygrid.llm.corpus import read_corpus, tokenizer_file
@@ -13,6 +15,7 @@ from assaygrid.llm.queries import PIECE_MODEL
 from assaygrid.llm.repetition import drop_repetitive
 from assaygrid.llm.secret_scan import redact_secrets
 from assaygrid.llm.text_dedup import drop_similar_texts
+from assaygrid.session import build_session
 from assaygrid.workspace import Relay
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in preparing:
         docs = relay.pass_on(step(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

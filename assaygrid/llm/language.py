@@ -5,6 +5,7 @@ n-grams. A machine for two related languages sees no other language, so it spend
 on the few things that tell those two apart.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations
@@ -15,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.llm.corpus import one_row_per_id
 from assaygrid.llm.ragged import row_runs
 from assaygrid.llm.texts import lower_letters, padded_code_points
 from assaygrid.llm.workers import map_text, struct_of, valid_text
@@ -92,16 +92,22 @@ def train_language_model(
     letter, teach nothing, and rows that share an id count once. A language that ``families`` does
     not list is a family of its own. Each machine is trained in a task of its own.
     """
-    labelled = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    ids = labelled.select("doc_id", "lang")
-    drawn = first_per_group(ids, ["lang"], [F.xxhash64("doc_id")], sample_size).drop("slot")
-    with staged(attach(labelled, drawn, ["doc_id", "lang"], "semi")) as sample:
+    with staged(_draw_sample(docs, sample_size)) as sample:
         languages = [row.lang for row in sample.select("lang").distinct().collect()]
         learned = _by_family(languages, families)
-        contests = _contests(learned)
-        if 4 * _FEATURES * len(contests) > _MAX_MODEL_BYTES:
+        if 4 * _FEATURES * sum(_machine_counts(learned)) > _MAX_MODEL_BYTES:
             raise ValueError("The model is too large to broadcast; group its languages in families")
-        return LanguageModel(learned, _train_machines(one_row_per_id(sample, "doc_id"), contests))
+        return LanguageModel(learned, _train_machines(sample, _contests(learned)))
+
+
+def _draw_sample(docs: DataFrame, size: int) -> DataFrame:
+    """Each language is thinned to about twice ``size`` first, so none lands whole in one task."""
+    labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
+    steps = labelled.groupBy("lang").agg(F.ceil(F.count("*") / (2 * size)).alias("step"))
+    draw = F.xxhash64("doc_id")
+    thinned = attach(labelled, steps, ["lang"]).where(draw % F.col("step") == 0)
+    texts = thinned.groupBy("doc_id", "lang").agg(F.max("text").alias("text"))
+    return first_per_group(texts.where(F.col("text").rlike(r"\p{L}")), ["lang"], [draw], size)
 
 
 def _by_family(languages: Sequence[str], families: Families) -> Families:
@@ -120,6 +126,11 @@ def _contests(families: Families) -> list[tuple[Sequence[str], Sequence[str]]]:
     return contests
 
 
+def _machine_counts(families: Families) -> list[int]:
+    """How many machines decide between the families, and then within each."""
+    return [math.comb(len(classes), 2) for classes in (families, *families.values())]
+
+
 def _train_machines(sample: DataFrame, contests: list[tuple]) -> np.ndarray:
     if not contests:
         return np.zeros((0, _FEATURES), np.float32)
@@ -194,8 +205,7 @@ def _predict(families: Families, weights: np.ndarray, texts: pa.Array) -> pa.Str
     languages, names = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), None)
     scores, features = np.zeros(len(texts)), _features(texts)
     if families:
-        classes = [len(families), *map(len, families.values())]
-        between, *within = np.split(weights, np.cumsum([n * (n - 1) // 2 for n in classes]))
+        between, *within = np.split(weights, np.cumsum(_machine_counts(families)))
         family_no, family_score = _vote(features @ between.T, len(families))
         lettered = features.any(axis=1)
         for number, (name, members) in enumerate(families.items()):

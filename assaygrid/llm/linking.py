@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaygrid.functions.numbers import clamp
 from assaygrid.operators.joins import attach
 from assaygrid.operators.links import connected_groups
+from assaygrid.session import shuffle_partitions
+from assaygrid.workspace import checkpoint_measured
+
+# For the sake of balance, a block may shrink to one part in this many of its full size.
+_FINEST_SPLIT = 32
 
 
 def mark_copies(rows: DataFrame, content: Sequence[str]) -> DataFrame:
@@ -28,18 +34,23 @@ def deal_into_tiles(entries: DataFrame, weight: Column, side_weight: int) -> Dat
     """Cut each ``bucket`` into tiles that one task can compare, and add their ``tile`` number.
 
     An entry has an ``id``, and ``seeks`` partners, or ``offers`` itself as one, or both. A bucket's
-    seekers and offers are each divided into blocks of about ``side_weight``. A tile is one block
-    of each, so every seeker meets every offer of its bucket in exactly one tile. In the result
-    the two flags give an entry's roles in that tile.
-    """
-
-    def blocks(role: str) -> Column:
-        return F.greatest(F.ceil(F.sum(F.when(F.col(role), weight)) / side_weight), F.lit(1))
+    seekers and offers are each divided into blocks of about ``side_weight`` at most. A tile is one
+    block of each, so every seeker meets every offer of its bucket in exactly one tile. In the
+    result the two flags give an entry's roles in that tile.
 
-    shapes = entries.groupBy("bucket").agg(
-        blocks("seeks").alias("height"), blocks("offers").alias("width")
-    )
+    Blocks are made smaller where that gives a heavy bucket its fair share of the tasks.
+    """
+    seeking, offering = F.col("seeks"), F.col("offers")
+    weights = (F.sum(F.when(role, weight).otherwise(0)) for role in (seeking, offering))
+    sides = entries.groupBy("bucket").agg(*weights).toDF("bucket", "seeks", "offers")
+    sides, found = checkpoint_measured(sides, total=F.sum(seeking + offering))
+    tasks = (seeking + offering) / (found["total"] or 1) * shuffle_partitions(entries.sparkSession)
+    fair = F.greatest(F.sqrt(seeking / tasks * offering), F.greatest(seeking, offering) / tasks)
+    block = clamp(fair, side_weight / _FINEST_SPLIT, side_weight)
+    blocks = (F.greatest(F.ceil(side / block), F.lit(1)) for side in (seeking, offering))
+    shapes = sides.select("bucket", *blocks).toDF("bucket", "height", "width")
     shaped = attach(entries, shapes.where("height * width > 1"), ["bucket"], "left")
+
     height, width = (F.coalesce(name, F.lit(1)) for name in ("height", "width"))
     row, column = (F.pmod(F.xxhash64("id"), count) for count in (height, width))
     along_row = F.sequence(row * width, (row + 1) * width - 1)

@@ -74,9 +74,9 @@ def _group(texts: DataFrame, rule: TextSimilarity) -> DataFrame:
     sets = stage(_sets(attach(texts, leaders.select("id"), ["id"], "semi"), rule))
 
     def confirm(entries: DataFrame) -> DataFrame:
-        tiles = deal_into_tiles(entries, F.col("n_shingles"), rule.tile_shingles).join(sets, "id")
-        kernel = partial(link_similar_sets, rule.percent)
-        return map_groups(tiles, ["bucket", "tile"], kernel, "label bigint, other bigint")
+        tiles = deal_into_tiles(entries, F.col("n_shingles"), rule.tile_shingles)
+        loaded, kernel = attach(sets, tiles, ["id"]), partial(link_similar_sets, rule.percent)
+        return map_groups(loaded, ["bucket", "tile"], kernel, "label bigint, other bigint")
 
     followers = checkpoint(confirm(_leader_entries(leaders)).toDF("id", "label"))
     labelled = attach(members.drop("centrality"), followers, ["id"], "left")

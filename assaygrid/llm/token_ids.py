@@ -16,7 +16,7 @@ from assaygrid.llm.word_cache import WordCache
 from assaygrid.llm.workers import PerWorker, map_text
 
 _CACHE_BYTES = 24 * 2**20
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 5 * 2**20
 _WORDS_PER_CALL = 256
 # A word that texts hardly ever hold, and that so can mark the ends of words in one call.
 _MARK = "\x01"

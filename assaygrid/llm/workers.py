@@ -1,4 +1,8 @@
-"""Running NumPy kernels in Python workers, within bounded memory."""
+"""Running NumPy kernels in Python workers, within bounded memory.
+
+A batch on its way to Python exists several times over, outside the heap. Unless the session has
+chosen a size for Arrow batches, these helpers therefore set it to 4 MB instead of Spark's 64.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -13,6 +17,8 @@ from pyspark.sql import functions as F
 from assaygrid.llm.ragged import row_runs
 from assaygrid.operators.skew import before_fan_out
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 
 def map_text(
     text: Column | str,
@@ -33,6 +39,7 @@ def map_text(
             for run in row_runs(pc.binary_length(texts).to_numpy(), chunk_bytes, chunk_rows):
                 yield kernel(texts[run])
 
+    _prefer_small_batches(SparkSession.active())
     return in_chunks(valid_text(text))
 
 
@@ -57,6 +64,7 @@ def count_codes(
         codes = np.flatnonzero(counts)
         yield pa.record_batch({"code": codes, "n": counts[codes]})
 
+    _prefer_small_batches(rows.sparkSession)
     partial_counts = rows.select(column).mapInArrow(count_in_task, "code bigint, n bigint")
     totals = partial_counts.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size, np.int64)
@@ -85,6 +93,7 @@ def map_groups(
         if unfinished:
             yield from kernel(pa.Table.from_batches(unfinished)).to_batches()
 
+    _prefer_small_batches(rows.sparkSession)
     return before_fan_out(rows, *key).sortWithinPartitions(*key).mapInArrow(in_task, schema)
 
 
@@ -109,3 +118,8 @@ class PerWorker:
         if "built" not in slot:
             slot["built"] = self._build(*slot["data"])
         return slot["built"]
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

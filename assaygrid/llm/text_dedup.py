@@ -7,14 +7,14 @@ other confirmed links. Yet pairs are never listed:
 2. Each document is compared with one *leader*, the most central document of its buckets. That
    settles most of a crowd of near copies at linear cost.
 3. Buckets that still hold several groups are compared in bounded tiles, leaving out the
-   comparisons within their largest group, and texts that share only a common passage.
+   comparisons within their largest group, and those that counts of shingles rule out.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaygrid.llm.corpus import one_row_per_id, packed
@@ -22,7 +22,10 @@ from assaygrid.llm.linking import deal_into_tiles, mark_copies, with_components
 from assaygrid.llm.shingles import CirculantMinHash, link_similar_sets, shingle_sets
 from assaygrid.llm.workers import PerWorker, map_groups, map_text
 from assaygrid.operators.joins import attach
-from assaygrid.workspace import checkpoint, checkpoint_sized, stage
+from assaygrid.workspace import checkpoint, checkpoint_sized, staged
+
+# Sets of one size class differ in size by less than this factor.
+_SIZE_CLASS_RATIO = 1.02
 
 
 @dataclass(frozen=True)
@@ -68,10 +71,19 @@ def drop_similar_texts(docs: DataFrame, rule: TextSimilarity = TextSimilarity())
 
 
 def _group(texts: DataFrame, rule: TextSimilarity) -> DataFrame:
-    sketches = mark_copies(stage(_sketches(texts, rule)), ["digest"])
-    members = checkpoint(_bucket_members(sketches.where("id = original and digest is not null")))
-    leaders = checkpoint(_choose_leaders(members))
-    sets = stage(_sets(attach(texts, leaders.select("id"), ["id"], "semi"), rule))
+    with staged(_sketches(texts, rule)) as sketches:
+        marked = mark_copies(sketches, ["digest"])
+        members = checkpoint(_bucket_members(marked.where("id = original and digest is not null")))
+        leaders = checkpoint(_choose_leaders(members))
+        with staged(_sets(attach(texts, leaders.select("id"), ["id"], "semi"), rule)) as sets:
+            links = _confirmed_links(members.drop("centrality"), leaders, sets, rule)
+            return checkpoint(with_components(marked.select("id", "original", "n_shingles"), links))
+
+
+def _confirmed_links(
+    members: DataFrame, leaders: DataFrame, sets: DataFrame, rule: TextSimilarity
+) -> DataFrame:
+    """Enough links to connect all similar texts of a bucket. A follower's label is its leader."""
 
     def confirm(entries: DataFrame) -> DataFrame:
         tiles = deal_into_tiles(entries, F.col("n_shingles"), rule.tile_shingles)
@@ -79,10 +91,9 @@ def _group(texts: DataFrame, rule: TextSimilarity) -> DataFrame:
         return map_groups(loaded, ["bucket", "tile"], kernel, "label bigint, other bigint")
 
     followers = checkpoint(confirm(_leader_entries(leaders)).toDF("id", "label"))
-    labelled = attach(members.drop("centrality"), followers, ["id"], "left")
-    labelled = labelled.withColumn("label", F.coalesce("label", "id"))
-    unsettled = _without_loners(checkpoint(_unsettled_entries(labelled)), sets, rule)
-    return with_components(sketches.drop("buckets"), followers.union(confirm(unsettled)))
+    labelled = attach(members, followers, ["id"], "left")
+    unsettled = _unsettled_entries(labelled.withColumn("label", F.coalesce("label", "id")))
+    return followers.union(confirm(_split_crowded(checkpoint(unsettled), sets, rule)))
 
 
 def _sketches(texts: DataFrame, rule: TextSimilarity) -> DataFrame:
@@ -147,27 +158,53 @@ def _unsettled_entries(members: DataFrame) -> DataFrame:
     return merged.drop("commonest").distinct().withColumns(roles)
 
 
-def _without_loners(entries: DataFrame, sets: DataFrame, rule: TextSimilarity) -> DataFrame:
-    """Thin out crowded buckets, such as a passage gathers that very many texts share.
+def _split_crowded(entries: DataFrame, sets: DataFrame, rule: TextSimilarity) -> DataFrame:
+    """Split crowded buckets by set size, and send each seeker only where it may find a partner.
 
-    A text cannot be similar to any other in its bucket if too many of its shingles occur in no
-    other text of any crowded bucket. Counting shingles shows that at linear cost.
+    Such buckets are gathered by a common passage, or by variants of a text that each differ a
+    little too much. Shingles that no other text of a crowded bucket has limit a text's ``reach``:
+    the size of the largest set that it can be similar to. Counting them takes linear time.
     """
     seeking = entries.where("seeks").groupBy("bucket").agg(F.sum("n_shingles").alias("weight"))
     crowded = seeking.where(F.col("weight") > rule.tile_shingles).select("bucket")
-    crowded, size = checkpoint_sized(crowded)
-    if not size:
+    crowded, found = checkpoint_sized(crowded)
+    if not found:
         return entries
-    crowd = attach(entries, crowded, ["bucket"], "semi")
-    loners = (
+    crowd = checkpoint(_with_reach(attach(entries, crowded, ["bucket"], "semi"), sets, rule))
+
+    def size_class(n_shingles: Column) -> Column:
+        return F.floor(F.log(_SIZE_CLASS_RATIO, n_shingles))
+
+    key, size, reach = ["bucket", "size_class"], F.col("n_shingles"), F.col("reach")
+    offers = crowd.withColumns({"size_class": size_class(size), "seeks": F.lit(False)})
+    classes = offers.groupBy(*key).agg(F.min(size).alias("least"), F.max(reach).alias("furthest"))
+    in_range = F.sequence(size_class(size * rule.percent / 100), size_class(reach))
+    visits = (
+        attach(crowd.where("seeks").withColumn("size_class", F.explode(in_range)), classes, key)
+        .where((F.col("least") <= reach) & (F.col("furthest") >= size))
+        .withColumn("offers", F.lit(False))
+    )
+    split = (
+        offers.unionByName(visits.drop("least", "furthest"))
+        .groupBy(F.xxhash64(*key).alias("bucket"), "id", "n_shingles", "label")
+        .agg(F.bool_or("seeks").alias("seeks"), F.bool_or("offers").alias("offers"))
+    )
+    return checkpoint(attach(entries, crowded, ["bucket"], "anti").unionByName(split))
+
+
+def _with_reach(crowd: DataFrame, sets: DataFrame, rule: TextSimilarity) -> DataFrame:
+    """The entries that can be similar to a set of any size, with the largest such size."""
+    private = (
         sets.join(crowd, "id", "semi")
-        .select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        .select("id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("holders"), F.min("id").alias("id"))
         .where(F.col("holders") == 1)
-        .groupBy("id", F.col("size").cast("long").alias("size"))
+        .groupBy("id")
         .count()
-        .where(100 * (F.col("size") - F.col("count")) < rule.percent * F.col("size"))
     )
-    others = attach(entries, crowded, ["bucket"], "anti")
-    return checkpoint(others.unionByName(crowd.join(loners, "id", "anti")))
+    size = F.col("n_shingles")
+    shared = size - F.coalesce("count", F.lit(0))
+    reach = F.floor(shared * (100 + rule.percent) / rule.percent) - size
+    reaching = crowd.join(private, "id", "left").withColumn("reach", reach).drop("count")
+    return reaching.where(100 * F.col("reach") >= rule.percent * size)

@@ -26,7 +26,7 @@ from assaygrid.llm.linking import deal_into_tiles, mark_copies, with_components
 from assaygrid.llm.workers import map_groups
 from assaygrid.operators.arrays import row_chunks, to_matrix, to_vectors, unite
 from assaygrid.operators.joins import attach
-from assaygrid.workspace import checkpoint, checkpoint_sized, stage
+from assaygrid.workspace import checkpoint, checkpoint_sized, staged
 
 # How far apart a pair at the threshold lands, per coordinate, where a cell has volume 1.
 _SPREAD_AT_THRESHOLD = 0.11
@@ -69,18 +69,19 @@ def group_similar_vectors(
     a null or non-finite component. Rows that share an id are one. Other columns are ignored.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding")
-    marked = stage(mark_copies(_with_digests(one_row_per_id(rows, "id")), ["digest", "check"]))
     cells = F.arrow_udf(lambda vectors: _cells(rule, vectors), "array<bigint>")
-    indexed = stage(
-        marked.where("id = original and digest is not null").select(
-            "id", "space", "copies", "embedding", cells("embedding").alias("cells")
-        )
-    )
-    found = _links(indexed, rule).groupBy("id", "other").agg(F.sum("n_links").alias("n_links"))
-    found = checkpoint(found)
-    counts = found.groupBy(F.col("id").alias("original")).agg(F.sum("n_links").alias("n_links"))
-    counted = attach(marked.select("id", "original", "copies"), counts, ["original"], "left")
-    return with_components(counted, found.select("id", "other")).select(
+    indexing = ["id", "space", "copies", "embedding", cells("embedding").alias("cells")]
+    digested = _with_digests(one_row_per_id(rows, "id"))
+    with (
+        staged(mark_copies(digested, ["digest", "check"])) as marked,
+        staged(marked.where("id = original and digest is not null").select(*indexing)) as indexed,
+    ):
+        parts = _links(indexed, rule).groupBy("id", "other")
+        found = checkpoint(parts.agg(F.sum("n_links").alias("n_links")))
+        counts = found.groupBy(F.col("id").alias("original")).agg(F.sum("n_links").alias("n_links"))
+        counted = attach(marked.select("id", "original", "copies"), counts, ["original"], "left")
+        grouped = checkpoint(with_components(counted, found.select("id", "other")))
+    return grouped.select(
         F.col("id").alias("vec_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         "component_id",

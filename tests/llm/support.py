@@ -2,12 +2,16 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaygrid.llm.corpus import SCHEMAS
+from assaygrid.llm.linking import deal_into_tiles
 from assaygrid.sources.tables import small_table
+from assaygrid.sources.task_files import create_file
 
 ODD_TEXTS = [
     None,
@@ -56,3 +60,30 @@ def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {one: min(group) for one, group in groups.items()}
+
+
+def failing_once():
+    """A stand-in for ``create_file`` that loses each task's first attempt after one file."""
+
+    @contextmanager
+    def create(path):
+        with create_file(path) as file:
+            yield file
+        if TaskContext.get() and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    return create
+
+
+def count_comparisons(monkeypatch, module) -> list[int]:
+    """A list that receives the number of comparisons in each tile that ``module`` makes."""
+    comparisons = []
+
+    def counted(*arguments):
+        tiles = deal_into_tiles(*arguments)
+        sides = tiles.groupBy("bucket", "tile").agg(F.count_if("seeks") * F.count_if("offers"))
+        comparisons.extend(row[2] for row in sides.collect())
+        return tiles
+
+    monkeypatch.setattr(module, "deal_into_tiles", counted)
+    return comparisons

@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from assaygrid.llm.corpus import tokenizer_file
 from assaygrid.llm.queries import PIECE_MODEL
-from assaygrid.workspace import stage
+from assaygrid.workspace import Relay
 from tests.llm.support import make_docs, prose, with_clashing_columns
 
 # A made-up credential.
@@ -27,7 +27,7 @@ def test_stage_by_stage(spark):
     for name, step in corpus_pipeline.STAGES[:-1]:
         result = step(spark, docs, "")
         assert result.dtypes == docs.dtypes
-        docs = stage(result)
+        docs = Relay().pass_on(result)
         ids[name] = Counter(row.doc_id for row in docs.collect())
     assert ids["quality_rules"] == Counter([*range(110), 0, 300, 301, None])
     assert ids["near_dedup"] == ids["secret_scan"] == Counter([*range(110), None])

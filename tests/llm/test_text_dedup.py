@@ -8,15 +8,26 @@ import numpy as np
 import pytest
 
 from assaygrid.llm import text_dedup
-from assaygrid.llm.linking import deal_into_tiles
 from assaygrid.llm.queries import similar_text_groups
 from assaygrid.llm.shingles import CirculantMinHash
 from assaygrid.llm.sql import SIMILAR_TEXT_GROUPS
 from assaygrid.llm.text_dedup import TextSimilarity, drop_similar_texts, group_similar_texts
-from tests.llm.support import ODD_TEXTS, components, make_docs, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    components,
+    count_comparisons,
+    make_docs,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, assert_same_table, tuples
 
 
+def edited(number, places):
+    words = prose(0, 100).split()
+    return " ".join(f"x{number}" if at in places else word for at, word in enumerate(words))
+
+
 def brute_force(texts, size):
     sets = []
     for text in texts:
@@ -53,11 +64,9 @@ def test_the_sample_corpus(spark, tables, corpus_database):
 
 
 def test_crowds_chains_and_shared_passages(spark, either_size):
-    draw, base, stream = random.Random(0), prose(0, 100).split(), prose(1, 400).split()
+    draw, stream = random.Random(0), prose(1, 400).split()
     texts = [*ODD_TEXTS, *ODD_TEXTS, *["An exact copy"] * 100, "an  EXACT\ncopy", "É", "é"]
-    for number in range(120):
-        changed = set(draw.sample(range(100), draw.randint(1, 3)))
-        texts.append(" ".join(f"x{number}" if at in changed else w for at, w in enumerate(base)))
+    texts += [edited(n, draw.sample(range(100), draw.randint(1, 3))) for n in range(120)]
     texts += [" ".join(stream[start : start + 100]) for start in range(0, 300, 10)]
     texts += [f"{prose(2, 80)} {prose(seed, draw.randint(7, 30))}" for seed in range(10, 110)]
     texts += [prose(3, 90_000), prose(3, 80_000)]
@@ -67,17 +76,19 @@ def test_crowds_chains_and_shared_passages(spark, either_size):
     assert_same_rows(tuples(result), brute_force(texts, 5))
 
 
-def test_texts_that_share_only_a_passage_never_reach_a_crowded_tile(spark, monkeypatch):
-    def counted(*arguments):
-        tiles = deal_into_tiles(*arguments)
-        most_tiles.append(max((row.tile for row in tiles.collect()), default=0) + 1)
-        return tiles
-
-    most_tiles = []
-    monkeypatch.setattr(text_dedup, "deal_into_tiles", counted)
-    docs = make_docs(spark, ((n, f"{prose(0, 100)} {prose(n, 30)}") for n in range(1, 600)))
-    groups = group_similar_texts(docs, TextSimilarity(tile_shingles=2000))
-    assert groups.where("kept").count() == 599 and most_tiles[-1] == 1
+@pytest.mark.parametrize(
+    ("text_of", "groups"),
+    [
+        (lambda n: f"{prose(0, 100)} {prose(n + 1, 30)}", 600),
+        (lambda n: edited(n, [0] if n % 2 else [10 + n % 20, 50, 80]), 301),
+    ],
+    ids=["common passage", "near misses around a crowd"],
+)
+def test_crowded_buckets_cost_linear_work(spark, monkeypatch, text_of, groups):
+    comparisons = count_comparisons(monkeypatch, text_dedup)
+    docs = make_docs(spark, ((n, text_of(n)) for n in range(600)))
+    found = group_similar_texts(docs, TextSimilarity(tile_shingles=2000))
+    assert found.where("kept").count() == groups and sum(comparisons) < 10 * 600
 
 
 def test_the_limit_itself_links(spark):

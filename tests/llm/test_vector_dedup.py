@@ -12,7 +12,7 @@ from assaygrid.llm.queries import similar_vector_groups
 from assaygrid.llm.sql import SIMILAR_VECTOR_GROUPS
 from assaygrid.llm.vector_dedup import VectorSimilarity, group_similar_vectors
 from assaygrid.sources.tables import small_table
-from tests.llm.support import components, with_clashing_columns
+from tests.llm.support import components, count_comparisons, with_clashing_columns
 from tests.support import INF, NAN, assert_same_rows, assert_same_table, tuples
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -90,14 +90,7 @@ def test_crowds_chains_and_pairs_at_the_threshold(spark, either_size):
 
 
 def test_a_tight_crowd_costs_linear_work(spark, monkeypatch):
-    def counted(*arguments):
-        tiles = deal_into_tiles(*arguments)
-        sides = tiles.groupBy("bucket", "tile").agg(F.count_if("seeks") * F.count_if("offers"))
-        comparisons.extend(row[2] for row in sides.collect())
-        return tiles
-
-    comparisons, random = [], np.random.default_rng(0)
-    monkeypatch.setattr(vector_dedup, "deal_into_tiles", counted)
+    comparisons, random = count_comparisons(monkeypatch, vector_dedup), np.random.default_rng(0)
     crowd = at_cosine(random, np.tile(unit(random.normal(size=16)), (3000, 1)), 0.9999)
     table = small_table(spark, [(n, vector, 0) for n, vector in enumerate(crowd.tolist())], SCHEMA)
     assert tuples(group_similar_vectors(table)) == [(n, 2999, 0, n == 0) for n in range(3000)]

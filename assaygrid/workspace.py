@@ -85,10 +85,10 @@ class Relay:
     def __init__(self):
         self._latest = None
 
-    def pass_on(self, rows: DataFrame) -> DataFrame:
+    def pass_on(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write ``rows`` and read them back. The table passed on before is released."""
         folder = Scratch(rows.sparkSession, "stage")
-        rows.write.parquet(folder.path, "append", compression="zstd")
+        rows.write.parquet(folder.path, "append", compression=compression)
         self.release()
         self._latest = folder
         return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
@@ -100,17 +100,12 @@ class Relay:
             self._latest = None
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing a table that lasts until the application ends."""
-    return Relay().pass_on(rows)
-
-
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Cut lineage by writing a table that lasts until the block ends."""
     relay = Relay()
     try:
-        yield relay.pass_on(rows)
+        yield relay.pass_on(rows, compression)
     finally:
         relay.release()
 
@@ -131,10 +126,13 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a scan that is followed by costly per-row work.
 
     Spark cuts a small table into one split per core, but few row groups leave most splits empty.
-    A table with more splits than cores, as any large one has, is not shuffled.
+    A table that half fills a full-sized split per core, as any large one does, is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = 2 * size < cores * spark._jconf.filesMaxPartitionBytes()
+    return scan.repartition(cores, *key) if is_small else scan
 
 
 def instalments(rows: DataFrame, key: str, count: int) -> list[DataFrame]:

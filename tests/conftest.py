@@ -36,7 +36,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory, pytestconfig):
     scratch = tmp_path_factory.mktemp("spark")
     options = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4, 2]",
         "spark.driver.memory": "6g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -54,7 +54,7 @@ def write_token_files(
     spark = docs.sparkSession
     folder = Folder(spark, folder).require_empty().qualified()
     id_type = encoder.id_type
-    with staged(docs.select("doc_id", encoder.encode("text").alias("ids"))) as tokens:
+    with staged(docs.select("doc_id", encoder.encode("text").alias("ids")), "zstd") as tokens:
         counts = count_codes(tokens, "ids", encoder.id_count, lambda ids: _unpack(ids, id_type)[0])
         ids_by_rank = np.argsort(-counts, kind="stable").astype("<u4")
         with create_file(f"{folder}/{_RANKS_FILE}") as file:

@@ -7,12 +7,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from assaygrid.llm import fixity
+from assaygrid.llm import fixity, warc
 from assaygrid.llm.corpus import SCHEMAS
 from assaygrid.llm.fixity import audit_replicas, build_tree
 from assaygrid.llm.warc import scan_spans, write_warc
 from assaygrid.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, failing_once, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
 WHEN = datetime(2024, 5, 6, tzinfo=UTC)
@@ -39,6 +39,11 @@ def flip(file, offset):
     file.write_bytes(content)
 
 
+def write_pages(spark, folder, ids):
+    rows = [(n, f"https://example.org/{n}", prose(n, 500)) for n in ids]
+    write_warc(small_table(spark, rows, SCHEMAS["pages"]).coalesce(1), str(folder), WHEN, 200_000)
+
+
 def tree_of(spark, folder):
     build_tree(spark, str(folder), f"{folder}-tree")
     return f"{folder}-tree"
@@ -48,8 +53,7 @@ def tree_of(spark, folder):
 def archive(spark, tmp_path_factory):
     """A sound archive of several files, each of several offset ranges, with its tree."""
     folder = tmp_path_factory.mktemp("warc") / "sound copy"
-    rows = [(n, f"https://example.org/{n}", prose(n, 500)) for n in range(600)]
-    write_warc(small_table(spark, rows, SCHEMAS["pages"]).coalesce(1), str(folder), WHEN, 200_000)
+    write_pages(spark, folder, range(600))
     return folder, tree_of(spark, folder)
 
 
@@ -70,6 +74,15 @@ def test_odd_pages_become_standard_records(spark, tmp_path):
         write_warc(pages, str(tmp_path), WHEN)
 
 
+def test_a_repeated_task_writes_the_same_files(spark, archive, tmp_path, monkeypatch):
+    def contents(folder):
+        return {file.name: file.read_bytes() for file in folder.glob("*.warc.gz")}
+
+    monkeypatch.setattr(warc, "create_file", failing_once())
+    write_pages(spark, tmp_path, reversed(range(600)))
+    assert contents(tmp_path) == contents(archive[0])
+
+
 def test_every_kind_of_damage_is_located(spark, archive, tmp_path, either_size):
     sound, sound_tree = archive
     copy = shutil.copytree(sound, tmp_path / "copy")

@@ -11,13 +11,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from assaygrid.llm import vbyte
+from assaygrid.llm import token_files, vbyte
 from assaygrid.llm.corpus import tokenizer_file
 from assaygrid.llm.queries import WORD_TOKENIZER, token_file_round_trip
 from assaygrid.llm.token_files import read_token_files, write_token_files
 from assaygrid.llm.token_ids import TokenEncoder
 from assaygrid.llm.word_cache import WordCache
-from tests.llm.support import ODD_TEXTS, make_docs, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, failing_once, make_docs, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
 
@@ -90,6 +90,17 @@ def test_odd_rows_over_many_shards(spark, tmp_path, as_if_large, name, end_id):
     assert by_rank == sorted(by_rank, reverse=True)
 
 
+def test_repeated_tasks_write_the_same_files(spark, tmp_path, encoder, monkeypatch):
+    def written(folder):
+        write_token_files(docs, str(folder), encoder, shard_tokens=300)
+        return {file.name: file.read_bytes() for file in folder.glob("*.tok")}
+
+    docs = make_docs(spark, ((n, prose(n, 20)) for n in range(20)))
+    undisturbed = written(tmp_path / "first")
+    monkeypatch.setattr(token_files, "create_file", failing_once())
+    assert written(tmp_path / "second") == undisturbed
+
+
 def test_damage_is_noticed_and_a_used_folder_is_refused(spark, tmp_path, encoder):
     docs = make_docs(spark, [(1, prose(1, 50))])
     write_token_files(docs, str(tmp_path), encoder)

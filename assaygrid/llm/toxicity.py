@@ -21,8 +21,8 @@ from assaygrid.operators.arrays import to_matrix, to_vectors
 from assaygrid.operators.joins import attach
 from assaygrid.workspace import spread, staged
 
-# A word's terms are its first five letters, its first seven, and all of them.
-_TERM_LENGTHS = (5, 7, 2**31)
+# A word's terms are its first four, six and eight letters, and all of them.
+_TERM_LENGTHS = (4, 6, 8, 2**31)
 # Every term is taken to occur in this many more harmless texts, so that rare ones count little.
 _HARMLESS_PRIOR = 2
 # Every text is taken to have this many more words, so that one word makes no text dense.
@@ -102,11 +102,14 @@ def _count_terms(sample: DataFrame, max_terms: int) -> list[np.ndarray]:
         return pa.array(distinct, pa.list_(pa.int64()))
 
     chance = F.col("n_toxic") / (F.col("n_texts") + _HARMLESS_PRIOR)
+    # A term must stay if only one harmless text holds it back, or that text would not be judged
+    # like an unseen one.
+    without_one = F.greatest(F.col("n_texts") - 1, "n_toxic") + _HARMLESS_PRIOR
     counted = (
         sample.select("toxic", F.explode(map_text("text", kernel, "array<bigint>")).alias("term"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n_texts"))
-        .where(chance > min(_LEVELS))
+        .where(F.col("n_toxic") / without_one > min(_LEVELS))
         .orderBy(chance.desc(), "term")
         .limit(max_terms)
     )

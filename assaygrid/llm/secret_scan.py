@@ -175,7 +175,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     # With starts and ends sorted apart, text lies between an end and the next start, if at all.
     gaps = F.arrays_zip(
         F.array_prepend(F.sort_array(spans.end), 0).alias("start"),
-        F.array_append(spans.start, F.length(text)).alias("end"),
+        F.array_append(spans.start, F.octet_length(text)).alias("end"),
     )
 
     def masked(wide: Column) -> Column:

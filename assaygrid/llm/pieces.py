@@ -22,9 +22,8 @@ from assaygrid.llm.workers import PerWorker, map_text, struct_of
 
 # The sign that stands for a space in pieces.
 _SPACE_SIGN = "▁"
-_CACHE_BYTES = 8 * 2**20
-_CHUNK_BYTES = 2**21
-_CHUNK_IDS = 2**19
+_CACHE_BYTES = 2**21
+_CHUNK_IDS = 2**18
 
 # Shows whether a model normalises text, drops spaces or segments in some other way than BPE.
 _PROBE = "  The ﬁrst  unsegmentable pretokenisations:\tＡ 12345 \U0001f9ea\n "
@@ -48,7 +47,7 @@ class PieceModel:
     def encode(self, text: Column | str) -> Column:
         """A text's ids followed by the end id, which is all that a null or empty text gets."""
         codec = self._codec
-        return map_text(text, lambda texts: codec.get().encode(texts), "array<int>", _CHUNK_BYTES)
+        return map_text(text, lambda texts: codec.get().encode(texts), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids; empty for a null list.
@@ -76,7 +75,7 @@ class PieceModel:
             ids = codec.get().encode(texts)
             return struct_of(ids=ids, decoded=codec.get().decode(ids))
 
-        return map_text(text, kernel, "ids array<int>, decoded string", _CHUNK_BYTES)
+        return map_text(text, kernel, "ids array<int>, decoded string")
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:

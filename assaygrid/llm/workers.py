@@ -35,6 +35,8 @@ def map_text(
 
     @F.arrow_udf(result_type)
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # With one allocator, what Arrow frees serves NumPy and the other way round.
+        pa.set_memory_pool(pa.system_memory_pool())
         for texts in batches:
             for run in row_runs(pc.binary_length(texts).to_numpy(), chunk_bytes, chunk_rows):
                 yield kernel(texts[run])

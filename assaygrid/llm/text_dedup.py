@@ -22,6 +22,7 @@ from assaygrid.llm.linking import deal_into_tiles, mark_copies, with_components
 from assaygrid.llm.shingles import CirculantMinHash, link_similar_sets, shingle_sets
 from assaygrid.llm.workers import PerWorker, map_groups, map_text
 from assaygrid.operators.joins import attach
+from assaygrid.operators.skew import before_fan_out
 from assaygrid.workspace import checkpoint, checkpoint_sized, staged
 
 # Sets of one size class differ in size by less than this factor.
@@ -195,7 +196,7 @@ def _split_crowded(entries: DataFrame, sets: DataFrame, rule: TextSimilarity) ->
 def _with_reach(crowd: DataFrame, sets: DataFrame, rule: TextSimilarity) -> DataFrame:
     """The entries that can be similar to a set of any size, with the largest such size."""
     private = (
-        sets.join(crowd, "id", "semi")
+        before_fan_out(sets.join(crowd, "id", "semi"), "id")
         .select("id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("id").alias("id"))

@@ -72,11 +72,11 @@ class KeyRanges:
     are text or whole numbers, and together unique. Nulls come last.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+    def __init__(self, rows: DataFrame, columns: Sequence[str], row_count: int | None = None):
         spark = rows.sparkSession
         parts = [part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), name)]
         key = F.struct(*parts)
-        keys, size = rows.select(key.alias("key")), rows.count()
+        keys, size = rows.select(key.alias("key")), row_count or rows.count()
         useful = max(size // KEY_ROWS.of(spark), spark.sparkContext.defaultParallelism)
         wanted = _SAMPLED_PER_RANGE * min(useful, shuffle_partitions(spark))
         sample = draw_sample(keys, "key", wanted, row_count=size)["key"].combine_chunks().sort()

@@ -63,6 +63,11 @@ class Standings:
         counts = distribution(stacked, "_value", [*by, "_column"])
         self._ranks = _Ranks.measure(counts.select(*by, "_column", "_value", "ties", rank))
 
+    @property
+    def value_count(self) -> int:
+        """How many values were counted in all columns together."""
+        return self._ranks.coverage
+
     @property
     def are_broadcast(self) -> bool:
         """Whether rows get their percentiles without a shuffle, and so keep their order."""

@@ -47,7 +47,7 @@ def score_items(rows: DataFrame, key: Sequence[str], catalog: Catalog = GLYCATIO
     """
     items = as_items(rows, catalog)
     standings = Standings(items, SCORE_PREFIXES)
-    ranges = KeyRanges(items, ["category", "food", *key])
+    ranges = KeyRanges(items, ["category", "food", *key], standings.value_count // len(SUMS))
     if standings.are_broadcast:
         numbered = ranges.number(items, widen=standings.add_scores)
     else:

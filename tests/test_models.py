@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 
 from assaygrid.catalog import COOKING_METHODS, GLYCATION
+from assaygrid.operators.kmeans import assign, fit_centres
 from assaygrid.plans.embeddings.names import read_items_and_cache
 from assaygrid.plans.models import imputation, methods, names, profiles
 from assaygrid.sources.outputs import Output
+from assaygrid.sources.tables import small_table
 from tests.support import INF, NAN, make_table, tuples
 
 MEASURES = GLYCATION.columns
@@ -98,3 +100,11 @@ def test_rare_profiles_get_clusters_beside_a_crowd_of_copies(spark, tmp_path):
     profiles.cluster_profiles(measurements, ["cml", "cel"], str(tmp_path), clusters=4)
     clusters = tuples(Output(spark, tmp_path).read("clusters"), "row_count", "cml")
     assert clusters == [(1, 0.1), (1, 0.25), (1, 1), (20_000, 0.5)]
+
+
+def test_passes_go_on_until_the_centres_are_settled(spark):
+    points = np.random.default_rng(0).random((4000, 1))
+    table = small_table(spark, list(enumerate(points)), "id bigint, vector array<double>")
+    centres = fit_centres(table, "id", 3, moving_share=0)
+    nearest = assign(points, centres)
+    assert centres[:, 0] == pytest.approx([points[nearest == n].mean() for n in range(3)], abs=1e-3)

@@ -1,14 +1,16 @@
 """The document jobs: against a plain reading of the sample files, and on hand-made studies."""
 
+import math
 import re
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from assaygrid.catalog import GLYCATION, Catalog, Measure
-from assaygrid.operators.embedding import Model
+from assaygrid.operators.embedding import Model, digest_encoder
 from assaygrid.plans.documents import comparison, editions, extraction, ingestion, publishing
 from assaygrid.plans.documents.intake import Intake
 from assaygrid.plans.embeddings.cache import EmbeddingCache
@@ -94,6 +96,25 @@ class TestSampleFiles:
     def test_pooled_items(self, spark, tables, rows):
         assert_matches(publishing.publish_tables(spark, tables), word_files.scored(rows))
 
+    def test_pooled_items_with_centrality(self, spark, tables, rows):
+        cache = pd.read_parquet(f"{tables}/embedding_cache.parquet").sort_values("entry_id")
+        vectors = {
+            entry.text: entry.embedding
+            for entry in cache[cache.model == "enc-small"].dropna().itertuples()
+            if len(entry.embedding) == 8 and 0 < np.abs(entry.embedding).max() < np.inf
+        }
+
+        def unit(text):
+            vector = np.array(vectors.get(text, digest_encoder([text])[0]))
+            return vector / math.hypot(*vector)
+
+        items = word_files.scored(rows)
+        distance = items.food.map(lambda name: 1 - unit(name) @ unit("Food"))
+        items["food_centrality"] = 100 * (distance.max() - distance) / np.ptp(distance)
+        items = items.sort_values("food_centrality", ascending=False, kind="stable")
+        expected = items.assign(sort_no=range(1, len(items) + 1))
+        assert_matches(publishing.publish_tables_with_centrality(spark, tables), expected)
+
     def test_pooled_summary(self, spark, tables, rows):
         summary = publishing.publish_method_summary(spark, tables)
         assert_matches(summary, word_files.summarised(rows))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from assaygrid.llm import ragged
+from assaygrid.llm.plain_words import PlainWords, ids_of, is_plain
 from assaygrid.llm.texts import split_words
 from assaygrid.llm.word_cache import WordCache
 from assaygrid.llm.workers import PerWorker, map_text
@@ -51,6 +52,7 @@ class _Encoder:
         apart = [token for word in _PROBE.split() for token in self._ids(word)]
         by_word = self._ids(_PROBE) == apart and len(self._mark) == 1
         self._cache = WordCache(self._encode_words, _CACHE_BYTES) if by_word else None
+        self._plain_words = PlainWords(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._cache:
@@ -61,6 +63,12 @@ class _Encoder:
         return ragged.to_binary(*ended)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        plain = is_plain(words) & self._plain_words.applies
+        others = self._in_shared_calls(words.filter(~plain))
+        both = pa.concat_arrays([others, self._plain_words.encode(words.filter(plain))])
+        return both.take(np.argsort(np.argsort(plain, kind="stable")))
+
+    def _in_shared_calls(self, words: pa.Array) -> pa.Array:
         """A call costs as much as a word does, so many words share one, with marks between."""
         parts = [self._one_by_one([])]
         for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
@@ -77,4 +85,4 @@ class _Encoder:
         return pa.array(map(self._ids, texts), pa.list_(pa.int32()))
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return ids_of(self._tokenizer, text)

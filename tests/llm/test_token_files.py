@@ -1,5 +1,6 @@
 """Token files: the code itself, and round trips against the tokenizers library."""
 
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -9,10 +10,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from assaygrid.llm import token_files, vbyte
 from assaygrid.llm.corpus import tokenizer_file
+from assaygrid.llm.plain_words import PlainWords, is_plain
 from assaygrid.llm.queries import WORD_TOKENIZER, token_file_round_trip
 from assaygrid.llm.token_files import read_token_files, write_token_files
 from assaygrid.llm.token_ids import TokenEncoder
@@ -31,6 +33,11 @@ def encoder(spark):
     return TokenEncoder(spark, tokenizer_file(WORD_TOKENIZER), end_id=1)
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+
+
 def test_the_code_by_hand():
     control, data = vbyte.encode(np.array([255, 256, 65_536, 2**32 - 1]))
     assert control.tolist() == [0b11_10_01_00]
@@ -59,6 +66,24 @@ def test_a_full_word_cache_forgets_rare_words_and_stays_right():
     assert asked.count("the") == 1
 
 
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(tokenizer):
+    draw, characters = random.Random(0), [*map(chr, range(1, 400)), *"\u0301\u030c.,'s" * 9]
+    words = pa.array(["".join(draw.choices(characters, k=1 + n % 5)) for n in range(100_000)])
+    plain, shortcut = words.filter(is_plain(words)), PlainWords(tokenizer)
+    expected = tokenizer.encode_batch(plain.to_pylist(), add_special_tokens=False)
+    assert shortcut.applies and len(plain) > 5000
+    assert shortcut.encode(plain).to_pylist() == [encoding.ids for encoding in expected]
+    assert shortcut.encode(plain[:0]).to_pylist() == []
+
+
+def test_other_tokenizers_take_no_shortcut(tokenizer):
+    cased, extended = (Tokenizer.from_str(tokenizer.to_str()) for _ in range(2))
+    cased.normalizer = normalizers.NFC()
+    extended.add_tokens(["glycation"])
+    by_bytes = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert not any(PlainWords(other).applies for other in (cased, extended, by_bytes))
+
+
 def test_the_sample_corpus(spark, tables, documents):
     encoded = library_ids(doc["text"] for doc in documents)
     expected = [

@@ -14,7 +14,7 @@ from assaygrid.plans.corrections.table import CorrectedTable
 from assaygrid.plans.documents.editions import merge_editions
 from assaygrid.plans.documents.ingestion import ingest_resumably
 from assaygrid.plans.documents.intake import Intake
-from assaygrid.plans.documents.publishing import publish, publish_separately
+from assaygrid.plans.documents.publishing import publish, publish_distinct, publish_separately
 from assaygrid.plans.embeddings.cache import EmbeddingCache, fill_from_service
 from assaygrid.plans.releases.records import import_records
 from assaygrid.queries import all_queries
@@ -64,7 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Turn Word studies into the published item table and cooking-method summary."""
-    job = publish_separately if options.separately else publish
+    pooling = publish_distinct if options.distinct else publish
+    job = publish_separately if options.separately else pooling
     return job(_documents(spark, options), options.output, options.methods, _intake(options)).report
 
 
@@ -148,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     command = _with_document_options(add("publish", _publish))
-    command.add_argument("--separately", action="store_true", help="score each study on its own")
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--separately", action="store_true", help="score each study on its own")
+    mode.add_argument("--distinct", action="store_true", help="leave out old editions and copies")
     command.add_argument("--methods", nargs="+", default=COOKING_METHODS, help="the vocabulary")
 
     command = _with_document_options(add("ingest", _ingest))

@@ -4,17 +4,20 @@ Rows compare by their two texts and their measures as numbers. Spelling of numbe
 column order and extra columns make no difference.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaygrid.catalog import Catalog
-from assaygrid.operators.grids import SOUND
+from assaygrid.operators.grids import SOUND, CheckedGrids
 from assaygrid.operators.joins import attach
 from assaygrid.operators.ordering import number_within
 from assaygrid.plans.core import changed_items, with_published_names, with_sums
+from assaygrid.plans.documents.editions import newest_editions
 from assaygrid.plans.documents.intake import DEFAULT_INTAKE, FILE_COLUMNS, Intake, read_study_files
 from assaygrid.sources.tables import read_table
-from assaygrid.workspace import checkpoint, spread
+from assaygrid.workspace import checkpoint, checkpoint_measured, spread
 
 _CONTENT = ["body_rows", "first_sum", "second_sum"]
 _HEX_DIGITS = 16
@@ -26,16 +29,9 @@ def find_copies(documents: DataFrame, intake: Intake = DEFAULT_INTAKE) -> DataFr
     A group's original is its oldest file. Files are compared by the sums of their rows' SHA-256
     digests, 128 bits of each, so neither rows nor files are ever paired.
     """
-    digest = F.sha2(F.to_json(F.struct("food", "specification", *_amounts(intake.catalog))), 256)
-
-    def digest_sum(start: int) -> Column:
-        return F.sum(F.conv(F.substring("digest", start, _HEX_DIGITS), 16, 10).cast("decimal(28)"))
-
-    rows = intake.check(documents).rows.select(*FILE_COLUMNS, digest.alias("digest"))
-    figures = F.count("*"), digest_sum(1), digest_sum(1 + _HEX_DIGITS)
-    files = checkpoint(rows.groupBy(*FILE_COLUMNS).agg(*figures).toDF(*FILE_COLUMNS, *_CONTENT))
+    files = checkpoint(_contents(intake.check(documents).rows, intake.catalog))
     groups = files.groupBy(*_CONTENT).agg(
-        F.min(F.struct("modified_at", "file_id")).file_id.alias("original_file_id"),
+        _oldest_file().alias("original_file_id"),
         F.count("*").alias("group_files"),
         F.count_distinct("study_id").alias("group_studies"),
     )
@@ -51,6 +47,24 @@ def find_copies(documents: DataFrame, intake: Intake = DEFAULT_INTAKE) -> DataFr
     )
 
 
+def without_copies(checked: CheckedGrids, catalog: Catalog) -> CheckedGrids:
+    """Keep the rows of each study's current edition, and of equal current editions the oldest.
+
+    Editions are chosen first, so a table that one study has replaced is still kept for another
+    study in which it is current. An edition without rows displaces the one before, and is no copy.
+    """
+    editions = newest_editions(checked).select("newest.file_id")
+    files = _contents(attach(checked.rows, editions, ["file_id"], "semi"), catalog)
+    originals, figures = checkpoint_measured(
+        files.groupBy(*_CONTENT).agg(_oldest_file().alias("file_id"), F.count("*").alias("files")),
+        grids_pooled=F.count("*"),
+        grids_copied=F.coalesce(F.sum(F.col("files") - 1), F.lit(0)),
+        rows_pooled=F.coalesce(F.sum("body_rows"), F.lit(0)),
+    )
+    rows = attach(checked.rows, originals.select("file_id"), ["file_id"], "semi")
+    return replace(checked, rows=rows, report=checked.report | figures)
+
+
 def diff_editions(documents: DataFrame, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
     """The items that each sound edition of a study adds, removes or changes against the last."""
     checked = intake.check(documents)
@@ -75,6 +89,22 @@ def diff_editions(documents: DataFrame, intake: Intake = DEFAULT_INTAKE) -> Data
     return changes.withColumnsRenamed({"newer": "file_id", "previous": "previous_file_id"})
 
 
+def _contents(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per file that has rows, with figures that are equal where the rows are."""
+    digest = F.sha2(F.to_json(F.struct("food", "specification", *_amounts(catalog))), 256)
+
+    def digest_sum(start: int) -> Column:
+        return F.sum(F.conv(F.substring("digest", start, _HEX_DIGITS), 16, 10).cast("decimal(28)"))
+
+    digested = rows.select(*FILE_COLUMNS, digest.alias("digest"))
+    figures = F.count("*"), digest_sum(1), digest_sum(1 + _HEX_DIGITS)
+    return digested.groupBy(*FILE_COLUMNS).agg(*figures).toDF(*FILE_COLUMNS, *_CONTENT)
+
+
+def _oldest_file() -> Column:
+    return F.min(F.struct("modified_at", "file_id")).file_id
+
+
 def _amounts(catalog: Catalog) -> list[Column]:
     """The measures, with negative zero as zero."""
     return [(F.col(column) + 0.0).alias(column) for column in catalog.columns]

@@ -11,7 +11,7 @@ from assaygrid.reporting import JobResult
 from assaygrid.sources.outputs import Output, Version
 from assaygrid.workspace import checkpoint, fresh_folder, instalments
 
-_STUDY = ["study_id"]
+_STUDY, _STAMP = ["study_id"], ["modified_at", "file_id"]
 
 
 def merge_editions(
@@ -31,17 +31,18 @@ def merge_editions(
     return JobResult(output.read("rows").where(F.isnotnull("row_index")), output.report)
 
 
+def newest_editions(checked: CheckedGrids) -> DataFrame:
+    """Each study with the time and id of its ``newest`` sound file; the greater id wins a tie."""
+    sound = checked.verdicts.where(F.col("status") == SOUND)
+    return sound.groupBy("study_id").agg(F.max(F.struct(*_STAMP)).alias("newest"))
+
+
 def accept_editions(checked: CheckedGrids, version: Version) -> DataFrame:
     """Record and return the checked files that become current, and quarantine the faulty ones."""
-    stamp = F.struct("modified_at", "file_id")
-    editions = (
-        checked.verdicts.where(F.col("status") == SOUND)
-        .groupBy("study_id")
-        .agg(F.max(stamp).alias("newest"))
-    )
+    editions = newest_editions(checked)
     if "editions" in version:
         stored = version.look_up("editions", editions.select("study_id"))
-        stored = stored.select("study_id", stamp.alias("stored"))
+        stored = stored.select("study_id", F.struct(*_STAMP).alias("stored"))
         editions = editions.join(stored, "study_id", "left").where(
             F.isnull("stored") | (F.col("newest") > F.col("stored"))
         )

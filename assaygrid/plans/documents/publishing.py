@@ -32,6 +32,7 @@ from assaygrid.plans.core import (
     with_published_names,
     with_sums,
 )
+from assaygrid.plans.documents.comparison import without_copies
 from assaygrid.plans.documents.intake import DEFAULT_INTAKE, Intake, quarantine, read_study_files
 from assaygrid.plans.embeddings.cache import EmbeddingCache
 from assaygrid.plans.embeddings.centrality import scale_names
@@ -64,6 +65,18 @@ def publish(
     return _release(checked, items, output_folder, vocabulary, intake.catalog)
 
 
+def publish_distinct(
+    documents: DataFrame,
+    output_folder: str,
+    vocabulary: Sequence[str] = COOKING_METHODS,
+    intake: Intake = DEFAULT_INTAKE,
+) -> JobResult:
+    """:func:`publish` without replaced editions and copies, so that no table is ranked twice."""
+    checked = without_copies(intake.check(documents), intake.catalog)
+    items = score_items(_accepted_rows(checked), _ROW, intake.catalog)
+    return _release(checked, items, output_folder, vocabulary, intake.catalog)
+
+
 def publish_with_centrality(
     documents: DataFrame,
     output_folder: str,
@@ -197,6 +210,12 @@ def publish_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish(documents, fresh_folder(spark, "release"), vocabulary).rows
 
 
+def publish_without_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The item table of each study's current edition, with copies of one table counted once."""
+    documents, vocabulary = read_study_files(spark, sf_dir), read_vocabulary(spark, sf_dir)
+    return publish_distinct(documents, fresh_folder(spark, "release"), vocabulary).rows
+
+
 def publish_tables_with_centrality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The item table of all delivered studies with each name's centrality, the highest first."""
     documents, vocabulary = read_study_files(spark, sf_dir), read_vocabulary(spark, sf_dir)

@@ -29,6 +29,14 @@ def test_publish_from_a_folder(run, tmp_path):
     assert Path(printed["tables"]["items"][0]).is_dir()
 
 
+def test_a_study_delivered_twice_is_published_once(run, tmp_path):
+    for sender in ("first", "second"):
+        (tmp_path / "inbox" / sender).mkdir(parents=True)
+        (tmp_path / "inbox" / sender / "study.docx").write_bytes(document(STUDY))
+    report = run("publish", "--folder", tmp_path / "inbox", "--distinct")["report"]
+    assert (report["grids_copied"], report["written"]["items"]) == (1, 8)
+
+
 def test_queries_are_listed_and_run(run, tables, capsys):
     main(["list"])
     assert "measure_ranges: How often" in capsys.readouterr().out

@@ -96,6 +96,15 @@ class TestSampleFiles:
     def test_pooled_items(self, spark, tables, rows):
         assert_matches(publishing.publish_tables(spark, tables), word_files.scored(rows))
 
+    def test_pooled_items_without_copies(self, spark, tables, files, rows, current_rows):
+        by_file, originals = dict(list(current_rows.groupby("file_id"))), {}
+        for file_id in files.sort_values(["modified_at", "file_id"]).file_id:
+            if file_id in by_file:
+                originals.setdefault(frozenset(contents(by_file[file_id]).items()), file_id)
+        pooled = rows[rows.file_id.isin(originals.values())]
+        assert len(pooled) < len(rows)
+        assert_matches(publishing.publish_without_copies(spark, tables), word_files.scored(pooled))
+
     def test_pooled_items_with_centrality(self, spark, tables, rows):
         cache = pd.read_parquet(f"{tables}/embedding_cache.parquet").sort_values("entry_id")
         vectors = {
@@ -353,6 +362,25 @@ class TestComparing:
         expected = [(1, 1, "in/1.docx", 1, False, 2, 1, 3), (2, 1, "in/2.docx", 1, True, 2, 1, 3)]
         assert tuples(found) == expected
 
+    def test_each_current_table_is_pooled_once(self, spark, either_size):
+        old, new, withdrawn = (document([HEADER, item(name)]) for name in ("old", "new", "gone"))
+        delivered = [
+            (1, 1, old),
+            (1, 3, new),
+            (1, 4, b""),
+            (2, 5, old),
+            (3, 2, new),
+            (4, 2, new),
+            (5, 1, withdrawn),
+            (5, 1, document([HEADER])),
+        ]
+        files = ({"study_id": s, "modified_at": day(d), "content": c} for s, d, c in delivered)
+        checked = Intake().check(make_table(spark, "study_files", files))
+        pooled = comparison.without_copies(checked, GLYCATION)
+        assert tuples(pooled.rows, "file_id", "specification") == [(4, "old"), (5, "new")]
+        figures = {"grids_pooled": 2, "grids_copied": 2, "rows_pooled": 2}
+        assert pooled.report == checked.report | figures
+
     def test_editions_are_compared_past_faulty_ones(self, spark, either_size):
         first = [HEADER, item("kept", "-0"), item("zero", "nan"), item("twice", 2)]
         second = [HEADER, item("twice", 2), item("twice", 4), item("zero", 0), item("kept", 0)]

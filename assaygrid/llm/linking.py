@@ -1,11 +1,13 @@
 """Steps that near-duplicate operators share, all safe when one group holds much of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaygrid.functions.numbers import clamp
+from assaygrid.llm.workers import map_groups
 from assaygrid.operators.joins import attach
 from assaygrid.operators.links import connected_groups
 from assaygrid.session import shuffle_partitions
@@ -67,6 +69,23 @@ def deal_into_tiles(entries: DataFrame, weight: Column, side_weight: int) -> Dat
     return shaped.withColumn("tile", F.explode(tiles)).withColumns(roles).drop("height", "width")
 
 
+def map_tiles(
+    tiles: DataFrame,
+    kernel: Callable[[pa.Table], pa.Table],
+    schema: str,
+    apart: Sequence[str] = (),
+) -> DataFrame:
+    """Apply ``kernel`` to the rows of each tile that are equal in the ``apart`` columns.
+
+    The tiles of a bucket go round the tasks in turn. Placed by a hash, several tiles of a heavy
+    bucket would share a task while other tasks had none.
+    """
+    tasks = shuffle_partitions(tiles.sparkSession)
+    task = (F.pmod(F.xxhash64("bucket"), tasks) + F.col("tile")) % tasks
+    placed = tiles.repartitionById(tasks, task.cast("int"))
+    return map_groups(placed, ["bucket", "tile", *apart], kernel, schema)
+
+
 def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``, the least id that a row reaches, and whether it is ``kept``.
 

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaygrid.llm.corpus import one_row_per_id, packed
-from assaygrid.llm.linking import deal_into_tiles, mark_copies, with_components
+from assaygrid.llm.linking import deal_into_tiles, map_tiles, mark_copies, with_components
 from assaygrid.llm.shingles import CirculantMinHash, link_similar_sets, shingle_sets
-from assaygrid.llm.workers import PerWorker, map_groups, map_text
+from assaygrid.llm.workers import PerWorker, map_text
 from assaygrid.operators.joins import attach
 from assaygrid.operators.skew import before_fan_out
 from assaygrid.workspace import checkpoint, checkpoint_sized, staged
@@ -89,7 +89,7 @@ def _confirmed_links(
     def confirm(entries: DataFrame) -> DataFrame:
         tiles = deal_into_tiles(entries, F.col("n_shingles"), rule.tile_shingles)
         loaded, kernel = attach(sets, tiles, ["id"]), partial(link_similar_sets, rule.percent)
-        return map_groups(loaded, ["bucket", "tile"], kernel, "label bigint, other bigint")
+        return map_tiles(loaded, kernel, "label bigint, other bigint")
 
     followers = checkpoint(confirm(_leader_entries(leaders)).toDF("id", "label"))
     labelled = attach(members, followers, ["id"], "left")

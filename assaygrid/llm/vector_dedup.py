@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from assaygrid.functions.vectors import cosine_similarity, unit_vector
 from assaygrid.llm import lattice
 from assaygrid.llm.corpus import one_row_per_id
-from assaygrid.llm.linking import deal_into_tiles, mark_copies, with_components
-from assaygrid.llm.workers import map_groups
+from assaygrid.llm.linking import deal_into_tiles, map_tiles, mark_copies, with_components
 from assaygrid.operators.arrays import row_chunks, to_matrix, to_vectors, unite
 from assaygrid.operators.joins import attach
 from assaygrid.workspace import checkpoint, checkpoint_sized, staged
@@ -132,8 +131,8 @@ def _links(indexed: DataFrame, rule: VectorSimilarity) -> DataFrame:
 
     def compare(entries: DataFrame) -> DataFrame:
         tiles = deal_into_tiles(entries, F.lit(1), rule.tile_vectors).join(indexed, "id")
-        key, kernel = ["bucket", "tile", "table", "space"], partial(_compare_tile, rule)
-        return map_groups(tiles, key, kernel, "id bigint, other bigint, n_links bigint")
+        kernel, schema = partial(_compare_tile, rule), "id bigint, other bigint, n_links bigint"
+        return map_tiles(tiles, kernel, schema, apart=["table", "space"])
 
     meetings = checkpoint(_meetings(indexed, rule))
     homes = meetings.where("offers").select("bucket", "id")

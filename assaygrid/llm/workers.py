@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaygrid.llm.ragged import row_runs
-from assaygrid.operators.skew import before_fan_out
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
@@ -79,7 +78,8 @@ def map_groups(
 ) -> DataFrame:
     """Like ``applyInArrow`` on numeric keys without nulls, for very many groups of bounded size.
 
-    Groups cross into Python in ordinary batches, which spares each a round trip of its own.
+    Groups cross into Python in ordinary batches, which spares each a round trip of its own. The
+    caller places the groups: all rows of one must lie in the same partition.
     """
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +96,7 @@ def map_groups(
             yield from kernel(pa.Table.from_batches(unfinished)).to_batches()
 
     _prefer_small_batches(rows.sparkSession)
-    return before_fan_out(rows, *key).sortWithinPartitions(*key).mapInArrow(in_task, schema)
+    return rows.sortWithinPartitions(*key).mapInArrow(in_task, schema)
 
 
 def struct_of(**fields: Any) -> pa.StructArray:

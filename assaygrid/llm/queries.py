@@ -21,7 +21,13 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's candidate credentials, and which of them look live."""
+    """Each document's candidate credentials, and which of them look live.
+
+    A span of a base kind is the whole match, so that of an assignment begins at its keyword.
+    """
+
+    def reported(span: Column) -> Column:
+        return span.withField("start", F.when(span.base, span.match_start).otherwise(span.start))
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -31,7 +37,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         of_kind = F.filter("spans", lambda span: span.kind == kind)
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
-    return scan_secrets(read_corpus(spark, sf_dir)).select(
+    scanned = scan_secrets(read_corpus(spark, sf_dir))
+    return scanned.withColumn("spans", F.sort_array(F.transform("spans", reported))).select(
         "doc_id",
         *map(counted, ("assign", "access", "hex")),
         F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256"),

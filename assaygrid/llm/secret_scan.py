@@ -72,9 +72,10 @@ class Ownership:
 def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """One row per span: its ``kind``, ``start``, ``end``, ``value_hash`` and spread.
 
-    Spans cover the value alone, in code points from 0, the end excluded. Matches of one kind are
-    leftmost and do not overlap. ``n_owners`` and ``n_repositories`` count the holders of the value
-    in all of ``docs``. A span is ``live`` unless both reach the limits for an example.
+    Spans cover the value alone, in code points from 0, the end excluded. The whole match, with any
+    lead such as ``token=``, begins at ``match_start``. Matches of one kind are leftmost and do not
+    overlap. ``n_owners`` and ``n_repositories`` count the holders of the value in all of ``docs``.
+    A span is ``live`` unless both reach the limits for an example.
     """
     candidates = checkpoint(_candidates(docs, ownership))
     # Both steps combine rows before their shuffle, so a ubiquitous value burdens no single task.
@@ -95,9 +96,9 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id`` and its ``spans`` by start, then kind.
 
-    Each span has ``start``, ``kind``, ``end``, ``live``, and whether it is of a ``base`` kind. A
-    null or empty text has no span. Repeated rows get the same spans and add no holder; null ids
-    are scanned like any other; other columns are ignored.
+    Each span has ``start``, ``kind``, ``end``, ``live``, ``match_start``, and whether it is of a
+    ``base`` kind. A null or empty text has no span. Repeated rows get the same spans and add no
+    holder; null ids are scanned like any other; other columns are ignored.
     """
     keys = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
     found = attach(keys, _per_row(find_secrets(docs, ownership)), _ROW_KEY, "left")
@@ -139,8 +140,9 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
     )
     so_far = Window.partitionBy(*_ROW_KEY, "owner", "repository", "kind_no").orderBy("match_no")
     end = F.sum("advance").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = matches.withColumns({"start": end - F.col("length"), "end": end})
-    return placed.where("long_enough").drop("match_no", "advance", "length", "long_enough")
+    places = {"start": end - F.col("length"), "end": end, "match_start": end - F.col("extent")}
+    placed = matches.withColumns(places).where("long_enough")
+    return placed.drop("match_no", "advance", "extent", "length", "long_enough")
 
 
 def _matches(text: Column, kind: _Kind) -> Column:
@@ -157,6 +159,7 @@ def _matches(text: Column, kind: _Kind) -> Column:
             F.lit(kind.name).alias("kind"),
             number.alias("match_no"),
             (F.length(part.gap) + F.length(part.whole)).alias("advance"),
+            F.length(part.whole).alias("extent"),
             F.length(part.value).alias("length"),
             (F.length(part.value) >= kind.min_length).alias("long_enough"),
             F.unhex(F.sha2(part.value, 256)).alias("value_hash"),
@@ -166,7 +169,7 @@ def _matches(text: Column, kind: _Kind) -> Column:
 
 def _per_row(spans: DataFrame) -> DataFrame:
     base = (F.col("kind_no") < len(_BASE_KINDS)).alias("base")
-    span = F.struct("start", "kind_no", "kind", "end", "live", base)
+    span = F.struct("start", "kind_no", "kind", "end", "live", base, "match_start")
     return spans.groupBy(*_ROW_KEY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 

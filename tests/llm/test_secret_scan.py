@@ -16,9 +16,9 @@ ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A
 KINDS = [("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 
 
-def base_spans(text):
+def base_spans(text, group=1):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, least in KINDS
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -29,7 +29,7 @@ def base_spans(text):
 def test_the_sample_corpus_is_scanned_without_python(spark, tables, documents):
     result, expected = secret_spans(spark, tables), []
     for doc in documents:
-        spans = base_spans(doc["text"])
+        spans = base_spans(doc["text"], group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in KINDS]
         digest = hashlib.sha256(listed.encode()).hexdigest()
@@ -39,6 +39,24 @@ def test_the_sample_corpus_is_scanned_without_python(spark, tables, documents):
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    cases = [
+        ("\U0001f600 API_KEY' = 'made-up'", (1, 0, 0), "assign:2:21", ""),
+        (f"token={ACCESS}", (1, 1, 0), "assign:0:26,access:6:26", ""),
+        (f"{HEX}apikey:{HEX}", (1, 0, 2), "hex:0:33,assign:32:71,hex:39:71", ""),
+        (f"token={VENDOR} db://me:made-up@host", (1, 0, 0), "assign:0:46", ",vendor:6:46,url:55:62"),
+        ("token=token: abcdefg passwd=made-up", (1, 0, 0), "assign:21:35", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = make_docs(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), base + added, base + added)
+        for doc_id, (_, counts, base, added) in enumerate(cases)
+    ]
+    assert_same_rows(tuples(secret_spans(spark, str(tmp_path))), expected)
+
+
 def test_odd_rows(spark, either_size):
     draw = random.Random(0)
     parts = ["token", "API_KEY", "to\u212aen", "=", ": ", '"', "abc", "\U0001f600", "\n"]

@@ -1,13 +1,16 @@
 """Ridge regression on two crossed factors that both grow with the data."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.operators.joins import plan_join
-from assaygrid.workspace import checkpoint, checkpoint_measured, checkpoint_sized, size_in_bytes
+from assaygrid.operators.joins import plan_shuffle, repeated_join
+from assaygrid.operators.skew import Transform
+from assaygrid.workspace import Relay, checkpoint, staged
 
 # Residuals do not fall at every step, so a run counts as stuck only after this many without a fall.
 _PATIENCE = 200
@@ -22,55 +25,82 @@ def crossed_effects(
     effects. Eliminating ``b`` leaves a sparse system for ``a``, solved by preconditioned conjugate
     gradients on a table with one row per level. The rows of that system add up to at least 1, so
     no effect is further from its true value than the largest residual, which is ``tolerance``.
+    Only a few sums leave the executors at each step.
     """
-    cells, figures = checkpoint_measured(
-        rows.groupBy(factor, other).agg(F.count("*").alias("n"), F.sum(value).alias("y")),
-        mean=F.try_divide(F.sum("y"), F.sum("n")),
-    )
-    cells = cells.withColumn("y", F.col("y") - F.col("n") * (figures["mean"] or 0.0))
-    levels, other_bytes = checkpoint_sized(
-        cells.groupBy(other)
-        .agg((1 / (F.sum("n") + 1)).alias("weight"), F.sum("y").alias("level_y"))
-        .withColumn("level", F.monotonically_increasing_id())
-    )
-    cells = checkpoint(plan_join(cells, [other], other_bytes).join(cells, levels).drop(other))
-
-    n, weight = F.col("n"), F.col("weight")
-    state = (
-        cells.groupBy(factor)
-        .agg(
-            F.sum(n).alias("row_count"),
-            (1 + F.sum(n - weight * n * n)).alias("diagonal"),
-            F.sum(F.col("y") - n * weight * F.col("level_y")).alias("residual"),
-        )
-        .withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
-    )
-    state, figures = checkpoint_measured(state, size=size_in_bytes(state))
-    by_factor = plan_join(cells, [factor], figures["size"])
-    by_level = plan_join(cells, ["level"], other_bytes)
-
-    def with_image(current: DataFrame) -> DataFrame:
-        """Add the system matrix times the search direction."""
-        pulls = (
-            by_factor.join(cells, current.select(factor, "direction"))
-            .groupBy("level")
-            .agg(F.sum(weight * n * F.col("direction")).alias("pull"))
+    with (
+        _stored_cells(rows, factor, other, value) as cells,
+        repeated_join(cells.select(factor, "level", "share"), [factor]) as by_factor,
+        repeated_join(cells.select(factor, "level", "n"), ["level"]) as by_level,
+    ):
+        n, share, direction = F.col("n"), F.col("share"), F.col("direction")
+
+        def with_image(current: DataFrame) -> DataFrame:
+            """Add the system matrix times the search direction."""
+            pulls = (
+                by_factor(current.select(factor, "direction"))
+                .groupBy("level")
+                .agg(F.sum(share * direction).alias("pull"))
+            )
+            pulled = by_level(pulls).groupBy(factor).agg(F.sum(n * F.col("pull")).alias("image"))
+            return current.join(pulled.hint("merge"), factor).withColumn(
+                "image", (F.col("row_count") + 1) * direction - F.col("image")
+            )
+
+        start = (
+            cells.groupBy(factor)
+            .agg(
+                F.sum(n).alias("row_count"),
+                (1 + F.sum(n - share * n)).alias("diagonal"),
+                F.sum("y").alias("residual"),
+            )
+            .withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
         )
-        pulled = by_level.join(cells, pulls).groupBy(factor)
-        return current.join(pulled.agg(F.sum(n * F.col("pull")).alias("image")), factor).withColumn(
-            "image", (F.col("row_count") + 1) * F.col("direction") - F.col("image")
+        return _solve(start, factor, with_image, tolerance)
+
+
+@contextmanager
+def _stored_cells(rows: DataFrame, factor: str, other: str, value: str) -> Iterator[DataFrame]:
+    """One row per level of ``factor`` and numbered ``level`` of ``other`` that occur together.
+
+    ``n`` counts their rows, ``share`` is their weight in that level's effect, and ``y`` is the sum
+    of their centred values, less that share of the level's sum.
+    """
+    relay, n = Relay(), F.col("n")
+    try:
+        cells = relay.pass_on(
+            rows.groupBy(factor, other).agg(F.count("*").alias("n"), F.sum(value).alias("y"))
         )
+        (mean,) = cells.agg(F.try_divide(F.sum("y"), F.sum(n))).first()
+        cells = cells.withColumn("y", F.col("y") - n * (mean or 0.0))
+        with staged(
+            cells.groupBy(other)
+            .agg((1 / (F.sum(n) + 1)).alias("weight"), F.sum("y").alias("level_y"))
+            .withColumn("level", F.monotonically_increasing_id())
+        ) as levels:
+            joined, share = plan_shuffle(cells, [other]).join(cells, levels), n * F.col("weight")
+            rest = (F.col("y") - share * F.col("level_y")).alias("y")
+            cells = relay.pass_on(joined.select(factor, "level", n, share.alias("share"), rest))
+        yield cells
+    finally:
+        relay.release()
+
 
-    best, best_step = math.inf, 0
-    for step in count():
-        state, sums = checkpoint_measured(with_image(state), **_step_figures())
-        if (sums["largest_residual"] or 0.0) <= tolerance:
-            return state.select(factor, "row_count", "effect")
-        if sums["residual_residual"] < best:
-            best, best_step = sums["residual_residual"], step
-        elif step - best_step > max(_PATIENCE, best_step):
-            raise RuntimeError(f"The residuals have not fallen since step {best_step}")
-        state = _take_step(state, sums)
+def _solve(state: DataFrame, factor: str, with_image: Transform, tolerance: float) -> DataFrame:
+    relay, best, best_step = Relay(), math.inf, 0
+    figures = [figure.alias(name) for name, figure in _step_figures().items()]
+    try:
+        for step in count():
+            state = relay.pass_on(with_image(state))
+            sums = state.agg(*figures).first().asDict()
+            if (sums["largest_residual"] or 0.0) <= tolerance:
+                return checkpoint(state.select(factor, "row_count", "effect"))
+            if sums["residual_residual"] < best:
+                best, best_step = sums["residual_residual"], step
+            elif step - best_step > max(_PATIENCE, best_step):
+                raise RuntimeError(f"The residuals have not fallen since step {best_step}")
+            state = _take_step(state, sums)
+    finally:
+        relay.release()
 
 
 def _step_figures() -> dict[str, Column]:

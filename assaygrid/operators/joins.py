@@ -4,16 +4,21 @@ A lookup is broadcast only after its size has been measured. Beyond the limit bo
 shuffled, and each hot key is salted in proportion to its rows.
 """
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.operators.skew import find_hot_keys, with_piece_count
+from assaygrid.operators.skew import Transform, find_hot_keys, with_piece_count
 from assaygrid.session import BROADCAST_BYTES, LISTED_KEYS
 from assaygrid.workspace import checkpoint_measured, size_in_bytes
 
+# The rows in one partition of a table that is joined repeatedly.
+_RESIDENT_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class JoinPlan:
@@ -30,10 +35,7 @@ class JoinPlan:
         if self.broadcast:
             lookup = F.broadcast(lookup)
         elif self.hot_keys is not None:
-            # The salt depends on content alone, so a retried task sends rows to the same place.
-            own_salt = F.pmod(F.xxhash64(*facts.columns), F.col("_pieces"))
-            every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_pieces") - 1))
-            facts, lookup = self._salted(facts, own_salt), self._salted(lookup, every_salt)
+            facts, lookup = self._with_own_salt(facts), self._with_every_salt(lookup)
             keys.append("_salt")
         aliases = {key: f"_lookup_{key}" for key in keys}
         equal = [
@@ -43,6 +45,14 @@ class JoinPlan:
         joined = facts.join(lookup.withColumnsRenamed(aliases), equal, how)
         return joined.drop("_salt", *aliases.values())
 
+    def _with_own_salt(self, facts: DataFrame) -> DataFrame:
+        # The salt depends on content alone, so a retried task sends rows to the same place.
+        return self._salted(facts, F.pmod(F.xxhash64(*facts.columns), F.col("_pieces")))
+
+    def _with_every_salt(self, lookup: DataFrame) -> DataFrame:
+        salts = F.sequence(F.lit(0).cast("long"), F.col("_pieces") - 1)
+        return self._salted(lookup, F.explode(salts))
+
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         counted = with_piece_count(rows, self.on, self.hot_keys)
         return counted.withColumn("_salt", salt).drop("_pieces")
@@ -56,6 +66,37 @@ def plan_join(
     return JoinPlan(on, nullable, broadcast, None if broadcast else find_hot_keys(facts, on))
 
 
+def plan_shuffle(facts: DataFrame, on: Sequence[str]) -> JoinPlan:
+    """A salted shuffle, for lookups that grow with ``facts``. A null key matches nothing."""
+    return JoinPlan(on, (), False, find_hot_keys(facts, on))
+
+
+@contextmanager
+def repeated_join(facts: DataFrame, on: Sequence[str]) -> Iterator[Transform]:
+    """The inner join of a stored table to one lookup after another, until the block ends.
+
+    A loop of broadcasts would gather every step's lookup in one place. Here ``facts`` is shuffled
+    once and stays on the executors, and each lookup is shuffled to it. A null key matches nothing.
+    """
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(facts.count() / _RESIDENT_ROWS))
+    plan = plan_shuffle(facts, on)
+    salted = plan.hot_keys is not None
+    keys = [*on, "_salt"] if salted else list(on)
+    resident = (plan._with_own_salt(facts) if salted else facts).repartition(tasks, *keys).persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        placed = (plan._with_every_salt(lookup) if salted else lookup).repartition(tasks, *keys)
+        return resident.join(placed.hint("shuffle_hash"), keys).drop("_salt")
+
+    try:
+        # Spark relies on a cached table's partitioning only once the table is filled.
+        resident.count()
+        yield join
+    finally:
+        resident.unpersist()
+
+
 def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``lookup`` on equally named columns, null matching null.
 

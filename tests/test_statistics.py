@@ -1,5 +1,6 @@
 """Iterative, sketched and resampled statistics against direct computation."""
 
+import re
 import statistics
 
 import numpy as np
@@ -96,6 +97,21 @@ def test_study_bias_with_a_hot_study_and_a_hot_name(spark, as_if_large):
     assert_same_rows(found, ridge_bias(skewed.toPandas()), 1e-7)
 
 
+def test_study_bias_steps_broadcast_nothing_and_leave_the_cells_in_place(spark, plans_run):
+    rows = items_of(spark, [(f"n{n % 7}", n + 1, n % 4) for n in range(20)])
+    found = agreement.estimate_study_bias(rows).collect()
+    assert_same_rows(found, ridge_bias(rows.toPandas()), 1e-7)
+    steps = [plan for plan in plans_run if "pull#" in plan]
+    assert len(steps) > 1
+    for plan in steps:
+        assert "Broadcast" not in plan
+        assert len(re.findall(r"ShuffledHashJoin.*\n(?:.*Filter.*\n)?.*InMemoryTable", plan)) == 2
+
+
+def test_study_bias_without_a_usable_row(spark):
+    assert agreement.estimate_study_bias(items_of(spark, [(None, 5, 1), ("a", 0, 2)])).isEmpty()
+
+
 def test_a_gross_outlier_does_not_blur_its_peers(spark):
     peers = [1.0, 1.01, 1.02, 1.03, 1.04]
     rows = [("varied", x) for x in [*peers, 1e9]] + [("flat", x) for x in [0.1] * 5 + [1e9]]

all_terms_search: gather each text's terms in the task that holds it

Symptom: all_terms_search shuffled 138 MB for 0.05 GB of input, and twice broadcast a 138 MB table that grows with texts times searches.
Evidence: Per stage, 42 MB were lists of untested candidate terms per text, and 15 MB the same lists regrouped after testing, although one task already held all of a text's grams.
Fix: Texts are dealt out by hash in the plan that tests and groups their terms, so the lists are built without a shuffle; gram counts now pick a search's rarest term, so they are built only once. The index is still broadcast only when measured small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1066 -> 773 s, shuffle 4.37 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 210 -> 110 MB; at 6 GB of input CPU 4409 -> 2327 s, shuffle 28.51 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 256 -> 153 MB; with hot keys, at 1 GB of input CPU 1138 -> 616 s, shuffle 4.10 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 176 -> 109 MB.

@@ -2,7 +2,8 @@
 
 Trying every search on every row would be a cross join. Instead each distinct term is filed under
 its rarest *gram*, a short run of its characters, and is tried on just the distinct texts that hold
-that gram. Each search is then filed under its rarest term, and checked by term ids alone.
+that gram. Each search is then filed under its rarest term, as judged by those grams, and checked by
+term ids alone.
 """
 
 from collections.abc import Sequence
@@ -71,55 +72,85 @@ def _by_index(
     # The empty term, which every text holds, stands in for a search without terms.
     each_term = F.explode(F.array_union("terms", F.lit([""])))
     wanted = checkpoint(searches.withColumn("_term", each_term))
-    cells = rows.select(*within, F.explode(_searchable(columns)).alias("_text"))
-    texts = cells.groupBy(*within, "_text").agg(F.count("*").alias("_cells"))
-    hits = _occurrences(texts, wanted.select(*within, "_term").distinct(), within)
-    filed = _file_under_rarest(wanted, hits, [*within, "_term"]).withColumns(
+    texts = _distinct_texts(rows, columns, within)
+    terms = wanted.select(*within, "_term").distinct()
+    index, index_size = checkpoint_sized(_index_terms(texts, terms, within))
+    filed = _file_under_rarest(wanted, index, [*within, "_term"]).drop("_cells")
+    filed = filed.withColumns(
         {"_term": F.xxhash64("_term"), "_needed": F.transform("terms", lambda t: F.xxhash64(t))}
     )
 
-    key = [*within, "_text"]
-    held, size = checkpoint_sized(
-        hits.groupBy(*key).agg(F.collect_list(F.xxhash64("_term")).alias("_found"))
-    )
     marked = rows.withColumn("_held", F.array())
-    for column in columns:
-        text = _searchable([column])[0]
-        plan = plan_join(rows.withColumn("_text", text), key, size, nullable=within)
-        marked = plan.join(marked.withColumn("_text", text), held)
-        marked = marked.withColumn("_held", F.array_union("_held", "_found")).drop("_found")
-    marked = before_fan_out(marked.drop("_text"), *rows.columns)
+    for number in range(len(columns)):
+        own = before_fan_out(texts.where(F.col("_column") == number), "_hash")
+        tried, size = checkpoint_sized(_occurrences(own, index, index_size, within))
+        text = _searchable(columns)[number]
+        cell = {"_text": text, "_hash": F.xxhash64(*within, text)}
+        plan = plan_join(rows.withColumns(cell), ["_hash"], size)
+        marked = _add_held(plan.join(marked.withColumns(cell), tried))
+    marked = before_fan_out(marked, *rows.columns)
     candidates = attach(marked.withColumn("_term", F.explode("_held")), filed, [*within, "_term"])
     has_all = F.forall("_needed", lambda term: F.array_contains("_held", term))
     return candidates.where(has_all).drop("_term", "_held", "_needed")
 
 
-def _occurrences(texts: DataFrame, terms: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Each distinct ``_text`` with each distinct ``_term`` that it contains."""
-    key, term, text = [*within, "_gram"], F.col("_term"), F.col("_text")
+def _distinct_texts(rows: DataFrame, columns: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """Each ``_column``'s distinct ``_text``, with its ``_hash`` and its number of ``_cells``."""
+    key = [*within, "_text"]
+    cells = rows.select(*within, F.posexplode(_searchable(columns)).alias("_column", "_text"))
+    texts = cells.groupBy(*key, "_column").agg(F.count("*").alias("_cells"))
+    return checkpoint(before_fan_out(texts, *key).withColumn("_hash", F.xxhash64(*key)))
+
+
+def _postings(texts: DataFrame) -> DataFrame:
+    """Each row once for every distinct ``_gram`` of its ``_text``, the empty one included."""
+    by_width = (F.array_distinct(grams(F.col("_text"), width)) for width in _GRAM_WIDTHS)
+    return texts.withColumn("_gram", F.explode(F.concat(F.lit([""]), *by_width)))
+
+
+def _index_terms(texts: DataFrame, terms: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each ``_term`` with its rarest ``_gram``, and the number of ``_cells`` that hold the gram."""
+    key, term = [*within, "_gram"], F.col("_term")
     fitting = (F.when(F.length(term) >= width, grams(term, width)) for width in _GRAM_WIDTHS)
     wanted = terms.withColumn("_gram", F.explode(F.coalesce(*fitting, F.lit([""]))))
-    every_gram = F.concat(F.lit([""]), *(grams(text, width) for width in _GRAM_WIDTHS))
-    # Postings name their text by a hash. The final test on the text undoes any collision.
-    texts = checkpoint(before_fan_out(texts.withColumn("_hash", F.xxhash64(text)), "_hash"))
-    postings = texts.withColumn("_gram", F.explode(F.array_distinct(every_gram))).drop("_text")
-    postings = checkpoint(attach(postings, wanted.select(*key).distinct(), key, "semi"))
-    tried = (
-        attach(postings, _file_under_rarest(wanted, postings, key), key)
-        .groupBy(*within, "_hash")
-        .agg(F.collect_set("_term").alias("_tried"))
-    )
-    found = F.explode(F.filter("_tried", lambda candidate: text.contains(candidate)))
-    paired = attach(texts, tried, [*within, "_hash"])
-    return paired.select(*within, "_text", "_cells", found.alias("_term"))
+    postings = attach(_postings(texts).drop("_text"), wanted.select(*key).distinct(), key, "semi")
+    return _file_under_rarest(wanted, postings, key)
+
+
+def _occurrences(
+    texts: DataFrame, index: DataFrame, index_size: int, within: Sequence[str]
+) -> DataFrame:
+    """Per ``_hash``, the terms that its text may contain, as ``_tried``.
+
+    This takes no shuffle if the texts are dealt out by that hash and the index is small.
+    """
+    postings = _postings(texts)
+    plan = plan_join(postings, [*within, "_gram"], index_size, nullable=within)
+    if plan.broadcast:
+        tried = plan.join(postings, index).where(F.col("_text").contains(F.col("_term")))
+    else:
+        # Shuffled postings leave their text behind, or it would be copied for every gram.
+        tried = plan.join(postings.drop("_text"), index)
+    return tried.groupBy("_hash").agg(F.collect_set("_term").alias("_tried"))
+
+
+def _add_held(rows: DataFrame) -> DataFrame:
+    """Add to ``_held`` the ids of those ``_tried`` terms that the ``_text`` contains.
+
+    The terms came by the text's hash. This test on the text itself undoes any collision.
+    """
+    found = F.filter("_tried", lambda term: F.col("_text").contains(term))
+    held = F.array_union("_held", F.transform(found, lambda term: F.xxhash64(term)))
+    return rows.withColumn("_held", held).drop("_text", "_hash", "_tried")
 
 
 def _file_under_rarest(wanted: DataFrame, found: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Of the rows that differ only in the last ``key`` column, the one found in fewest cells."""
+    """Of the rows that differ only in the last ``key`` column, the one with fewest ``_cells``."""
     frequencies = found.groupBy(*key).agg(F.sum("_cells").alias("_cells"))
-    rarity = F.struct(F.coalesce("_cells", F.lit(0)), key[-1])
+    cells = F.coalesce("_cells", F.lit(0))
+    rarest = F.min_by(key[-1], F.struct(cells, key[-1]))
     return (
         attach(wanted, frequencies, key, "left")
         .groupBy(*wanted.drop(key[-1]).columns)
-        .agg(F.min_by(key[-1], rarity).alias(key[-1]))
+        .agg(rarest.alias(key[-1]), F.min(cells).alias("_cells"))
     )

@@ -6,14 +6,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from assaygrid.operators import search as search_module
-from assaygrid.operators.joins import attach
+from assaygrid.operators.joins import JoinPlan
 from assaygrid.operators.search import containing, containing_all_terms, find_matches
 from assaygrid.plans.browse.listings import browse, fetch_page, store_pages
+from assaygrid.plans.browse.searches import count_all_terms_matches
 from assaygrid.plans.browse.views import ITEM_VIEW, SUMMARY_VIEW, count_matches, serve_pages
+from assaygrid.session import DIRECT_SEARCHES
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import small_table
-from tests.support import make_table, tuples
+from tests.support import make_table, settings, tuples
 from tests.word_files import STUDY
 
 
@@ -61,6 +62,44 @@ def test_many_searches_find_what_trying_every_pair_finds(spark, either_size):
     assert tuples(matches, "row_id", "search_id") == expected
 
 
+def test_all_terms_counts_null_empty_and_repeated_rows(spark, either_size):
+    texts = [
+        ("Grains", "Rice (boiled)", "dry weight"),
+        ("rice", "rice", "RICE"),
+        (None, None, None),
+        ("", "", ""),
+        (None, "Egg", "boiled"),
+    ]
+    rows = [dict(zip(["food", "specification", "note"], cells)) for cells in texts]
+    rows = make_table(spark, "measurements", [*rows, rows[1] | {"row_id": 2}])
+    expected = {
+        "": (6, 1),
+        ' "" ': (6, 1),
+        "rice": (3, 1),
+        "Boiled boiled": (2, 1),
+        "boiled egg": (1, 5),
+        '"dry weight" grains rice': (1, 1),
+        '"grains rice"': (0, None),
+        "rice egg": (0, None),
+        "rice zzz": (0, None),
+    }
+    requests = make_table(spark, "view_requests", [{"search_text": s} for s in [*expected, None]])
+    counts = count_all_terms_matches(rows, requests.union(requests))
+    assert tuples(counts) == sorted((search, *found, 6) for search, found in expected.items())
+
+
+def test_groups_whose_texts_share_a_hash_keep_their_own_matches(spark, either_size):
+    # Hashes skip nulls, so these two groups hash alike.
+    groups = "site int, file int"
+    rows = [(1, None, 7, "rice", "raw"), (2, 7, None, "rice", "raw")]
+    searches = [(1, None, 7, ["ice", "raw"]), (2, 7, None, ["ice"]), (3, 7, None, ["rye"])]
+    rows = small_table(spark, rows, f"row_id int, {groups}, name string, note string")
+    searches = small_table(spark, searches, f"search_id int, {groups}, terms array<string>")
+    with settings(spark, {DIRECT_SEARCHES.setting: "0"}):
+        matches = find_matches(rows, ["name", "note"], searches, within=["site", "file"])
+    assert tuples(matches, "row_id", "search_id") == [(1, 1), (2, 2)]
+
+
 def test_any_stored_page_can_be_fetched(spark, tmp_path):
     rows = make_table(spark, "measurements", [{"specification": f"{99 - n}"} for n in range(60)])
     store_pages(rows, str(tmp_path), page_size=25)
@@ -82,15 +121,17 @@ def test_requests_that_cannot_be_answered_are_reported(spark, tmp_path):
 
 
 def test_searches_of_other_files_add_no_rows_to_a_file(spark, either_size, monkeypatch):
+    join = JoinPlan.join
+
     def rows_made_for_first_file(other_searches):
         counts = []
 
         def counted(*arguments):
-            joined = attach(*arguments)
+            joined = join(*arguments)
             counts.append(joined.where("file = 1").count())
             return joined
 
-        monkeypatch.setattr(search_module, "attach", counted)
+        monkeypatch.setattr(JoinPlan, "join", counted)
         asked = [(1, [term]) for term in "abcd"] + [(2, [term]) for term in other_searches]
         searches = small_table(spark, asked, "file int, terms array<string>")
         rows = small_table(spark, [(1, "rice bread"), (2, "rice bread")], "file int, name string")

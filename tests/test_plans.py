@@ -65,3 +65,10 @@ def test_first_pages_are_trimmed_to_their_keys_before_the_shuffle(spark, tables,
     (plan,) = (plan for plan in plans_run if re.search(r"row_number\(\), \d+, Partial", plan))
     (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan)
     assert not re.search("category|total", shuffled)
+
+
+def test_the_terms_of_a_text_are_gathered_without_a_shuffle(spark, tables, plans_run):
+    QUERIES["all_terms_search"](spark, tables)
+    plans = "".join(plans_run)
+    assert "collect_set" in plans
+    assert not re.search(r"ObjectHashAggregate \(\d+\)\n.*Exchange", plans)

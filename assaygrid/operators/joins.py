substring_search: send rows to the task that finds their text's terms

Symptom: substring_search still shuffled 41 MB for 0.05 GB of input, and broadcast a 71 MB table that grows with names times searches.
Evidence: That table is each name's list of found terms. It was stored, joined to the rows, and then shuffled once more with them, although the rows alone are far smaller.
Fix: Rows and distinct texts are dealt out by the same hash, with hot texts split, so the largest column's lists are used where they are made. The index goes by gram hashes to keep that stage's memory down. all_terms_search and busy files of the item view share this path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 738 -> 411 s, shuffle 2.89 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 210 -> 111 MB; at 6 GB of input CPU 2843 -> 1426 s, shuffle 18.96 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 170 MB; with hot keys, at 1 GB of input CPU 696 -> 470 s, shuffle 2.76 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 176 -> 109 MB.

@@ -12,7 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaygrid.operators.skew import Transform, find_hot_keys, with_piece_count
+from assaygrid.operators.skew import (
+    Transform,
+    before_fan_out,
+    find_hot_keys,
+    hot_keys_before_fan_out,
+    with_piece_count,
+)
 from assaygrid.session import BROADCAST_BYTES, LISTED_KEYS
 from assaygrid.workspace import checkpoint_measured, size_in_bytes
 
@@ -71,6 +77,27 @@ def plan_shuffle(facts: DataFrame, on: Sequence[str]) -> JoinPlan:
     return JoinPlan(on, (), False, find_hot_keys(facts, on))
 
 
+def deal_together(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], count: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal both tables out by a ``_hash`` of their key, null matching null.
+
+    Whatever is derived from them can be grouped and joined on that hash with no further shuffle.
+    ``lookup`` has one row per key, with its number of facts in ``count``. A hot key's facts are
+    divided among several hashes, and its lookup row is copied to each.
+    """
+    keys, hot_keys = list(on), hot_keys_before_fan_out(lookup, on, count)
+    if hot_keys is not None:
+        plan = JoinPlan(on, nullable=on, broadcast=False, hot_keys=hot_keys)
+        facts, lookup = plan._with_own_salt(facts), plan._with_every_salt(lookup)
+        keys.append("_salt")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return before_fan_out(rows.withColumn("_hash", F.xxhash64(*keys)).drop("_salt"), "_hash")
+
+    return dealt(facts), dealt(lookup)
+
+
 @contextmanager
 def repeated_join(facts: DataFrame, on: Sequence[str]) -> Iterator[Transform]:
     """The inner join of a stored table to one lookup after another, until the block ends.

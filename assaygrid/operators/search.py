@@ -4,6 +4,9 @@ Trying every search on every row would be a cross join. Instead each distinct te
 its rarest *gram*, a short run of its characters, and is tried on just the distinct texts that hold
 that gram. Each search is then filed under its rarest term, as judged by those grams, and checked by
 term ids alone.
+
+A text's list of terms outweighs the text, and grows with the number of searches. So rows are sent
+to the tasks that make the lists of the column with the most text, and those lists never move.
 """
 
 from collections.abc import Sequence
@@ -18,10 +21,10 @@ from assaygrid.functions.text import (
     grams,
     search_terms,
 )
-from assaygrid.operators.joins import attach, plan_join
+from assaygrid.operators.joins import attach, deal_together, plan_join
 from assaygrid.operators.skew import before_fan_out
 from assaygrid.session import DIRECT_SEARCHES
-from assaygrid.workspace import checkpoint, checkpoint_sized
+from assaygrid.workspace import checkpoint, checkpoint_measured, checkpoint_sized
 
 # A term is cut into grams of the greatest width that fits it.
 _GRAM_WIDTHS = (12, 7, 4, 2, 1)
@@ -72,7 +75,7 @@ def _by_index(
     # The empty term, which every text holds, stands in for a search without terms.
     each_term = F.explode(F.array_union("terms", F.lit([""])))
     wanted = checkpoint(searches.withColumn("_term", each_term))
-    texts = _distinct_texts(rows, columns, within)
+    texts, (largest, *others) = _distinct_texts(rows, columns, within)
     terms = wanted.select(*within, "_term").distinct()
     index, index_size = checkpoint_sized(_index_terms(texts, terms, within))
     filed = _file_under_rarest(wanted, index, [*within, "_term"]).drop("_cells")
@@ -80,39 +83,58 @@ def _by_index(
         {"_term": F.xxhash64("_term"), "_needed": F.transform("terms", lambda t: F.xxhash64(t))}
     )
 
-    marked = rows.withColumn("_held", F.array())
-    for number in range(len(columns)):
+    key, text = [*within, "_text"], _searchable(columns)[largest]
+    own = texts.where(F.col("_column") == largest).select(*key, "_cells")
+    marked, own = deal_together(rows.withColumn("_text", text), own, key, "_cells")
+    tried = _occurrences(own, index, index_size, within).hint("merge")
+    # Lower-casing the text again is cheaper than shuffling it beside the original.
+    marked = _add_held(marked.withColumns({"_text": text, "_held": F.array()}).join(tried, "_hash"))
+    for number in others:
         own = before_fan_out(texts.where(F.col("_column") == number), "_hash")
         tried, size = checkpoint_sized(_occurrences(own, index, index_size, within))
         text = _searchable(columns)[number]
         cell = {"_text": text, "_hash": F.xxhash64(*within, text)}
         plan = plan_join(rows.withColumns(cell), ["_hash"], size)
         marked = _add_held(plan.join(marked.withColumns(cell), tried))
-    marked = before_fan_out(marked, *rows.columns)
     candidates = attach(marked.withColumn("_term", F.explode("_held")), filed, [*within, "_term"])
     has_all = F.forall("_needed", lambda term: F.array_contains("_held", term))
     return candidates.where(has_all).drop("_term", "_held", "_needed")
 
 
-def _distinct_texts(rows: DataFrame, columns: Sequence[str], within: Sequence[str]) -> DataFrame:
-    """Each ``_column``'s distinct ``_text``, with its ``_hash`` and its number of ``_cells``."""
-    key = [*within, "_text"]
+def _distinct_texts(
+    rows: DataFrame, columns: Sequence[str], within: Sequence[str]
+) -> tuple[DataFrame, list[int]]:
+    """Each ``_column``'s distinct ``_text``, with its ``_hash`` and its number of ``_cells``.
+
+    With them come the numbers of the columns, the one with the most text first.
+    """
+    key, numbers = [*within, "_text"], range(len(columns))
     cells = rows.select(*within, F.posexplode(_searchable(columns)).alias("_column", "_text"))
     texts = cells.groupBy(*key, "_column").agg(F.count("*").alias("_cells"))
-    return checkpoint(before_fan_out(texts, *key).withColumn("_hash", F.xxhash64(*key)))
+    lengths = (F.sum(F.when(F.col("_column") == n, F.octet_length("_text"))) for n in numbers)
+    texts, sizes = checkpoint_measured(
+        before_fan_out(texts, *key).withColumn("_hash", F.xxhash64(*key)),
+        **{f"size_{number}": length for number, length in enumerate(lengths)},
+    )
+    return texts, sorted(numbers, key=lambda number: sizes[f"size_{number}"] or 0, reverse=True)
+
+
+def _per_gram(rows: DataFrame, each_gram: Column) -> DataFrame:
+    """Grams go by their hash, which keeps the index small. A collision only adds a term to try."""
+    return rows.withColumn("_gram", F.explode(each_gram)).withColumn("_gram", F.xxhash64("_gram"))
 
 
 def _postings(texts: DataFrame) -> DataFrame:
     """Each row once for every distinct ``_gram`` of its ``_text``, the empty one included."""
     by_width = (F.array_distinct(grams(F.col("_text"), width)) for width in _GRAM_WIDTHS)
-    return texts.withColumn("_gram", F.explode(F.concat(F.lit([""]), *by_width)))
+    return _per_gram(texts, F.concat(F.lit([""]), *by_width))
 
 
 def _index_terms(texts: DataFrame, terms: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each ``_term`` with its rarest ``_gram``, and the number of ``_cells`` that hold the gram."""
     key, term = [*within, "_gram"], F.col("_term")
     fitting = (F.when(F.length(term) >= width, grams(term, width)) for width in _GRAM_WIDTHS)
-    wanted = terms.withColumn("_gram", F.explode(F.coalesce(*fitting, F.lit([""]))))
+    wanted = _per_gram(terms, F.coalesce(*fitting, F.lit([""])))
     postings = attach(_postings(texts).drop("_text"), wanted.select(*key).distinct(), key, "semi")
     return _file_under_rarest(wanted, postings, key)
 
@@ -124,14 +146,14 @@ def _occurrences(
 
     This takes no shuffle if the texts are dealt out by that hash and the index is small.
     """
-    postings = _postings(texts)
+    postings, tried = _postings(texts), F.collect_set("_term").alias("_tried")
     plan = plan_join(postings, [*within, "_gram"], index_size, nullable=within)
     if plan.broadcast:
-        tried = plan.join(postings, index).where(F.col("_text").contains(F.col("_term")))
-    else:
-        # Shuffled postings leave their text behind, or it would be copied for every gram.
-        tried = plan.join(postings.drop("_text"), index)
-    return tried.groupBy("_hash").agg(F.collect_set("_term").alias("_tried"))
+        found = plan.join(postings, index).where(F.col("_text").contains(F.col("_term")))
+        return found.groupBy("_hash").agg(tried)
+    # Shuffled postings leave their text behind, or it would be copied for every gram. The result
+    # is stored, so that a later search for hot keys does not shuffle them again.
+    return checkpoint(plan.join(postings.drop("_text"), index).groupBy("_hash").agg(tried))
 
 
 def _add_held(rows: DataFrame) -> DataFrame:
@@ -141,7 +163,8 @@ def _add_held(rows: DataFrame) -> DataFrame:
     """
     found = F.filter("_tried", lambda term: F.col("_text").contains(term))
     held = F.array_union("_held", F.transform(found, lambda term: F.xxhash64(term)))
-    return rows.withColumn("_held", held).drop("_text", "_hash", "_tried")
+    # Later joins may salt a row by its content, which must not differ when a task is retried.
+    return rows.withColumn("_held", F.sort_array(held)).drop("_text", "_hash", "_tried")
 
 
 def _file_under_rarest(wanted: DataFrame, found: DataFrame, key: Sequence[str]) -> DataFrame:

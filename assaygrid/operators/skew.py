@@ -14,6 +14,8 @@ Transform = Callable[[DataFrame], DataFrame]
 # and holds at most about one part in this many of the table.
 _MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_PIECE = 50
+# Rows that are about to fan out stay together in pieces of at most about this many.
+_FAN_OUT_ROWS = 1000
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
@@ -37,6 +39,20 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     return hot_keys if figures["count"] else None
 
 
+def hot_keys_before_fan_out(counted: DataFrame, key: Sequence[str], count: str) -> DataFrame | None:
+    """Like :func:`find_hot_keys`, but from each key's known ``count``, and with smaller pieces."""
+    key_rows = min(KEY_ROWS.of(counted.sparkSession), _FAN_OUT_ROWS)
+    hot_keys, figures = checkpoint_measured(
+        counted.where(F.col(count) > key_rows)
+        .groupBy(F.xxhash64(*key).alias("_key_hash"))
+        .agg(F.ceil(F.sum(count) / key_rows).alias("_pieces"))
+        .orderBy(F.desc("_pieces"), "_key_hash")
+        .limit(_MAX_HOT_KEYS),
+        count=F.count("*"),
+    )
+    return hot_keys if figures["count"] else None
+
+
 def with_piece_count(rows: DataFrame, key: Sequence[str], hot_keys: DataFrame) -> DataFrame:
     """Add ``_pieces``: into how many pieces a row's key is split, which is 1 unless it is hot."""
     is_hot = F.xxhash64(*key) == F.col("_key_hash")

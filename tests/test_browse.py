@@ -6,10 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from assaygrid.operators.joins import JoinPlan
+from assaygrid.operators.joins import JoinPlan, deal_together
 from assaygrid.operators.search import containing, containing_all_terms, find_matches
 from assaygrid.plans.browse.listings import browse, fetch_page, store_pages
-from assaygrid.plans.browse.searches import count_all_terms_matches
+from assaygrid.plans.browse.searches import count_all_terms_matches, count_substring_matches
 from assaygrid.plans.browse.views import ITEM_VIEW, SUMMARY_VIEW, count_matches, serve_pages
 from assaygrid.session import DIRECT_SEARCHES
 from assaygrid.sources.outputs import Output
@@ -88,6 +88,31 @@ def test_all_terms_counts_null_empty_and_repeated_rows(spark, either_size):
     assert tuples(counts) == sorted((search, *found, 6) for search, found in expected.items())
 
 
+def test_substrings_count_null_empty_and_repeated_rows(spark, either_size):
+    names = [None, "", "Rice (boiled)", "RICE (boiled)", "50% \\ é"]
+    rows = make_table(spark, "measurements", [{"specification": name} for name in names])
+    expected = {"": (10, 4, 1), "e (B": (4, 2, 3), "% \\ É": (2, 1, 5), "rice  ": (0, 0, None)}
+    requests = make_table(spark, "view_requests", [{"search_text": s} for s in [*expected, None]])
+    counts = count_substring_matches(rows.union(rows), requests.union(requests))
+    assert tuples(counts) == sorted((search, *found, 10) for search, found in expected.items())
+
+
+def test_searches_without_rows_and_rows_without_searches(spark):
+    rows = make_table(spark, "measurements", [{"specification": "Rice"}])
+    requests = make_table(spark, "view_requests", [{"search_text": ""}])
+    assert tuples(count_all_terms_matches(rows.limit(0), requests)) == [("", 0, None, 0)]
+    assert tuples(count_substring_matches(rows, requests.limit(0))) == []
+
+
+@pytest.mark.parametrize("hot", ["rice", None])
+def test_the_rows_of_a_hot_text_are_spread_and_each_meet_it_once(spark, as_if_large, hot):
+    rows = small_table(spark, list(enumerate([hot] * 800 + ["egg"])), "row_id int, name string")
+    dealt = deal_together(rows, rows.groupBy("name").count(), ["name"], "count")
+    rows, texts = (side.withColumn("task", F.spark_partition_id()) for side in dealt)
+    assert max(size for _, size in rows.groupBy("task").count().collect()) < 400
+    assert tuples(rows.join(texts, ["task", "_hash"]), "row_id") == [(n,) for n in range(801)]
+
+
 def test_groups_whose_texts_share_a_hash_keep_their_own_matches(spark, either_size):
     # Hashes skip nulls, so these two groups hash alike.
     groups = "site int, file int"

@@ -72,3 +72,11 @@ def test_the_terms_of_a_text_are_gathered_without_a_shuffle(spark, tables, plans
     plans = "".join(plans_run)
     assert "collect_set" in plans
     assert not re.search(r"ObjectHashAggregate \(\d+\)\n.*Exchange", plans)
+
+
+@pytest.mark.parametrize("name", ["substring_search", "all_terms_search"])
+def test_rows_get_their_terms_after_their_last_shuffle(spark, tables, plans_run, name):
+    QUERIES[name](spark, tables)
+    (plan,) = (plan for plan in plans_run if "_held" in plan)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not re.search("_held|_tried", "".join(shuffled))

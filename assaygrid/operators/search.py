substring_search: check only the terms that a search is not filed under

Symptom: Every candidate pair carried its row's whole list of terms, which costs CPU, and shuffle once the searches are too many to broadcast.
Evidence: The pairing stage was the costliest, and it looked up in that list the very term that the join had just matched, which is the only term of a substring search.
Fix: Only a search's other terms are checked, with built-in array functions. If no search has any, the list is dropped before the join. all_terms_search shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 738 -> 411 s, shuffle 2.89 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 210 -> 111 MB; at 6 GB of input CPU 2843 -> 1426 s, shuffle 18.96 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 170 MB; with hot keys, at 1 GB of input CPU 696 -> 470 s, shuffle 2.76 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 176 -> 109 MB.

@@ -79,9 +79,6 @@ def _by_index(
     terms = wanted.select(*within, "_term").distinct()
     index, index_size = checkpoint_sized(_index_terms(texts, terms, within))
     filed = _file_under_rarest(wanted, index, [*within, "_term"]).drop("_cells")
-    filed = filed.withColumns(
-        {"_term": F.xxhash64("_term"), "_needed": F.transform("terms", lambda t: F.xxhash64(t))}
-    )
 
     key, text = [*within, "_text"], _searchable(columns)[largest]
     own = texts.where(F.col("_column") == largest).select(*key, "_cells")
@@ -96,9 +93,20 @@ def _by_index(
         cell = {"_text": text, "_hash": F.xxhash64(*within, text)}
         plan = plan_join(rows.withColumns(cell), ["_hash"], size)
         marked = _add_held(plan.join(marked.withColumns(cell), tried))
-    candidates = attach(marked.withColumn("_term", F.explode("_held")), filed, [*within, "_term"])
-    has_all = F.forall("_needed", lambda term: F.array_contains("_held", term))
-    return candidates.where(has_all).drop("_term", "_held", "_needed")
+    return _pair_with_searches(marked, filed, [*within, "_term"])
+
+
+def _pair_with_searches(marked: DataFrame, filed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join each search to the rows that hold its ``_term``, and check its other terms, if any."""
+    others = F.transform(F.array_except("terms", F.array("_term")), lambda term: F.xxhash64(term))
+    filed = filed.withColumns({"_term": F.xxhash64("_term"), "_needed": others})
+    needed = F.size("_needed")
+    filed, figures = checkpoint_measured(filed, most=F.max(needed))
+    each_held = marked.withColumn("_term", F.explode("_held"))
+    if not figures["most"]:
+        return attach(each_held.drop("_held"), filed.drop("_needed"), key).drop("_term")
+    has_all = (needed == 0) | (F.size(F.array_intersect("_held", "_needed")) == needed)
+    return attach(each_held, filed, key).where(has_all).drop("_term", "_held", "_needed")
 
 
 def _distinct_texts(

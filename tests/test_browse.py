@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from assaygrid.plans.browse.views import ITEM_VIEW, SUMMARY_VIEW, count_matches,
 from assaygrid.session import DIRECT_SEARCHES
 from assaygrid.sources.outputs import Output
 from assaygrid.sources.tables import small_table
-from tests.support import make_table, settings, tuples
+from tests.support import make_table, physical_plan, settings, tuples
 from tests.word_files import STUDY
 
 
@@ -113,6 +114,22 @@ def test_the_rows_of_a_hot_text_are_spread_and_each_meet_it_once(spark, as_if_la
     assert tuples(rows.join(texts, ["task", "_hash"]), "row_id") == [(n,) for n in range(801)]
 
 
+def test_rows_leave_their_terms_behind_if_no_search_has_two(spark, as_if_large):
+    rows = small_table(spark, [(1, "rice"), (2, "egg")], "row_id int, name string")
+    searches = small_table(spark, [(1, ["ice"]), (2, [])], "search_id int, terms array<string>")
+    matches = find_matches(rows, ["name"], searches)
+    assert not re.search(r"\) Exchange\nInput.*_held", physical_plan(matches))
+    assert tuples(matches, "row_id", "search_id") == [(1, 1), (1, 2), (2, 2)]
+
+
+def test_repeated_null_and_seemingly_common_terms(spark):
+    rows = small_table(spark, [(1, "aaa b"), (2, "aa b")], "row_id int, name string")
+    terms = [["aaa"], ["b", "aa", "b", "aa"], ["b", None], [None], None, ["", "aaa"]]
+    searches = small_table(spark, list(enumerate(terms)), "search_id int, terms array<string>")
+    matches = find_matches(rows, ["name"], searches)
+    assert tuples(matches, "search_id", "row_id") == [(0, 1), (1, 1), (1, 2), (5, 1)]
+
+
 def test_groups_whose_texts_share_a_hash_keep_their_own_matches(spark, either_size):
     # Hashes skip nulls, so these two groups hash alike.
     groups = "site int, file int"
